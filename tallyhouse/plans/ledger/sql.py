@@ -219,14 +219,14 @@ WHERE difference <> 0
 """
 
 UNBALANCED_POSTINGS = f"""
-{detail_on("SELECT DISTINCT oper_date AS on_date FROM postings")}
-SELECT *, {money("debet_rub - credit_rub")} AS difference
-FROM (SELECT oper_date, credit_account_rk, debet_account_rk, booked_at,
-             {money("CAST(coalesce(credit_amount, 0) AS DECIMAL(28,2)) * c.rate")} AS credit_rub,
-             {money("CAST(coalesce(debet_amount, 0) AS DECIMAL(28,2)) * d.rate")} AS debet_rub
-      FROM postings
-      JOIN account_days d ON d.account_rk = debet_account_rk AND d.on_date = oper_date
-      JOIN account_days c ON c.account_rk = credit_account_rk AND c.on_date = oper_date)
+{detail_on("SELECT DISTINCT oper_date AS on_date FROM postings")},
+credited AS MATERIALIZED (
+    SELECT postings.*, {money("CAST(coalesce(credit_amount, 0) AS DECIMAL(28,2)) * rate")} AS credit_rub
+    FROM postings JOIN account_days ON account_rk = credit_account_rk AND on_date = oper_date)
+SELECT oper_date, credit_account_rk, debet_account_rk, booked_at, credit_rub,
+       {money("CAST(coalesce(debet_amount, 0) AS DECIMAL(28,2)) * rate")} AS debet_rub,
+       {money("debet_rub - credit_rub")} AS difference
+FROM credited JOIN account_days ON account_rk = debet_account_rk AND on_date = oper_date
 WHERE abs(difference) > 1
 """
 

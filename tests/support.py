@@ -62,12 +62,12 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of extracts."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
