@@ -23,8 +23,8 @@ def as_total(amount: str) -> str:
 
 def total(amount: str, where: str | None = None) -> str:
     """Aggregate: the exact sum of the amounts, 0 if there are none."""
-    summed = f"if({where}, {amount}, NULL)" if where else amount
-    return as_total(f"coalesce(sum({summed}), 0)")
+    only = f" FILTER (WHERE {where})" if where else ""
+    return as_total(f"coalesce(sum({amount}){only}, 0)")
 
 
 def in_home_currency(amount: str, rate: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -14,6 +15,8 @@ DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd-MM-yyyy")
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
+_ISO_ORDER = ("yyyy", "MM", "dd")
+
 
 def parse_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
     """The real date that ``text`` spells in exactly one of the formats, else null.
@@ -21,8 +24,11 @@ def parse_date(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
     Spark's own parsers forgive padding, short fields and trailing times. A feed that sends these
     has changed its layout, so here they are bad dates.
     """
-    branches = " ".join(f"WHEN {_has_shape(text, fmt)} THEN {_in_iso_order(text, fmt)}" for fmt in formats)
-    return f"try_cast(CASE {branches} END AS DATE)"
+    shapes = defaultdict(list)
+    for fmt in formats:
+        shapes[_in_iso_order(text, fmt)].append(_shape(fmt))
+    branches = (rf"WHEN {text} RLIKE r'^(?:{'|'.join(alike)})\z' THEN {iso}" for iso, alike in shapes.items())
+    return f"try_cast(CASE {' '.join(branches)} END AS DATE)"
 
 
 def date_format_of(text: str, formats: Sequence[str] = DATE_FORMATS) -> str:
@@ -50,16 +56,12 @@ def utc_hour(timestamp: str) -> str:
     return f"timestamp_seconds(floor(unix_seconds({timestamp}) / {SECONDS_PER_HOUR}) * {SECONDS_PER_HOUR})"
 
 
-def _has_shape(text: str, fmt: str) -> str:
-    pattern = re.escape(fmt).replace("yyyy", "(?!0000)[0-9]{4}")
-    pattern = pattern.replace("MM", "[0-9]{2}").replace("dd", "[0-9]{2}")
-    matches = rf"{text} RLIKE r'^{pattern}\z'"
-    # Looking at one separator first spares most rows the patterns of the other formats.
-    if separator := re.search("[^yMd]", fmt):
-        return f"substr({text}, {separator.start() + 1}, 1) = {literal(separator.group())} AND {matches}"
-    return matches
+def _shape(fmt: str) -> str:
+    return re.sub("MM|dd", "[0-9]{2}", re.escape(fmt)).replace("yyyy", "(?!0000)[0-9]{4}")
 
 
 def _in_iso_order(text: str, fmt: str) -> str:
-    parts = (f"substr({text}, {fmt.index(part) + 1}, {len(part)})" for part in ("yyyy", "MM", "dd"))
-    return "concat(" + ", '-', ".join(parts) + ")"
+    if fmt == "-".join(_ISO_ORDER):
+        return text
+    parts = (f"substr({text}, {fmt.index(part) + 1}, {len(part)})" for part in _ISO_ORDER)
+    return f"concat_ws('-', {', '.join(parts)})"

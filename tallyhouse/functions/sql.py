@@ -62,6 +62,15 @@ def one_row_each(records: Iterable[str]) -> Column:
     return F.expr(f"inline(array({', '.join(records)}))")
 
 
+def computed_once(**expressions: str) -> Column:
+    """Like :func:`named`, for costly expressions.
+
+    Spark copies a plain column's expression into every later filter that mentions it. These columns
+    come out of a one-row generator, which filters do not pass.
+    """
+    return one_row_each([record(**expressions)])
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """A schema string from column names and their types."""
     return ", ".join(f"{identifier(name)} {type_}" for name, type_ in types.items())

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import identifier, literal, named
+from tallyhouse.functions.sql import computed_once, identifier, literal, named
 from tallyhouse.functions.text import from_text
 from tallyhouse.spec import TableSpec
 
@@ -23,11 +23,14 @@ def conform(rows: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ())
     delivered = dict(rows.dtypes)
     values = {name: _cast(name, delivered, type_) for name, type_ in types.items()}
     failures = [UNREADABLE] if UNREADABLE in delivered else []
-    for name in _parsed_columns(delivered, types):
+    parsed = {name: f"_parsed{place}" for place, name in enumerate(_parsed_columns(delivered, types))}
+    if parsed:
+        rows = rows.select("*", computed_once(**{value: values[name] for name, value in parsed.items()}))
+    for name, value in parsed.items():
         text = identifier(name)
-        failures.append(f"if({text} <> '' AND {values[name]} IS NULL, {literal(name + '=')} || {text}, NULL)")
+        failures.append(f"if({text} <> '' AND {value} IS NULL, {literal(name + '=')} || {text}, NULL)")
     listed = f"nullif(concat_ws('; ', {', '.join(failures)}), '')" if failures else "CAST(NULL AS STRING)"
-    return rows.select(*named(**values), *keep, *named(**{UNREADABLE: listed}))
+    return rows.select(*named(**values | parsed), *keep, *named(**{UNREADABLE: listed}))
 
 
 def conform_or_fail(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import identifier, literal, named, record
-from tallyhouse.operators.conform import REASON, is_loadable, unloadable_rows
+from tallyhouse.operators.conform import REASON, UNREADABLE, is_loadable, reject_reason
+from tallyhouse.operators.dedup import top_rows
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.spec import Change, Field, TableSpec
 
@@ -33,26 +34,36 @@ def classify_changes(stored: DataFrame, incoming: DataFrame, spec: TableSpec) ->
     return compared.select(*spec.key, *named(action=action), "changed_columns")
 
 
-def accepted_rows(delivered: DataFrame, spec: TableSpec) -> DataFrame:
-    """The loadable conformed rows, one per key and delivery; keys that a delivery disputes are left out."""
-    return _unpacked(_candidates(delivered, spec).where("lowest <=> highest"), spec, "lowest", DELIVERY)
+def offered_rows(delivered: DataFrame, spec: TableSpec) -> DataFrame:
+    """One loadable conformed row per key and delivery; ``disputed`` if the delivery holds different ones."""
+    row = _row(spec)
+    keys = delivered.where(is_loadable(spec)).groupBy(*spec.key, DELIVERY)
+    extremes = keys.agg(*named(lowest=f"min({row})", disputed=f"NOT min({row}) <=> max({row})"))
+    return _unpacked(extremes, spec, "lowest", DELIVERY, "disputed")
+
+
+def accepted_rows(offered: DataFrame) -> DataFrame:
+    """The :func:`offered_rows` that are merged. Nobody can tell which of conflicting rows is right."""
+    return offered.where("NOT disputed").drop("disputed")
 
 
-def rejected_rows(delivered: DataFrame, spec: TableSpec) -> DataFrame:
-    """The conformed rows that :func:`accepted_rows` leaves out, each with its ``reject_reason``."""
+def rejected_rows(delivered: DataFrame, offered: DataFrame, spec: TableSpec) -> DataFrame:
+    """The conformed rows that break a rule or dispute a key, each with its ``reject_reason``."""
     key = [*spec.key, DELIVERY]
-    disputed = _candidates(delivered, spec).where("NOT lowest <=> highest").select(*key)
-    conflicts = join_lookup(delivered.where(is_loadable(spec)), disputed, key, "left_semi")
-    explained = conflicts.selectExpr("*", f"{literal(CONFLICTING_KEY)} AS {REASON}")
-    return unloadable_rows(delivered, spec).unionByName(explained)
+    judged = join_lookup(delivered, offered.where("disputed").select(*key, "disputed"), key)
+    reason = f"coalesce({reject_reason(spec)}, {literal(CONFLICTING_KEY)}) AS {REASON}"
+    return judged.where(f"disputed OR NOT {is_loadable(spec)}").selectExpr(*spec.columns, DELIVERY, UNREADABLE, reason)
 
 
 def apply_deliveries(stored: DataFrame | None, accepted: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after upserting every delivery of ``accepted`` in date order, in a single pass.
 
     A key has at most one accepted row per delivery, so its history is short, and it is replayed per
-    key rather than by rewriting the table once per delivery.
+    key rather than by rewriting the table once per delivery. Where every difference is a change, the
+    last row simply wins.
     """
+    if stored is None and all(field.change is Change.NULL_SAFE for field in spec.attributes):
+        return top_rows(accepted, spec.key, [f"{DELIVERY} DESC"], 1).select(*spec.columns)
     step = f"(kept, arrival) -> if({_row_differs(spec, 'kept', 'arrival.row')}, arrival.row, kept)"
     replayed = f"aggregate(arrivals, coalesce(stored, arrivals[0].row), {step})"
     outcome = f"""CASE WHEN arrivals IS NULL THEN stored
@@ -77,13 +88,6 @@ def delivery_actions(stored: DataFrame | None, accepted: DataFrame, spec: TableS
     return _histories(stored, accepted, spec, "left").selectExpr(*spec.key, f"inline({actions})")
 
 
-def _candidates(delivered: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per key and delivery, the lowest and highest loadable row; they are equal unless rows conflict."""
-    row = _row(spec)
-    loadable = delivered.where(is_loadable(spec))
-    return loadable.groupBy(*spec.key, DELIVERY).agg(*named(lowest=f"min({row})", highest=f"max({row})"))
-
-
 def _histories(stored: DataFrame | None, accepted: DataFrame, spec: TableSpec, how: str) -> DataFrame:
     arrivals = f"sort_array(collect_list(struct({DELIVERY}, {_row(spec)} AS row)))"
     histories = accepted.groupBy(*spec.key).agg(*named(arrivals=arrivals))
@@ -101,8 +105,7 @@ def _packed(rows: DataFrame, spec: TableSpec, name: str) -> DataFrame:
 
 
 def _unpacked(rows: DataFrame, spec: TableSpec, row: str, *keep: str) -> DataFrame:
-    columns = (identifier(name) if name in spec.key else f"_row.{identifier(name)}" for name in spec.columns)
-    return rows.selectExpr(*spec.key, *keep, f"{row} AS _row").selectExpr(*columns, *keep)
+    return rows.selectExpr(*spec.key, *keep, f"inline(array({row}))").selectExpr(*spec.columns, *keep)
 
 
 def _row_differs(spec: TableSpec, old: str, new: str) -> str:

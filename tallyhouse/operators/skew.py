@@ -14,16 +14,25 @@ ROWS_PER_PIECE = 100_000
 MOST_HOT_KEYS = 10_000
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows that are about to be multiplied over at least all cores.
+
+    The number of partitions is explicit, because adaptive execution would merge them by their size
+    before the expansion.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+
+
 def repeat_rows(rows: DataFrame, times: str, piece: int = ROWS_PER_PIECE) -> DataFrame:
     """Each row as often as the positive expression ``times`` says, numbered in ``copy_number``.
 
     A large count is cut into pieces that are spread over the cluster before they are expanded.
     """
     pieces = rows.selectExpr("*", f"explode(sequence(1L, {times}, {piece}L)) AS _first")
-    # The number is explicit because adaptive execution would merge the pieces: they are still tiny.
-    spread = pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism, *pieces.columns)
     copies = f"explode(sequence(_first, least(_first + {piece - 1}, {times}))) AS copy_number"
-    return spread.selectExpr("*", copies).drop("_first")
+    return spread(pieces, *pieces.columns).selectExpr("*", copies).drop("_first")
 
 
 def hot_keys(rows: DataFrame, key: str, more_rows_than: int = ROWS_PER_PIECE) -> list[Scalar]:

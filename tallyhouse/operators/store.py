@@ -20,14 +20,13 @@ def merge_into(
 ) -> None:
     """Replace the stored rows of the incoming keys with ``combine(those rows, incoming)``.
 
-    ``incoming`` has few rows per key, and the key includes the table's partitioning column. Only the
-    parts that it touches are rewritten, and stored rows of other keys bypass ``combine``, which gets
-    None for an empty table.
+    ``incoming`` has few rows per key and is read several times, so it should be stored rows too. The
+    key includes the table's partitioning column. Only the parts that are touched are rewritten, and
+    stored rows of other keys bypass ``combine``, which gets None for an empty table.
     """
     if table.is_blank():
         table.replace(combine(None, incoming), notes=notes)
         return
-    incoming = materialize(incoming, "incoming")
     days = table.days_of(incoming)
     stored, keys = table.read(days), incoming.select(*key)
     touched = join_lookup(stored, keys, key, "left_semi", nulls_match=True)
@@ -42,7 +41,7 @@ def add_to_totals(table: Table, increments: DataFrame, key: Sequence[str], notes
     def add(stored: DataFrame | None, more: DataFrame) -> DataFrame:
         return more if stored is None else stored.unionByName(more).groupBy(*key).agg(*named(**sums))
 
-    merge_into(table, increments, key, add, notes)
+    merge_into(table, increments if table.is_blank() else materialize(increments, "increments"), key, add, notes)
 
 
 def read_same_days(table: Table, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import literal, literals, named
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.dedup import top_rows
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.period import ALL_TIME, Period
@@ -29,12 +29,14 @@ def timeline(
     joined to a timeline without being multiplied and regrouped.
     """
     entity, start = validity.entity, validity.start
+    clipped = _clipped(versions, validity, period)
+    if period.first == period.last:
+        return _latest(clipped.select(entity, start, *columns, *SPAN), validity)
     by_entity = f"OVER (PARTITION BY {entity})"
     changes = f"array_union(collect_set(valid_from) {by_entity}, collect_set(valid_to + 1) {by_entity})"
     own_cuts = "sort_array(filter(changes, day -> day BETWEEN valid_from AND valid_to + 1))"
     pieces = (
-        _clipped(versions, validity, period)
-        .selectExpr(entity, start, *columns, *SPAN, f"{changes} AS changes")
+        clipped.selectExpr(entity, start, *columns, *SPAN, f"{changes} AS changes")
         .selectExpr(entity, start, *columns, f"{own_cuts} AS cuts")
         .selectExpr("*", "posexplode(slice(cuts, 1, size(cuts) - 1)) AS (piece, valid_from)")
         .selectExpr(entity, start, *columns, "valid_from", "cuts[piece + 1] - 1 AS valid_to")
@@ -47,13 +49,10 @@ def latest_versions(versions: DataFrame, validity: Validity, period: Period) ->
     return _latest(_clipped(versions, validity, period).drop(*SPAN), validity)
 
 
-def latest_versions_by_month(versions: DataFrame, validity: Validity, period: Period) -> DataFrame:
-    """:func:`latest_versions` for every month of the period at once, with the month's ``month_end``."""
+def versions_by_month(versions: DataFrame, validity: Validity, period: Period) -> DataFrame:
+    """One row per version and ``month_start`` of each month in which it is valid, within the period."""
     months = "sequence(trunc(valid_from, 'month'), valid_to, INTERVAL 1 MONTH)"
-    spread = _clipped(versions, validity, period).selectExpr(
-        "*", f"explode(transform({months}, month -> last_day(month))) AS month_end"
-    )
-    return _latest(spread.drop(*SPAN), validity, "month_end")
+    return _clipped(versions, validity, period).selectExpr("*", f"explode({months}) AS month_start").drop(*SPAN)
 
 
 def join_as_of(facts: DataFrame, spans: DataFrame, on: dict[str, str], day: str, how: str = "left") -> DataFrame:
@@ -61,13 +60,20 @@ def join_as_of(facts: DataFrame, spans: DataFrame, on: dict[str, str], day: str,
     return join_lookup(facts, spans, on, how, where=f"{day} BETWEEN valid_from AND valid_to").drop(*SPAN)
 
 
-def each_day(spans: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
-    """One row per span and ``on_date`` in it, for all of its days or only those among ``days``."""
-    covered = "sequence(valid_from, valid_to)"
-    if days is not None:
-        listed = f"CAST(array({literals(days)}) AS array<date>)"
-        covered = f"filter({listed}, day -> day BETWEEN valid_from AND valid_to)"
-    return spans.selectExpr("*", f"explode({covered}) AS on_date").drop(*SPAN)
+def each_day(spans: DataFrame) -> DataFrame:
+    """One row per span and ``on_date`` in it."""
+    return spans.selectExpr("*", "explode(sequence(valid_from, valid_to)) AS on_date")
+
+
+def versions_by_day(versions: DataFrame, validity: Validity, days: Sequence[date]) -> DataFrame:
+    """The winning version per entity and ``on_date`` among ``days``.
+
+    For few entities with many versions, such as exchange rates, this turns the lookup into a plain
+    equality join.
+    """
+    listed = f"CAST(split({literal(','.join(map(str, days)) or None)}, ',') AS array<date>)"
+    calendar = _clipped(versions, validity, ALL_TIME).selectExpr("*", f"explode({listed}) AS on_date")
+    return _latest(calendar.where("on_date BETWEEN valid_from AND valid_to").drop(*SPAN), validity, "on_date")
 
 
 def timeline_faults(versions: DataFrame, validity: Validity) -> DataFrame:

@@ -6,15 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.accounting import (
-    ACTIVE,
-    PASSIVE,
-    as_total,
-    in_home_currency,
-    is_home_currency,
-    movement,
-    total,
-)
+from tallyhouse.functions.accounting import ACTIVE, PASSIVE, as_total, is_home_currency, movement, total
 from tallyhouse.functions.sql import is_in, literal, named
 from tallyhouse.operators.dedup import top_rows
 from tallyhouse.operators.versions import join_as_of, latest_versions
@@ -54,11 +46,10 @@ def revaluation(account_days: DataFrame, period: Period) -> DataFrame:
     It is the part of the change in home-currency balance that turnover does not explain.
     """
     on_eve, on_last_day = (f"on_date = {literal(day)}" for day in (period.eve, period.last))
-    debit, credit = (in_home_currency(f"{side}_amount", "rate") for side in ("debet", "credit"))
     figures = named(
         currency_code=f"max(if({on_last_day}, currency_code, NULL))",
         opening_rub=total("balance_out_rub", where=on_eve),
-        net_turnover_rub=total(movement("char_type", debit, credit)),
+        net_turnover_rub=total(movement("char_type", "debet_amount_rub", "credit_amount_rub")),
         closing_rub=total("balance_out_rub", where=on_last_day),
         days="count(*)",
     )

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.accounting import ledger_account_of
 from tallyhouse.functions.sql import named
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.versions import SPAN, each_day, timeline
-from tallyhouse.period import ALL_TIME, Period
+from tallyhouse.operators.versions import SPAN, timeline, versions_by_day
+from tallyhouse.period import Period
 from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY, RATE_VALIDITY
 
 LEDGER_ACCOUNT = ledger_account_of("account_number")
@@ -29,8 +29,7 @@ def account_spans(accounts: DataFrame, period: Period, *columns: str, **derived:
 
 def daily_rates(rates: DataFrame, days: Sequence[date]) -> DataFrame:
     """``reduced_cource`` per ``currency_rk`` and ``on_date``, on those of ``days`` that have a version."""
-    spans = timeline(rates, RATE_VALIDITY, ["reduced_cource"], Period(min(days), max(days)) if days else ALL_TIME)
-    return each_day(spans, days).select("currency_rk", "on_date", "reduced_cource")
+    return versions_by_day(rates, RATE_VALIDITY, days).select("currency_rk", "on_date", "reduced_cource")
 
 
 def with_rate(

@@ -2,16 +2,19 @@
 
 Per ledger account and account type it shows the opening balance, the debit and credit turnover and
 the closing balance, all in home currency. Each figure is split into accounts kept in home currency
-(``_rub``), the others (``_val``) and both (``_total``).
+(``_rub``), the others (``_val``) and both (``_total``). An account is classified anew each month, by
+its latest version that is valid in that month.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.accounting import is_home_currency, total
-from tallyhouse.functions.sql import is_in, named, one_row_each, record
-from tallyhouse.operators.versions import SPAN, join_as_of, latest_versions_by_month, timeline
+from tallyhouse.functions.accounting import as_total, is_home_currency, total
+from tallyhouse.functions.sql import is_in, named
+from tallyhouse.operators.versions import SPAN, join_as_of, timeline, versions_by_month
 from tallyhouse.period import Period
 from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT
 from tallyhouse.plans.ledger.marts import account_turnover, days_from_reported_balances
@@ -22,30 +25,18 @@ FIGURES = ("balance_in", "turn_deb", "turn_cre", "balance_out")
 CHART_LEVELS = ("chapter", "section_number", "ledger1_account")
 
 
-def build_form_101(detail: DetailLayer, balances: DataFrame, turnover: DataFrame, months: Period) -> DataFrame:
-    """The form for each of the whole calendar ``months``, from the rows of the two daily marts.
-
-    An account is classified anew each month, by its latest version that is valid in that month.
-    """
-    accounts = latest_versions_by_month(detail.accounts, ACCOUNT_VALIDITY, months)
-    classified = accounts.join(_account_figures(balances, turnover, months), ["account_rk", "month_end"], "left")
-    at_home = is_home_currency("currency_code")
-    sums = {
-        f"{figure}_{suffix}": total(figure, where=share)
-        for figure in FIGURES
-        for suffix, share in (("rub", at_home), ("val", f"NOT {at_home}"), ("total", None))
-    }
-    line = named(to_date="month_end", ledger_account=LEDGER_ACCOUNT, characteristic="char_type")
-    lines = _with_chart(classified.groupBy(*line).agg(*named(**sums)), detail.chart, months, "chapter")
-    return lines.selectExpr(
-        "trunc(to_date, 'month') AS from_date", "to_date", "chapter", "ledger_account", "characteristic", *sums
-    )
+def form_from_marts(detail: DetailLayer, balances: DataFrame, turnover: DataFrame, months: Period) -> DataFrame:
+    """The form for each of the whole calendar ``months``, from the rows of the two daily marts."""
+    versions = versions_by_month(detail.accounts, ACCOUNT_VALIDITY, months).withColumnRenamed("month_start", "on_date")
+    entries = versions.unionByName(balances, allowMissingColumns=True).unionByName(turnover, allowMissingColumns=True)
+    return _lines(_account_months(entries), detail.chart, months)
 
 
 def form_from_detail(detail: DetailLayer, months: Period) -> DataFrame:
-    """The form for each of the whole calendar ``months``, rolled from the balances reported before them."""
-    balances = days_from_reported_balances(detail, months)
-    return build_form_101(detail, balances, account_turnover(detail, months), months)
+    """The same form without stored marts, rolled from the balances reported before ``months``."""
+    month_edges = [day for month in months.months() for day in (month.first, month.last)]
+    entries = days_from_reported_balances(detail, months).where(f"is_change OR {is_in('on_date', month_edges)}")
+    return _lines(_account_months(entries), detail.chart, months)
 
 
 def roll_up(form: DataFrame, chart: DataFrame, month: Period) -> DataFrame:
@@ -62,24 +53,38 @@ def roll_up(form: DataFrame, chart: DataFrame, month: Period) -> DataFrame:
     return subtotals.select("level", "characteristic", *CHART_LEVELS, *FIGURES)
 
 
-def balance_days(months: Period) -> list:
+def balance_days(months: Period) -> list[date]:
     """The only days whose balances the form needs: the eve and every month's end."""
     return [months.eve, *(month.last for month in months.months())]
 
 
-def _account_figures(balances: DataFrame, turnover: DataFrame, months: Period) -> DataFrame:
-    closes_and_opens = one_row_each(
-        [
-            record(month_end="on_date", balance_in="NULL", balance_out="balance_out_rub"),
-            record(month_end="last_day(on_date + 1)", balance_in="balance_out_rub", balance_out="NULL"),
-        ]
+def _account_months(entries: DataFrame) -> DataFrame:
+    """Per account and month, the figures and the latest version among dated balances, turnover and versions."""
+    # A month's last day also opens the next month.
+    months = "if(on_date = last_day(on_date), array(on_date, last_day(on_date + 1)), array(last_day(on_date)))"
+    figures = named(
+        version=f"max(struct(data_actual_date, {LEDGER_ACCOUNT} AS ledger_account, char_type, currency_code))"
+        " FILTER (WHERE NOT is_eve AND data_actual_date IS NOT NULL)",
+        balance_in="max(balance_out_rub) FILTER (WHERE is_eve)",
+        turn_deb="sum(debet_amount_rub) FILTER (WHERE NOT is_eve)",
+        turn_cre="sum(credit_amount_rub) FILTER (WHERE NOT is_eve)",
+        balance_out="max(balance_out_rub) FILTER (WHERE on_date = to_date)",
     )
-    standing = balances.where(is_in("on_date", balance_days(months))).select("account_rk", closes_and_opens)
-    moving = turnover.select(
-        "account_rk", *named(month_end="last_day(on_date)", turn_deb="debet_amount_rub", turn_cre="credit_amount_rub")
+    placed = entries.selectExpr("*", f"explode({months}) AS to_date").selectExpr("*", "last_day(on_date) < to_date AS is_eve")
+    return placed.groupBy("account_rk", "to_date").agg(*figures).where("version IS NOT NULL")
+
+
+def _lines(account_months: DataFrame, chart: DataFrame, months: Period) -> DataFrame:
+    at_home = is_home_currency("version.currency_code")
+    sums = {}
+    for figure in FIGURES:
+        home, foreign = total(figure, where=at_home), total(figure, where=f"NOT {at_home}")
+        sums |= {f"{figure}_rub": home, f"{figure}_val": foreign, f"{figure}_total": as_total(f"{home} + {foreign}")}
+    line = named(ledger_account="version.ledger_account", characteristic="version.char_type")
+    lines = account_months.where(months.covers("to_date")).groupBy("to_date", *line).agg(*named(**sums))
+    return _with_chart(lines, chart, months, "chapter").selectExpr(
+        "trunc(to_date, 'month') AS from_date", "to_date", "chapter", "ledger_account", "characteristic", *sums
     )
-    entries = standing.unionByName(moving, allowMissingColumns=True)
-    return entries.groupBy("account_rk", "month_end").agg(*named(**{figure: total(figure) for figure in FIGURES}))
 
 
 def _with_chart(lines: DataFrame, chart: DataFrame, months: Period, *columns: str) -> DataFrame:

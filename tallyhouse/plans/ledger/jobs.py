@@ -11,7 +11,7 @@ from tallyhouse.functions.accounting import total
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.joins import stack
 from tallyhouse.period import Period
-from tallyhouse.plans.ledger.form_101 import balance_days, build_form_101, form_from_detail
+from tallyhouse.plans.ledger.form_101 import balance_days, form_from_detail, form_from_marts
 from tallyhouse.plans.ledger.marts import BALANCE_COLUMNS, account_days, account_turnover, daily_sums
 from tallyhouse.plans.loading.detail import DetailLayer, StoredDetail
 from tallyhouse.sources.audit import AuditLog
@@ -89,7 +89,7 @@ def fill_form_101(warehouse: Warehouse, detail: DetailLayer, months: Period) ->
     balances, turnover, form = balance_mart(warehouse), turnover_mart(warehouse), form_table(warehouse)
     _require_days(turnover, months.days())
     _require_days(balances, months.with_eve().days())
-    lines = build_form_101(detail, balances.read(balance_days(months)), turnover.read(months.days()), months)
+    lines = form_from_marts(detail, balances.read(balance_days(months)), turnover.read(months.days()), months)
     form.replace(lines, months.days())
     return form
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounting import as_total, in_home_currency, movement, total
-from tallyhouse.functions.sql import named, one_row_each, record
+from tallyhouse.functions.sql import named
+from tallyhouse.operators.skew import spread
 from tallyhouse.operators.versions import each_day, join_as_of
 from tallyhouse.period import Period
 from tallyhouse.plans.ledger.dimensions import account_spans, daily_rates, with_rate
 from tallyhouse.plans.loading.detail import DetailLayer
+from tallyhouse.plans.loading.postings import SIDES, posting_legs
 
 BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")
 
@@ -20,14 +23,8 @@ def daily_sums(postings: DataFrame) -> DataFrame:
     This comes before any join or window, so an account with most of the postings is one row a day
     from here on.
     """
-    legs = one_row_each(
-        [
-            record(on_date="oper_date", account_rk="credit_account_rk", credit="credit_amount", debit="NULL"),
-            record(on_date="oper_date", account_rk="debet_account_rk", credit="NULL", debit="debet_amount"),
-        ]
-    )
-    sums = named(credit_amount=total("credit"), debet_amount=total("debit"))
-    return postings.select(legs).groupBy("on_date", "account_rk").agg(*sums)
+    sums = {f"{side}_amount": total("amount", where=f"side = '{side}'") for side in SIDES}
+    return posting_legs(postings, "oper_date").groupBy(*named(on_date="oper_date"), "account_rk").agg(*named(**sums))
 
 
 def account_turnover(detail: DetailLayer, period: Period) -> DataFrame:
@@ -48,27 +45,42 @@ def account_turnover(detail: DetailLayer, period: Period) -> DataFrame:
 
 
 def account_days(detail: DetailLayer, opening: DataFrame, turnover: DataFrame, days: Period) -> DataFrame:
-    """One row per account and day on which it is valid, with its turnover and its closing balance.
+    """One row per account and day on which it is valid, with its closing balance.
 
     The balance starts from the account's ``balance_out`` in ``opening``, or from 0. Turnover on a day
     without a valid version moves nothing. Beside :data:`BALANCE_COLUMNS`, a row carries the version's
-    attributes and the day's ``rate``.
+    attributes, the day's turnover in home currency, null if there is none, and ``is_change``, which
+    is true on days with turnover or with another version than the day before.
 
-    Only compact rows are shuffled: an account's spans, its opening balance and a map of its turnover,
-    which has at most one entry per day. The far larger calendar is unfolded and summed in place.
+    Balances are summed over the days with turnover only. The far larger calendar is unfolded last,
+    and is never sorted or shuffled.
     """
-    by_day = "map_from_entries(collect_list(struct(on_date, struct(credit_amount, debet_amount))))"
-    moved = turnover.groupBy("account_rk").agg(*named(turnover=by_day))
-    spans = account_spans(detail.accounts, days, "account_number", "char_type", "currency_rk", "currency_code")
+    attributes = ["data_actual_date", "account_number", "char_type", "currency_rk", "currency_code"]
+    spans = account_spans(detail.accounts, days, *attributes)
     opened = spans.join(opening.selectExpr("account_rk", "balance_out AS opening"), "account_rk", "left")
-
-    sums = {side: as_total(f"coalesce(turnover[on_date].{side}, 0)") for side in ("credit_amount", "debet_amount")}
-    calendar = each_day(opened.join(moved, "account_rk", "left")).select("*", *named(**sums)).drop("turnover")
-    change = as_total(movement("char_type", "debet_amount", "credit_amount"))
-    so_far = f"sum({change}) OVER (PARTITION BY account_rk ORDER BY on_date ROWS UNBOUNDED PRECEDING)"
-    rolled = calendar.select("*", *named(balance_out=as_total(f"coalesce(opening, 0) + coalesce({so_far}, 0)")))
-    rated = with_rate(rolled, daily_rates(detail.rates, days.days()))
-    return rated.select("*", *named(balance_out_rub=in_home_currency("balance_out", "rate")))
+    moves = turnover.selectExpr("account_rk AS moved", "on_date AS moved_on", "credit_amount", "debet_amount")
+    in_span = F.expr("moved = account_rk AND moved_on BETWEEN valid_from AND valid_to")
+    steps = opened.join(spread(moves, "moved").hint("merge"), in_span, "left")
+
+    # A step lasts until the next one, and a span's first step also covers the quiet days before it.
+    in_order = "PARTITION BY account_rk ORDER BY valid_from, moved_on"
+    change = as_total(f"coalesce({movement('char_type', 'debet_amount', 'credit_amount')}, 0)")
+    stretches = steps.selectExpr(
+        "* EXCEPT (valid_from, valid_to)",
+        f"if(lag(valid_from) OVER ({in_order}) = valid_from, moved_on, valid_from) AS valid_from",
+        f"least(lead(moved_on) OVER ({in_order}) - 1, valid_to) AS valid_to",
+        f"{as_total(f'coalesce(opening, 0) + sum({change}) OVER ({in_order} ROWS UNBOUNDED PRECEDING)')} AS after",
+    )
+    balance = as_total(f"if(on_date < moved_on, after - {change}, after)")
+    return with_rate(each_day(stretches), daily_rates(detail.rates, days.days())).selectExpr(
+        "on_date",
+        "account_rk",
+        f"{balance} AS balance_out",
+        f"{in_home_currency(balance, 'rate')} AS balance_out_rub",
+        *attributes,
+        *(f"if(on_date = moved_on, {in_home_currency(f'{s}_amount', 'rate')}, NULL) AS {s}_amount_rub" for s in SIDES),
+        "on_date = valid_from OR on_date <=> moved_on AS is_change",
+    )
 
 
 def days_from_reported_balances(detail: DetailLayer, period: Period) -> DataFrame:

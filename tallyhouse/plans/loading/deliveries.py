@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import named
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.dedup import COPIES, fold_copies
-from tallyhouse.operators.merge import DELIVERY, accepted_rows, apply_deliveries, delivery_actions, rejected_rows
+from tallyhouse.operators.merge import (
+    DELIVERY,
+    accepted_rows,
+    apply_deliveries,
+    delivery_actions,
+    offered_rows,
+    rejected_rows,
+)
 from tallyhouse.operators.store import merge_into, quarantine, read_same_days
 from tallyhouse.sources.audit import AuditLog
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Notes, Table, Warehouse
 from tallyhouse.spec import TableSpec
 
@@ -43,15 +51,12 @@ def conform_deliveries(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return conform(raw, spec.types, keep=[DELIVERY])
 
 
-def merge_deliveries(warehouse: Warehouse, spec: TableSpec, delivered: DataFrame, notes: Notes | None = None) -> Table:
+def merge_deliveries(warehouse: Warehouse, spec: TableSpec, delivered: DataFrame) -> Table:
     """Quarantine the bad rows of conformed deliveries and upsert the rest, oldest delivery first.
 
     The table changes once, at the very end, so a stopped merge leaves it as it was.
     """
-    quarantine(warehouse, spec, rejected_rows(delivered.drop(COPIES), spec))
-    table = warehouse.declared(spec)
-    merge_into(table, accepted_rows(delivered, spec), spec.key, partial(apply_deliveries, spec=spec), notes)
-    return table
+    return _merge(warehouse, spec, delivered, _validate(delivered, spec))
 
 
 def merge_with_audit(
@@ -72,16 +77,29 @@ def merge_with_audit(
     for day in days:
         log.start(task, day)
 
-    table = warehouse.declared(spec)
-    counts = dict.fromkeys(days, LoadCounts()) | count_deliveries(table, delivered, spec)
+    table, offered = warehouse.declared(spec), _validate(delivered, spec)
+    counts = dict.fromkeys(days, LoadCounts()) | _count(table, spec, delivered, accepted_rows(offered))
     loads = {day.isoformat(): {"fingerprint": fingerprints[day], **counts[day]._asdict()} for day in days}
-    merge_deliveries(warehouse, spec, delivered, {LOADS: table.notes.get(LOADS, {}) | loads})
+    _merge(warehouse, spec, delivered, offered, {LOADS: table.notes.get(LOADS, {}) | loads})
 
     for day in days:
         log.end(task, day, **counts[day]._asdict())
 
 
-def count_deliveries(table: Table, delivered: DataFrame, spec: TableSpec) -> dict[date, LoadCounts]:
+def _validate(delivered: DataFrame, spec: TableSpec) -> DataFrame:
+    return materialize(offered_rows(delivered, spec), "offered")
+
+
+def _merge(
+    warehouse: Warehouse, spec: TableSpec, delivered: DataFrame, offered: DataFrame, notes: Notes | None = None
+) -> Table:
+    quarantine(warehouse, spec, rejected_rows(delivered, offered, spec))
+    table = warehouse.declared(spec)
+    merge_into(table, accepted_rows(offered), spec.key, partial(apply_deliveries, spec=spec), notes)
+    return table
+
+
+def _count(table: Table, spec: TableSpec, delivered: DataFrame, accepted: DataFrame) -> dict[date, LoadCounts]:
     """What merging conformed or staged deliveries into the table would do, per delivery.
 
     The counts come from a query of their own, because metrics observed during the write would count
@@ -89,8 +107,8 @@ def count_deliveries(table: Table, delivered: DataFrame, spec: TableSpec) -> dic
     """
     distinct = delivered if COPIES in delivered.columns else fold_copies(delivered)
     read = distinct.groupBy(DELIVERY).agg(*named(rows_read=f"sum({COPIES})", distinct_rows="count(*)"))
-    stored = None if table.is_blank() else read_same_days(table, delivered)
-    actions = delivery_actions(stored, accepted_rows(delivered, spec), spec).groupBy(DELIVERY)
+    stored = None if table.is_blank() else read_same_days(table, accepted)
+    actions = delivery_actions(stored, accepted, spec).groupBy(DELIVERY)
     outcomes = named(
         rows_inserted="count_if(action = 'insert')",
         rows_updated="count_if(action = 'update')",

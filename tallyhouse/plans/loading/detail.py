@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import spellings
 from tallyhouse.functions.sql import is_in
-from tallyhouse.operators.merge import accepted_rows, apply_deliveries
+from tallyhouse.operators.merge import accepted_rows, apply_deliveries, offered_rows
 from tallyhouse.period import Period
 from tallyhouse.plans.loading.deliveries import conform_deliveries
 from tallyhouse.plans.loading.postings import STORED_POSTINGS, clean_postings
@@ -72,21 +72,22 @@ class RawDetail:
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return _merged(self._extract(ACCOUNTS.table), ACCOUNTS)
+        return _merged(self._extract(ACCOUNTS.table), ACCOUNTS, "account_rk")
 
     @cached_property
     def rates(self) -> DataFrame:
-        return _merged(self._extract(EXCHANGE_RATES.table), EXCHANGE_RATES)
+        return _merged(self._extract(EXCHANGE_RATES.table), EXCHANGE_RATES, "currency_rk")
 
     @cached_property
     def chart(self) -> DataFrame:
-        return _merged(self._extract(LEDGER_ACCOUNTS.table), LEDGER_ACCOUNTS)
+        return _merged(self._extract(LEDGER_ACCOUNTS.table), LEDGER_ACCOUNTS, "ledger_account")
 
     def postings(self, period: Period | None = None) -> DataFrame:
         return clean_postings(self._extract(POSTINGS.table), period)
 
     def balances(self, days: Sequence[date]) -> DataFrame:
-        return _merged(self._extract(BALANCES.table).where(is_in("on_date", spellings(days))), BALANCES)
+        raw = self._extract(BALANCES.table).where(is_in("on_date", spellings(days)))
+        return _merged(raw, BALANCES, "account_rk")
 
 
 def store_detail(warehouse: Warehouse, detail: DetailLayer, period: Period) -> StoredDetail:
@@ -106,5 +107,7 @@ def store_detail(warehouse: Warehouse, detail: DetailLayer, period: Period) -> S
     return StoredDetail(warehouse)
 
 
-def _merged(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    return apply_deliveries(None, accepted_rows(conform_deliveries(raw, spec), spec), spec)
+def _merged(raw: DataFrame, spec: TableSpec, entity: str) -> DataFrame:
+    accepted = accepted_rows(offered_rows(conform_deliveries(raw, spec), spec))
+    # One shuffle by entity serves both the merge and the timelines and joins that follow it.
+    return apply_deliveries(None, accepted.repartition(entity), spec)

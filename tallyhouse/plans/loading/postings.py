@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import parse_date, spellings
-from tallyhouse.functions.sql import all_present, is_in, literal, one_row_each, record
+from tallyhouse.functions.sql import all_present, computed_once, is_in, literal, one_row_each, record
 from tallyhouse.operators.conform import UNREADABLE, conform, unloadable_rows
 from tallyhouse.operators.store import quarantine
 from tallyhouse.period import Period
@@ -31,10 +31,8 @@ STORED_POSTINGS = replace(POSTINGS, fields=(*POSTINGS.fields, Field(DATE_TEXT, "
 def with_parsed_date(raw: DataFrame) -> DataFrame:
     """The raw rows that have a valid ``oper_date``, now a date; its text is kept as ``oper_date_text``."""
     others = [column for column in raw.columns if column != "oper_date"]
-    # Out of a generator the date is parsed once. As a plain column, Spark would copy the parsing
-    # into every filter that mentions it.
-    parsed = f"explode(array({parse_date('oper_date')})) AS oper_date"
-    return raw.selectExpr(parsed, *others, f"oper_date AS {DATE_TEXT}").where("oper_date IS NOT NULL")
+    parsed = raw.select(computed_once(day=parse_date("oper_date")), "*").where("day IS NOT NULL")
+    return parsed.selectExpr("day AS oper_date", *others, f"oper_date AS {DATE_TEXT}")
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import utc_date, utc_hour
 from tallyhouse.functions.sql import all_present, named
 from tallyhouse.operators.dedup import keep_one
 from tallyhouse.operators.joins import match_keys
-from tallyhouse.operators.merge import DELIVERY, accepted_rows, rejected_rows
+from tallyhouse.operators.merge import DELIVERY, accepted_rows, offered_rows, rejected_rows
 from tallyhouse.operators.store import add_to_totals, merge_into, not_yet_stored, quarantine, read_same_days
 from tallyhouse.operators.versions import join_as_of
 from tallyhouse.period import ALL_TIME
@@ -87,8 +87,9 @@ def merge_accounts(deliveries: DataFrame, warehouse: Warehouse, every: str | Non
 
     def handle(batch: Batch) -> None:
         delivered = conform_deliveries(batch.rows, ACCOUNTS)
-        quarantine(warehouse, ACCOUNTS, rejected_rows(delivered, ACCOUNTS))
-        merge_into(table, accepted_rows(delivered, ACCOUNTS), ACCOUNTS.key, latest)
+        offered = materialize(offered_rows(delivered, ACCOUNTS), "offered")
+        quarantine(warehouse, ACCOUNTS, rejected_rows(delivered, offered, ACCOUNTS))
+        merge_into(table, accepted_rows(offered), ACCOUNTS.key, latest)
 
     return consume(deliveries, warehouse, "merge_accounts", handle, every)
 
