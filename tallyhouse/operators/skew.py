@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import Scalar, identifiers, is_in, named
 from tallyhouse.operators.joins import join_lookup
 
 ROWS_PER_PIECE = 100_000
-MOST_HOT_KEYS = 10_000
+FEWEST_HOT_ROWS = 10_000
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -20,9 +19,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     The number of partitions is explicit, because adaptive execution would merge them by their size
     before the expansion.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *key)
+    return rows.repartition(_task_count(rows), *key)
 
 
 def repeat_rows(rows: DataFrame, times: str, piece: int = ROWS_PER_PIECE) -> DataFrame:
@@ -35,10 +32,11 @@ def repeat_rows(rows: DataFrame, times: str, piece: int = ROWS_PER_PIECE) -> Dat
     return spread(pieces, *pieces.columns).selectExpr("*", copies).drop("_first")
 
 
-def hot_keys(rows: DataFrame, key: str, more_rows_than: int = ROWS_PER_PIECE) -> list[Scalar]:
-    """The largest of the non-null keys that have too many rows for one task."""
-    sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count > {more_rows_than}")
-    return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(MOST_HOT_KEYS).collect()]
+def hot_keys(rows: DataFrame, key: str, at_least: int = FEWEST_HOT_ROWS) -> list[Scalar]:
+    """The non-null keys with more than one task's share of the rows, so fewer keys than there are tasks."""
+    limit = max(at_least, rows.count() // _task_count(rows) + 1)
+    sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
+    return sorted(row[key] for row in sizes.where(f"count >= {limit}").collect())
 
 
 def running_total(
@@ -65,6 +63,12 @@ def running_total(
     return ordinary.unionByName(join_lookup(crowded, totals, [key, *order], nulls_match=True))
 
 
+def _task_count(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name) or 0) for name in settings))
+
+
 def _sliced_totals(
     rows: DataFrame, key: str, order: Sequence[str], value: str, slice_by: Sequence[str]
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.functions.accounting import total
 from tallyhouse.functions.dates import utc_date, utc_hour
 from tallyhouse.functions.sql import all_present, named
 from tallyhouse.operators.dedup import keep_one
-from tallyhouse.operators.joins import match_keys
+from tallyhouse.operators.joins import match_keys, stack
 from tallyhouse.operators.merge import DELIVERY, accepted_rows, offered_rows, rejected_rows
 from tallyhouse.operators.store import add_to_totals, merge_into, not_yet_stored, quarantine, read_same_days
 from tallyhouse.operators.versions import join_as_of
@@ -27,7 +27,7 @@ from tallyhouse.plans.loading.deliveries import conform_deliveries
 from tallyhouse.plans.loading.postings import STORED_POSTINGS, clean_postings, posting_legs, rejected_postings
 from tallyhouse.plans.loading.specs import ACCOUNTS, POSTINGS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.spec import Partitioning
 from tallyhouse.streaming import specs
 from tallyhouse.streaming.batches import Batch, consume
@@ -100,13 +100,7 @@ def alert_balance_breaks(balances: DataFrame, warehouse: Warehouse, every: str |
 
     def handle(batch: Batch) -> None:
         arrived = batch.rows.where(all_present(DAY))
-        found = distinct_breaks(arrived, arrived)
-        if not seen.is_blank():
-            around = "explode(array(effective_date - 1, effective_date + 1)) AS effective_date"
-            wanted = arrived.selectExpr("account_rk", around)
-            neighbours = match_keys(read_same_days(seen, wanted), wanted, DAY)
-            found = found.union(distinct_breaks(neighbours, arrived)).union(distinct_breaks(arrived, neighbours))
-        alerts.append(not_yet_stored(alerts, found.select(*PAIR_COLUMNS).distinct()))
+        alerts.append(not_yet_stored(alerts, _breaks_completed_by(arrived, seen)))
         if not batch.is_in(seen):
             seen.append(arrived, batch.receipt)
 
@@ -123,3 +117,16 @@ def admit_clients(clients: DataFrame, warehouse: Warehouse, every: str | None =
         mart.append(not_yet_stored(mart, keep_one(batch.rows, CLIENT_VERSION), CLIENT_VERSION))
 
     return consume(clients, warehouse, "admit_clients", handle, every)
+
+
+def _breaks_completed_by(arrived: DataFrame, seen: Table) -> DataFrame:
+    """The distinct breaks among the arrived rows, and between them and the neighbouring days seen before."""
+    among_arrived = distinct_breaks(arrived, arrived)
+    if seen.is_blank():
+        return among_arrived.select(*PAIR_COLUMNS)
+    around = "explode(array(effective_date - 1, effective_date + 1)) AS effective_date"
+    wanted = arrived.selectExpr("account_rk", around)
+    neighbours = match_keys(read_same_days(seen, wanted), wanted, DAY).hint("rebalance")
+    found = stack([among_arrived, distinct_breaks(neighbours, arrived), distinct_breaks(arrived, neighbours)])
+    # Spark splits a join's hot key only if the next step shuffles anyway, which the hints ensure.
+    return found.select(*PAIR_COLUMNS).hint("rebalance").distinct()
