@@ -47,9 +47,8 @@ def join_details(parents: DataFrame, details: DataFrame, on: Sequence[str]) -> D
 
     A parent without details keeps one row, padded with nulls. Null keys never match.
     """
-    matched = parents.join(details, list(on))
     childless = match_keys(parents, details, on, keep=False)
-    return matched.unionByName(childless, allowMissingColumns=True)
+    return childless.unionByName(join_lookup(details, parents, on, "inner"), allowMissingColumns=True)
 
 
 def lookup_with_default(

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.extracts import SCHEMAS
+from tallyhouse.sources.warehouse import Table
 
 
 def jan(day: int) -> date:
@@ -60,6 +65,53 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(tuples(rows) if isinstance(rows, DataFrame) else map(tuple, rows))
 
 
+def write_file(path: Path, text: str, encoding: str = "utf-8") -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode(encoding))
+    return str(path)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_before_publishing(table_name: str) -> Iterator[None]:
+    """Expect the enclosed job to be stopped when it has written rows for the table but not yet published them."""
+    write = Table._write
+
+    def write_and_stop(table: Table, *args: object) -> object:
+        written = write(table, *args)
+        if table.name == table_name:
+            raise Stopped(f"stopped at {table_name}")
+        return written
+
+    with patch.object(Table, "_write", write_and_stop), pytest.raises(Exception, match=f"stopped at {table_name}"):
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; after an action on ``rows``, the one that adaptive execution ended with."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of extracts."""
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:

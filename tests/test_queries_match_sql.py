@@ -24,7 +24,7 @@ from tallyhouse.plans.quality import queries as quality
 from tallyhouse.plans.quality import sql as quality_sql
 from tallyhouse.streaming import queries as streaming
 from tallyhouse.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 COMPARISONS_AT_ONCE = 6
 
@@ -136,3 +136,8 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(comparisons, query):
     comparisons[query].result()
+
+
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_awkward_extracts_give_every_query_something_to_return(awkward_dir, query):
+    assert run_sql(EXPECTED[query], awkward_dir).num_rows > 0
