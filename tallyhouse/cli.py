@@ -33,13 +33,14 @@ OPTIONS = {
     "name": {"required": True, "help": "table as layer.name"},
     "path": {"required": True, "help": "file or folder to read"},
     "output": {"required": True, "help": "folder that receives the export"},
+    "keep-repeats": {"action": "store_true", "help": "take identical postings as separate payments"},
     "run-id": {"help": "names the run in the audit log; repeat it to resume a stopped month-end close"},
 }
 
 
 def load_ledger(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load new ledger feeds into the detail layer."""
-    return load_ledger_feeds(warehouse.spark, args.feeds, warehouse.folder, args.run_id)
+    return load_ledger_feeds(warehouse.spark, args.feeds, warehouse.folder, args.run_id, args.keep_repeats)
 
 
 def close(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -121,7 +122,7 @@ def log(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 COMMANDS: dict[Command, tuple[str, ...]] = {
-    load_ledger: ("feeds", "run-id"),
+    load_ledger: ("feeds", "keep-repeats", "run-id"),
     close: ("report-date", "run-id"),
     reload_turnover: ("first", "last"),
     roll_balances: ("first", "last"),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 Scalar = str | int | float | Decimal | date | datetime | None
 
+BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def named(**expressions: str) -> list[Column]:
     """Turn ``name="expression"`` pairs into columns for ``select``, ``groupBy`` or ``agg``."""

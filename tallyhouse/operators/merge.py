@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import identifier, literal, named, record
+from tallyhouse.functions.sql import identifier, identifiers, literal, named, one_row_each, record
 from tallyhouse.operators.conform import REASON, UNREADABLE, is_loadable, reject_reason
 from tallyhouse.operators.dedup import top_rows
 from tallyhouse.operators.joins import join_lookup
@@ -88,6 +88,18 @@ def delivery_actions(stored: DataFrame | None, accepted: DataFrame, spec: TableS
     return _histories(stored, accepted, spec, "left").selectExpr(*spec.key, f"inline({actions})")
 
 
+def corrections(accepted: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per value that a delivery states differently from the key's previous one, as text."""
+    previous = f"lag({_row(spec)}) OVER (PARTITION BY {identifiers(spec.key)} ORDER BY {DELIVERY})"
+    resent = accepted.selectExpr("*", f"{previous} AS previous").where("previous IS NOT NULL")
+    values = one_row_each(
+        record(column_name=literal(field.name), old_value=f"string(previous.{name})", new_value=f"string({name})")
+        for field in spec.attributes
+        for name in [identifier(field.name)]
+    )
+    return resent.select(*spec.key, DELIVERY, values).where("NOT old_value <=> new_value")
+
+
 def _histories(stored: DataFrame | None, accepted: DataFrame, spec: TableSpec, how: str) -> DataFrame:
     arrivals = f"sort_array(collect_list(struct({DELIVERY}, {_row(spec)} AS row)))"
     histories = accepted.groupBy(*spec.key).agg(*named(arrivals=arrivals))

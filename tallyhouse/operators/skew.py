@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import Scalar, identifiers, is_in, named
+from tallyhouse.functions.sql import BEFORE_THIS_ROW, Scalar, identifiers, is_in, named
 from tallyhouse.operators.joins import join_lookup
 
 ROWS_PER_PIECE = 100_000
@@ -66,7 +66,7 @@ def running_total(
 def _task_count(rows: DataFrame) -> int:
     spark = rows.sparkSession
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
-    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name) or 0) for name in settings))
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 0) for name in settings))
 
 
 def _sliced_totals(
@@ -76,7 +76,7 @@ def _sliced_totals(
     # Tied rows are summed first, so even a third of the rows on one instant is a single step.
     steps = rows.groupBy(key, *order).agg(*named(step=f"sum({value})"))
     steps = steps.select("*", *named(**slices, is_step="true"))
-    earlier = f"PARTITION BY {key} ORDER BY {identifiers(slices)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY {key} ORDER BY {identifiers(slices)} {BEFORE_THIS_ROW}"
     carried = steps.groupBy(key, *slices).agg(*named(step=f"sum(sum(step)) OVER ({earlier})", is_step="false"))
     within = f"PARTITION BY {key}, {identifiers(slices)} ORDER BY is_step, {identifiers(order)}"
     summed = steps.unionByName(carried, allowMissingColumns=True).selectExpr(

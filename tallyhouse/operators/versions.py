@@ -10,9 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import literal, named
+from tallyhouse.functions.sql import BEFORE_THIS_ROW, is_in, literal, literals, named
 from tallyhouse.operators.dedup import top_rows
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.joins import Keys, join_lookup
 from tallyhouse.period import ALL_TIME, Period
 from tallyhouse.spec import Validity
 
@@ -36,10 +36,11 @@ def timeline(
     changes = f"array_union(collect_set(valid_from) {by_entity}, collect_set(valid_to + 1) {by_entity})"
     own_cuts = "sort_array(filter(changes, day -> day BETWEEN valid_from AND valid_to + 1))"
     pieces = (
-        clipped.selectExpr(entity, start, *columns, *SPAN, f"{changes} AS changes")
-        .selectExpr(entity, start, *columns, f"{own_cuts} AS cuts")
-        .selectExpr("*", "posexplode(slice(cuts, 1, size(cuts) - 1)) AS (piece, valid_from)")
-        .selectExpr(entity, start, *columns, "valid_from", "cuts[piece + 1] - 1 AS valid_to")
+        _until_outlasted(clipped, validity)
+        .selectExpr("*", f"{changes} AS changes")
+        .selectExpr("*", f"{own_cuts} AS cuts")
+        .selectExpr("*", "posexplode(slice(cuts, 1, size(cuts) - 1)) AS (piece, cut)")
+        .selectExpr(entity, start, *columns, "cut AS valid_from", "cuts[piece + 1] - 1 AS valid_to")
     )
     return _latest(pieces, validity, "valid_from")
 
@@ -55,7 +56,7 @@ def versions_by_month(versions: DataFrame, validity: Validity, period: Period) -
     return _clipped(versions, validity, period).selectExpr("*", f"explode({months}) AS month_start").drop(*SPAN)
 
 
-def join_as_of(facts: DataFrame, spans: DataFrame, on: dict[str, str], day: str, how: str = "left") -> DataFrame:
+def join_as_of(facts: DataFrame, spans: DataFrame, on: Keys, day: str, how: str = "left") -> DataFrame:
     """Give each fact the columns of the :func:`timeline` span that covers the expression ``day``."""
     return join_lookup(facts, spans, on, how, where=f"{day} BETWEEN valid_from AND valid_to").drop(*SPAN)
 
@@ -71,9 +72,13 @@ def versions_by_day(versions: DataFrame, validity: Validity, days: Sequence[date
     For few entities with many versions, such as exchange rates, this turns the lookup into a plain
     equality join.
     """
-    listed = f"CAST(split({literal(','.join(map(str, days)) or None)}, ',') AS array<date>)"
-    calendar = _clipped(versions, validity, ALL_TIME).selectExpr("*", f"explode({listed}) AS on_date")
-    return _latest(calendar.where("on_date BETWEEN valid_from AND valid_to").drop(*SPAN), validity, "on_date")
+    period = Period(min(days), max(days)) if days else ALL_TIME
+    # An open-ended version is unfolded only over the listed days, and a short one only over its own.
+    listed = f"CAST(array({literals(days)}) AS array<date>)"
+    unfolded = f"if(datediff(valid_to, valid_from) < {len(days)}, sequence(valid_from, valid_to), {listed})"
+    calendar = _clipped(versions, validity, period).selectExpr("*", f"explode({unfolded}) AS on_date")
+    wanted = calendar.where(f"on_date BETWEEN valid_from AND valid_to AND {is_in('on_date', days)}")
+    return _latest(wanted.drop(*SPAN), validity, "on_date")
 
 
 def timeline_faults(versions: DataFrame, validity: Validity) -> DataFrame:
@@ -83,9 +88,8 @@ def timeline_faults(versions: DataFrame, validity: Validity) -> DataFrame:
     """
     entity, start = validity.entity, validity.start
     end = f"coalesce({validity.end}, {literal(date.max)})"
-    newest_first = f"PARTITION BY {entity} ORDER BY {start} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     sound_start = f"if({start} <= {end}, {start}, NULL)"
-    next_start = f"if({start} <= {end}, min({sound_start}) OVER ({newest_first}), NULL)"
+    next_start = f"if({start} <= {end}, min({sound_start}) OVER ({_later(validity)}), NULL)"
     fault = f"""CASE WHEN {end} < {start} THEN 'reversed'
                      WHEN next_start <= {end} THEN 'overlap'
                      WHEN next_start > {end} + 1 THEN 'gap' END"""
@@ -105,5 +109,23 @@ def _clipped(versions: DataFrame, validity: Validity, period: Period) -> DataFra
     return clipped.where("valid_from <= valid_to")
 
 
+def _until_outlasted(clipped: DataFrame, validity: Validity) -> DataFrame:
+    """End each version where a later one starts that lasts at least as long, since it cannot win again.
+
+    This keeps a long history of versions that were never closed from being cut at each other's starts.
+    """
+    rival = f"max(struct(valid_to, -unix_date(valid_from) AS head_start, valid_from)) OVER ({_later(validity)})"
+    last_chance = "if(rival.valid_to >= valid_to, least(valid_to, rival.valid_from - 1), valid_to)"
+    compared = clipped.selectExpr("*", f"{rival} AS rival")
+    shortened = compared.selectExpr("* EXCEPT (valid_to, rival)", f"{last_chance} AS valid_to")
+    return shortened.where("valid_from <= valid_to")
+
+
+def _later(validity: Validity) -> str:
+    """The window of an entity's versions that start after the current one."""
+    newest_first = f"PARTITION BY {validity.entity} ORDER BY {validity.start} DESC"
+    return f"{newest_first} {BEFORE_THIS_ROW}"
+
+
 def _latest(versions: DataFrame, validity: Validity, *within: str) -> DataFrame:
     return top_rows(versions, [validity.entity, *within], [f"{validity.start} DESC"], 1).drop("place")

@@ -9,13 +9,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.accounting import AMOUNT, as_total, in_home_currency, is_home_currency, movement, total
-from tallyhouse.functions.sql import literal, named
-from tallyhouse.operators.versions import SPAN, each_day, join_as_of
+from tallyhouse.functions.sql import literal, named, one_row_each, record
+from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.versions import SPAN, each_day, join_as_of, latest_versions
 from tallyhouse.period import ALL_TIME, Period
-from tallyhouse.plans.ledger.dimensions import account_spans, daily_rates, with_rate
+from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT, account_spans, daily_rates, with_rate
 from tallyhouse.plans.ledger.marts import daily_sums
 from tallyhouse.plans.loading.detail import DetailLayer
 from tallyhouse.plans.loading.postings import SIDES
+from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY, CHART_VALIDITY, CURRENCY_VALIDITY
 
 
 def reconcile_reported_balances(detail: DetailLayer, period: Period) -> DataFrame:
@@ -28,7 +30,7 @@ def reconcile_reported_balances(detail: DetailLayer, period: Period) -> DataFram
     both_ends = detail.balances([period.eve, period.last]).groupBy("account_rk").agg(*reports).where("reports = 2")
 
     spans = account_spans(detail.accounts, period, "char_type")
-    sums = join_as_of(daily_sums(detail.postings(period)), spans, {"account_rk": "account_rk"}, "on_date", "inner")
+    sums = join_as_of(daily_sums(detail.postings(period)), spans, ["account_rk"], "on_date", "inner")
     moved = sums.groupBy("account_rk").agg(*named(net=total(movement("char_type", "debet_amount", "credit_amount"))))
 
     compared = both_ends.join(moved, "account_rk", "left").selectExpr(
@@ -72,3 +74,48 @@ def rate_gaps(detail: DetailLayer, period: Period) -> DataFrame:
                       WHEN reduced_cource <= 0 THEN 'not_positive' END"""
     checked = needed.join(quotes, ["on_date", "currency_rk"], "left")
     return checked.select("on_date", "currency_rk", *named(problem=problem), "accounts").where("problem IS NOT NULL")
+
+
+def turnover_outside_validity(detail: DetailLayer, period: Period) -> DataFrame:
+    """Turnover that moves no balance and misses Form 101, because its account had no valid version.
+
+    The ``reason`` is ``unknown_account``, ``not_yet_open``, ``closed`` or ``between_versions``.
+    """
+    spans = account_spans(detail.accounts, period)
+    lost = join_as_of(daily_sums(detail.postings(period)), spans, ["account_rk"], "on_date", "left_anti")
+    sound = detail.accounts.where("data_actual_date <= data_actual_end_date")
+    lifetimes = sound.groupBy("account_rk").agg(*named(opened="min(data_actual_date)", closed="max(data_actual_end_date)"))
+    reason = """CASE WHEN opened IS NULL THEN 'unknown_account'
+                     WHEN on_date < opened THEN 'not_yet_open'
+                     WHEN on_date > closed THEN 'closed'
+                     ELSE 'between_versions' END"""
+    sums = named(days="count(*)", credit_amount=total("credit_amount"), debet_amount=total("debet_amount"))
+    return lost.join(lifetimes, "account_rk", "left").groupBy("account_rk", *named(reason=reason)).agg(*sums)
+
+
+def classification_conflicts(detail: DetailLayer, day: date) -> DataFrame:
+    """Accounts that the chart or the currency table contradicts on ``day``, so that Form 101 misplaces them.
+
+    ``stated`` is the account's value and ``expected`` that of the chart or currency, if there is one.
+    """
+    today = Period.day(day)
+    chart = latest_versions(detail.chart, CHART_VALIDITY, today).selectExpr(
+        "CAST(ledger_account AS STRING) AS ledger_account", "struct(characteristic) AS chart"
+    )
+    currencies = latest_versions(detail.currencies, CURRENCY_VALIDITY, today).selectExpr(
+        "currency_rk", "struct(currency_code) AS currency"
+    )
+    accounts = join_lookup(latest_versions(detail.accounts, ACCOUNT_VALIDITY, today), currencies, ["currency_rk"])
+    accounts = join_lookup(accounts, chart, {LEDGER_ACCOUNT: "ledger_account"})
+
+    def check(conflict: str, stated: str, expected: str = "NULL", found: str | None = None) -> str:
+        found = found or f"{stated} <> {expected}"
+        return record(conflict=literal(conflict), stated=f"string({stated})", expected=expected, found=found)
+
+    checks = [
+        check("not_in_chart", LEDGER_ACCOUNT, found="chart IS NULL"),
+        check("other_type", "char_type", "chart.characteristic"),
+        check("unknown_currency", "currency_rk", found="currency IS NULL"),
+        check("other_currency_code", "currency_code", "currency.currency_code"),
+    ]
+    return accounts.select("account_rk", one_row_each(checks)).where("found").drop("found")

@@ -12,8 +12,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.accounting import as_total, is_home_currency, total
-from tallyhouse.functions.sql import is_in, named
+from tallyhouse.functions.accounting import as_total, is_home_currency, movement, total
+from tallyhouse.functions.sql import is_in, literal, named, one_row_each, record
+from tallyhouse.operators.joins import stack
+from tallyhouse.operators.quality import with_labels
 from tallyhouse.operators.versions import SPAN, join_as_of, timeline, versions_by_month
 from tallyhouse.period import Period
 from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT
@@ -21,6 +23,7 @@ from tallyhouse.plans.ledger.marts import account_turnover, days_from_reported_b
 from tallyhouse.plans.loading.detail import DetailLayer
 from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY, CHART_VALIDITY
 
+LINE = ("to_date", "ledger_account", "characteristic")
 FIGURES = ("balance_in", "turn_deb", "turn_cre", "balance_out")
 CHART_LEVELS = ("chapter", "section_number", "ledger1_account")
 
@@ -53,6 +56,30 @@ def roll_up(form: DataFrame, chart: DataFrame, month: Period) -> DataFrame:
     return subtotals.select("level", "characteristic", *CHART_LEVELS, *FIGURES)
 
 
+def unexplained_changes(form: DataFrame) -> DataFrame:
+    """The lines whose closing balance is not the opening one plus the turnover, and by how much.
+
+    For foreign currency that is expected, as the effect of exchange rates. In home currency it means
+    that accounts entered or left the line with a balance, or changed their type or currency.
+    """
+
+    def rest(suffix: str) -> str:
+        moved = movement("characteristic", f"turn_deb_{suffix}", f"turn_cre_{suffix}")
+        return as_total(f"balance_out_{suffix} - balance_in_{suffix} - coalesce({moved}, 0)")
+
+    checked = form.select(*LINE, *named(unexplained_rub=rest("rub"), unexplained_val=rest("val")))
+    return checked.where("unexplained_rub <> 0 OR unexplained_val <> 0")
+
+
+def restatement(filed: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per line and total ``figure`` that differs between two forms; a missing line counts as zeros."""
+    forms = stack([with_labels(filed, is_filed=True), with_labels(current, is_filed=False)])
+    figures = one_row_each(record(figure=literal(figure), amount=f"{figure}_total") for figure in FIGURES)
+    sides = named(filed=total("amount", where="is_filed"), restated=total("amount", where="NOT is_filed"))
+    compared = forms.select(*LINE, "is_filed", figures).groupBy(*LINE, "figure").agg(*sides)
+    return compared.where("filed <> restated").select("*", *named(difference=as_total("restated - filed")))
+
+
 def balance_days(months: Period) -> list[date]:
     """The only days whose balances the form needs: the eve and every month's end."""
     return [months.eve, *(month.last for month in months.months())]
@@ -90,4 +117,4 @@ def _lines(account_months: DataFrame, chart: DataFrame, months: Period) -> DataF
 def _with_chart(lines: DataFrame, chart: DataFrame, months: Period, *columns: str) -> DataFrame:
     spans = timeline(chart, CHART_VALIDITY, columns, months)
     in_digits = spans.selectExpr("CAST(ledger_account AS STRING) AS ledger_account", *SPAN, *columns)
-    return join_as_of(lines, in_digits, {"ledger_account": "ledger_account"}, "to_date")
+    return join_as_of(lines, in_digits, ["ledger_account"], "to_date")

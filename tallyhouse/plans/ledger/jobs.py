@@ -12,7 +12,7 @@ from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.joins import stack
 from tallyhouse.period import Period
 from tallyhouse.plans.ledger.form_101 import balance_days, form_from_detail, form_from_marts
-from tallyhouse.plans.ledger.marts import BALANCE_COLUMNS, account_days, account_turnover, daily_sums
+from tallyhouse.plans.ledger.marts import BALANCE_COLUMNS, account_days, account_turnover, next_balances
 from tallyhouse.plans.loading.detail import DetailLayer, StoredDetail
 from tallyhouse.sources.audit import AuditLog
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -103,11 +103,10 @@ def backfill_form_101(warehouse: Warehouse, detail: DetailLayer, months: Period)
 
 def roll_day(spark: SparkSession, warehouse_dir: str, day: date) -> None:
     """The nightly step: store the day's balances from the previous day's rows and the day's postings."""
-    warehouse, period = Warehouse(spark, warehouse_dir), Period.day(day)
-    detail, mart = StoredDetail(warehouse), balance_mart(warehouse)
-    _require_days(mart, [period.eve])
-    balances = account_days(detail, mart.read([period.eve]), daily_sums(detail.postings(period)), period)
-    mart.replace(balances.select(*BALANCE_COLUMNS), [day])
+    warehouse, yesterday = Warehouse(spark, warehouse_dir), Period.day(day).eve
+    mart = balance_mart(warehouse)
+    _require_days(mart, [yesterday])
+    mart.replace(next_balances(StoredDetail(warehouse), mart.read([yesterday]), day), [day])
 
 
 def roll_forward(spark: SparkSession, warehouse_dir: str, period: Period) -> DataFrame:

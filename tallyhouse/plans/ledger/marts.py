@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounting import as_total, in_home_currency, movement, total
-from tallyhouse.functions.sql import named
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.skew import spread
-from tallyhouse.operators.versions import each_day, join_as_of
+from tallyhouse.operators.versions import each_day, join_as_of, latest_versions
 from tallyhouse.period import Period
 from tallyhouse.plans.ledger.dimensions import account_spans, daily_rates, with_rate
 from tallyhouse.plans.loading.detail import DetailLayer
 from tallyhouse.plans.loading.postings import SIDES, posting_legs
+from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY
 
 BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")
 
@@ -33,7 +36,7 @@ def account_turnover(detail: DetailLayer, period: Period) -> DataFrame:
     An account without a valid version that day keeps its row, with null ``_rub`` columns.
     """
     spans = account_spans(detail.accounts, period, "currency_rk")
-    sums = join_as_of(daily_sums(detail.postings(period)), spans, {"account_rk": "account_rk"}, "on_date")
+    sums = join_as_of(daily_sums(detail.postings(period)), spans, ["account_rk"], "on_date")
     return with_rate(sums, daily_rates(detail.rates, period.days())).selectExpr(
         "on_date",
         "account_rk",
@@ -72,11 +75,12 @@ def account_days(detail: DetailLayer, opening: DataFrame, turnover: DataFrame, d
         f"{as_total(f'coalesce(opening, 0) + sum({change}) OVER ({in_order} ROWS UNBOUNDED PRECEDING)')} AS after",
     )
     balance = as_total(f"if(on_date < moved_on, after - {change}, after)")
-    return with_rate(each_day(stretches), daily_rates(detail.rates, days.days())).selectExpr(
+    calendar = each_day(stretches).selectExpr("*", f"{balance} AS balance_out")
+    return with_rate(calendar, daily_rates(detail.rates, days.days())).selectExpr(
         "on_date",
         "account_rk",
-        f"{balance} AS balance_out",
-        f"{in_home_currency(balance, 'rate')} AS balance_out_rub",
+        "balance_out",
+        f"{in_home_currency('balance_out', 'rate')} AS balance_out_rub",
         *attributes,
         *(f"if(on_date = moved_on, {in_home_currency(f'{s}_amount', 'rate')}, NULL) AS {s}_amount_rub" for s in SIDES),
         "on_date = valid_from OR on_date <=> moved_on AS is_change",
@@ -87,3 +91,18 @@ def days_from_reported_balances(detail: DetailLayer, period: Period) -> DataFram
     """:func:`account_days` for ``period`` and its eve, opened by the balances reported for that eve."""
     opening = detail.balances([period.eve])
     return account_days(detail, opening, daily_sums(detail.postings(period)), period.with_eve())
+
+
+def next_balances(detail: DetailLayer, previous: DataFrame, day: date) -> DataFrame:
+    """The balance rows of one ``day``, from the previous day's rows and the day's postings."""
+    legs = posting_legs(detail.postings(Period.day(day))).drop("counter_account_rk")
+    entries = legs.unionByName(previous.selectExpr("'opening' AS side", "account_rk", "balance_out AS amount"))
+    sums = named(**{side: total("amount", where=f"side = '{side}'") for side in ("opening", *SIDES)})
+    accounts = latest_versions(detail.accounts, ACCOUNT_VALIDITY, Period.day(day))
+    closing = as_total(f"coalesce(opening + {movement('char_type', 'debet', 'credit')}, opening, 0)")
+    closed = accounts.join(entries.groupBy("account_rk").agg(*sums), "account_rk", "left").selectExpr(
+        f"{literal(day)} AS on_date", "account_rk", f"{closing} AS balance_out", "currency_rk"
+    )
+    return with_rate(closed, daily_rates(detail.rates, [day])).selectExpr(
+        "on_date", "account_rk", "balance_out", f"{in_home_currency('balance_out', 'rate')} AS balance_out_rub"
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.sql import literal
 from tallyhouse.period import Period
 from tallyhouse.plans.ledger import analysis, controls, jobs
-from tallyhouse.plans.ledger.form_101 import form_from_detail, roll_up
+from tallyhouse.plans.ledger.form_101 import form_from_detail, restatement, roll_up, unexplained_changes
 from tallyhouse.plans.ledger.marts import BALANCE_COLUMNS, account_turnover, days_from_reported_balances
 from tallyhouse.plans.loading.detail import RawDetail, store_detail
 from tallyhouse.plans.loading.postings import valid_rows, with_parsed_date
@@ -60,14 +60,9 @@ def period_reload(
     spark: SparkSession, data_dir: str, reloaded: Period = MID_JANUARY, first_run_at: datetime = FIRST_RUN_AT
 ) -> DataFrame:
     """A month's turnover mart as built at ``first_run_at``, after some days were reloaded from all postings."""
-
-    def known_at_first_run(name: str) -> DataFrame:
-        rows = read_extract(spark, data_dir, name)
-        return rows.where(f"booked_at < {literal(first_run_at)}") if name == POSTINGS.table else rows
-
-    warehouse = Warehouse.temporary(spark)
-    jobs.fill_turnover(warehouse, RawDetail(known_at_first_run), Period.month_of(reloaded.first))
-    return jobs.fill_turnover(warehouse, RawDetail.of_folder(spark, data_dir), reloaded).read()
+    warehouse, detail = Warehouse.temporary(spark), RawDetail.of_folder(spark, data_dir)
+    jobs.fill_turnover(warehouse, detail.booked_before(first_run_at), Period.month_of(reloaded.first))
+    return jobs.fill_turnover(warehouse, detail, reloaded).read()
 
 
 def balance_roll_forward(spark: SparkSession, data_dir: str, nights: Period = FIRST_WEEK_OF_FEBRUARY) -> DataFrame:
@@ -86,6 +81,18 @@ def trial_balance_rollup(spark: SparkSession, data_dir: str, month: Period = JAN
     return roll_up(form_from_detail(detail, month), detail.chart, month)
 
 
+def form_101_unexplained_changes(spark: SparkSession, data_dir: str, month: Period = JANUARY) -> DataFrame:
+    """The lines of Form 101 that do not add up from opening balance through turnover to closing balance."""
+    return unexplained_changes(form_from_detail(RawDetail.of_folder(spark, data_dir), month))
+
+
+def form_101_restatement(spark: SparkSession, data_dir: str, report_date: date = FEBRUARY.first) -> DataFrame:
+    """How late postings and later deliveries change the form that could be filed on ``report_date``."""
+    detail, month = RawDetail.of_folder(spark, data_dir), Period.month_before(report_date)
+    known = detail.booked_before(datetime.combine(report_date, time.min, timezone.utc)).delivered_by(report_date)
+    return restatement(form_from_detail(known, month), form_from_detail(detail, month))
+
+
 def ledger_correspondence(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
     """Turnover between each debited and each credited ledger account."""
     detail = RawDetail.of_folder(spark, data_dir)
@@ -136,5 +143,15 @@ def missing_rate_days(spark: SparkSession, data_dir: str, period: Period = JANUA
     return controls.rate_gaps(RawDetail.of_folder(spark, data_dir), period)
 
 
+def turnover_outside_validity(spark: SparkSession, data_dir: str, period: Period = JANUARY) -> DataFrame:
+    """Turnover on unknown, unopened or closed accounts, which the balances and the form leave out."""
+    return controls.turnover_outside_validity(RawDetail.of_folder(spark, data_dir), period)
+
+
+def account_classification_conflicts(spark: SparkSession, data_dir: str, day: date = JANUARY.last) -> DataFrame:
+    """Accounts whose ledger account, type or currency disagrees with the chart or the currency table."""
+    return controls.classification_conflicts(RawDetail.of_folder(spark, data_dir), day)
+
+
 def _account_days(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
     return days_from_reported_balances(RawDetail.of_folder(spark, data_dir), period)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallyhouse.plans.loading.sql import CLEAN_POSTINGS, MERGED_ACCOUNTS, MERGED_BALANCES, MERGED_CHART, MERGED_RATES
+from tallyhouse.plans.loading.sql import CLEAN_POSTINGS, MERGED_ACCOUNTS, MERGED_BALANCES, MERGED_CHART, MERGED_CURRENCIES, MERGED_RATES
 
 
 def days_between(first: str, last: str) -> str:
@@ -61,7 +61,7 @@ balances AS (
 """
 
 
-def form_after(eve: str, last: str) -> str:
+def form_after(eve: str, last: str, known: str = "true") -> str:
     """:func:`marts_after` with the ``form`` lines of each month and their place in the chart."""
     shares = {"rub": "currency_code IN ('643', '810')", "val": "currency_code NOT IN ('643', '810')", "total": "true"}
     figures = ",\n".join(
@@ -70,7 +70,7 @@ def form_after(eve: str, last: str) -> str:
         for suffix, share in shares.items()
     )
     return f"""
-{marts_after(eve, last)},
+{marts_after(eve, last, known)},
 classified AS (
     SELECT CAST(date_trunc('month', on_date) AS DATE) AS from_date, last_day(on_date) AS to_date, account_rk,
            account_number[:5] AS ledger_account, char_type AS characteristic, currency_code
@@ -239,3 +239,65 @@ SELECT a.on_date, a.currency_rk,
 FROM account_days a LEFT JOIN rate_days r ON r.on_date = a.on_date AND r.currency_rk = a.currency_rk
 WHERE currency_code NOT IN ('643', '810') AND coalesce(reduced_cource, 0) <= 0 GROUP BY ALL
 """
+
+UNEXPLAINED_FORM_CHANGES = f"""
+{_JANUARY_FORM}
+SELECT to_date, ledger_account, characteristic,
+       {money("balance_out_rub - balance_in_rub - direction * (turn_deb_rub - turn_cre_rub)")} AS unexplained_rub,
+       {money("balance_out_val - balance_in_val - direction * (turn_deb_val - turn_cre_val)")} AS unexplained_val
+FROM (SELECT *, CASE characteristic WHEN 'А' THEN 1 WHEN 'П' THEN -1 ELSE 0 END AS direction FROM form)
+WHERE unexplained_rub <> 0 OR unexplained_val <> 0
+"""
+
+_FORM_TOTALS = """
+SELECT to_date, ledger_account, characteristic, unnest(['balance_in', 'turn_deb', 'turn_cre', 'balance_out']) AS figure,
+       unnest([balance_in_total, turn_deb_total, turn_cre_total, balance_out_total]) AS amount
+FROM form
+"""
+_DELIVERED_BY_FEBRUARY = ", ".join(
+    f"{table} AS (FROM {table} WHERE load_date <= DATE '2018-02-01')"
+    for table in ("ft_balance_f", "md_account_d", "md_exchange_rate_d", "md_ledger_account_s")
+)
+_FILED_FORM = form_after("2017-12-31", "2018-01-31", "booked_at < TIMESTAMPTZ '2018-02-01 00:00:00+00'")
+
+FORM_RESTATEMENT = f"""
+SELECT to_date, ledger_account, characteristic, figure, coalesce(early.amount, 0) AS filed,
+       coalesce(late.amount, 0) AS restated, {money("restated - filed")} AS difference
+FROM (WITH {_DELIVERED_BY_FEBRUARY} FROM ({_FILED_FORM} {_FORM_TOTALS})) early
+FULL JOIN ({_JANUARY_FORM} {_FORM_TOTALS}) late USING (to_date, ledger_account, characteristic, figure)
+WHERE filed <> restated
+"""
+
+TURNOVER_OUTSIDE_VALIDITY = f"""
+{_JANUARY},
+lost AS (
+    SELECT s.*, count(*) FILTER (data_actual_date < on_date) AS earlier,
+           count(*) FILTER (data_actual_date > on_date) AS later
+    FROM (FROM sums ANTI JOIN account_days USING (account_rk, on_date)) s
+    LEFT JOIN accounts a ON a.account_rk = s.account_rk AND data_actual_date <= data_actual_end_date GROUP BY ALL)
+SELECT account_rk,
+       CASE WHEN earlier > 0 AND later > 0 THEN 'between_versions' WHEN earlier > 0 THEN 'closed'
+            WHEN later > 0 THEN 'not_yet_open' ELSE 'unknown_account' END AS reason,
+       count(*) AS days, {summed("credit_amount")} AS credit_amount, {summed("debet_amount")} AS debet_amount
+FROM lost GROUP BY ALL
+"""
+
+_VALID_AT_MONTH_END = "DATE '2018-01-31' BETWEEN {0} AND coalesce({1}, DATE '2018-01-31')"
+
+CLASSIFICATION_CONFLICTS = f"""
+{detail_on(days_between("2018-01-31", "2018-01-31"))},
+chart AS (
+    SELECT DISTINCT ON (ledger_account) CAST(ledger_account AS VARCHAR) AS digits, characteristic FROM ({MERGED_CHART})
+    WHERE {_VALID_AT_MONTH_END.format("start_date", "end_date")} ORDER BY start_date DESC),
+currencies AS (
+    SELECT DISTINCT ON (currency_rk) currency_rk, currency_code AS code FROM ({MERGED_CURRENCIES})
+    WHERE {_VALID_AT_MONTH_END.format("data_actual_date", "data_actual_end_date")} ORDER BY data_actual_date DESC)
+SELECT account_rk, 'not_in_chart' AS conflict, account_number[:5] AS stated, CAST(NULL AS VARCHAR) AS expected
+FROM account_days ANTI JOIN chart ON digits = account_number[:5]
+UNION ALL SELECT account_rk, 'other_type', char_type, characteristic
+FROM account_days JOIN chart ON digits = account_number[:5] WHERE char_type <> characteristic
+UNION ALL SELECT account_rk, 'unknown_currency', CAST(currency_rk AS VARCHAR), NULL
+FROM account_days ANTI JOIN currencies USING (currency_rk)
+UNION ALL SELECT account_rk, 'other_currency_code', currency_code, code
+FROM account_days JOIN currencies USING (currency_rk) WHERE currency_code <> code
+"""

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import spellings
-from tallyhouse.functions.sql import is_in
-from tallyhouse.operators.merge import accepted_rows, apply_deliveries, offered_rows
+from tallyhouse.functions.sql import is_in, literal
+from tallyhouse.operators.merge import DELIVERY, accepted_rows, apply_deliveries, offered_rows
 from tallyhouse.period import Period
 from tallyhouse.plans.loading.deliveries import conform_deliveries
 from tallyhouse.plans.loading.postings import STORED_POSTINGS, clean_postings
-from tallyhouse.plans.loading.specs import ACCOUNTS, BALANCES, EXCHANGE_RATES, LEDGER_ACCOUNTS, POSTINGS
+from tallyhouse.plans.loading.specs import ACCOUNTS, BALANCES, CURRENCIES, DELIVERED_TABLES, EXCHANGE_RATES, LEDGER_ACCOUNTS, POSTINGS
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.warehouse import Warehouse
@@ -23,9 +23,10 @@ from tallyhouse.spec import TableSpec
 
 
 class DetailLayer(Protocol):
-    """Clean postings, reported balances, and the versions of accounts, rates and the chart."""
+    """Clean postings, reported balances, and the versions of accounts, currencies, rates and the chart."""
 
     accounts: DataFrame
+    currencies: DataFrame
     rates: DataFrame
     chart: DataFrame
 
@@ -44,6 +45,10 @@ class StoredDetail:
     def accounts(self) -> DataFrame:
         return self._warehouse.table(ACCOUNTS.name).read()
 
+    @cached_property
+    def currencies(self) -> DataFrame:
+        return self._warehouse.table(CURRENCIES.name).read()
+
     @cached_property
     def rates(self) -> DataFrame:
         return self._warehouse.table(EXCHANGE_RATES.name).read()
@@ -70,10 +75,22 @@ class RawDetail:
     def of_folder(cls, spark: SparkSession, data_dir: str) -> RawDetail:
         return cls(partial(read_extract, spark, data_dir))
 
+    def booked_before(self, moment: datetime) -> RawDetail:
+        """This layer without the postings booked at or after ``moment``."""
+        return self._narrowed([POSTINGS], f"booked_at < {literal(moment)}")
+
+    def delivered_by(self, day: date) -> RawDetail:
+        """This layer without the deliveries that came after ``day``."""
+        return self._narrowed(DELIVERED_TABLES, f"{DELIVERY} <= {literal(day)}")
+
     @cached_property
     def accounts(self) -> DataFrame:
         return _merged(self._extract(ACCOUNTS.table), ACCOUNTS, "account_rk")
 
+    @cached_property
+    def currencies(self) -> DataFrame:
+        return _merged(self._extract(CURRENCIES.table), CURRENCIES, "currency_rk")
+
     @cached_property
     def rates(self) -> DataFrame:
         return _merged(self._extract(EXCHANGE_RATES.table), EXCHANGE_RATES, "currency_rk")
@@ -89,6 +106,10 @@ class RawDetail:
         raw = self._extract(BALANCES.table).where(is_in("on_date", spellings(days)))
         return _merged(raw, BALANCES, "account_rk")
 
+    def _narrowed(self, specs: Sequence[TableSpec], condition: str) -> RawDetail:
+        names = {spec.table for spec in specs}
+        return RawDetail(lambda name: self._extract(name).where(condition if name in names else "true"))
+
 
 def store_detail(warehouse: Warehouse, detail: DetailLayer, period: Period) -> StoredDetail:
     """Fill an empty warehouse with the detail tables that the marts of ``period`` are built from."""

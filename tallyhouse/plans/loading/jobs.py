@@ -11,6 +11,7 @@ from tallyhouse.functions.sql import named
 from tallyhouse.operators.conform import conform, is_loadable
 from tallyhouse.operators.dedup import COPIES
 from tallyhouse.operators.quality import by_table
+from tallyhouse.operators.skew import repeat_rows
 from tallyhouse.plans.loading.deliveries import LOADS, LoadCounts, conform_deliveries, merge_with_audit, stage
 from tallyhouse.plans.loading.feeds import Feed
 from tallyhouse.plans.loading.postings import STAGED_TYPES, STORED_POSTINGS, replace_postings
@@ -35,16 +36,21 @@ def ledger_feed(spark: SparkSession, feed_dir: str, spec: TableSpec) -> Feed:
     return Feed(spark, feed_dir, spec, dialect_of(spec))
 
 
-def load_ledger_feeds(spark: SparkSession, feed_dir: str, warehouse_dir: str, run_id: str | None = None) -> DataFrame:
+def load_ledger_feeds(
+    spark: SparkSession, feed_dir: str, warehouse_dir: str, run_id: str | None = None, keep_repeats: bool = False
+) -> DataFrame:
     """Load whatever is new in ``feed_dir``, and return each table's totals over all its loads.
 
     Missing tables are created. Every table notes the files it has taken in the same step that
     changes its rows, so after a stop the job is simply run again: nothing is lost or doubled.
+
+    Identical postings count once. Set ``keep_repeats`` for a source that never resends a row, and
+    whose identical rows are therefore separate payments.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    log = AuditLog(warehouse, JOB, run_id)
-    loads = [(_load_extract, POSTINGS), *((_load_deliveries, spec) for spec in DELIVERED_TABLES)]
-    run_together(spark, (partial(load, warehouse, ledger_feed(spark, feed_dir, spec), log) for load, spec in loads))
+    log, feed = AuditLog(warehouse, JOB, run_id), partial(ledger_feed, spark, feed_dir)
+    merges = (partial(_load_deliveries, warehouse, feed(spec), log) for spec in DELIVERED_TABLES)
+    run_together(spark, [partial(_load_extract, warehouse, feed(POSTINGS), log, keep_repeats), *merges])
     return by_table({spec.table: _totals(warehouse.table(spec.name)) for spec in LEDGER_TABLES})
 
 
@@ -64,13 +70,15 @@ def _load_deliveries(warehouse: Warehouse, feed: Feed, log: AuditLog) -> None:
         merge_with_audit(warehouse, spec, staged, log, pending)
 
 
-def _load_extract(warehouse: Warehouse, feed: Feed, log: AuditLog) -> None:
+def _load_extract(warehouse: Warehouse, feed: Feed, log: AuditLog, keep_repeats: bool) -> None:
     loaded = warehouse.declared(STORED_POSTINGS).notes.get(LOADS, {}).get(_EXTRACT, {})
     fingerprint = feed.fingerprint()
     if loaded.get("fingerprint") == fingerprint:
         return
     with log.step(f"stage_{POSTINGS.table}"):
         staged = stage_postings(warehouse, feed.read_extract())
+    if keep_repeats:
+        staged = repeat_rows(staged, COPIES).selectExpr(f"* EXCEPT ({COPIES}, copy_number)", f"1L AS {COPIES}")
     with log.step(f"insert_{POSTINGS.table}") as counts:
         counts.update(_count_extract(staged)._asdict())
         replace_postings(warehouse, staged, {LOADS: {_EXTRACT: {"fingerprint": fingerprint, **counts}}})

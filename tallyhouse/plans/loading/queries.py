@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.conform import UNREADABLE
+from tallyhouse.operators.merge import accepted_rows, corrections, offered_rows
+from tallyhouse.operators.quality import by_table
+from tallyhouse.operators.store import quarantine_of
 from tallyhouse.plans.loading.deliveries import conform_deliveries, merge_deliveries, merge_with_audit
 from tallyhouse.plans.loading.jobs import JOB, stage_postings
 from tallyhouse.plans.loading.postings import replace_postings
@@ -58,6 +62,23 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_audit_log(warehouse)
 
 
+def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change history that upserts do not keep: each balance or account value that a later delivery altered."""
+
+    def corrected(spec: TableSpec) -> DataFrame:
+        accepted = accepted_rows(offered_rows(_delivered(spark, data_dir, spec), spec))
+        return corrections(accepted, spec).withColumnRenamed(spec.key[0], "key_date")
+
+    return by_table({spec.table: corrected(spec) for spec in (BALANCES, ACCOUNTS)})
+
+
+def quarantined_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account rows that their load leaves in quarantine, with the reason, for the source to correct."""
+    warehouse = Warehouse.temporary(spark)
+    merge_deliveries(warehouse, ACCOUNTS, _delivered(spark, data_dir, ACCOUNTS))
+    return quarantine_of(warehouse, ACCOUNTS).read().drop(UNREADABLE)
+
+
 def _delivered(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return conform_deliveries(read_extract(spark, data_dir, spec.table), spec)
 

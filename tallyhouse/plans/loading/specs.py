@@ -91,5 +91,6 @@ DELIVERED_TABLES = (BALANCES, ACCOUNTS, CURRENCIES, EXCHANGE_RATES, LEDGER_ACCOU
 LEDGER_TABLES = (POSTINGS, *DELIVERED_TABLES)
 
 ACCOUNT_VALIDITY = Validity("account_rk", "data_actual_date", "data_actual_end_date")
+CURRENCY_VALIDITY = Validity("currency_rk", "data_actual_date", "data_actual_end_date")
 RATE_VALIDITY = Validity("currency_rk", "data_actual_date", "data_actual_end_date")
 CHART_VALIDITY = Validity("ledger_account", "start_date", "end_date")

@@ -130,3 +130,38 @@ FROM (SELECT load_date, count(*) AS rows_read, count(DISTINCT delivered) AS dist
 LEFT JOIN replay USING (load_date)
 GROUP BY load_date, rows_read, distinct_rows
 """
+
+
+def _corrections(table: str, replay: str, day: str, *columns: str) -> str:
+    old, new = (", ".join(f"CAST({side}.{column} AS VARCHAR)" for column in columns) for side in "on")
+    return f"""
+SELECT * FROM ({replay}
+    SELECT '{table}' AS table_name, n.{day} AS key_date, n.account_rk, n.load_date,
+           unnest({list(columns)}) AS column_name, unnest([{old}]) AS old_value, unnest([{new}]) AS new_value
+    FROM steps o JOIN steps n ON n.account_rk = o.account_rk AND n.{day} = o.{day} AND n.step = o.step + 1)
+WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
+_ACCOUNT_ATTRIBUTES = ("data_actual_end_date", "account_number", "char_type", "currency_rk", "currency_code")
+
+DELIVERY_CORRECTIONS = f"""
+{_corrections("ft_balance_f", BALANCE_REPLAY, "on_date", "currency_rk", "balance_out")}
+UNION ALL {_corrections("md_account_d", ACCOUNT_REPLAY, "data_actual_date", *_ACCOUNT_ATTRIBUTES)}
+"""
+
+QUARANTINED_ACCOUNTS = f"""
+{ACCOUNT_REPLAY}
+SELECT *, CASE WHEN data_actual_date IS NULL THEN 'missing:data_actual_date'
+               WHEN data_actual_end_date IS NULL THEN 'missing:data_actual_end_date'
+               WHEN account_rk IS NULL THEN 'missing:account_rk'
+               WHEN account_number IS NULL THEN 'missing:account_number'
+               WHEN length(account_number) > 20 THEN 'too_long:account_number'
+               WHEN char_type IS NULL THEN 'missing:char_type'
+               WHEN length(char_type) > 1 THEN 'too_long:char_type'
+               WHEN currency_rk IS NULL THEN 'missing:currency_rk'
+               WHEN currency_code IS NULL THEN 'missing:currency_code'
+               WHEN length(currency_code) > 3 THEN 'too_long:currency_code'
+               ELSE 'conflicting_key' END AS reject_reason
+FROM (FROM delivered EXCEPT FROM accepted)
+"""

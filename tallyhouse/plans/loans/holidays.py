@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.accounting import as_total, total
-from tallyhouse.functions.sql import literal, named, one_row_each, record
+from tallyhouse.functions.sql import BEFORE_THIS_ROW, literal, named, one_row_each, record
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.versions import each_day, latest_versions, timeline
 from tallyhouse.period import Period
@@ -19,7 +19,7 @@ ENDS = "coalesce(loan_holiday_fact_finish_date, loan_holiday_finish_date)"
 RULES = ("reversed", "overrun", "overlap", "no_deal_version")
 
 _IN_START_ORDER = "PARTITION BY deal_rk ORDER BY starts"
-_COVERED_UNTIL = f"max(ends) OVER ({_IN_START_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_COVERED_UNTIL = f"max(ends) OVER ({_IN_START_ORDER} {BEFORE_THIS_ROW})"
 
 
 def holiday_stretches(holidays: DataFrame, period: Period) -> DataFrame:

@@ -59,5 +59,5 @@ def products_in_force(deals: DataFrame, products: DataFrame) -> DataFrame:
     kind = """CASE WHEN product_from_date = effective_from_date THEN 'same_start'
                    WHEN product_from_date < effective_from_date THEN 'covering'
                    ELSE 'none' END"""
-    matched = join_as_of(versions, spans, {"product_rk": "product_rk"}, "effective_from_date")
+    matched = join_as_of(versions, spans, ["product_rk"], "effective_from_date")
     return matched.selectExpr(*versions.columns, "product_name", "product_from_date", f"{kind} AS match_kind")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import SECONDS_PER_DAY, utc_date
-from tallyhouse.functions.sql import literal, named, one_row_each, record
+from tallyhouse.functions.sql import BEFORE_THIS_ROW, literal, named, one_row_each, record
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.versions import latest_versions
 from tallyhouse.period import ALL_TIME
@@ -59,7 +59,7 @@ def rank_within_day(scored: DataFrame) -> DataFrame:
 
     Scores have two decimals, so a day's histogram is small and gives the ranks without a sort of the day.
     """
-    higher = "PARTITION BY oper_date ORDER BY anomaly_score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    higher = f"PARTITION BY oper_date ORDER BY anomaly_score DESC {BEFORE_THIS_ROW}"
     rank = named(day_rank=f"1 + coalesce(sum(count(*)) OVER ({higher}), 0)")
     return join_lookup(scored, scored.groupBy("oper_date", "anomaly_score").agg(*rank), ["oper_date", "anomaly_score"])
 

@@ -25,6 +25,7 @@ HASHED_FEATURES = 4096
 PRIOR_PRECISION = 1.0
 # Numbers further than this many deviations from their mean are most likely data errors.
 LARGEST_DEVIATION = 4
+STEPS_PER_DEVIATION = 10
 
 _LOG_AMOUNT = "if(deal_sum > 0, ln(deal_sum), NULL)"
 _PLANNED_DAYS = "datediff(loan_holiday_finish_date, loan_holiday_start_date)"
@@ -50,7 +51,8 @@ def predict_early_finish(deals: DataFrame, holidays: DataFrame, cutoff: date) ->
 def _fit_and_score(
     examples: DataFrame, shown: Sequence[str], codes: Sequence[str], numbers: Mapping[str, str], cutoff: date
 ) -> DataFrame:
-    examples = materialize(examples.select(*dict.fromkeys([*shown, *codes]), "label", *named(**numbers)), "examples")
+    carried = dict.fromkeys([*shown, *codes])
+    examples = materialize(examples.select(*carried, "label", *named(**numbers)), "examples")
     is_training = f"effective_from_date < {literal(cutoff)}"
     moments = {f"{moment}_{name}": f"{moment}({name})" for name in numbers for moment in ("avg", "stddev")}
     learned = examples.where(is_training).agg(*named(size="count(*)", positives="count_if(label)", **moments)).first()
@@ -59,19 +61,21 @@ def _fit_and_score(
         return examples.where(f"NOT {is_training}").select(*shown, "label", *named(probability=f"{share}D"))
 
     scaled = {name: _standardized(name, learned[f"avg_{name}"], learned[f"stddev_{name}"]) for name in numbers}
-    prepared = examples.select(*dict.fromkeys([*shown, *codes]), "label", *named(target="double(label)", **scaled))
+    prepared = examples.select(*carried, "label", *named(**scaled))
+    # Alike examples are counted first, so the optimiser's many passes do not grow with the portfolio.
+    cells = prepared.where(is_training).groupBy(*codes, *numbers, *named(target="double(label)")).count()
     hasher = FeatureHasher(inputCols=[*codes, *numbers], outputCol="features", numFeatures=HASHED_FEATURES)
-    features = hasher.transform(prepared)
     regression = LogisticRegression(
-        labelCol="target", regParam=PRIOR_PRECISION / learned.size, standardization=False, maxIter=50, tol=1e-4
+        labelCol="target", weightCol="count", regParam=PRIOR_PRECISION / learned.size, standardization=False, tol=1e-3
     )
-    scored = regression.fit(features.where(is_training)).transform(features.where(f"NOT {is_training}"))
+    scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(prepared.where(f"NOT {is_training}")))
     return scored.select(*shown, "label", vector_to_array("probability")[1].alias("probability"))
 
 
 def _standardized(column: str, mean: float | None, deviation: float | None) -> str:
-    """The column in deviations from its training mean; a missing value counts as average."""
+    """The column in stepped deviations from its training mean; a missing value counts as average."""
     if not deviation:
         return "0D"
     score = f"coalesce(({column} - double({mean})) / double({deviation}), 0)"
-    return f"least(greatest({score}, -{LARGEST_DEVIATION}), {LARGEST_DEVIATION})"
+    bounded = f"least(greatest({score}, -{LARGEST_DEVIATION}), {LARGEST_DEVIATION})"
+    return f"rint({bounded} * {STEPS_PER_DEVIATION}) / {STEPS_PER_DEVIATION}"

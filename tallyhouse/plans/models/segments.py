@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounting import total
@@ -12,6 +13,8 @@ from tallyhouse.functions.sql import named
 from tallyhouse.plans.loading.postings import posting_legs
 from tallyhouse.sources.scratch import materialize
 
+CELLS_PER_DEVIATION = 4
+
 ACTIVITY = {
     "credits": "count_if(side = 'credit')",
     "debits": "count_if(side = 'debet')",
@@ -25,7 +28,8 @@ def segment_accounts(postings: DataFrame, segments: int, seed: int) -> DataFrame
     """Each account's activity figures and its ``segment``, found by k-means.
 
     The figures span many orders of magnitude, so accounts are compared on their logarithms, each
-    scaled to unit variance.
+    scaled to unit variance. The centres are learned from the number of accounts in each cell of a fine
+    grid, so the many passes of k-means do not grow with the bank.
     """
     legs = posting_legs(postings, "oper_date")
     activity = materialize(legs.groupBy("account_rk").agg(*named(**ACTIVITY)), "activity")
@@ -33,6 +37,12 @@ def segment_accounts(postings: DataFrame, segments: int, seed: int) -> DataFrame
     scaled = [f"log1p({figure}) / double({spreads[figure]})" for figure in ACTIVITY if spreads[figure]]
     if not scaled:
         return activity.selectExpr("*", "0 AS segment")
-    points = activity.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=segments, seed=seed, predictionCol="segment", maxIter=20, tol=0.02).fit(points)
-    return model.transform(points).drop("features")
+    on_grid = (f"rint({axis} * {CELLS_PER_DEVIATION}) / {CELLS_PER_DEVIATION}" for axis in scaled)
+    cells = activity.groupBy(_point(on_grid)).count()
+    k_means = KMeans(k=segments, seed=seed, featuresCol="point", weightCol="count", predictionCol="segment", tol=0.02)
+    return k_means.fit(cells).transform(activity.select("*", _point(scaled))).drop("point")
+
+
+def _point(axes: Iterable[str]) -> Column:
+    # No axis is ever null, but k-means takes only arrays whose type says so.
+    return F.expr(f"array({', '.join(f'coalesce({axis}, 0D)' for axis in axes)}) AS point")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -72,6 +73,16 @@ class Files:
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary(self, parent: str, label: str) -> Iterator[str]:
+        """Like :meth:`make_temporary`, but the folder is removed as soon as the block ends."""
+        folder = self.make_temporary(parent, label)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+            self._fs.cancelDeleteOnExit(self._path(folder))
+
 
 def _is_visible(name: str) -> bool:
     return bool(name) and not name.startswith(("_", "."))

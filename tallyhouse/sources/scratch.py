@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,8 @@ from tallyhouse.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -17,17 +23,33 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder inside the cluster's shared folder, which lasts as long as the application."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
-    return Files(spark, shared).make_temporary(shared.rstrip("/"), f"tallyhouse-{label}")
+    shared = _shared_folder(spark)
+    return Files(spark, shared).make_temporary(shared, f"tallyhouse-{label}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage and tells Spark their size."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    path = f"{_step_folder.get() or scratch_folder(spark, 'step')}/{label}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove what the enclosed work materializes when it ends, so that a long-running job piles nothing up."""
+    shared = _shared_folder(spark)
+    with Files(spark, shared).temporary(shared, "tallyhouse-step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return shared.rstrip("/")
+    if not runs_on_one_machine(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()

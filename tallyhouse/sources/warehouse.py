@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -31,6 +32,8 @@ from tallyhouse.spec import Partitioning, TableSpec
 Notes = Mapping[str, Any]
 Days = Iterable[date | None]
 
+MOST_FOLDERS_PER_PART = 256
+
 _PART = "part"
 _WHOLE = "all"
 
@@ -110,10 +113,7 @@ class Table:
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows as they are now, or only the parts that hold ``days``. Later changes don't show."""
         version = self._existing()
-        labels = self._labels(version, days)
-        paths = [self._locate(folder) for label in labels for folder in version.parts.get(label, [])]
-        reader = self._spark.read.schema(StructType.fromJson(version.schema))
-        return reader.option("recursiveFileLookup", True).parquet(*paths)
+        return self._scan(version, self._labels(version, days))
 
     def missing_days(self, days: Iterable[date]) -> list[date]:
         """Those of ``days`` that were never written. A day written without rows is not missing."""
@@ -145,15 +145,18 @@ class Table:
             return
         self._check_columns(version, rows)
         emptied = {label: [] for label in self._labels(version, days)}
-        written = self._write(version, rows)
+        written = self._write(version, rows, len(emptied) == 1)
         if strays := sorted(written.keys() - emptied.keys()):
             raise ValueError(f"rows for {self.name} lie outside the days being replaced: {strays}")
         self._publish(version, rows.schema, {**version.parts, **emptied, **written}, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add rows. Parts that many appends have left in small pieces are rewritten on the way."""
         version = self._current()
         self._check_columns(version, rows)
-        parts = dict(version.parts)
+        parts = {label: folders for label, folders in version.parts.items() if len(folders) < MOST_FOLDERS_PER_PART}
+        if scattered := version.parts.keys() - parts.keys():
+            rows = rows.unionByName(self._scan(version, scattered))
         for label, folders in self._write(version, rows).items():
             parts[label] = parts.get(label, []) + folders
         self._publish(version, rows.schema, parts, notes)
@@ -165,15 +168,27 @@ class Table:
             self._save(_Version(version.number + 1))
 
     def superseded(self) -> list[str]:
-        """Data folders that the table does not use: replaced rows and unfinished writes."""
+        """Data folders that the table does not use: replaced rows and unfinished writes.
+
+        A write that is still running is unfinished too, so ask while no job changes the table.
+        """
         in_use = {folder.partition("/")[0] for part in self._current().parts.values() for folder in part}
         return [self._locate(name) for name in self._files.names(f"{self.folder}/data") if name not in in_use]
 
     def _current(self) -> _Version:
-        names = self._files.names(f"{self.folder}/versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{self.folder}/versions/{names[-1]}")))
+        """The latest version. Their numbers have no gaps, so it is found without listing them all."""
+
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        return _Version(**json.loads(self._files.read_text(self._version_file(latest)))) if latest else _Version()
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:010}.json"
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -192,6 +207,11 @@ class Table:
             return sorted(version.parts)
         return sorted({partitioning.label(day) for day in days})
 
+    def _scan(self, version: _Version, labels: Iterable[str]) -> DataFrame:
+        paths = [self._locate(folder) for label in labels for folder in version.parts.get(label, [])]
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
     def _locate(self, folder: str) -> str:
         adopted = ":" in folder
         return folder if adopted else f"{self.folder}/data/{folder}"
@@ -201,7 +221,7 @@ class Table:
         if stored and stored != rows.schema.simpleString():
             raise ValueError(f"{self.name} holds {stored}, not {rows.schema.simpleString()}")
 
-    def _write(self, version: _Version, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, version: _Version, rows: DataFrame, is_one_part: bool = False) -> dict[str, list[str]]:
         folder = uuid.uuid4().hex
         path = self._locate(folder)
         partitioning = self._partitioning_of(version)
@@ -209,7 +229,7 @@ class Table:
             rows.write.parquet(path)
             return {_WHOLE: [folder]}
         # Rebalancing gathers a quiet day in one file and spreads a busy one over many tasks.
-        by_day = rows.hint("rebalance", partitioning.column)
+        by_day = rows if is_one_part else rows.hint("rebalance", partitioning.column)
         labelled = by_day.selectExpr("*", f"{partitioning.label_sql} AS {_PART}")
         labelled.sortWithinPartitions(_PART, partitioning.column).write.partitionBy(_PART).parquet(path)
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in self._files.names(path)}
@@ -222,8 +242,7 @@ class Table:
         self._save(_Version(after.number + 1, schema.jsonValue(), layout, parts, dict(notes or {})))
 
     def _save(self, version: _Version) -> None:
-        path = f"{self.folder}/versions/{version.number:010}.json"
-        self._files.publish_text(path, json.dumps(asdict(version)))
+        self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
 
 
 def copy_table(warehouse: Warehouse, source: str, target: str) -> Table:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.scratch import discarding_intermediates
 from tallyhouse.sources.warehouse import Notes, Table, Warehouse
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -42,7 +43,8 @@ def consume(
     context = stream.sparkSession.sparkContext
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(Batch(rows, f"{context.getLocalProperty(_QUERY_ID_PROPERTY)}/{number}"))
+        with discarding_intermediates(warehouse.spark):
+            handle(Batch(rows, f"{context.getLocalProperty(_QUERY_ID_PROPERTY)}/{number}"))
 
     writer = stream.writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -71,7 +71,7 @@ def monitor_ledger_activity(
         legs = posting_legs(batch.rows, "booked_at").groupBy("account_rk", "side", *named(hour_start=utc_hour("booked_at")))
         by_account = legs.agg(*named(legs="count(*)", amount=total("amount")))
         dated = by_account.select("*", *named(on_date=utc_date("hour_start")))
-        placed = join_as_of(dated, spans, {"account_rk": "account_rk"}, "on_date")
+        placed = join_as_of(dated, spans, ["account_rk"], "on_date")
         hourly = placed.groupBy(*specs.ACTIVITY_KEY).agg(*named(legs="sum(legs)", amount=total("amount")))
         add_to_totals(monitor, hourly, specs.ACTIVITY_KEY, batch.receipt)
 

@@ -58,3 +58,8 @@ def test_later_nights_load_what_is_new_and_a_late_delivery_does_not_beat_a_newer
     assert {("ft_balance_f", 7, 1, 1, 5, 3), ("ft_posting_f", 1, 0, 0, 1, 1)} <= set(totals)
     stored = warehouse.table(BALANCES.name).read().select("account_rk", "balance_out")
     assert bag(stored) == bag([(1, 300), (2, 50), (3, 7)])
+
+
+def test_identical_postings_can_be_kept_as_separate_payments(spark, warehouse, feeds):
+    totals = load_ledger_feeds(spark, str(feeds), warehouse.folder, keep_repeats=True)
+    assert ("ft_posting_f", 5, 0, 2, 3, 3) in tuples(totals)

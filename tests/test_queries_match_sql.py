@@ -36,6 +36,8 @@ EXPECTED = {
     loading.upsert_currencies: loading_sql.MERGED_CURRENCIES,
     loading.upsert_exchange_rates: loading_sql.MERGED_RATES,
     loading.upsert_ledger_accounts: loading_sql.MERGED_CHART,
+    loading.quarantined_accounts: loading_sql.QUARANTINED_ACCOUNTS,
+    loading.delivery_corrections: loading_sql.DELIVERY_CORRECTIONS,
     quality.normalize_dates: quality_sql.DATE_SPELLINGS,
     quality.key_lookup: quality_sql.SPOT_CHECKED_BALANCES,
     quality.column_contract: quality_sql.CONTRACT_VIOLATIONS,
@@ -62,6 +64,10 @@ EXPECTED = {
     ledger.reported_balance_reconciliation: ledger_sql.REPORTED_BALANCE_DIFFERENCES,
     ledger.unbalanced_postings: ledger_sql.UNBALANCED_POSTINGS,
     ledger.missing_rate_days: ledger_sql.MISSING_RATE_DAYS,
+    ledger.turnover_outside_validity: ledger_sql.TURNOVER_OUTSIDE_VALIDITY,
+    ledger.account_classification_conflicts: ledger_sql.CLASSIFICATION_CONFLICTS,
+    ledger.form_101_unexplained_changes: ledger_sql.UNEXPLAINED_FORM_CHANGES,
+    ledger.form_101_restatement: ledger_sql.FORM_RESTATEMENT,
     postings.account_statement: postings_sql.ACCOUNT_STATEMENT,
     postings.late_posting_impact: postings_sql.LATE_POSTING_IMPACT,
     postings.linked_account_groups: postings_sql.LINKED_ACCOUNT_GROUPS,

@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tallyhouse import Warehouse
 from tallyhouse.sources import scratch
@@ -65,6 +66,22 @@ def test_a_second_writer_fails_instead_of_overwriting_the_first(spark, daily):
     assert daily.read().count() == 0
 
 
+def test_the_latest_of_many_versions_is_found(warehouse):
+    table = warehouse.table("dm.changing")
+    for number in range(1, 20):
+        table.create(StructType.fromDDL(f"column{number} int"))
+        assert table.schema.names == [f"column{number}"]
+
+
+def test_appends_gather_a_part_that_lies_in_many_pieces(spark, daily, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.warehouse.MOST_FOLDERS_PER_PART", 3)
+    before, added = bag(daily.read()), [(jan(1), value) for value in range(3)]
+    for row in added:
+        daily.append(frame(spark, SCHEMA, [row]))
+    assert bag(daily.read()) == before + bag(added)
+    assert len(daily.read([jan(1)]).inputFiles()) == 1
+
+
 def test_a_copy_is_independent_and_can_be_dropped_twice(spark, warehouse, daily):
     original = bag(daily.read())
     backup = copy_table(warehouse, daily.name, "dm.backup")
@@ -114,9 +131,13 @@ def test_a_failed_step_has_no_end_row_and_later_runs_keep_earlier_rows(warehouse
     assert (first.has_finished("load"), second.has_finished("load")) == (False, True)
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
+def test_intermediate_results_go_to_the_shared_folder_and_a_step_removes_only_its_own(spark, tmp_path):
     with patch.object(type(spark.conf), "get", return_value=str(tmp_path)):
-        assert scratch.scratch_folder(spark, "trial").startswith(str(tmp_path))
+        lasting = scratch.materialize(spark.range(3), "lasting")
+        with scratch.discarding_intermediates(spark):
+            assert scratch.materialize(spark.range(5), "passing").count() == 5
+            assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.iterdir())) == 1 and lasting.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark):
