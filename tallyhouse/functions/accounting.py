@@ -29,7 +29,7 @@ def total(amount: str, where: str | None = None) -> str:
 
 def in_home_currency(amount: str, rate: str) -> str:
     """``amount`` times a ``decimal(12,6)`` rate, rounded half away from zero to two places."""
-    # A wider amount would push the product past 38 digits, where Spark rounds it a first time.
+    # A wider amount would push the product past 38 digits, and it would be rounded twice.
     product = as_total(f"CAST({amount} AS decimal(25,2)) * CAST({rate} AS decimal(12,6))")
     return f"if({rate} = 1, {as_total(amount)}, {product})"
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import identifier, identifiers, literal, named, one_row_each, record
+from tallyhouse.functions.sql import ddl, identifier, identifiers, literal, named, one_row_each, record
 from tallyhouse.operators.conform import REASON, UNREADABLE, is_loadable, reject_reason
 from tallyhouse.operators.dedup import top_rows
 from tallyhouse.operators.joins import join_lookup
@@ -26,8 +26,9 @@ def upsert(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame
 
 def classify_changes(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
     """A dry run of :func:`upsert`: each incoming key's ``action`` and, for updates, ``changed_columns``."""
-    names = (f"if({_differs(field, 'stored', 'incoming')}, {literal(field.name)}, NULL)" for field in spec.attributes)
-    changed = f"if(stored IS NOT NULL, nullif(concat_ws(',', {', '.join(['NULL', *names])}), ''), NULL)"
+    differs = {field.name: _differs(field, "stored", "incoming") for field in spec.attributes}
+    names = ", ".join(f"if({condition}, {literal(name)}, NULL)" for name, condition in differs.items())
+    changed = f"if(stored IS NOT NULL, nullif(concat_ws(',', array({names})), ''), NULL)"
     pairs = _packed(incoming, spec, "incoming").join(_packed(stored, spec, "stored"), list(spec.key), "left")
     action = "CASE WHEN stored IS NULL THEN 'insert' WHEN changed_columns IS NULL THEN 'unchanged' ELSE 'update' END"
     compared = pairs.select("*", *named(changed_columns=changed))
@@ -93,9 +94,9 @@ def corrections(accepted: DataFrame, spec: TableSpec) -> DataFrame:
     previous = f"lag({_row(spec)}) OVER (PARTITION BY {identifiers(spec.key)} ORDER BY {DELIVERY})"
     resent = accepted.selectExpr("*", f"{previous} AS previous").where("previous IS NOT NULL")
     values = one_row_each(
-        record(column_name=literal(field.name), old_value=f"string(previous.{name})", new_value=f"string({name})")
-        for field in spec.attributes
-        for name in [identifier(field.name)]
+        record(column_name=literal(name), old_value=f"string(previous.{name})", new_value=f"string({name})")
+        for name in spec.columns
+        if name not in spec.key
     )
     return resent.select(*spec.key, DELIVERY, values).where("NOT old_value <=> new_value")
 
@@ -104,7 +105,8 @@ def _histories(stored: DataFrame | None, accepted: DataFrame, spec: TableSpec, h
     arrivals = f"sort_array(collect_list(struct({DELIVERY}, {_row(spec)} AS row)))"
     histories = accepted.groupBy(*spec.key).agg(*named(arrivals=arrivals))
     if stored is None:
-        return histories.selectExpr("*", "if(false, arrivals[0].row, NULL) AS stored")
+        row_type = ddl({field.name: field.type for field in spec.attributes})
+        return histories.selectExpr("*", f"CAST(NULL AS struct<{row_type}>) AS stored")
     return histories.join(_packed(stored, spec, "stored"), list(spec.key), how)
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounting import as_total, total
 from tallyhouse.functions.sql import all_present, named
@@ -19,6 +20,7 @@ from tallyhouse.operators.skew import repeat_rows
 DAY = ("account_rk", "effective_date")
 OPENING = "account_in_sum"
 CLOSING = "account_out_sum"
+SUMS = (OPENING, CLOSING)
 PAIR_COLUMNS = ("account_rk", "prev_date", CLOSING, "cur_date", OPENING)
 
 _IN_DAY_ORDER = "OVER (PARTITION BY account_rk ORDER BY effective_date)"
@@ -69,23 +71,18 @@ def repair(balances: DataFrame, *passes: Trust) -> DataFrame:
     pass never changes the column that it copies from, so a correction does not cascade. The passes
     run on a summary of the days, and only the days that change are joined back to the rows.
     """
-    sums = (OPENING, CLOSING)
-    lowest = {f"lowest_{column}": f"min({column})" for column in sums}
-    highest = {f"highest_{column}": f"max({column})" for column in sums}
-    days = greatest_sums(balances, **lowest, **highest)
-    targets = []
+    extremes = {f"delivered_{name}": f"array(min({name}), max({name}))" for name in SUMS}
+    days = greatest_sums(balances, **extremes)
+    targets = set()
     for trust in passes:
-        target, neighbour = (OPENING, _yesterday) if trust is Trust.CLOSING_SUM else (CLOSING, _tomorrow)
-        new = f"if({target} IS NOT NULL, {neighbour(trust.value)}, NULL)"
-        days = days.drop(f"new_{target}").selectExpr("*", f"{new} AS new_{target}")
-        days = days.selectExpr(f"* EXCEPT ({target})", f"coalesce(new_{target}, {target}) AS {target}")
-        targets.append(target)
+        target, source = (OPENING, _yesterday(CLOSING)) if trust is Trust.CLOSING_SUM else (CLOSING, _tomorrow(OPENING))
+        days = days.withColumn(f"new_{target}", F.expr(source)).withColumn(target, _corrected(target))
+        targets.add(target)
 
-    targets = sorted(set(targets))
-    differs = " OR ".join(f"new_{name} <> lowest_{name} OR new_{name} <> highest_{name}" for name in targets)
-    corrections = days.where(differs or "false").select(*DAY, *(f"new_{name}" for name in targets))
-    repaired = {name: f"if({name} IS NOT NULL, coalesce(new_{name}, {name}), NULL) AS {name}" for name in targets}
-    return join_lookup(balances, corrections, DAY).selectExpr(*(repaired.get(name, name) for name in balances.columns))
+    changes = " OR ".join(f"new_{name} <> delivered_{name}[{end}]" for name in sorted(targets) for end in (0, 1))
+    corrections = days.where(changes or "false").select(*DAY, *(f"new_{name}" for name in sorted(targets)))
+    repaired = join_lookup(balances, corrections, DAY).withColumns({name: _corrected(name) for name in targets})
+    return repaired.select(*balances.columns)
 
 
 def repair_keeping_movements(balances: DataFrame) -> DataFrame:
@@ -99,7 +96,7 @@ def repair_keeping_movements(balances: DataFrame) -> DataFrame:
     runs = days.selectExpr("*", f"effective_date - row_number() {_IN_DAY_ORDER} AS run")
     in_run = "OVER (PARTITION BY account_rk, run ORDER BY effective_date ROWS UNBOUNDED PRECEDING)"
     drift = as_total(f"first({OPENING}) {in_run} + sum({CLOSING} - {OPENING}) {in_run} - {CLOSING}")
-    moved = {column: as_total(f"{column} + drift") for column in (OPENING, CLOSING)}
+    moved = {column: as_total(f"{column} + drift") for column in SUMS}
     return runs.select("*", *named(drift=drift)).select(*DAY, *named(**moved), "drift")
 
 
@@ -112,14 +109,15 @@ def fill_calendar(balances: DataFrame) -> DataFrame:
     )
     calendar = days.selectExpr("*", "explode(sequence(effective_date, until)) AS day")
     filled = "day > effective_date"
-    sums = {column: f"if({filled}, carried, {column})" for column in (OPENING, CLOSING)}
+    sums = {column: f"if({filled}, carried, {column})" for column in SUMS}
     return calendar.select("account_rk", *named(effective_date="day", **sums, filled=filled))
 
 
 def summarize_breaks(balances: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per month and department: the days that could be compared, the breaks among them and their size."""
     gaps = greatest_sums(balances).select(
-        "account_rk", *named(month_start="trunc(effective_date, 'month')", gap=f"abs({OPENING} - {_yesterday(CLOSING)})")
+        "account_rk",
+        *named(month_start="trunc(effective_date, 'month')", gap=f"abs({OPENING} - {_yesterday(CLOSING)})"),
     )
     monthly = named(days="count(*)", breaks="count_if(gap > 0)", total_gap="sum(gap)", largest_gap="max(gap)")
     months = gaps.where("gap IS NOT NULL").groupBy("account_rk", "month_start").agg(*monthly)
@@ -136,10 +134,14 @@ def summarize_breaks(balances: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def greatest_sums(balances: DataFrame, **more: str) -> DataFrame:
     """One row per account and day with its greatest opening and closing sum, and ``more`` aggregates."""
-    greatest = {column: f"max({column})" for column in (OPENING, CLOSING)}
+    greatest = {column: f"max({column})" for column in SUMS}
     return balances.where(all_present(DAY)).groupBy(*DAY).agg(*named(**more, **greatest))
 
 
+def _corrected(column: str) -> Column:
+    return F.expr(f"if({column} IS NOT NULL, coalesce(new_{column}, {column}), NULL)")
+
+
 def _yesterday(column: str) -> str:
     return f"if(lag(effective_date) {_IN_DAY_ORDER} = effective_date - 1, lag({column}) {_IN_DAY_ORDER}, NULL)"
 

@@ -38,7 +38,8 @@ ADJACENT_DAY_PAIRS = """
 SELECT account_rk, prev_date, account_out_sum, cur_date, account_in_sum
 FROM (SELECT account_rk, effective_date AS prev_date, effective_date + 1 AS cur_date, account_out_sum
       FROM rd_account_balance)
-JOIN (SELECT account_rk, effective_date AS cur_date, account_in_sum FROM rd_account_balance) USING (account_rk, cur_date)
+JOIN (SELECT account_rk, effective_date AS cur_date, account_in_sum FROM rd_account_balance)
+USING (account_rk, cur_date)
 """
 
 BREAKS = f"SELECT * FROM ({ADJACENT_DAY_PAIRS}) WHERE account_out_sum <> account_in_sum"

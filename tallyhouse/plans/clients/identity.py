@@ -31,4 +31,5 @@ def identity_groups(clients: DataFrame, most_holders: int) -> DataFrame:
 
     groups = connected_groups(materialize(links, "links")).withColumnRenamed("node", "client_rk")
     everyone = clients.select("client_rk").distinct().join(groups, "client_rk", "left")
-    return everyone.select("client_rk", *named(group_rk="coalesce(group_rk, client_rk)", group_size="coalesce(group_size, 1)"))
+    or_alone = named(group_rk="coalesce(group_rk, client_rk)", group_size="coalesce(group_size, 1)")
+    return everyone.select("client_rk", *or_alone)

@@ -15,7 +15,7 @@ from tallyhouse.plans.loading.detail import RawDetail
 from tallyhouse.sources.csv_files import EXCHANGE, read_by_name
 from tallyhouse.sources.extracts import adopt_extract, read_extract
 from tallyhouse.sources.jdbc import Database, replace_rows, scan_table
-from tallyhouse.sources.scratch import runs_on_one_machine, scratch_folder
+from tallyhouse.sources.scratch import runs_in_one_process, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, clone_empty
 
 JDBC_URL_SETTING = "spark.tallyhouse.jdbc.url"
@@ -69,6 +69,6 @@ def jdbc_table_io(spark: SparkSession, data_dir: str, database: Database | None
 def _session_database(spark: SparkSession) -> Database:
     if url := spark.conf.get(JDBC_URL_SETTING, None):
         return Database(url)
-    if not runs_on_one_machine(spark):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
     return Database(EMBEDDED_DATABASE)

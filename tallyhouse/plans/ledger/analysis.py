@@ -19,7 +19,8 @@ from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY
 def correspondence(postings: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """The period's postings, summed by the ledger account and currency on each of their two sides."""
     for side in SIDES:
-        spans = account_spans(accounts, period, **{f"{side}_ledger": LEDGER_ACCOUNT, f"{side}_currency": "currency_code"})
+        place = {f"{side}_ledger": LEDGER_ACCOUNT, f"{side}_currency": "currency_code"}
+        spans = account_spans(accounts, period, **place)
         postings = join_as_of(postings, spans, {f"{side}_account_rk": "account_rk"}, "oper_date")
     sums = named(postings="count(*)", debet_amount=total("debet_amount"), credit_amount=total("credit_amount"))
     return postings.groupBy("debet_ledger", "debet_currency", "credit_ledger", "credit_currency").agg(*sums)
@@ -82,7 +83,8 @@ def top_accounts(turnover: DataFrame, accounts: DataFrame, period: Period, place
     totals = members.groupBy("ledger_account").agg(*named(ledger_total="sum(turnover_rub)"))
     leaders = top_rows(members, ["ledger_account"], ["turnover_rub DESC", "account_rk"], places)
     share = named(share="CAST(turnover_rub AS DOUBLE) / CAST(ledger_total AS DOUBLE)")
-    return leaders.join(totals, "ledger_account").select("ledger_account", "place", "account_rk", "turnover_rub", *share)
+    compared = leaders.join(totals, "ledger_account")
+    return compared.select("ledger_account", "place", "account_rk", "turnover_rub", *share)
 
 
 def idle_accounts(postings: DataFrame, accounts: DataFrame, day: date, idle_days: int) -> DataFrame:

@@ -84,7 +84,8 @@ def turnover_outside_validity(detail: DetailLayer, period: Period) -> DataFrame:
     spans = account_spans(detail.accounts, period)
     lost = join_as_of(daily_sums(detail.postings(period)), spans, ["account_rk"], "on_date", "left_anti")
     sound = detail.accounts.where("data_actual_date <= data_actual_end_date")
-    lifetimes = sound.groupBy("account_rk").agg(*named(opened="min(data_actual_date)", closed="max(data_actual_end_date)"))
+    extent = named(opened="min(data_actual_date)", closed="max(data_actual_end_date)")
+    lifetimes = sound.groupBy("account_rk").agg(*extent)
     reason = """CASE WHEN opened IS NULL THEN 'unknown_account'
                      WHEN on_date < opened THEN 'not_yet_open'
                      WHEN on_date > closed THEN 'closed'

@@ -14,6 +14,7 @@ from tallyhouse.operators.versions import SPAN, timeline, versions_by_day
 from tallyhouse.period import Period
 from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY, RATE_VALIDITY
 
+ACCOUNT_ATTRIBUTES = ("account_number", "char_type", "currency_rk", "currency_code")
 LEDGER_ACCOUNT = ledger_account_of("account_number")
 
 # The home currency is not quoted, so an amount without a rate is taken as it is.
@@ -22,8 +23,7 @@ DEFAULT_RATE = 1
 
 def account_spans(accounts: DataFrame, period: Period, *columns: str, **derived: str) -> DataFrame:
     """The accounts' timeline within ``period``, with some of their columns and ``derived`` ones."""
-    attributes = ["account_number", "char_type", "currency_rk", "currency_code"]
-    spans = timeline(accounts, ACCOUNT_VALIDITY, attributes, period)
+    spans = timeline(accounts, ACCOUNT_VALIDITY, ACCOUNT_ATTRIBUTES, period)
     return spans.select("account_rk", *SPAN, *columns, *named(**derived))
 
 

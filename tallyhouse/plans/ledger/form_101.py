@@ -19,7 +19,7 @@ from tallyhouse.operators.quality import with_labels
 from tallyhouse.operators.versions import SPAN, join_as_of, timeline, versions_by_month
 from tallyhouse.period import Period
 from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT
-from tallyhouse.plans.ledger.marts import account_turnover, days_from_reported_balances
+from tallyhouse.plans.ledger.marts import days_from_reported_balances
 from tallyhouse.plans.loading.detail import DetailLayer
 from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY, CHART_VALIDITY
 
@@ -97,7 +97,8 @@ def _account_months(entries: DataFrame) -> DataFrame:
         turn_cre="sum(credit_amount_rub) FILTER (WHERE NOT is_eve)",
         balance_out="max(balance_out_rub) FILTER (WHERE on_date = to_date)",
     )
-    placed = entries.selectExpr("*", f"explode({months}) AS to_date").selectExpr("*", "last_day(on_date) < to_date AS is_eve")
+    placed = entries.selectExpr("*", f"explode({months}) AS to_date")
+    placed = placed.selectExpr("*", "last_day(on_date) < to_date AS is_eve")
     return placed.groupBy("account_rk", "to_date").agg(*figures).where("version IS NOT NULL")
 
 

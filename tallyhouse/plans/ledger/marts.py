@@ -12,13 +12,15 @@ from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.skew import spread
 from tallyhouse.operators.versions import each_day, join_as_of, latest_versions
 from tallyhouse.period import Period
-from tallyhouse.plans.ledger.dimensions import account_spans, daily_rates, with_rate
+from tallyhouse.plans.ledger.dimensions import ACCOUNT_ATTRIBUTES, account_spans, daily_rates, with_rate
 from tallyhouse.plans.loading.detail import DetailLayer
 from tallyhouse.plans.loading.postings import SIDES, posting_legs
 from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY
 
 BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")
 
+_VERSION_COLUMNS = ("data_actual_date", *ACCOUNT_ATTRIBUTES)
+
 
 def daily_sums(postings: DataFrame) -> DataFrame:
     """``credit_amount`` and ``debet_amount`` per ``on_date`` and account, in the account's currency.
@@ -55,35 +57,20 @@ def account_days(detail: DetailLayer, opening: DataFrame, turnover: DataFrame, d
     attributes, the day's turnover in home currency, null if there is none, and ``is_change``, which
     is true on days with turnover or with another version than the day before.
 
-    Balances are summed over the days with turnover only. The far larger calendar is unfolded last,
-    and is never sorted or shuffled.
+    Balances are summed over the days with turnover only; the far larger calendar is unfolded last.
     """
-    attributes = ["data_actual_date", "account_number", "char_type", "currency_rk", "currency_code"]
-    spans = account_spans(detail.accounts, days, *attributes)
-    opened = spans.join(opening.selectExpr("account_rk", "balance_out AS opening"), "account_rk", "left")
-    moves = turnover.selectExpr("account_rk AS moved", "on_date AS moved_on", "credit_amount", "debet_amount")
-    in_span = F.expr("moved = account_rk AND moved_on BETWEEN valid_from AND valid_to")
-    steps = opened.join(spread(moves, "moved").hint("merge"), in_span, "left")
-
-    # A step lasts until the next one, and a span's first step also covers the quiet days before it.
-    in_order = "PARTITION BY account_rk ORDER BY valid_from, moved_on"
-    change = as_total(f"coalesce({movement('char_type', 'debet_amount', 'credit_amount')}, 0)")
-    stretches = steps.selectExpr(
-        "* EXCEPT (valid_from, valid_to)",
-        f"if(lag(valid_from) OVER ({in_order}) = valid_from, moved_on, valid_from) AS valid_from",
-        f"least(lead(moved_on) OVER ({in_order}) - 1, valid_to) AS valid_to",
-        f"{as_total(f'coalesce(opening, 0) + sum({change}) OVER ({in_order} ROWS UNBOUNDED PRECEDING)')} AS after",
-    )
-    balance = as_total(f"if(on_date < moved_on, after - {change}, after)")
-    calendar = each_day(stretches).selectExpr("*", f"{balance} AS balance_out")
+    spans = account_spans(detail.accounts, days, *_VERSION_COLUMNS)
+    balance = as_total("if(on_date < moved_on, balance_after - movement, balance_after)")
+    calendar = each_day(_balance_stretches(spans, opening, turnover)).selectExpr("*", f"{balance} AS balance_out")
     return with_rate(calendar, daily_rates(detail.rates, days.days())).selectExpr(
         "on_date",
         "account_rk",
         "balance_out",
         f"{in_home_currency('balance_out', 'rate')} AS balance_out_rub",
-        *attributes,
-        *(f"if(on_date = moved_on, {in_home_currency(f'{s}_amount', 'rate')}, NULL) AS {s}_amount_rub" for s in SIDES),
+        f"if(on_date = moved_on, {in_home_currency('credit_amount', 'rate')}, NULL) AS credit_amount_rub",
+        f"if(on_date = moved_on, {in_home_currency('debet_amount', 'rate')}, NULL) AS debet_amount_rub",
         "on_date = valid_from OR on_date <=> moved_on AS is_change",
+        *_VERSION_COLUMNS,
     )
 
 
@@ -106,3 +93,26 @@ def next_balances(detail: DetailLayer, previous: DataFrame, day: date) -> DataFr
     return with_rate(closed, daily_rates(detail.rates, [day])).selectExpr(
         "on_date", "account_rk", "balance_out", f"{in_home_currency('balance_out', 'rate')} AS balance_out_rub"
     )
+
+
+def _balance_stretches(spans: DataFrame, opening: DataFrame, turnover: DataFrame) -> DataFrame:
+    """Cut the accounts' spans so that each piece holds at most one day with turnover.
+
+    That day is ``moved_on``; it changes the balance by ``movement``, to ``balance_after``. A piece lasts
+    until the next such day, and a span's first piece also covers the quiet days before its own.
+    """
+    opened = spans.join(opening.selectExpr("account_rk", "balance_out AS opening"), "account_rk", "left")
+    moves = turnover.selectExpr("account_rk AS moved_rk", "on_date AS moved_on", "credit_amount", "debet_amount")
+    in_span = F.expr("moved_rk = account_rk AND moved_on BETWEEN valid_from AND valid_to")
+    signed = as_total(f"coalesce({movement('char_type', 'debet_amount', 'credit_amount')}, 0)")
+    # Both sides grow with the bank, and the window below reuses the partitioning of a merge join.
+    steps = opened.join(spread(moves, "moved_rk").hint("merge"), in_span, "left").withColumn("movement", F.expr(signed))
+
+    in_order = "PARTITION BY account_rk ORDER BY valid_from, moved_on"
+    balance = as_total(f"coalesce(opening, 0) + sum(movement) OVER ({in_order} ROWS UNBOUNDED PRECEDING)")
+    return steps.selectExpr(
+        "* EXCEPT (valid_from, valid_to)",
+        f"if(lag(valid_from) OVER ({in_order}) = valid_from, moved_on, valid_from) AS valid_from",
+        f"least(lead(moved_on) OVER ({in_order}) - 1, valid_to) AS valid_to",
+        f"{balance} AS balance_after",
+    )

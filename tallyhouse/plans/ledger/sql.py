@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from tallyhouse.plans.loading.sql import CLEAN_POSTINGS, MERGED_ACCOUNTS, MERGED_BALANCES, MERGED_CHART, MERGED_CURRENCIES, MERGED_RATES
+from tallyhouse.plans.loading.sql import (
+    CLEAN_POSTINGS,
+    MERGED_ACCOUNTS,
+    MERGED_BALANCES,
+    MERGED_CHART,
+    MERGED_CURRENCIES,
+    MERGED_RATES,
+)
 
 
 def days_between(first: str, last: str) -> str:
@@ -43,7 +50,8 @@ def marts_after(eve: str, last: str, known: str = "true") -> str:
 {detail_on(days_between(eve, last), known)},
 sums AS (
     SELECT on_date, account_rk, {summed("credit")} AS credit_amount, {summed("debit")} AS debet_amount
-    FROM (SELECT oper_date AS on_date, credit_account_rk AS account_rk, credit_amount AS credit, 0 AS debit FROM postings
+    FROM (SELECT oper_date AS on_date, credit_account_rk AS account_rk, credit_amount AS credit, 0 AS debit
+          FROM postings
           UNION ALL SELECT oper_date, debet_account_rk, 0, debet_amount FROM postings)
     WHERE on_date > DATE '{eve}' AND on_date <= DATE '{last}' GROUP BY ALL),
 turnover AS (

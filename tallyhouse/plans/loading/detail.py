@@ -15,7 +15,15 @@ from tallyhouse.operators.merge import DELIVERY, accepted_rows, apply_deliveries
 from tallyhouse.period import Period
 from tallyhouse.plans.loading.deliveries import conform_deliveries
 from tallyhouse.plans.loading.postings import STORED_POSTINGS, clean_postings
-from tallyhouse.plans.loading.specs import ACCOUNTS, BALANCES, CURRENCIES, DELIVERED_TABLES, EXCHANGE_RATES, LEDGER_ACCOUNTS, POSTINGS
+from tallyhouse.plans.loading.specs import (
+    ACCOUNTS,
+    BALANCES,
+    CURRENCIES,
+    DELIVERED_TABLES,
+    EXCHANGE_RATES,
+    LEDGER_ACCOUNTS,
+    POSTINGS,
+)
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.warehouse import Warehouse

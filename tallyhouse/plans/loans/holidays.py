@@ -40,7 +40,8 @@ def on_holiday_by_day(deals: DataFrame, holidays: DataFrame, period: Period) ->
     from the running totals, never per loan.
     """
     spans = timeline(deals, DEAL_VALIDITY, ["deal_type_cd", "deal_sum"], period)
-    paused = holiday_stretches(holidays, period).join(spans, "deal_rk").where("starts <= valid_to AND valid_from <= ends")
+    overlap = "starts <= valid_to AND valid_from <= ends"
+    paused = holiday_stretches(holidays, period).join(spans, "deal_rk").where(overlap)
     in_and_out = one_row_each(
         [
             record(day="greatest(starts, valid_from)", deals="1", amount="deal_sum"),

@@ -40,7 +40,8 @@ def refill_loan_mart(spark: SparkSession, feed_dir: str, warehouse_dir: str, run
     warehouse = Warehouse(spark, warehouse_dir)
     log = AuditLog(warehouse, "refill_loan_mart", run_id)
     loads = ((_load_refill, DEALS), (_load_refill, PRODUCTS), (_load_currency_names, CURRENCY_NAMES))
-    run_together(spark, (partial(load, warehouse, Feed(spark, feed_dir, spec, REFILL_DIALECT), log) for load, spec in loads))
+    feed = partial(Feed, spark, feed_dir, dialect=REFILL_DIALECT)
+    run_together(spark, (partial(load, warehouse, feed(spec), log) for load, spec in loads))
     mart = loan_mart(warehouse)
     with log.step("rebuild_loan_holiday_info"):
         mart.replace(current_mart_rows(warehouse))

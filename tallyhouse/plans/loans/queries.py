@@ -92,7 +92,10 @@ def missing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per period, the keys that the stored sources lack: few gaps call for a partial reload."""
     refills = _deals(spark, data_dir), _products(spark, data_dir)
     return by_table(
-        {extract_name(spec): key_coverage(stored, feed, spec.key, "effective_from_date") for spec, stored, feed in refills}
+        {
+            extract_name(spec): key_coverage(stored, feed, spec.key, "effective_from_date")
+            for spec, stored, feed in refills
+        }
     )
 
 

@@ -27,7 +27,8 @@ class Refill(NamedTuple):
     def of_extract(cls, spark: SparkSession, data_dir: str, spec: TableSpec) -> Refill:
         """Both sides from the table's extract, in which ``from_feed`` tells them apart."""
         rows = read_extract(spark, data_dir, extract_name(spec))
-        return cls(spec, rows.where("NOT from_feed").select(*spec.columns), conform(rows.where("from_feed"), spec.types))
+        stored, feed = rows.where("NOT from_feed"), rows.where("from_feed")
+        return cls(spec, stored.select(*spec.columns), conform(feed, spec.types))
 
     def one_per_key(self) -> tuple[DataFrame, DataFrame]:
         """The stored and the feed rows that take part in the merge."""

@@ -122,7 +122,9 @@ WHERE EXISTS (FROM rd_deal_info f
               WHERE f.from_feed AND f.deal_rk = s.deal_rk AND f.effective_from_date = s.effective_from_date)
 """
 
-LAYER_ROW_COUNTS = f"{_layer_counts('rd_deal_info', _DEAL_SIDES)} UNION ALL {_layer_counts('rd_product', _PRODUCT_SIDES)}"
+LAYER_ROW_COUNTS = f"""
+{_layer_counts("rd_deal_info", _DEAL_SIDES)} UNION ALL {_layer_counts("rd_product", _PRODUCT_SIDES)}
+"""
 
 MISSING_VERSIONS = f"""
 {_coverage("rd_deal_info", _DEAL_SIDES, "deal_rk")} UNION ALL {_coverage("rd_product", _PRODUCT_SIDES, "product_rk")}
@@ -197,7 +199,8 @@ WITH deals AS (
     QUALIFY row_number() OVER (PARTITION BY deal_rk ORDER BY effective_from_date DESC) = 1),
 segments AS (
     SELECT client_rk, segment_cd FROM dm_client WHERE {_VALID_AT_YEAR_END}
-    QUALIFY row_number() OVER (PARTITION BY client_rk ORDER BY effective_from_date DESC, segment_cd DESC NULLS LAST) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY client_rk ORDER BY effective_from_date DESC, segment_cd DESC NULLS LAST) = 1)
 SELECT client_rk, segment_cd, count(*) AS deals, {summed("deal_sum")} AS deal_sum,
        {summed("deal_sum", "paused")} AS holiday_sum
 FROM deals LEFT JOIN segments USING (client_rk) WHERE client_rk IS NOT NULL GROUP BY ALL

@@ -41,7 +41,8 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     described = materialize(_describe(postings), "described")
     habits = materialize(_habits(described, accounts), "habits")
     for side in SIDES:
-        own = habits.where(f"side = {literal(side)}").selectExpr("account_rk", f"struct({', '.join(_HABITS)}) AS {side}")
+        packed = f"struct({', '.join(_HABITS)}) AS {side}"
+        own = habits.where(f"side = {literal(side)}").selectExpr("account_rk", packed)
         described = join_lookup(described, own, {f"{side}_account_rk": "account_rk"}, "inner")
 
     sides = [_surprises(side) for side in SIDES]
@@ -80,17 +81,21 @@ def _describe(postings: DataFrame) -> DataFrame:
 
 def _habits(described: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account and side, the sums of :data:`_HABITS` with the peers' share already added."""
-    legs = one_row_each(record(side=literal(side), account_rk=f"{side}_account_rk", size=f"{side}_size") for side in SIDES)
+    legs = one_row_each(
+        record(side=literal(side), account_rk=f"{side}_account_rk", size=f"{side}_size") for side in SIDES
+    )
     sums = {habit: f"sum({habit})" for habit in _HABITS}
     own_sums = sums | {"postings": "count(*)", "sized": "count(size)", "size_squared": "sum(size * size)"}
     own = described.select("*", legs).groupBy("account_rk", "side").agg(*named(**own_sums))
 
     peer_group = ["ledger_account", "currency_code", "side"]
     classes = latest_versions(accounts, ACCOUNT_VALIDITY, ALL_TIME)
-    own = own.join(classes.select("account_rk", "currency_code", *named(ledger_account=LEDGER_ACCOUNT)), "account_rk", "left")
+    classes = classes.select("account_rk", "currency_code", *named(ledger_account=LEDGER_ACCOUNT))
+    own = own.join(classes, "account_rk", "left")
     peers = own.groupBy(*peer_group).agg(*named(peers=record(**sums)))
     blended = {
-        habit: f"coalesce({habit}, 0) + {PEER_WEIGHT} * coalesce(peers.{habit}, 0) / peers.postings" for habit in _HABITS
+        habit: f"coalesce({habit}, 0) + {PEER_WEIGHT} * coalesce(peers.{habit}, 0) / peers.postings"
+        for habit in _HABITS
     }
     return join_lookup(own, peers, peer_group, nulls_match=True).select("account_rk", "side", *named(**blended))
 

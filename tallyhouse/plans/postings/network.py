@@ -31,7 +31,8 @@ def trace_funds(postings: DataFrame, source_amount: Decimal, onward_amount: Deci
     earliest arrival, and the chains themselves are never enumerated.
     """
     large = postings.where(f"credit_amount >= {min(source_amount, onward_amount)}")
-    transfers = materialize(large.select("debet_account_rk", "credit_account_rk", "credit_amount", "booked_at"), "trace")
+    needed = large.select("debet_account_rk", "credit_account_rk", "credit_amount", "booked_at")
+    transfers = materialize(needed, "transfers")
     onward = transfers.where(f"credit_amount >= {onward_amount}")
 
     def earliest_arrivals(moves: DataFrame) -> DataFrame:

@@ -68,7 +68,10 @@ def key_lookup(spark: SparkSession, data_dir: str, **key: Scalar) -> DataFrame:
 def column_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each ledger feed miss a required value, exceed a length or have a bad date."""
     return by_table(
-        {spec.table: quality.contract_violations(read_extract(spark, data_dir, spec.table), spec) for spec in LEDGER_TABLES}
+        {
+            spec.table: quality.contract_violations(read_extract(spark, data_dir, spec.table), spec)
+            for spec in LEDGER_TABLES
+        }
     )
 
 

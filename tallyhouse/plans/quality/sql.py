@@ -118,7 +118,8 @@ SELECT 'md_account_d', account_rk, data_actual_date, count(*) FROM md_account_d
 
 UNAMBIGUOUS_RATES = """
 SELECT * FROM md_exchange_rate_d
-QUALIFY currency_rk IS NULL OR data_actual_date IS NULL OR count(*) OVER (PARTITION BY currency_rk, data_actual_date) = 1
+QUALIFY count(*) OVER (PARTITION BY currency_rk, data_actual_date) = 1
+        OR currency_rk IS NULL OR data_actual_date IS NULL
 """
 
 TIMELINE_FAULTS = f"""
@@ -152,14 +153,18 @@ ORPHAN_IDS = _all_of(
 _PROFILES = _all_of(
     [
         _profile("ft_balance_f", "on_date", "account_rk currency_rk balance_out load_date"),
-        _profile("ft_posting_f", "oper_date", "credit_account_rk debet_account_rk credit_amount debet_amount booked_at"),
+        _profile(
+            "ft_posting_f", "oper_date", "credit_account_rk debet_account_rk credit_amount debet_amount booked_at"
+        ),
         _profile(
             "md_account_d",
             "account_number char_type currency_code",
             "data_actual_date data_actual_end_date account_rk currency_rk load_date",
         ),
         _profile(
-            "md_currency_d", "currency_code code_iso_char", "currency_rk data_actual_date data_actual_end_date load_date"
+            "md_currency_d",
+            "currency_code code_iso_char",
+            "currency_rk data_actual_date data_actual_end_date load_date",
         ),
         _profile(
             "md_exchange_rate_d",

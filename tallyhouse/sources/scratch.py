@@ -17,8 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -50,6 +50,6 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
 def _shared_folder(spark: SparkSession) -> str:
     if shared := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return shared.rstrip("/")
-    if not runs_on_one_machine(spark):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()

@@ -68,7 +68,8 @@ def monitor_ledger_activity(
     def handle(batch: Batch) -> None:
         if batch.is_in(monitor):
             return
-        legs = posting_legs(batch.rows, "booked_at").groupBy("account_rk", "side", *named(hour_start=utc_hour("booked_at")))
+        hour = named(hour_start=utc_hour("booked_at"))
+        legs = posting_legs(batch.rows, "booked_at").groupBy("account_rk", "side", *hour)
         by_account = legs.agg(*named(legs="count(*)", amount=total("amount")))
         dated = by_account.select("*", *named(on_date=utc_date("hour_start")))
         placed = join_as_of(dated, spans, ["account_rk"], "on_date")

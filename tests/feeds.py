@@ -20,7 +20,8 @@ def write_ledger_feeds(folder: Path) -> Path:
         + "03-01-2018;2;1;ten;20;2018-01-03T10:00:00Z\n",
     )
     deliveries = {
-        "ft_balance_f": BALANCE_HEADER + "31.12.2017;1;1;100\n2017-12-31;1;1;100\n31.12.2017;2;2;50\n31.13.2017;2;2;5\n",
+        "ft_balance_f": BALANCE_HEADER
+        + "31.12.2017;1;1;100\n2017-12-31;1;1;100\n31.12.2017;2;2;50\n31.13.2017;2;2;5\n",
         "md_account_d": "DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;ACCOUNT_RK;ACCOUNT_NUMBER;CHAR_TYPE;CURRENCY_RK;"
         "CURRENCY_CODE\n2017-01-01;2050-12-31;1;30101000;А;1;643\n2017-01-01;2050-12-31;2;40702000;П;2;036\n",
         "md_currency_d": "CURRENCY_RK;DATA_ACTUAL_DATE;DATA_ACTUAL_END_DATE;CURRENCY_CODE;CODE_ISO_CHAR\n"
@@ -29,7 +30,8 @@ def write_ledger_feeds(folder: Path) -> Path:
         "2017-01-01;;2;2;036\n",
     }
     for table, text in deliveries.items():
-        write_file(folder / table / "load_date=2018-01-01/a.csv", text, "latin-1" if table == "md_currency_d" else "utf-8")
+        encoding = "latin-1" if table == "md_currency_d" else "utf-8"
+        write_file(folder / table / "load_date=2018-01-01/a.csv", text, encoding)
     return folder
 
 

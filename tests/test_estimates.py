@@ -38,7 +38,8 @@ def test_key_counts_are_within_three_percent_and_never_above_the_rows(spark, dat
 
 def test_quantiles_are_real_amounts_near_their_rank(spark, data_dir):
     exact = run_sql(sql.SORTED_DAILY_AMOUNTS, data_dir)
-    for (day, rows, *values), (exact_day, amounts) in side_by_side(queries.approx_amount_quantiles(spark, data_dir), exact):
+    estimates = queries.approx_amount_quantiles(spark, data_dir)
+    for (day, rows, *values), (exact_day, amounts) in side_by_side(estimates, exact):
         assert (day, rows) == (exact_day, len(amounts)) and values == sorted(values)
         for quantile, value in zip((0.5, 0.9, 0.99), values):
             first, last, slack = bisect_left(amounts, value) + 1, bisect_right(amounts, value), 0.005 * rows + 1

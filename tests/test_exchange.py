@@ -63,7 +63,8 @@ def test_one_bad_record_fails_the_import_and_loads_nothing(spark, warehouse, rep
 def test_the_clone_of_the_client_mart_has_its_columns_and_no_rows(spark, sample_dir):
     profile = queries.empty_clone(spark, sample_dir).selectExpr("table_name", "column_name", "row_count > 0")
     columns = spark.read.parquet(f"{sample_dir}/dm_client.parquet").columns
-    assert bag(profile) == bag((name, c, name == "dm.client") for name in ("dm.client", "dm.client_v2") for c in columns)
+    has_rows = {"dm.client": True, "dm.client_v2": False}
+    assert bag(profile) == bag((table, column, has_rows[table]) for table in has_rows for column in columns)
 
 
 def test_database_rows_are_replaced_and_scanned_back_exactly(spark):

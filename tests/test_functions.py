@@ -27,7 +27,8 @@ def test_period_arithmetic():
 
 def test_only_exact_spellings_of_real_dates_are_dates(spark):
     good = dict.fromkeys(["2018-01-09", "09.01.2018", "09-01-2018"], jan(9)) | {"29.02.2016": date(2016, 2, 29)}
-    bad = ["29.02.2018", "9.1.2018", "09.01.18", " 09.01.2018", "09.01.2018\n", "2018-01-09 00:00", "0000-01-01", "", None]
+    padded = [" 09.01.2018", "09.01.2018\n", "2018-01-09 00:00"]
+    bad = ["29.02.2018", "9.1.2018", "09.01.18", "0000-01-01", "", None, *padded]
     assert evaluate(spark, parse_date("x"), "string", [*good, *bad]) == good | dict.fromkeys(bad)
 
 
@@ -51,7 +52,8 @@ def test_whole_numbers_may_end_in_a_zero_fraction(spark):
 
 
 def test_conversion_is_rounded_once_and_half_away_from_zero(spark):
-    rows = frame(spark, "amount decimal(28,2), rate decimal(12,6)", [("0.01", "0.499999"), ("0.01", 0.5), ("-0.01", 0.5)])
+    values = [("0.01", "0.499999"), ("0.01", 0.5), ("-0.01", 0.5)]
+    rows = frame(spark, "amount decimal(28,2), rate decimal(12,6)", values)
     converted = tuples(rows.selectExpr(in_home_currency("amount", "rate")))
     assert converted == [(Decimal("0.00"),), (Decimal("0.01"),), (Decimal("-0.01"),)]
 

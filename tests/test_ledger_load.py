@@ -31,7 +31,8 @@ def load(spark, feeds, warehouse):
 
 def test_feeds_are_staged_checked_merged_and_logged_and_a_second_run_does_nothing(warehouse, load):
     assert load() == bag(TOTALS)
-    assert tuples(warehouse.table(CURRENCIES.name).read().select("currency_code", "code_iso_char")) == [("036", "É\x98")]
+    currencies = warehouse.table(CURRENCIES.name).read()
+    assert tuples(currencies.select("currency_code", "code_iso_char")) == [("036", "É\x98")]
     rejected = quarantine_of(warehouse, POSTINGS).read().select("reject_reason", "unreadable")
     assert bag(rejected) == bag([("missing:debet_account_rk", None), ("unreadable_value", "credit_amount=ten")])
     steps = read_audit_log(warehouse).groupBy("task_id").pivot("event", ["start", "end"]).count()
@@ -41,7 +42,7 @@ def test_feeds_are_staged_checked_merged_and_logged_and_a_second_run_does_nothin
     assert read_audit_log(warehouse).where("run_id = 'idle'").count() == 0
 
 
-@pytest.mark.parametrize("table", ["stage.ft_posting_f", "ds.ft_posting_f", "quarantine.ft_balance_f", "ds.ft_balance_f"])
+@pytest.mark.parametrize("table", ["stage.ft_posting_f", POSTINGS.name, "quarantine.ft_balance_f", BALANCES.name])
 def test_a_stopped_load_is_completed_by_running_it_again(warehouse, load, table):
     with stopped_before_publishing(table):
         load()
@@ -52,7 +53,8 @@ def test_a_stopped_load_is_completed_by_running_it_again(warehouse, load, table)
 def test_later_nights_load_what_is_new_and_a_late_delivery_does_not_beat_a_newer_one(warehouse, feeds, load):
     write_file(feeds / "ft_balance_f/load_date=2018-03-01/a.csv", BALANCE_HEADER + "31.12.2017;1;1;300\n")
     load()
-    write_file(feeds / "ft_balance_f/load_date=2018-02-01/a.csv", BALANCE_HEADER + "31.12.2017;1;1;200\n31.12.2017;3;1;7\n")
+    late = BALANCE_HEADER + "31.12.2017;1;1;200\n31.12.2017;3;1;7\n"
+    write_file(feeds / "ft_balance_f/load_date=2018-02-01/a.csv", late)
     write_file(feeds / "ft_posting_f/extract.csv", POSTING_HEADER + "01-02-2018;1;2;5;5;2018-02-01T10:00:00Z\n")
     totals = load()
     assert {("ft_balance_f", 7, 1, 1, 5, 3), ("ft_posting_f", 1, 0, 0, 1, 1)} <= set(totals)

@@ -17,7 +17,10 @@ OPENED, NEVER = date(2017, 1, 1), date(2050, 12, 31)
 
 # Account 1 is active and in home currency. Account 2 is passive, in a currency with rate 2.
 BANK = {
-    "md_account_d": [(OPENED, NEVER, 1, "30101000", "А", 1, "643", OPENED), (OPENED, NEVER, 2, "40702000", "П", 2, "840", OPENED)],
+    "md_account_d": [
+        (OPENED, NEVER, 1, "30101000", "А", 1, "643", OPENED),
+        (OPENED, NEVER, 2, "40702000", "П", 2, "840", OPENED),
+    ],
     "md_exchange_rate_d": [(OPENED, None, 2, 2, "840", OPENED)],
     "md_ledger_account_s": [("А", None, 3, None, None, 301, None, 30101, None, "А", OPENED, None, OPENED)],
     "ft_balance_f": [("31.12.2017", 1, 1, 100, OPENED), ("31.12.2017", 2, 2, 50, OPENED)],
@@ -95,4 +98,5 @@ def test_the_nightly_roll_needs_yesterday_resumes_and_replaces_its_day(spark, wa
     jobs.roll_forward(spark, warehouse.folder, Period(first, third))
     jobs.roll_day(spark, warehouse.folder, second)
     assert mart.read([first]).inputFiles() == finished
-    assert sorted(tuples(mart.read(nights).where("account_rk = 2"))) == [(first, 2, 60, 120), (second, 2, 58, 116), (third, 2, 58, 116)]
+    passive = mart.read(nights).where("account_rk = 2").drop("account_rk")
+    assert sorted(tuples(passive)) == [(first, 60, 120), (second, 58, 116), (third, 58, 116)]

@@ -21,7 +21,8 @@ def deals(spark, *versions):
 
 @pytest.fixture
 def refill(spark, warehouse, tmp_path):
-    warehouse.table(DEALS.name).replace(deals(spark, (2, "stored", jan(5)), (2, "stored", jan(5)), (3, "undated", None)))
+    stored = deals(spark, (2, "stored", jan(5)), (2, "stored", jan(5)), (3, "undated", None))
+    warehouse.table(DEALS.name).replace(stored)
     warehouse.table(HOLIDAYS).replace(frame(spark, "rd_loan_holiday", [(1, "ILLNESS", *[None] * 5, jan(1), None)] * 2))
     feeds = str(write_loan_feeds(tmp_path / "feeds"))
     return lambda: bag(jobs.refill_loan_mart(spark, feeds, warehouse.folder).select(*SHOWN))

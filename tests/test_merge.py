@@ -92,7 +92,8 @@ def test_rejected_rows_are_quarantined_once_with_their_reason(spark, warehouse):
     for _ in range(2):
         table = merge_deliveries(warehouse, BALANCES, balances(spark, rows))
     assert bag(table.read().select("account_rk")) == bag([(1,)])
-    assert sorted(tuples(quarantine_of(warehouse, BALANCES).read().select("account_rk", "reject_reason", "unreadable"))) == [
+    rejected = quarantine_of(warehouse, BALANCES).read()
+    assert sorted(tuples(rejected.select("account_rk", "reject_reason", "unreadable"))) == [
         (2, "conflicting_key", None),
         (2, "conflicting_key", None),
         (3, "unreadable_value", "on_date=31.02.2018"),
@@ -122,7 +123,8 @@ def test_a_merge_rewrites_only_the_days_it_touches_and_a_stopped_one_nothing(spa
 def test_the_audit_log_accounts_for_every_row_of_every_delivery(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     log = queries.load_audit(spark, data_dir)
-    assert_matches_sql(log.where("event = 'end'").select("load_date", *LoadCounts._fields), sql.BALANCE_LOAD_COUNTS, data_dir)
+    counts = log.where("event = 'end'").select("load_date", *LoadCounts._fields)
+    assert_matches_sql(counts, sql.BALANCE_LOAD_COUNTS, data_dir)
 
     rows = log.orderBy("load_date", "event").collect()
     assert len({(row.run_id, row.dag_id, row.task_id) for row in rows}) <= 1

@@ -30,7 +30,10 @@ def data_dir(request):
 
 @pytest.mark.parametrize(
     ("model", "examples"),
-    [(queries.holiday_take_up_model, sql.TAKE_UP_EXAMPLES), (queries.holiday_early_finish_model, sql.EARLY_FINISH_EXAMPLES)],
+    [
+        (queries.holiday_take_up_model, sql.TAKE_UP_EXAMPLES),
+        (queries.holiday_early_finish_model, sql.EARLY_FINISH_EXAMPLES),
+    ],
     ids=["take_up", "early_finish"],
 )
 def test_holiday_models_score_every_held_out_example_and_beat_the_base_rate(spark, data_dir, model, examples):
@@ -76,7 +79,8 @@ def test_the_forecast_covers_every_known_ledger_account_and_beats_its_daily_mean
         if day < HORIZON.first:
             history[ledger] += postings
     rows = tuples(queries.ledger_activity_forecast(spark, data_dir))
-    assert sorted(row[:3] for row in rows) == sorted((a, d, counts.get((a, d), 0)) for a in history for d in HORIZON.days())
+    expected = [(ledger, day, counts.get((ledger, day), 0)) for ledger in history for day in HORIZON.days()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     assert all(0 <= forecast < np.inf for *_, forecast in rows)
     if sum(actual for _, _, actual, _ in rows) >= 5000:
         days = (HORIZON.first - date(2017, 12, 1)).days
@@ -91,7 +95,8 @@ def test_the_forecast_learns_the_week_but_neither_holidays_nor_the_future(spark)
     past = [HORIZON.first - timedelta(days=back) for back in range(1, 29)]
     counts = [("30101", day, 1 if day == past[0] else usual(day)) for day in past] + [("30101", HORIZON.first, 9999)]
     forecast = forecast_counts(frame(spark, "ledger_account string, on_date date, postings bigint", counts), HORIZON)
-    assert dict(tuples(forecast.select("on_date", "forecast"))) == pytest.approx({day: usual(day) for day in HORIZON.days()})
+    expected = {day: usual(day) for day in HORIZON.days()}
+    assert dict(tuples(forecast.select("on_date", "forecast"))) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -111,7 +116,11 @@ def test_planted_anomalies_rank_first_each_for_its_own_reason(spark):
         amount = amount or random.randrange(80, 125)
         return ("09-01-2018", 2, payer, amount, amount, at(9, hour or random.randrange(10, 15), random.randrange(60)))
 
-    planted = {"amount": posting(amount=900_000), "timing": posting(amount=100, hour=1), "counterparty": posting(3, 100, 12)}
+    planted = {
+        "amount": posting(amount=900_000),
+        "timing": posting(amount=100, hour=1),
+        "counterparty": posting(payer=3, amount=100, hour=12),
+    }
     postings = clean_postings(frame(spark, "ft_posting_f", [*(posting() for _ in range(400)), *planted.values()]))
     top = rank_within_day(score_postings(postings, frame(spark, "md_account_d", []))).where("day_rank <= 3")
     assert {reason: tuple(row) for reason, *row in tuples(top.select("main_reason", *POSTINGS.columns[1:]))} == {

@@ -10,7 +10,10 @@ from tallyhouse.plans.postings.network import trace_funds
 from tests.support import at, bag, frame, session_settings
 
 # With these, no task sees more than a few links, as with a graph far larger than one machine.
-TINY_TASKS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+TINY_TASKS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def groups_by_search(links):
@@ -42,7 +45,8 @@ def test_identities_chain_across_documents_and_phones_but_not_placeholders(spark
         (5, None, "000"),
         *((client, None, "777") for client in (6, 7, 8, 9)),
     ]
-    groups = identity_groups(frame(spark, "client_rk bigint, document_no string, phone string", clients), most_holders=3)
+    rows = frame(spark, "client_rk bigint, document_no string, phone string", clients)
+    groups = identity_groups(rows, most_holders=3)
     assert bag(groups) == bag([(1, 1, 3), (2, 1, 3), (3, 1, 3), *((client, client, 1) for client in range(4, 10))])
 
 

@@ -129,7 +129,8 @@ EXPECTED = {
 def comparisons(request, spark):
     """The selected comparisons on one folder, running side by side since each mostly waits for planning."""
     data_dir = request.getfixturevalue(request.param)
-    selected = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.path == request.path)
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
 
     def compare(query):
         assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)

@@ -49,7 +49,8 @@ def test_two_passes_at_once_equal_two_in_turn_and_leave_no_break(spark, rows):
 def test_a_stopped_repair_job_can_be_rerun_and_undone_without_losing_the_original(spark, warehouse, table):
     warehouse.table(jobs.BALANCES).replace(series(spark, DAYS))
     warehouse.table(jobs.ACCOUNTS).replace(frame(spark, "rd_account", [(1, "643", 7), (2, "000", 7)]))
-    warehouse.table(CURRENCY_NAMES.name).replace(frame(spark, "currency_cd string, currency_name string", [("643", "RUB")]))
+    names = frame(spark, "currency_cd string, currency_name string", [("643", "RUB")])
+    warehouse.table(CURRENCY_NAMES.name).replace(names)
 
     with stopped_before_publishing(table):
         jobs.repair_balances_and_mart(spark, warehouse.folder)

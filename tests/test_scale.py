@@ -69,12 +69,14 @@ def test_a_large_count_is_expanded_by_several_tasks(spark):
 
 def test_sliced_running_totals_equal_plain_ones(spark):
     random = Random(0)
-    values = [(random.choice([1, 1, 2, None]), random.choice([None, *range(40)]), random.randrange(-9, 9)) for _ in range(400)]
+    keys, times = [1, 1, 2, None], [None, *range(40)]
+    values = [(random.choice(keys), random.choice(times), random.randrange(-9, 9)) for _ in range(400)]
 
     def so_far(key, time):
         return sum(v for k, t, v in values if k == key and (t is None or (time is not None and t <= time)))
 
-    totals = running_total(frame(spark, "key int, time int, value int", values), "key", ["time"], "value", [1], ["time div 7"])
+    rows = frame(spark, "key int, time int, value int", values)
+    totals = running_total(rows, "key", ["time"], "value", hot=[1], slice_by=["time div 7"])
     assert bag(totals) == bag((key, time, value, so_far(key, time)) for key, time, value in values)
 
 
