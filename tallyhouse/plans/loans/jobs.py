@@ -77,7 +77,6 @@ def rebuild_changed_periods(warehouse: Warehouse, wanted: DataFrame) -> DataFram
     mart = loan_mart(warehouse)
     if not mart.exists():
         mart.create(wanted.schema)
-    wanted = materialize(wanted, "loan-mart")
     report = materialize(row_changes(mart.read(), wanted, PERIOD), "mart-changes")
     if changed := [row[PERIOD] for row in report.where("rows_added + rows_removed > 0").collect()]:
         mart.replace(wanted.where(is_in(PERIOD, changed)), changed)

@@ -14,12 +14,14 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import ddl, identifier, named
 from tallyhouse.functions.text import decode_single_byte, encode_single_byte
+from tallyhouse.sources.csv_lines import has_records_of_several_lines, read_lines, whole_records
 from tallyhouse.sources.files import Entry, Files
 
-WORTH_SPLITTING_BYTES = 32 << 20
+WORTH_SPLITTING_BYTES = 128 << 20
 LONGEST_HEADER_BYTES = 16 << 10
 HEADER_READERS = 16
 
@@ -38,12 +40,17 @@ class Dialect:
     def is_single_byte(self) -> bool:
         return self.encoding != "utf-8"
 
+    @property
+    def spark_charset(self) -> str:
+        """Spark is handed every single-byte encoding as Latin-1, which keeps each byte as it is."""
+        return "ISO-8859-1" if self.is_single_byte else "UTF-8"
+
     @property
     def options(self) -> dict[str, str | bool]:
         return {
             "header": True,
             "sep": self.separator,
-            "encoding": "ISO-8859-1" if self.is_single_byte else "UTF-8",
+            "encoding": self.spark_charset,
             "escape": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
@@ -147,19 +154,18 @@ def _field(place: int, dialect: Dialect) -> str:
 
 
 def _scan(spark: SparkSession, entries: Sequence[Entry], width: int, dialect: Dialect) -> DataFrame:
-    reader = spark.read.schema(ddl({f"_c{place}": "string" for place in range(width)}))
-    options = {"mode": "FAILFAST", "columnPruning": False, "multiLine": not _should_split(spark, entries)}
-    return reader.options(**dialect.options, **options).csv([entry.path for entry in entries])
-
-
-def _should_split(spark: SparkSession, entries: Sequence[Entry]) -> bool:
-    """Whether to cut files at line ends, so that many tasks share a large one.
+    """The records as columns ``_c0``, ``_c1`` and so on.
 
-    That is safe only if no quoted field spans lines, which shows as a line with an odd number of quotes.
+    Each file gets a task of its own, unless one is so large that the cluster would wait for it.
     """
-    if max(entry.size for entry in entries) < WORTH_SPLITTING_BYTES:
-        return False
-    lines = spark.read.text([entry.path for entry in entries])
-    # Decoded as Latin-1, no byte of another encoding can hide the quote that follows it.
-    quotes = """regexp_count(decode(CAST(value AS BINARY), 'ISO-8859-1'), '"')"""
-    return lines.where(f"""contains(value, '"') AND {quotes} % 2 = 1""").count() == 0
+    paths, schema = [entry.path for entry in entries], ddl({f"_c{place}": "string" for place in range(width)})
+    options = {**dialect.options, "mode": "FAILFAST", "columnPruning": False}
+    sizes = [entry.size for entry in entries]
+    fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
+    if max(sizes) < max(WORTH_SPLITTING_BYTES, 2 * fair_share):
+        return spark.read.options(**options, multiLine=True).csv(paths, schema)
+    lines = read_lines(spark, paths, dialect.spark_charset)
+    if not has_records_of_several_lines(lines):
+        return spark.read.options(**options).csv(paths, schema)
+    fields = F.from_csv("text", schema, options)
+    return whole_records(lines, dialect.separator).select(F.inline(F.array(fields)))

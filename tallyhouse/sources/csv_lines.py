@@ -1,0 +1,63 @@
+"""Read a large CSV file with many tasks even though its quoted fields hold line breaks.
+
+Spark gives such a file to a single task, since a task that starts mid-file cannot tell whether it is
+inside quotes. Counting can: a line with an odd number of quotes either opens or closes a record of
+several lines, and the number of such lines before it says which.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.functions.sql import BEFORE_THIS_ROW, literal, named
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], charset: str) -> DataFrame:
+    """Each line's ``text`` with its place; ``flips`` is 1 if it has an odd number of quotes, else 0."""
+    # Decoded as Latin-1, no byte of another encoding can hide the quote that follows it.
+    bytewise = "decode(CAST(value AS BINARY), 'ISO-8859-1')"
+    columns = named(
+        file="_metadata.file_path",
+        block="_metadata.file_block_start",
+        line="monotonically_increasing_id()",
+        text="value" if charset == "UTF-8" else bytewise,
+        flips=f"""if(contains(value, '"'), regexp_count({bytewise}, '"') % 2, 0)""",
+    )
+    return spark.read.text(list(paths), lineSep="\n").select(*columns)
+
+
+def has_records_of_several_lines(lines: DataFrame) -> bool:
+    """Whether some field holds a line break. For Spark's line reader a lone carriage return is one too."""
+    spans_lines = "flips = 1 OR contains(trim(TRAILING '\\r' FROM text), '\\r')"
+    return bool(lines.agg(*named(found=f"bool_or({spans_lines})")).first().found)
+
+
+def whole_records(lines: DataFrame, separator: str) -> DataFrame:
+    """The ``text`` of every record after the header, with the lines of longer records joined again.
+
+    A quote that opens no field would glue unrelated lines together, so it fails the read.
+    """
+    earlier_blocks = f"sum(sum(flips)) OVER (PARTITION BY file ORDER BY block {BEFORE_THIS_ROW})"
+    blocks = lines.groupBy("file", "block").agg(*named(carried=f"coalesce({earlier_blocks}, 0)"))
+    in_block = "PARTITION BY file, block ORDER BY line"
+    counted = lines.join(blocks, ["file", "block"]).selectExpr(
+        "*",
+        f"carried + sum(flips) OVER ({in_block} ROWS UNBOUNDED PRECEDING) - flips AS flips_before",
+        f"block = 0 AND row_number() OVER ({in_block}) = 1 AS is_header",
+    )
+    body, stands_alone = counted.where("NOT is_header"), "flips = 0 AND flips_before % 2 = 0"
+
+    is_sound = f"flips_before % 2 = 1 OR text RLIKE {literal(_ends_inside_a_quoted_field(separator))}"
+    checked = f"if({is_sound}, text, raise_error('unpaired quote in ' || file || ': ' || text))"
+    joined = f"array_join(sort_array(collect_list(struct(block, line, {checked} AS text))).text, '\\n')"
+    longer = body.where(f"NOT ({stands_alone})").groupBy("file", *named(record="flips_before div 2"))
+    records = body.where(stands_alone).select("text").union(longer.agg(*named(text=joined)).select("text"))
+    return records.selectExpr("trim(TRAILING '\\r' FROM text) AS text").where("text <> ''")
+
+
+def _ends_inside_a_quoted_field(separator: str) -> str:
+    separator, opened = re.escape(separator), '"(?:[^"]++|"")*+'
+    return rf'^(?:(?:{opened}"|[^"{separator}]*+){separator})*+{opened}\z'

@@ -11,7 +11,7 @@ from tallyhouse.plans.loading.feeds import read_typed
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_files import EXCHANGE, Dialect, FeedLayoutError, read_by_name, read_by_position, write_csv
 from tests.awkward import TEXTS
-from tests.support import bag, frame, jan, write_file
+from tests.support import bag, frame, jan, session_settings, write_file
 
 CP1251 = Dialect(",", "cp1251")
 FIELDS = st.one_of(st.none(), st.text(' ,;"\\\r\n\t#a'), st.text(st.characters(min_codepoint=1, codec="utf-8")))
@@ -64,14 +64,38 @@ def test_a_typed_read_casts_the_declared_columns(spark, tmp_path):
     assert bag(read_typed(spark, path, {"id": "bigint", "day": "date"}, CP1251)) == bag([(643, jan(9)), (None, None)])
 
 
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "WORTH_SPLITTING_BYTES", 1 << 20)
-    lines = "id,name\n" + f'1,"{"я" * 200}"\n' * 50_000
-    plain = read_by_name(spark, write_file(tmp_path / "a.csv", lines, "cp1251"), ["name"], CP1251)
-    spanning = read_by_name(spark, write_file(tmp_path / "b.csv", lines + '2,"я\nя"\n', "cp1251"), ["name"], CP1251)
-    assert plain.selectExpr("spark_partition_id()").distinct().count() > 1
-    assert bag(plain.groupBy("name").count()) == bag([("я" * 200, 50_000)])
-    assert bag(spanning.groupBy("name").count()) == bag([("я" * 200, 50_000), ("я\nя", 1)])
+@pytest.fixture
+def split_every_file(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "WORTH_SPLITTING_BYTES", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        yield
+
+
+@pytest.mark.parametrize("dialect", [CP1251, Dialect(";")], ids=["cp1251", "utf-8"])
+@pytest.mark.parametrize("line_breaks", [False, True], ids=["single_lines", "line_breaks"])
+def test_a_large_file_is_split_between_tasks_without_harming_a_record(
+    spark, tmp_path, split_every_file, dialect, line_breaks
+):
+    texts = [text.encode(dialect.encoding, "replace").decode(dialect.encoding) for text in TEXTS]
+    texts += ['я"', '"\n"', "\n\n", '\n"";,\n', "я\n" * 1000]
+    texts = [text for text in texts if line_breaks or text == "".join(text.splitlines())]
+    records = [(one, other) for one in texts for other in texts[:-1]]
+    with (tmp_path / "feed.csv").open("w", encoding=dialect.encoding, newline="") as file:
+        csv.writer(file, delimiter=dialect.separator).writerows([("a", "b"), *records])
+    rows = read_by_name(spark, str(tmp_path), ["a", "b"], dialect)
+    assert bag(rows) == bag((a or None, b or None) for a, b in records)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_quoted_carriage_return_does_not_end_a_record_of_a_large_file(spark, tmp_path, split_every_file, ending):
+    path = write_file(tmp_path / "feed.csv", f'a,b{ending}1,"x\ry"{ending}{ending}')
+    assert bag(read_by_name(spark, path, ["a", "b"], EXCHANGE)) == bag([("1", "x\ry")])
+
+
+def test_an_unpaired_quote_in_a_large_file_fails_the_read(spark, tmp_path, split_every_file):
+    path = write_file(tmp_path / "feed.csv", 'a,b\n1,5" disk\n2,plain\n3,8" disk\n')
+    with pytest.raises(Exception, match="unpaired quote"):
+        read_by_name(spark, path, ["a", "b"], EXCHANGE).collect()
 
 
 @given(st.lists(st.tuples(FIELDS, FIELDS), min_size=40, max_size=200))
