@@ -39,7 +39,10 @@ def segment_accounts(postings: DataFrame, segments: int, seed: int) -> DataFrame
         return activity.selectExpr("*", "0 AS segment")
     on_grid = (f"rint({axis} * {CELLS_PER_DEVIATION}) / {CELLS_PER_DEVIATION}" for axis in scaled)
     cells = activity.groupBy(_point(on_grid)).count()
-    k_means = KMeans(k=segments, seed=seed, featuresCol="point", weightCol="count", predictionCol="segment", tol=0.02)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(
+        k=segments, seed=seed, solver="row", tol=0.02, featuresCol="point", weightCol="count", predictionCol="segment"
+    )
     return k_means.fit(cells).transform(activity.select("*", _point(scaled))).drop("point")
 
 

@@ -16,8 +16,9 @@ from tallyhouse.plans.models import queries, sql
 from tallyhouse.plans.models.anomalies import rank_within_day, score_postings
 from tallyhouse.plans.models.forecast import forecast_counts
 from tallyhouse.plans.models.holiday_risk import predict_early_finish
+from tallyhouse.plans.models.segments import segment_accounts
 from tallyhouse.sources.extracts import read_extract
-from tests.support import assert_matches_sql, at, frame, run_sql, tuples
+from tests.support import assert_matches_sql, at, bag, frame, run_sql, tuples
 
 HELD_OUT = f"effective_from_date >= DATE '{queries.TRAINING_CUTOFF}'"
 HORIZON = queries.LATE_FEBRUARY
@@ -72,6 +73,11 @@ def test_segments_explain_most_of_the_differences_between_accounts(spark, data_d
         assert set(labels) <= set(range(8)) and within <= 0.4 * points.var(axis=0).sum()
 
 
+def test_a_bank_with_fewer_accounts_than_segments_is_segmented_too(spark):
+    postings = clean_postings(frame(spark, "ft_posting_f", [("09-01-2018", 1, 2, 5, None, at(9))]))
+    assert bag(segment_accounts(postings, segments=8, seed=0).select("segment")) == bag([(0,), (1,)])
+
+
 def test_the_forecast_covers_every_known_ledger_account_and_beats_its_daily_mean(spark, data_dir):
     counts = {(ledger, day): postings for ledger, day, postings in tuples(run_sql(sql.DAILY_DEBIT_COUNTS, data_dir))}
     history = Counter()
