@@ -9,6 +9,7 @@ from tallyhouse.operators.dedup import COPIES, fold_copies
 from tallyhouse.operators.joins import join_details, join_lookup, lookup_with_default
 from tallyhouse.plans.balances.breaks import CLOSING, OPENING
 
+# The name shown for a currency that the dictionary lacks.
 UNKNOWN_CURRENCY = "-1"
 MART_COLUMNS = ("account_rk", "currency_name", "department_rk", "effective_date", OPENING, CLOSING)
 

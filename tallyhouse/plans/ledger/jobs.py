@@ -55,8 +55,8 @@ def close_month(
         ("fill_form_101", fill_form_101, Period.month_before(report_date)),
     )
     for task, fill, days in steps:
-        if not log.has_finished(task):
-            with log.step(task):
+        if not log.has_finished(task, days.last):
+            with log.step(task, days.last):
                 fill(warehouse, detail, days)
     return control_totals(warehouse, period.with_eve())
 

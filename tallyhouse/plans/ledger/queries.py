@@ -133,6 +133,7 @@ def reported_balance_reconciliation(spark: SparkSession, data_dir: str, period:
 
 def unbalanced_postings(spark: SparkSession, data_dir: str, tolerance: Decimal = Decimal("1.00")) -> DataFrame:
     """Postings that break double entry: their legs differ in home currency."""
+    # The calendar bounds the list of operating days; rates are unfolded over just these.
     spelled = read_extract(spark, data_dir, POSTINGS.table).select("oper_date").distinct()
     days = sorted({row.oper_date for row in with_parsed_date(spelled).collect()})
     return controls.unbalanced(RawDetail.of_folder(spark, data_dir), days, tolerance)

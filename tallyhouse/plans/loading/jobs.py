@@ -22,6 +22,7 @@ from tallyhouse.sources.csv_files import Dialect
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.spec import TableSpec
 
+# The job's name in the audit log.
 JOB = "insert_data"
 
 _EXTRACT = "extract"
@@ -72,7 +73,7 @@ def _load_deliveries(warehouse: Warehouse, feed: Feed, log: AuditLog) -> None:
 
 def _load_extract(warehouse: Warehouse, feed: Feed, log: AuditLog, keep_repeats: bool) -> None:
     loaded = warehouse.declared(STORED_POSTINGS).notes.get(LOADS, {}).get(_EXTRACT, {})
-    fingerprint = feed.fingerprint()
+    fingerprint = feed.fingerprint() + (" with repeats" if keep_repeats else "")
     if loaded.get("fingerprint") == fingerprint:
         return
     with log.step(f"stage_{POSTINGS.table}"):

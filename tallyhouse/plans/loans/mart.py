@@ -10,6 +10,7 @@ from tallyhouse.plans.loans.specs import PRODUCT_VALIDITY, PRODUCTS
 
 PERIOD = "period"
 
+# The mart's columns in the order that its readers expect.
 MART_COLUMNS = (
     "deal_rk",
     "effective_from_date",

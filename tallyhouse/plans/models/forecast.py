@@ -2,7 +2,7 @@
 
 A forecast is the ledger account's mean count on that weekday. A quiet account has too few postings
 to show a weekly rhythm of its own, so the mean is drawn towards its level times the bank's rhythm.
-Days on which the whole bank was unusually quiet, such as public holidays, are not learned from.
+Days on which the whole bank was unusually quiet or busy, such as public holidays, are not learned from.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import date
-from statistics import median
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +20,8 @@ from tallyhouse.period import Period
 from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT, account_spans
 from tallyhouse.sources.scratch import materialize
 
-# A day with less than this share of its weekday's median count is not an ordinary day.
-QUIET_DAY_SHARE = 0.5
+# An ordinary day's count is within this factor of its weekday's median.
+ORDINARY_DAY_FACTOR = 2
 # With this many expected postings on a weekday, an account's own rhythm weighs as much as the bank's.
 PRIOR_POSTINGS = 200
 
@@ -38,6 +38,7 @@ def forecast_counts(counts: DataFrame, horizon: Period) -> DataFrame:
     """The ``forecast`` and the ``actual`` count for each day of ``horizon``, learned from earlier days only."""
     counts = materialize(counts, "counts")
     history = counts.where(f"on_date < {literal(horizon.first)}")
+    # One number per calendar day is all that is gathered.
     bank = dict(history.groupBy("on_date").agg(*named(postings="sum(postings)")).collect())
     ordinary = _ordinary_days(bank)
     all_postings = sum(bank[day] for days in ordinary.values() for day in days)
@@ -67,6 +68,6 @@ def _ordinary_days(bank: Mapping[date, int]) -> dict[int, list[date]]:
     for day in sorted(bank):
         by_weekday[day.weekday()].append(day)
     for weekday, days in by_weekday.items():
-        usual = median(bank[day] for day in days)
-        by_weekday[weekday] = [day for day in days if bank[day] >= QUIET_DAY_SHARE * usual]
+        usual = median_low(bank[day] for day in days)
+        by_weekday[weekday] = [day for day in days if max(bank[day] / usual, usual / bank[day]) <= ORDINARY_DAY_FACTOR]
     return by_weekday

@@ -29,6 +29,7 @@ from tallyhouse.plans.loans.specs import DEALS, PRODUCTS
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.spec import TableSpec
 
+# The account that is looked up by hand after a load.
 SPOT_CHECK_ACCOUNT = 24656
 
 FOREIGN_KEYS = (

@@ -53,16 +53,16 @@ class AuditLog:
         self._append(task_id, load_date, "end", {"message": f"{task_id} finished", **counts})
 
     @contextmanager
-    def step(self, task_id: str) -> Iterator[dict[str, int]]:
+    def step(self, task_id: str, load_date: date | None = None) -> Iterator[dict[str, int]]:
         """Log the enclosed work. Row counts put into the yielded dictionary go on the end row."""
         counts: dict[str, int] = {}
-        self.start(task_id)
+        self.start(task_id, load_date)
         yield counts
-        self.end(task_id, **counts)
+        self.end(task_id, load_date, **counts)
 
-    def has_finished(self, task_id: str) -> bool:
+    def has_finished(self, task_id: str, load_date: date | None = None) -> bool:
         """Whether this run, in an earlier attempt, already logged the end of the step."""
-        return any(name.startswith(f"{task_id}-end-") for name in self._files.names(self._folder))
+        return any(name.startswith(_file_prefix(task_id, load_date, "end")) for name in self._files.names(self._folder))
 
     def _append(self, task_id: str, load_date: date | None, event: str, details: dict[str, object]) -> None:
         row = {
@@ -74,7 +74,8 @@ class AuditLog:
             f"operation_{event}_time": datetime.now(timezone.utc).isoformat(timespec="microseconds"),
             **details,
         }
-        self._files.publish_text(f"{self._folder}/{task_id}-{event}-{uuid.uuid4().hex}.json", json.dumps(row))
+        name = f"{_file_prefix(task_id, load_date, event)}{uuid.uuid4().hex}.json"
+        self._files.publish_text(f"{self._folder}/{name}", json.dumps(row))
 
 
 def read_audit_log(warehouse: Warehouse) -> DataFrame:
@@ -86,3 +87,7 @@ def read_audit_log(warehouse: Warehouse) -> DataFrame:
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         recursiveFileLookup=True,
     )
+
+
+def _file_prefix(task_id: str, load_date: date | None, event: str) -> str:
+    return f"{task_id}-{load_date or 'undated'}-{event}-"

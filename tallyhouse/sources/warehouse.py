@@ -121,7 +121,7 @@ class Table:
         return [day for day in days if not version.parts.keys() & self._labels(version, [day])]
 
     def days_of(self, rows: DataFrame) -> list[date | None] | None:
-        """The dates that place ``rows`` in this table's parts; None if the table is not partitioned."""
+        """The distinct dates that place ``rows`` in this table's parts; None if it is not partitioned."""
         if partitioning := self.partitioning:
             return [day for (day,) in rows.select(partitioning.column).distinct().collect()]
         return None

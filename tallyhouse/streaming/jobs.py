@@ -68,12 +68,9 @@ def monitor_ledger_activity(
     def handle(batch: Batch) -> None:
         if batch.is_in(monitor):
             return
-        hour = named(hour_start=utc_hour("booked_at"))
-        legs = posting_legs(batch.rows, "booked_at").groupBy("account_rk", "side", *hour)
-        by_account = legs.agg(*named(legs="count(*)", amount=total("amount")))
-        dated = by_account.select("*", *named(on_date=utc_date("hour_start")))
-        placed = join_as_of(dated, spans, ["account_rk"], "on_date")
-        hourly = placed.groupBy(*specs.ACTIVITY_KEY).agg(*named(legs="sum(legs)", amount=total("amount")))
+        booked = batch.rows.select("*", *named(on_date=utc_date("booked_at"), hour_start=utc_hour("booked_at")))
+        legs = join_as_of(posting_legs(booked, "on_date", "hour_start"), spans, ["account_rk"], "on_date")
+        hourly = legs.groupBy(*specs.ACTIVITY_KEY).agg(*named(legs="count(*)", amount=total("amount")))
         add_to_totals(monitor, hourly, specs.ACTIVITY_KEY, batch.receipt)
 
     return consume(postings, warehouse, "monitor_ledger_activity", handle, every)

@@ -40,7 +40,7 @@ def close(warehouse, month, run_id=None):
 
 
 def test_two_months_are_closed_in_turn_and_a_rerun_keeps_the_other(warehouse, detail):
-    totals = bag(close(warehouse, JANUARY))
+    totals = bag(close(warehouse, JANUARY, "catch-up"))
     assert {("turnover", jan(2), 2, 20), ("balance", jan(31), 2, 240), ("form_101", jan(31), 2, 240)} <= set(totals)
     january = [
         (jan(1), jan(31), "А", "30101", "А", 100, 0, 100, 20, 0, 20, 0, 0, 0, 120, 0, 120),
@@ -49,7 +49,7 @@ def test_two_months_are_closed_in_turn_and_a_rerun_keeps_the_other(warehouse, de
     form = jobs.form_table(warehouse)
     assert bag(form.read()) == bag(january)
 
-    close(warehouse, FEBRUARY)
+    close(warehouse, FEBRUARY, "catch-up")
     assert bag(close(warehouse, JANUARY)) == totals
     february = form.read(FEBRUARY.days()).select("ledger_account", "balance_in_total", "balance_out_total")
     assert bag(february) == bag([("30101", 120, 116), ("40702", 120, 116)])

@@ -94,12 +94,13 @@ def test_the_forecast_covers_every_known_ledger_account_and_beats_its_daily_mean
         assert sum(abs(actual - forecast) for _, _, actual, forecast in rows) <= 0.85 * baseline
 
 
-def test_the_forecast_learns_the_week_but_neither_holidays_nor_the_future(spark):
+def test_the_forecast_learns_the_week_but_neither_unusual_days_nor_the_future(spark):
     def usual(day):
         return 10 if day.weekday() < 5 else 2
 
     past = [HORIZON.first - timedelta(days=back) for back in range(1, 29)]
-    counts = [("30101", day, 1 if day == past[0] else usual(day)) for day in past] + [("30101", HORIZON.first, 9999)]
+    unusual = {past[0]: 1, past[1]: 500}
+    counts = [("30101", day, unusual.get(day, usual(day))) for day in past] + [("30101", HORIZON.first, 9999)]
     forecast = forecast_counts(frame(spark, "ledger_account string, on_date date, postings bigint", counts), HORIZON)
     expected = {day: usual(day) for day in HORIZON.days()}
     assert dict(tuples(forecast.select("on_date", "forecast"))) == pytest.approx(expected)
