@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +19,32 @@ from tallyhouse.plans.loading.jobs import load_ledger_feeds
 from tallyhouse.plans.loans.jobs import current_mart_rows, rebuild_changed_periods, refill_loan_mart
 from tallyhouse.session import build_session
 from tallyhouse.sources.audit import read_audit_log
+from tallyhouse.sources.extracts import stream_extract
 from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.streaming import jobs as streaming
 
 ROWS_SHOWN = 100
 
 Command = Callable[[Warehouse, argparse.Namespace], object]
 
+STREAMS = {
+    "postings": ("ft_posting_f", streaming.load_postings),
+    "turnover": ("ft_posting_f", streaming.keep_turnover_current),
+    "activity": ("ft_posting_f", streaming.monitor_ledger_activity),
+    "accounts": ("md_account_d", streaming.merge_accounts),
+    "breaks": ("rd_account_balance", streaming.alert_balance_breaks),
+    "clients": ("dm_client", streaming.admit_clients),
+}
+
+
+def query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    subject, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"tallyhouse.plans.{subject}.queries"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}: {error}") from error
+
+
 OPTIONS = {
     "feeds": {"required": True, "help": "folder with one subfolder of CSV files per table"},
     "report-date": {"required": True, "type": date.fromisoformat, "help": "a day in the month after the report's"},
@@ -33,6 +54,11 @@ OPTIONS = {
     "name": {"required": True, "help": "table as layer.name"},
     "path": {"required": True, "help": "file or folder to read"},
     "output": {"required": True, "help": "folder that receives the export"},
+    "extracts": {"required": True, "help": "folder with the raw Parquet extracts"},
+    "query": {"required": True, "type": query_named, "help": "as subject.function, such as ledger.dormant_accounts"},
+    "job": {"required": True, "choices": STREAMS},
+    "every": {"help": "how often to look for files, such as '1 minute'; by default take what is there and stop"},
+    "batch-bytes": {"type": int, "help": "the most input bytes to take in one batch"},
     "keep-repeats": {"action": "store_true", "help": "take identical postings as separate payments"},
     "run-id": {"help": "names the run in the audit log; repeat it to resume a stopped month-end close"},
 }
@@ -100,6 +126,20 @@ def undo_repair(warehouse: Warehouse, args: argparse.Namespace) -> Table:
     return restore_balances(warehouse)
 
 
+def stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that land in an extract."""
+    extract, job = STREAMS[args.job]
+    rows = stream_extract(warehouse.spark, args.extracts, extract, args.batch_bytes)
+    job(rows, warehouse, args.every).awaitTermination()
+
+
+def report(warehouse: Warehouse, args: argparse.Namespace) -> Table:
+    """Run a query on a folder of extracts and store its result in the reports layer."""
+    table = warehouse.table(f"reports.{args.query.__name__}")
+    table.replace(args.query(warehouse.spark, args.extracts))
+    return table
+
+
 def adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Make existing Parquet files a table of the warehouse, without copying them."""
     warehouse.table(args.name).adopt(args.path, warehouse.spark.read.parquet(args.path).schema)
@@ -134,6 +174,8 @@ COMMANDS: dict[Command, tuple[str, ...]] = {
     refresh_loan_mart: (),
     repair_balances: ("run-id",),
     undo_repair: (),
+    stream: ("job", "extracts", "every", "batch-bytes"),
+    report: ("query", "extracts"),
     adopt: ("name", "path"),
     show: ("name",),
     superseded: ("name",),

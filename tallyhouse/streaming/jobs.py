@@ -24,6 +24,7 @@ from tallyhouse.plans.clients.jobs import CLIENT_MART
 from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT, account_spans
 from tallyhouse.plans.ledger.marts import daily_sums
 from tallyhouse.plans.loading.deliveries import conform_deliveries
+from tallyhouse.plans.loading.detail import DetailLayer, StoredDetail
 from tallyhouse.plans.loading.postings import STORED_POSTINGS, clean_postings, posting_legs, rejected_postings
 from tallyhouse.plans.loading.specs import ACCOUNTS, POSTINGS
 from tallyhouse.sources.scratch import materialize
@@ -59,10 +60,13 @@ def keep_turnover_current(postings: DataFrame, warehouse: Warehouse, every: str
 
 
 def monitor_ledger_activity(
-    postings: DataFrame, accounts: DataFrame, warehouse: Warehouse, every: str | None = None
+    postings: DataFrame, warehouse: Warehouse, every: str | None = None, detail: DetailLayer | None = None
 ) -> StreamingQuery:
-    """Count and sum the legs of all arriving rows per UTC hour, side, ledger account and currency."""
-    monitor = warehouse.declared(specs.LEDGER_ACTIVITY)
+    """Count and sum the legs of all arriving rows per UTC hour, side, ledger account and currency.
+
+    The accounts are those of ``detail``, by default the warehouse's, as they are when the job starts.
+    """
+    monitor, accounts = warehouse.declared(specs.LEDGER_ACTIVITY), (detail or StoredDetail(warehouse)).accounts
     spans = materialize(account_spans(accounts, ALL_TIME, "currency_code", ledger_account=LEDGER_ACCOUNT), "accounts")
 
     def handle(batch: Batch) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,10 +30,7 @@ def stream_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ledger_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intraday monitor: posting legs per hour, side, ledger account and currency."""
-
-    def monitor(postings: DataFrame, warehouse: Warehouse) -> StreamingQuery:
-        return jobs.monitor_ledger_activity(postings, RawDetail.of_folder(spark, data_dir).accounts, warehouse)
-
+    monitor = partial(jobs.monitor_ledger_activity, detail=RawDetail.of_folder(spark, data_dir))
     return _run(spark, data_dir, POSTINGS.table, monitor, specs.LEDGER_ACTIVITY.name).drop("on_date")
 
 

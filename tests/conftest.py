@@ -39,6 +39,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
             f" -Dderby.stream.error.file={folder}/derby.log",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": f"{folder}/catalog",
             # An odd offset from UTC shows any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

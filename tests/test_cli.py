@@ -41,3 +41,12 @@ def test_loan_side_jobs_on_adopted_tables(warehouse, run, tmp_path, sample_dir):
     assert bag(warehouse.table("rd.account_balance").read()) != balances
     run("undo-repair")
     assert bag(warehouse.table("rd.account_balance").read()) == balances
+
+
+def test_streams_and_reports_run_on_a_folder_of_extracts(warehouse, run, sample_dir):
+    run("stream", "--job", "breaks", "--extracts", sample_dir, "--batch-bytes", 1_000_000)
+    run("report", "--query", "balances.breaks_trust_closing", "--extracts", sample_dir)
+    listed = warehouse.table("reports.breaks_trust_closing").read().drop("correct_sum").distinct()
+    assert bag(warehouse.table("live.balance_break_alerts").read()) == bag(listed) != bag([])
+    with pytest.raises(SystemExit):
+        run("report", "--query", "balances.no_such_query", "--extracts", sample_dir)

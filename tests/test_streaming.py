@@ -85,8 +85,8 @@ def test_turnover_counts_each_posting_once(warehouse, awkward_dir, inbox, play):
 
 def test_the_monitor_counts_each_batch_once(spark, warehouse, awkward_dir, inbox, play):
     box, table = inbox("ft_posting_f"), specs.LEDGER_ACTIVITY.name
-    accounts = RawDetail.of_folder(spark, awkward_dir).accounts
-    play(box, box.shuffled_pieces(3), lambda rows: jobs.monitor_ledger_activity(rows, accounts, warehouse), table)
+    detail = RawDetail.of_folder(spark, awkward_dir)
+    play(box, box.shuffled_pieces(3), lambda rows: jobs.monitor_ledger_activity(rows, warehouse, detail=detail), table)
     assert_matches_sql(warehouse.table(table).read().drop("on_date"), sql.HOURLY_LEDGER_ACTIVITY, awkward_dir)
 
 
