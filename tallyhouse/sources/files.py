@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections import defaultdict
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -24,6 +24,7 @@ class Files:
         self._jvm = spark.sparkContext._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._own_paths: dict[str, list[str]] = defaultdict(list)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -66,23 +67,24 @@ class Files:
             self._fs.delete(draft, False)
             raise FileExistsError(path)
 
+    def new_path(self, parent: str, label: str) -> str:
+        """A path in ``parent`` that nothing has ever used. Only such paths are ever removed."""
+        path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._own_paths[parent].append(path)
+        return path
+
+    def remove_own_folders(self, parent: str) -> None:
+        """Remove those folders in ``parent`` that :meth:`new_path` of this very object named."""
+        for path in self._own_paths.pop(parent, []):
+            self._fs.delete(self._path(path), True)
+
     def make_temporary(self, parent: str, label: str) -> str:
-        """Create a folder with a new, unique name. It is removed when the application ends."""
-        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        """Create a new folder that is removed when the application ends."""
+        folder = self.new_path(parent, label)
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
-    @contextmanager
-    def temporary(self, parent: str, label: str) -> Iterator[str]:
-        """Like :meth:`make_temporary`, but the folder is removed as soon as the block ends."""
-        folder = self.make_temporary(parent, label)
-        try:
-            yield folder
-        finally:
-            self._fs.delete(self._path(folder), True)
-            self._fs.cancelDeleteOnExit(self._path(folder))
-
 
 def _is_visible(name: str) -> bool:
     return bool(name) and not name.startswith(("_", "."))

@@ -39,12 +39,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """Remove what the enclosed work materializes when it ends, so that a long-running job piles nothing up."""
     shared = _shared_folder(spark)
-    with Files(spark, shared).temporary(shared, "tallyhouse-step") as folder:
-        outer = _step_folder.set(folder)
-        try:
-            yield
-        finally:
-            _step_folder.reset(outer)
+    files = Files(spark, shared)
+    outer = _step_folder.set(files.new_path(shared, "tallyhouse-step"))
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        files.remove_own_folders(shared)
 
 
 def _shared_folder(spark: SparkSession) -> str:

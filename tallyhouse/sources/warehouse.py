@@ -7,14 +7,14 @@ up the table. Readers see the old table or the new one, never a mix::
     <warehouse>/<layer>/<table>/data/<id>/...parquet
     <warehouse>/<layer>/<table>/versions/<number>.json
 
-A table has one writer at a time. Nothing that was published is ever deleted here;
-:meth:`Table.superseded` lists what a retention policy may remove.
+A table has one writer at a time. What an earlier run wrote is never deleted here;
+:meth:`Table.superseded` lists what a retention policy may remove. Jobs touch storage only through
+:class:`Table`, so on a platform with a transactional table format this is the one class to adapt.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -140,9 +140,11 @@ class Table:
     def replace(self, rows: DataFrame, days: Days | None = None, notes: Notes | None = None) -> None:
         """Replace all rows, or only the parts that hold ``days``; such a part without rows ends empty."""
         version = self._current()
-        if days is None or not self._partitioning_of(version):
+        if days is None:
             self._publish(version, rows.schema, self._write(version, rows), notes)
             return
+        if not self._partitioning_of(version):
+            raise ValueError(f"{self.name} is not stored by date, so single days of it cannot be replaced")
         self._check_columns(version, rows)
         emptied = {label: [] for label in self._labels(version, days)}
         written = self._write(version, rows, len(emptied) == 1)
@@ -162,10 +164,14 @@ class Table:
         self._publish(version, rows.schema, parts, notes)
 
     def drop(self) -> None:
-        """Make the table cease to exist. Dropping a missing table is no error."""
+        """Make the table cease to exist, and free the data that this run wrote for it.
+
+        Dropping a missing table is no error.
+        """
         version = self._current()
         if version.schema is not None:
             self._save(_Version(version.number + 1))
+        self._files.remove_own_folders(f"{self.folder}/data")
 
     def superseded(self) -> list[str]:
         """Data folders that the table does not use: replaced rows and unfinished writes.
@@ -222,8 +228,8 @@ class Table:
             raise ValueError(f"{self.name} holds {stored}, not {rows.schema.simpleString()}")
 
     def _write(self, version: _Version, rows: DataFrame, is_one_part: bool = False) -> dict[str, list[str]]:
-        folder = uuid.uuid4().hex
-        path = self._locate(folder)
+        path = self._files.new_path(f"{self.folder}/data", "rows")
+        folder = path.rpartition("/")[2]
         partitioning = self._partitioning_of(version)
         if partitioning is None:
             rows.write.parquet(path)

@@ -81,7 +81,10 @@ def monitor_ledger_activity(
 
 
 def merge_accounts(deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert whole account deliveries in whatever order they land; the latest ``load_date`` wins."""
+    """Upsert whole account deliveries in whatever order they land; the latest ``load_date`` wins.
+
+    Conflicting rows are recognised within a batch, so a batch limit must not cut a delivery in two.
+    """
     table = warehouse.declared(specs.LIVE_ACCOUNTS)
 
     def latest(stored: DataFrame | None, accepted: DataFrame) -> DataFrame:

@@ -94,6 +94,19 @@ def test_a_copy_is_independent_and_can_be_dropped_twice(spark, warehouse, daily)
         backup.read()
 
 
+def test_dropping_frees_what_this_run_wrote_and_nothing_of_an_earlier_run(spark, warehouse, daily):
+    earlier = daily.read()
+    later_run = Warehouse(spark, warehouse.folder).table(daily.name)
+    later_run.append(frame(spark, SCHEMA, [(jan(9), 9)]))
+    later_run.drop()
+    assert len(later_run.superseded()) == 1 and earlier.count() == 4
+
+
+def test_days_of_a_table_that_is_not_stored_by_date_cannot_be_replaced(spark, warehouse):
+    with pytest.raises(ValueError, match="not stored by date"):
+        warehouse.table("dm.whole").replace(frame(spark, SCHEMA, []), [jan(1)])
+
+
 def test_a_clone_has_the_columns_and_no_rows_whatever_was_there(spark, warehouse, daily):
     warehouse.table("dm.clone").replace(spark.range(3))
     clone = clone_empty(warehouse, daily.name, "dm.clone").read()
