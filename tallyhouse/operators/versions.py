@@ -100,8 +100,9 @@ def timeline_faults(versions: DataFrame, validity: Validity) -> DataFrame:
 
 def _clipped(versions: DataFrame, validity: Validity, period: Period) -> DataFrame:
     """The versions valid on some day of the period, with those days as ``valid_from`` and ``valid_to``."""
-    started = versions.where(f"{validity.entity} IS NOT NULL AND {validity.start} <= {literal(period.last)}")
-    clipped = started.selectExpr(
+    has_started = f"{validity.start} <= {literal(period.last)}"
+    has_not_ended = f"({validity.end} IS NULL OR {validity.end} >= {literal(period.first)})"
+    clipped = versions.where(f"{validity.entity} IS NOT NULL AND {has_started} AND {has_not_ended}").selectExpr(
         "*",
         f"greatest({validity.start}, {literal(period.first)}) AS valid_from",
         f"least({validity.end}, {literal(period.last)}) AS valid_to",

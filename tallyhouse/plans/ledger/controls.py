@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.accounting import AMOUNT, as_total, in_home_currency, is_home_currency, movement, total
-from tallyhouse.functions.sql import literal, named, one_row_each, record
+from tallyhouse.functions.sql import is_in, literal, named, one_row_each, record
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.versions import SPAN, each_day, join_as_of, latest_versions
 from tallyhouse.period import ALL_TIME, Period
@@ -44,12 +44,11 @@ def reconcile_reported_balances(detail: DetailLayer, period: Period) -> DataFram
 
 
 def unbalanced(detail: DetailLayer, days: Sequence[date], tolerance: Decimal) -> DataFrame:
-    """Postings whose two legs differ in home currency by more than ``tolerance``.
+    """The postings of ``days`` whose two legs differ in home currency by more than ``tolerance``.
 
-    ``days`` are the operating days that occur. Postings with an account that has no valid version on
-    the day cannot be valued and are skipped.
+    Postings with an account that has no valid version on the day cannot be valued and are skipped.
     """
-    postings, quotes = detail.postings(), daily_rates(detail.rates, days)
+    postings, quotes = detail.postings().where(is_in("oper_date", days)), daily_rates(detail.rates, days)
     period = Period(min(days), max(days)) if days else ALL_TIME
     for side in SIDES:
         spans = account_spans(detail.accounts, period, **{f"{side}_currency": "currency_rk"})

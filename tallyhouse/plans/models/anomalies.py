@@ -4,8 +4,8 @@ An account's habits on each side are learned from its postings: the size of its
 day, how often they are booked late and how often a counterparty appears only once. Accounts with few
 postings borrow the habits of their peers, the accounts of the same ledger account and currency.
 
-Each posting is judged against these habits without itself, so that it cannot excuse itself. The
-scores are surprises in natural-log units, averaged over both sides; they add up to ``anomaly_score``.
+Each posting is judged against these habits without itself, so that it cannot excuse itself. A score
+is the greater of the two accounts' surprises, in natural-log units; the scores add up to ``anomaly_score``.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def score_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         own = habits.where(f"side = {literal(side)}").selectExpr("account_rk", packed)
         described = join_lookup(described, own, {f"{side}_account_rk": "account_rk"}, "inner")
 
-    sides = [_surprises(side) for side in SIDES]
-    scores = {f"{aspect}_score": f"({' + '.join(side[aspect] for side in sides)}) / 2" for aspect in ASPECTS}
+    credit, debit = map(_surprises, SIDES)
+    scores = {f"{aspect}_score": f"greatest({credit[aspect]}, {debit[aspect]})" for aspect in ASPECTS}
     branches = " ".join(f"WHEN {aspect}_score THEN {literal(aspect)}" for aspect in ASPECTS)
     verdict = named(
         anomaly_score=f"rint(100 * ({' + '.join(scores)})) / 100",
