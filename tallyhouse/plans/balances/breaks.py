@@ -64,6 +64,22 @@ def list_breaks(balances: DataFrame, trust: Trust) -> DataFrame:
     return breaks.selectExpr(*PAIR_COLUMNS, f"{trust.value} AS correct_sum")
 
 
+def broken_days(balances: DataFrame) -> DataFrame:
+    """One row per account and day that opens with a break, with the range of the sums on either side.
+
+    Unlike :func:`list_breaks`, this stays as small as the calendar however many rows dispute a day.
+    """
+    days = greatest_sums(balances, lowest_in=f"min({OPENING})", lowest_out=f"min({CLOSING})")
+    sums = {
+        "lowest_closing": _yesterday("lowest_out"),
+        "highest_closing": _yesterday(CLOSING),
+        "lowest_opening": "lowest_in",
+        "highest_opening": OPENING,
+    }
+    compared = days.select("account_rk", *named(prev_date="effective_date - 1", cur_date="effective_date", **sums))
+    return compared.where("lowest_closing < highest_opening OR lowest_opening < highest_closing")
+
+
 def repair(balances: DataFrame, *passes: Trust) -> DataFrame:
     """All rows, with the untrusted side of every break set to the trusted one, pass after pass.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.balances.breaks import Trust, list_breaks, repair
+from tallyhouse.plans.balances.breaks import Trust, broken_days, repair
 from tallyhouse.plans.balances.mart import account_balance_turnover
 from tallyhouse.plans.loans.specs import CURRENCY_NAMES
 from tallyhouse.session import run_together
@@ -33,7 +33,7 @@ def repair_balances_and_mart(spark: SparkSession, warehouse_dir: str, run_id: st
 
     def record_breaks() -> None:
         with log.step("list_breaks"):
-            warehouse.table(BREAKS_FOUND).replace(list_breaks(balances.read(), Trust.CLOSING_SUM))
+            warehouse.table(BREAKS_FOUND).replace(broken_days(balances.read()))
 
     def keep_original() -> None:
         with log.step("back_up_balances"):

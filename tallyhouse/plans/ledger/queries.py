@@ -13,7 +13,7 @@ from tallyhouse.plans.ledger import analysis, controls, jobs
 from tallyhouse.plans.ledger.form_101 import form_from_detail, restatement, roll_up, unexplained_changes
 from tallyhouse.plans.ledger.marts import BALANCE_COLUMNS, account_turnover, days_from_reported_balances
 from tallyhouse.plans.loading.detail import RawDetail, store_detail
-from tallyhouse.plans.loading.postings import valid_rows, with_parsed_date
+from tallyhouse.plans.loading.postings import operating_days, valid_rows
 from tallyhouse.plans.loading.specs import POSTINGS
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.warehouse import Warehouse
@@ -134,8 +134,7 @@ def reported_balance_reconciliation(spark: SparkSession, data_dir: str, period:
 def unbalanced_postings(spark: SparkSession, data_dir: str, tolerance: Decimal = Decimal("1.00")) -> DataFrame:
     """Postings that break double entry: their legs differ in home currency."""
     # The calendar bounds the list of operating days; rates are unfolded over just these.
-    spelled = read_extract(spark, data_dir, POSTINGS.table).select("oper_date").distinct()
-    days = sorted({row.oper_date for row in with_parsed_date(spelled).collect()})
+    days = sorted({day for (day,) in operating_days(read_extract(spark, data_dir, POSTINGS.table)).collect()})
     return controls.unbalanced(RawDetail.of_folder(spark, data_dir), days, tolerance)
 
 

@@ -35,6 +35,11 @@ def with_parsed_date(raw: DataFrame) -> DataFrame:
     return parsed.selectExpr("day AS oper_date", *others, f"oper_date AS {DATE_TEXT}")
 
 
+def operating_days(raw: DataFrame) -> DataFrame:
+    """The valid ``oper_date`` of each distinct spelling in the raw rows."""
+    return with_parsed_date(raw.select("oper_date").distinct()).select("oper_date")
+
+
 def valid_rows(raw: DataFrame) -> DataFrame:
     """The raw or staged rows with both accounts and a valid date, repeats included."""
     if UNREADABLE in raw.columns:

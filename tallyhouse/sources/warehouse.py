@@ -234,9 +234,11 @@ class Table:
         if partitioning is None:
             rows.write.parquet(path)
             return {_WHOLE: [folder]}
-        # Rebalancing gathers a quiet day in one file and spreads a busy one over many tasks.
-        by_day = rows if is_one_part else rows.hint("rebalance", partitioning.column)
-        labelled = by_day.selectExpr("*", f"{partitioning.label_sql} AS {_PART}")
+        # Every task writing every day would leave tiny files. Rebalancing gathers a quiet day in one file and
+        # spreads a busy one over many tasks. Months are few and need no shuffle: sorted files let readers skip days.
+        if partitioning.is_daily and not is_one_part:
+            rows = rows.hint("rebalance", partitioning.column)
+        labelled = rows.selectExpr("*", f"{partitioning.label_sql} AS {_PART}")
         labelled.sortWithinPartitions(_PART, partitioning.column).write.partitionBy(_PART).parquet(path)
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in self._files.names(path)}
 

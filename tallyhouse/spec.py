@@ -52,6 +52,10 @@ class Partitioning:
     def by_month(cls, column: str) -> Partitioning:
         return cls(column, len("yyyy-MM"))
 
+    @property
+    def is_daily(self) -> bool:
+        return self == Partitioning.by_day(self.column)
+
     def label(self, day: date | None) -> str:
         return day.isoformat()[: self.label_length] if day else self.UNDATED
 

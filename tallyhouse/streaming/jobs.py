@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.accounting import total
 from tallyhouse.functions.dates import utc_date, utc_hour
-from tallyhouse.functions.sql import all_present, named
+from tallyhouse.functions.sql import all_present, literal, named
 from tallyhouse.operators.dedup import keep_one
 from tallyhouse.operators.joins import match_keys, stack
 from tallyhouse.operators.merge import DELIVERY, accepted_rows, offered_rows, rejected_rows
@@ -25,7 +25,13 @@ from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT, account_spans
 from tallyhouse.plans.ledger.marts import daily_sums
 from tallyhouse.plans.loading.deliveries import conform_deliveries
 from tallyhouse.plans.loading.detail import DetailLayer, StoredDetail
-from tallyhouse.plans.loading.postings import STORED_POSTINGS, clean_postings, posting_legs, rejected_postings
+from tallyhouse.plans.loading.postings import (
+    STORED_POSTINGS,
+    clean_postings,
+    operating_days,
+    posting_legs,
+    rejected_postings,
+)
 from tallyhouse.plans.loading.specs import ACCOUNTS, POSTINGS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -50,11 +56,12 @@ def keep_turnover_current(postings: DataFrame, warehouse: Warehouse, every: str
     mart, counted = warehouse.declared(specs.LIVE_TURNOVER), warehouse.declared(specs.COUNTED_POSTINGS)
 
     def handle(batch: Batch) -> None:
-        fresh = materialize(not_yet_stored(counted, clean_postings(batch.rows)), "fresh")
-        # The postings are remembered last, so a replay finds the same ones fresh again.
+        fresh = not_yet_stored(counted, clean_postings(batch.rows))
+        counted.append(fresh.select("*", *named(batch_id=literal(batch.id))))
+        # A replay finds nothing fresh, but the postings that the stopped attempt stored carry its id.
         if not batch.is_in(mart):
-            add_to_totals(mart, daily_sums(fresh), specs.LIVE_TURNOVER.key, batch.receipt)
-        counted.append(fresh)
+            added = read_same_days(counted, operating_days(batch.rows)).where(f"batch_id = {literal(batch.id)}")
+            add_to_totals(mart, daily_sums(added), specs.LIVE_TURNOVER.key, batch.receipt)
 
     return consume(postings, warehouse, "keep_turnover_current", handle, every)
 

@@ -22,7 +22,9 @@ LIVE_TURNOVER = TableSpec(
     partitioning=Partitioning.by_day("on_date"),
 )
 
-COUNTED_POSTINGS = replace(STORED_POSTINGS, name="live.counted_postings")
+COUNTED_POSTINGS = replace(
+    STORED_POSTINGS, name="live.counted_postings", fields=(*STORED_POSTINGS.fields, Field("batch_id", "string"))
+)
 
 ACTIVITY_KEY = ("on_date", "hour_start", "side", "ledger_account", "currency_code")
 

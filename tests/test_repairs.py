@@ -5,10 +5,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.plans.balances import jobs
-from tallyhouse.plans.balances.breaks import Trust, list_breaks, repair, repair_keeping_movements
+from tallyhouse.plans.balances.breaks import Trust, broken_days, list_breaks, repair, repair_keeping_movements
 from tallyhouse.plans.clients.jobs import CLIENT_MART, clean_client_mart
 from tallyhouse.plans.loans.specs import CURRENCY_NAMES
-from tallyhouse.sources.extracts import adopt_extract
+from tallyhouse.sources.extracts import adopt_extract, read_extract
 from tests.support import bag, frame, jan, stopped_before_publishing, tuples
 
 # Days 2 and 3 open with a break. Day 5 follows a gap, and day 6 has no opening sum.
@@ -32,6 +32,12 @@ def test_breaks_are_listed_and_repaired_towards_the_trusted_side(spark, trust, c
     assert bag(repair(series(spark, DAYS), trust)) == bag(series(spark, DAYS | repaired))
 
 
+def test_broken_days_are_exactly_the_days_with_some_breaking_pair(spark, awkward_dir):
+    balances, day = read_extract(spark, awkward_dir, "rd_account_balance"), ["account_rk", "prev_date", "cur_date"]
+    pairs = list_breaks(balances, Trust.CLOSING_SUM)
+    assert bag(broken_days(balances).select(day)) == bag(pairs.select(day).distinct())
+
+
 def test_a_cascading_repair_keeps_each_days_movement(spark):
     repaired = sorted(tuples(repair_keeping_movements(series(spark, DAYS)).drop("account_rk")))
     assert repaired == [(jan(1), 0, 100, 0), (jan(2), 100, 130, 10), (jan(3), 130, 135, 5), (jan(5), 999, 140, 0)]

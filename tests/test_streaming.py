@@ -78,9 +78,9 @@ def test_each_posting_is_stored_or_quarantined_once(spark, warehouse, awkward_di
 
 
 def test_turnover_counts_each_posting_once(warehouse, awkward_dir, inbox, play):
-    box, tables = inbox("ft_posting_f"), (specs.LIVE_TURNOVER.name, specs.COUNTED_POSTINGS.name)
+    box, tables = inbox("ft_posting_f"), (specs.COUNTED_POSTINGS.name, specs.LIVE_TURNOVER.name)
     play(box, box.shuffled_pieces(3), lambda rows: jobs.keep_turnover_current(rows, warehouse), *tables)
-    assert_matches_sql(warehouse.table(tables[0]).read(), sql.LIVE_TURNOVER, awkward_dir)
+    assert_matches_sql(warehouse.table(specs.LIVE_TURNOVER.name).read(), sql.LIVE_TURNOVER, awkward_dir)
 
 
 def test_the_monitor_counts_each_batch_once(spark, warehouse, awkward_dir, inbox, play):

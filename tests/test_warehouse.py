@@ -54,6 +54,12 @@ def test_rows_outside_the_replaced_days_and_other_columns_are_refused(spark, dai
         daily.append(frame(spark, "day date, value string", []))
 
 
+def test_the_files_of_a_month_are_in_day_order(spark, warehouse):
+    table = warehouse.table("ds.monthly", Partitioning.by_month("day"))
+    table.replace(frame(spark, SCHEMA, [(jan(day), day) for day in range(31, 0, -1)]).coalesce(1))
+    assert [row.value for row in table.read([jan(15)]).collect()] == list(range(1, 32))
+
+
 def test_a_second_writer_fails_instead_of_overwriting_the_first(spark, daily):
     write = Table._write
 
