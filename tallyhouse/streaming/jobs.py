@@ -80,7 +80,10 @@ def monitor_ledger_activity(
         if batch.is_in(monitor):
             return
         booked = batch.rows.select("*", *named(on_date=utc_date("booked_at"), hour_start=utc_hour("booked_at")))
-        legs = join_as_of(posting_legs(booked, "on_date", "hour_start"), spans, ["account_rk"], "on_date")
+        # Without the other days' spans, an account's long history is not searched for each of its legs.
+        first, last = booked.selectExpr("min(on_date)", "max(on_date)").first()
+        current = spans.where(f"valid_from <= {literal(last)} AND valid_to >= {literal(first)}")
+        legs = join_as_of(posting_legs(booked, "on_date", "hour_start"), current, ["account_rk"], "on_date")
         hourly = legs.groupBy(*specs.ACTIVITY_KEY).agg(*named(legs="count(*)", amount=total("amount")))
         add_to_totals(monitor, hourly, specs.ACTIVITY_KEY, batch.receipt)
 
