@@ -72,7 +72,8 @@ def fill_balances(warehouse: Warehouse, detail: DetailLayer, period: Period) ->
     """Recompute the balances of ``period`` from the stored turnover.
 
     They start from the balances reported for the period's eve, which is then stored too. If none
-    were reported and the mart holds the eve, they carry on from the mart instead.
+    were reported and the mart holds the eve, they carry on from the mart instead; as in the nightly
+    roll, an account without a row on the eve then starts from 0.
     """
     mart, turnover = balance_mart(warehouse), turnover_mart(warehouse)
     _require_days(turnover, period.days())

@@ -22,7 +22,7 @@ from tallyhouse.operators.merge import (
 )
 from tallyhouse.operators.store import merge_into, quarantine, read_same_days
 from tallyhouse.sources.audit import AuditLog
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize_apart
 from tallyhouse.sources.warehouse import Notes, Table, Warehouse
 from tallyhouse.spec import TableSpec
 
@@ -51,12 +51,17 @@ def conform_deliveries(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return conform(raw, spec.types, keep=[DELIVERY])
 
 
+def validate_deliveries(delivered: DataFrame, spec: TableSpec) -> DataFrame:
+    """The ``offered_rows`` of conformed deliveries, computed once for the quarantine, the counts and the merge."""
+    return materialize_apart(offered_rows(delivered, spec), "offered", "disputed")
+
+
 def merge_deliveries(warehouse: Warehouse, spec: TableSpec, delivered: DataFrame) -> Table:
     """Quarantine the bad rows of conformed deliveries and upsert the rest, oldest delivery first.
 
     The table changes once, at the very end, so a stopped merge leaves it as it was.
     """
-    return _merge(warehouse, spec, delivered, _validate(delivered, spec))
+    return _merge(warehouse, spec, delivered, validate_deliveries(delivered, spec))
 
 
 def merge_with_audit(
@@ -77,7 +82,7 @@ def merge_with_audit(
     for day in days:
         log.start(task, day)
 
-    table, offered = warehouse.declared(spec), _validate(delivered, spec)
+    table, offered = warehouse.declared(spec), validate_deliveries(delivered, spec)
     counts = dict.fromkeys(days, LoadCounts()) | _count(table, spec, delivered, accepted_rows(offered))
     loads = {day.isoformat(): {"fingerprint": fingerprints[day], **counts[day]._asdict()} for day in days}
     _merge(warehouse, spec, delivered, offered, {LOADS: table.notes.get(LOADS, {}) | loads})
@@ -86,10 +91,6 @@ def merge_with_audit(
         log.end(task, day, **counts[day]._asdict())
 
 
-def _validate(delivered: DataFrame, spec: TableSpec) -> DataFrame:
-    return materialize(offered_rows(delivered, spec), "offered")
-
-
 def _merge(
     warehouse: Warehouse, spec: TableSpec, delivered: DataFrame, offered: DataFrame, notes: Notes | None = None
 ) -> Table:

@@ -62,7 +62,8 @@ def rank_within_day(scored: DataFrame) -> DataFrame:
     """
     higher = f"PARTITION BY oper_date ORDER BY anomaly_score DESC {BEFORE_THIS_ROW}"
     rank = named(day_rank=f"1 + coalesce(sum(count(*)) OVER ({higher}), 0)")
-    return join_lookup(scored, scored.groupBy("oper_date", "anomaly_score").agg(*rank), ["oper_date", "anomaly_score"])
+    ranks = materialize(scored.groupBy("oper_date", "anomaly_score").agg(*rank), "ranks")
+    return join_lookup(scored, ranks, ["oper_date", "anomaly_score"])
 
 
 def _describe(postings: DataFrame) -> DataFrame:

@@ -55,8 +55,11 @@ class Files:
             return bytes(stream.readAllBytes()).decode()
 
     def read_start(self, path: str, size: int) -> bytes:
-        with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readNBytes(size))
+        """The first bytes of a file, unpacked if its name says that it is compressed."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
+        codec, stream = codecs.getCodec(self._path(path)), self._fs.open(self._path(path))
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return bytes(content.readNBytes(size))
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""

@@ -29,10 +29,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage and tells Spark their size."""
-    spark = rows.sparkSession
-    path = f"{_step_folder.get() or scratch_folder(spark, 'step')}/{label}-{uuid.uuid4().hex}"
+    path = _intermediate_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_apart(rows: DataFrame, label: str, flag: str) -> DataFrame:
+    """:func:`materialize` with the rows of either value of the non-null boolean ``flag`` in files of their own.
+
+    Spark then knows the size of each kind, and can join a rare one without a shuffle.
+    """
+    spark, path = rows.sparkSession, _intermediate_path(rows.sparkSession, label)
+    rows.write.partitionBy(flag).parquet(path)
+
+    def kind(value: str) -> DataFrame:
+        folders = filter(Files(spark, path).exists, [f"{path}/{flag}={value}"])
+        return spark.read.schema(rows.drop(flag).schema).parquet(*folders).selectExpr("*", f"{value} AS {flag}")
+
+    return kind("true").union(kind("false"))
 
 
 @contextmanager
@@ -48,6 +62,10 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
         files.remove_own_folders(shared)
 
 
+def _intermediate_path(spark: SparkSession, label: str) -> str:
+    return f"{_step_folder.get() or scratch_folder(spark, 'step')}/{label}-{uuid.uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     if shared := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return shared.rstrip("/")

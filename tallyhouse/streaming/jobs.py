@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import utc_date, utc_hour
 from tallyhouse.functions.sql import all_present, literal, named
 from tallyhouse.operators.dedup import keep_one
 from tallyhouse.operators.joins import match_keys, stack
-from tallyhouse.operators.merge import DELIVERY, accepted_rows, offered_rows, rejected_rows
+from tallyhouse.operators.merge import DELIVERY, accepted_rows, rejected_rows
 from tallyhouse.operators.store import add_to_totals, merge_into, not_yet_stored, quarantine, read_same_days
 from tallyhouse.operators.versions import join_as_of
 from tallyhouse.period import ALL_TIME
@@ -23,7 +23,7 @@ from tallyhouse.plans.clients.history import CLIENT_VERSION
 from tallyhouse.plans.clients.jobs import CLIENT_MART
 from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT, account_spans
 from tallyhouse.plans.ledger.marts import daily_sums
-from tallyhouse.plans.loading.deliveries import conform_deliveries
+from tallyhouse.plans.loading.deliveries import conform_deliveries, validate_deliveries
 from tallyhouse.plans.loading.detail import DetailLayer, StoredDetail
 from tallyhouse.plans.loading.postings import (
     STORED_POSTINGS,
@@ -102,7 +102,7 @@ def merge_accounts(deliveries: DataFrame, warehouse: Warehouse, every: str | Non
 
     def handle(batch: Batch) -> None:
         delivered = conform_deliveries(batch.rows, ACCOUNTS)
-        offered = materialize(offered_rows(delivered, ACCOUNTS), "offered")
+        offered = validate_deliveries(delivered, ACCOUNTS)
         quarantine(warehouse, ACCOUNTS, rejected_rows(delivered, offered, ACCOUNTS))
         merge_into(table, accepted_rows(offered), ACCOUNTS.key, latest)
 

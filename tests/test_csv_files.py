@@ -1,6 +1,7 @@
 """Reading and writing CSV. The file contents, broken ones included, are made up for the tests."""
 
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,11 @@ def test_every_character_of_a_single_byte_encoding_is_read(spark, tmp_path, enco
     assert bag(read_by_name(spark, path, ["name"], Dialect(",", encoding))) == bag([(alphabet + "\n",)])
 
 
+def test_compressed_feeds_are_read_like_plain_ones(spark, tmp_path):
+    (tmp_path / "feed.csv.gz").write_bytes(gzip.compress('id,name\n1,"ё\nж"\n'.encode("cp1251")))
+    assert bag(read_by_name(spark, str(tmp_path), ["name"], CP1251)) == bag([("ё\nж",)])
+
+
 def test_files_are_written_in_real_windows_1251(spark, tmp_path):
     write_csv(frame(spark, "id int, name string", [(1, "Заём «№1» é😀")]), str(tmp_path / "out"), CP1251)
     assert records_in(tmp_path / "out", "cp1251") == [[["id", "name"], ["1", "Заём «№1» ??"]]]

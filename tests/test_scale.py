@@ -6,10 +6,13 @@ import pytest
 
 from tallyhouse.operators.dedup import keep_one, key_counts
 from tallyhouse.operators.joins import join_details, join_lookup
+from tallyhouse.operators.merge import rejected_rows
 from tallyhouse.operators.skew import hot_keys, repeat_rows, running_total
 from tallyhouse.plans.balances import queries as balances
 from tallyhouse.plans.ledger import queries as ledger
+from tallyhouse.plans.loading.deliveries import conform_deliveries, validate_deliveries
 from tallyhouse.plans.loading.postings import clean_postings
+from tallyhouse.plans.loading.specs import BALANCES
 from tallyhouse.plans.loans import queries as loans
 from tallyhouse.plans.postings import queries as postings
 from tallyhouse.plans.postings.sql import ACCOUNT_STATEMENT
@@ -85,6 +88,13 @@ def test_statements_of_hot_accounts_are_the_same(spark, awkward_dir):
     assert_matches_sql(lines, ACCOUNT_STATEMENT, awkward_dir)
 
 
+def test_a_large_delivery_is_not_shuffled_to_find_the_rows_of_a_few_disputed_keys(spark, large_dir):
+    delivered = conform_deliveries(read_extract(spark, large_dir, BALANCES.table), BALANCES)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        plan = plan_of(rejected_rows(delivered, validate_deliveries(delivered, BALANCES), BALANCES))
+    assert "hashpartitioning" not in plan
+
+
 def test_a_period_filter_reaches_the_posting_scan(spark, sample_dir):
     january = clean_postings(read_extract(spark, sample_dir, "ft_posting_f"), ledger.JANUARY)
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
