@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
-from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from tallyhouse.plans.loading.postings import STAGED_TYPES, STORED_POSTINGS, rep
 from tallyhouse.plans.loading.specs import CURRENCIES, DELIVERED_TABLES, LEDGER_TABLES, POSTINGS
 from tallyhouse.session import run_together
 from tallyhouse.sources.audit import AuditLog
-from tallyhouse.sources.csv_files import Dialect
+from tallyhouse.sources.csv_files import Dialect, FeedLayoutError
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.spec import TableSpec
 
@@ -61,16 +61,25 @@ def stage_postings(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 def _load_deliveries(warehouse: Warehouse, feed: Feed, log: AuditLog) -> None:
     spec = feed.spec
-    loaded = {day: load["fingerprint"] for day, load in warehouse.declared(spec).notes.get(LOADS, {}).items()}
-    present = ((day, feed.fingerprint(day)) for day in feed.delivery_dates())
-    # A late or corrected delivery is followed by all later ones again, so that their values still win.
-    pending = dict(dropwhile(lambda delivery: loaded.get(delivery[0].isoformat()) == delivery[1], present))
-    if pending:
+    if pending := _pending_deliveries(warehouse.declared(spec), feed):
         with log.step(f"stage_{spec.table}"):
             staged = stage(warehouse, spec, conform_deliveries(feed.read_deliveries(pending), spec))
         merge_with_audit(warehouse, spec, staged, log, pending)
 
 
+def _pending_deliveries(table: Table, feed: Feed) -> dict[date, str]:
+    """The deliveries to merge, with their fingerprints.
+
+    A late or corrected delivery is followed by all later ones again, so that their values still win.
+    """
+    loaded = {date.fromisoformat(day): load["fingerprint"] for day, load in table.notes.get(LOADS, {}).items()}
+    present = {day: feed.fingerprint(day) for day in feed.delivery_dates()}
+    first_new = min((day for day in present if present[day] != loaded.get(day)), default=date.max)
+    if archived := sorted(str(day) for day in loaded if day > first_new and day not in present):
+        raise FeedLayoutError(f"{table.name} can take the late delivery of {first_new} only along with {archived}")
+    return {day: fingerprint for day, fingerprint in present.items() if day >= first_new}
+
+
 def _load_extract(warehouse: Warehouse, feed: Feed, log: AuditLog, keep_repeats: bool) -> None:
     loaded = warehouse.declared(STORED_POSTINGS).notes.get(LOADS, {}).get(_EXTRACT, {})
     fingerprint = feed.fingerprint() + (" with repeats" if keep_repeats else "")

@@ -61,7 +61,7 @@ EXCHANGE = Dialect(",", "utf-8")
 
 
 class FeedLayoutError(ValueError):
-    """A feed has no files, or a file lacks a column."""
+    """A feed lacks files that a load needs, or a file lacks a column."""
 
 
 def read_by_name(spark: SparkSession, path: str, columns: Iterable[str], dialect: Dialect) -> DataFrame:

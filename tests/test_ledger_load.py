@@ -6,6 +6,7 @@ from tallyhouse.operators.store import quarantine_of
 from tallyhouse.plans.loading.jobs import load_ledger_feeds
 from tallyhouse.plans.loading.specs import BALANCES, CURRENCIES, POSTINGS
 from tallyhouse.sources.audit import read_audit_log
+from tallyhouse.sources.csv_files import FeedLayoutError
 from tests.feeds import BALANCE_HEADER, POSTING_HEADER, write_ledger_feeds
 from tests.support import bag, stopped_before_publishing, tuples, write_file
 
@@ -65,3 +66,12 @@ def test_later_nights_load_what_is_new_and_a_late_delivery_does_not_beat_a_newer
 def test_identical_postings_can_be_kept_as_separate_payments(spark, warehouse, feeds):
     totals = load_ledger_feeds(spark, str(feeds), warehouse.folder, keep_repeats=True)
     assert ("ft_posting_f", 5, 0, 2, 3, 3) in tuples(totals)
+
+
+def test_a_late_delivery_is_refused_once_the_files_of_newer_ones_are_gone(spark, warehouse, load, tmp_path):
+    load()
+    next_night = tmp_path / "next night"
+    write_file(next_night / "ft_posting_f/extract.csv", POSTING_HEADER)
+    write_file(next_night / "ft_balance_f/load_date=2017-12-31/a.csv", BALANCE_HEADER + "31.12.2017;1;1;0\n")
+    with pytest.raises(FeedLayoutError, match="2018-01-01"):
+        load_ledger_feeds(spark, str(next_night), warehouse.folder)
