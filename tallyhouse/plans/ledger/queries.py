@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timezone
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from tallyhouse.plans.ledger.marts import BALANCE_COLUMNS, account_turnover, day
 from tallyhouse.plans.loading.detail import RawDetail, store_detail
 from tallyhouse.plans.loading.postings import operating_days, valid_rows
 from tallyhouse.plans.loading.specs import POSTINGS
+from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import read_extract
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -67,11 +69,14 @@ def period_reload(
 
 def balance_roll_forward(spark: SparkSession, data_dir: str, nights: Period = FIRST_WEEK_OF_FEBRUARY) -> DataFrame:
     """Balances stored night by night, starting from the day before ``nights``."""
-    warehouse = Warehouse.temporary(spark)
-    before = Period(Period.month_of(nights.eve).first, nights.eve)
-    detail = store_detail(warehouse, RawDetail.of_folder(spark, data_dir), Period(before.first, nights.last))
-    eve = days_from_reported_balances(detail, before).where(f"on_date = {literal(nights.eve)}")
-    jobs.balance_mart(warehouse).replace(eve.select(*BALANCE_COLUMNS), [nights.eve])
+    warehouse, detail = Warehouse.temporary(spark), RawDetail.of_folder(spark, data_dir)
+
+    def store_eve() -> None:
+        month_so_far = Period(Period.month_of(nights.eve).first, nights.eve)
+        eve = days_from_reported_balances(detail, month_so_far).where(f"on_date = {literal(nights.eve)}")
+        jobs.balance_mart(warehouse).replace(eve.select(*BALANCE_COLUMNS), [nights.eve])
+
+    run_together(spark, [store_eve, partial(store_detail, warehouse, detail, nights)])
     return jobs.roll_forward(spark, warehouse.folder, nights)
 
 
