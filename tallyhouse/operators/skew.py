@@ -19,7 +19,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     The number of partitions is explicit, because adaptive execution would merge them by their size
     before the expansion.
     """
-    return rows.repartition(_task_count(rows), *key)
+    return rows.repartition(task_count(rows), *key)
 
 
 def repeat_rows(rows: DataFrame, times: str, piece: int = ROWS_PER_PIECE) -> DataFrame:
@@ -34,7 +34,7 @@ def repeat_rows(rows: DataFrame, times: str, piece: int = ROWS_PER_PIECE) -> Dat
 
 def hot_keys(rows: DataFrame, key: str, at_least: int = FEWEST_HOT_ROWS) -> list[Scalar]:
     """The non-null keys with more than one task's share of the rows, so fewer keys than there are tasks."""
-    limit = max(at_least, rows.count() // _task_count(rows) + 1)
+    limit = max(at_least, rows.count() // task_count(rows) + 1)
     sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
     return sorted(row[key] for row in sizes.where(f"count >= {limit}").collect())
 
@@ -63,7 +63,8 @@ def running_total(
     return ordinary.unionByName(join_lookup(crowded, totals, [key, *order], nulls_match=True))
 
 
-def _task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame) -> int:
+    """How many tasks share the work after a shuffle: at least one for every core."""
     spark = rows.sparkSession
     settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name, None) or 0) for name in settings))
