@@ -75,7 +75,7 @@ class AuditLog:
             **details,
         }
         name = f"{_file_prefix(task_id, load_date, event)}{uuid.uuid4().hex}.json"
-        self._files.publish_text(f"{self._folder}/{name}", json.dumps(row))
+        self._files.publish(f"{self._folder}/{name}", json.dumps(row).encode())
 
 
 def read_audit_log(warehouse: Warehouse) -> DataFrame:

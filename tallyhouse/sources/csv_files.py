@@ -118,7 +118,7 @@ def export_csv(rows: DataFrame, output_dir: str) -> str:
     numbers = [int(name.removeprefix(_EXPORT_PREFIX)) for name in _exports(files, output_dir)]
     folder = f"{output_dir}/{_EXPORT_PREFIX}{max(numbers, default=0) + 1:06}"
     write_csv(rows, folder)
-    files.publish_text(f"{folder}/{_COMPLETE_MARK}", "")
+    files.publish(f"{folder}/{_COMPLETE_MARK}", b"")
     return folder
 
 

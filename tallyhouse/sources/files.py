@@ -61,11 +61,11 @@ class Files:
         with closing(codec.createInputStream(stream) if codec else stream) as content:
             return bytes(content.readNBytes(size))
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
         draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             self._fs.delete(draft, False)
             raise FileExistsError(path)

@@ -250,7 +250,7 @@ class Table:
         self._save(_Version(after.number + 1, schema.jsonValue(), layout, parts, dict(notes or {})))
 
     def _save(self, version: _Version) -> None:
-        self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
+        self._files.publish(self._version_file(version.number), json.dumps(asdict(version)).encode())
 
 
 def copy_table(warehouse: Warehouse, source: str, target: str) -> Table:
