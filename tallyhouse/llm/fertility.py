@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
@@ -28,20 +29,24 @@ from tallyhouse.sources.scratch import materialize
 
 
 class Band(NamedTuple):
-    """The least room that a measure has below and above its group's median, and limits for every group."""
+    """The least room that a measure has ``below`` and ``above`` its group's median, and limits for every group.
+
+    A short text strays further by chance, and gets ``noise / sqrt(tokens)`` more, added in quadrature.
+    """
 
     below: float
     above: float
-    lowest: float
-    highest: float
+    noise: float
+    lowest: float = 0
+    highest: float = 1
 
 
 BANDS = {
-    "chars_per_token": Band(below=0.35, above=0.6, lowest=0.3, highest=10),
-    "fallback_share": Band(below=1, above=0.1, lowest=0, highest=1),
-    "token_entropy": Band(below=0.05, above=1, lowest=0.5, highest=1),
+    "chars_per_token": Band(below=0.25, above=0.5, noise=5, lowest=0.3, highest=10),
+    "fallback_share": Band(below=1, above=0.08, noise=0.5),
+    "token_entropy": Band(below=0.025, above=1, noise=0.55, lowest=0.5),
 }
-DEVIATIONS = 5.0
+DEVIATIONS = 3.5
 BINS_PER_UNIT = 500
 ENTROPY_WINDOW = 64
 
@@ -60,53 +65,54 @@ def measure_fertility(docs: DataFrame, vocabulary: str) -> DataFrame:
     return with_text_columns(docs, partial(_measure, vocabulary), MEASURES_SCHEMA)
 
 
-def fit_bands(measured: DataFrame, bands: Mapping[str, Band] = BANDS, deviations: float = DEVIATIONS) -> DataFrame:
-    """One row per ``lang`` and ``script``, with ``bands``: a map from each measure to its ``low`` and ``high``.
+def fit_norms(measured: DataFrame) -> DataFrame:
+    """One row per ``lang`` and ``script``, with ``norms``: a map from each measure to its ``median`` and ``spread``.
 
-    A band reaches ``deviations`` robust standard deviations from the median, and at least as far as its
-    :class:`Band` says. The quartiles come from an exact histogram of all documents that pass the base
-    rules. Copies count once, so that a flood of them cannot move a band. Null is a language of its own,
-    which leaves unlabelled documents to be judged by their script.
+    The quartiles come from an exact histogram of all documents that pass the base rules. Copies count
+    once, so that a flood of them cannot move a band. Null is a language of its own, which leaves
+    unlabelled documents to be judged by their script.
     """
-    distinct = measured.where(f"NOT ({BASE_FAILED})").select("lang", "script", "n_tokens", *bands).distinct()
-    values = (record(measure=literal(name), value=f"round({name} * {BINS_PER_UNIT}) / {BINS_PER_UNIT}") for name in bands)
+    distinct = measured.where(f"NOT ({BASE_FAILED})").select("lang", "script", "n_tokens", *BANDS).distinct()
+    bins = (record(measure=literal(name), value=f"rint({name} * {BINS_PER_UNIT}) / {BINS_PER_UNIT}") for name in BANDS)
+    binned = distinct.select("lang", "script", one_row_each(bins))
     group = "PARTITION BY lang, script, measure"
     share = f"sum(count(*)) OVER ({group} ORDER BY value) / sum(count(*)) OVER ({group})"
-    binned = distinct.select("lang", "script", one_row_each(values))
     histogram = binned.groupBy(*binned.columns).agg(*named(share=share))
-    quartiles = histogram.groupBy("lang", "script", "measure").agg(
-        *named(**{f"q{quarter}": f"min(value) FILTER (WHERE share >= {quarter / 4})" for quarter in (1, 2, 3)})
-    )
-
-    # Junk widens one side of a distribution, so the narrower side tells the spread of the prose.
-    reach = f"{deviations} * least(q2 - q1, q3 - q2) / 0.6745"
-    rules = (f"{literal(name)}, {record(**{k: f'{v}D' for k, v in band._asdict().items()})}" for name, band in bands.items())
-    band = record(
-        low=f"greatest(q2 - greatest({reach}, rule.below), rule.lowest)",
-        high=f"least(q2 + greatest({reach}, rule.above), rule.highest)",
-    )
-    ruled = quartiles.selectExpr("*", f"map({', '.join(rules)})[measure] AS rule")
-    return ruled.groupBy("lang", "script").agg(*named(bands=f"map_from_entries(collect_list(struct(measure, {band})))"))
-
-
-def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
-    """Add ``base_failed``, ``outside`` (the first measure that misses its band, or null) and ``kept``.
-
-    The base rules fail a text of under 50 words, so also an empty one, and a text in which over half the
-    words repeat. A value on the edge of its band is inside. A group without bands has only the base rules.
+
+    lower, median, upper = (f"min(if(share >= {rank}, value, NULL))" for rank in (0.25, 0.5, 0.75))
+    # Junk widens one side of a distribution, so the narrower side tells the standard deviation of the prose.
+    norm = record(median=median, spread=f"least({median} - {lower}, {upper} - {median}) / {NormalDist().inv_cdf(0.75)}")
+    norms = histogram.groupBy("lang", "script", "measure").agg(*named(norm=norm))
+    return norms.groupBy("lang", "script").agg(*named(norms="map_from_entries(collect_list(struct(measure, norm)))"))
+
+
+def apply_bands(
+    measured: DataFrame, norms: DataFrame, bands: Mapping[str, Band] = BANDS, deviations: float = DEVIATIONS
+) -> DataFrame:
+    """Add ``base_failed``, ``outside`` (the measures that miss their bands, joined by commas) and ``kept``.
+
+    A band reaches ``deviations`` spreads from its group's median, and at least as far as its :class:`Band`
+    says; its edges are inside. The base rules fail a text of under 50 words, so also an empty one, and a
+    text in which over half the words repeat. A group without norms has only those rules and the limits.
     """
-    own = unused_name(measured, "bands")
-    joined = join_lookup(measured, bands.withColumnRenamed("bands", own), ["lang", "script"], nulls_match=True)
-    tests = (f"WHEN {name} NOT BETWEEN {own}['{name}'].low AND {own}['{name}'].high THEN '{name}'" for name in BANDS)
-    outside = f"CASE {' '.join(tests)} END"
-    verdict = {"base_failed": BASE_FAILED, "outside": outside, "kept": f"NOT ({BASE_FAILED}) AND {outside} IS NULL"}
+    column = unused_name(measured, "norms")
+
+    def misses(measure: str, band: Band) -> str:
+        norm, noise = f"{column}['{measure}']", f"{band.noise} / sqrt(greatest(n_tokens, 1))"
+        below, above = (f"hypot(greatest({deviations} * {norm}.spread, {room}), {noise})" for room in band[:2])
+        low, high = f"greatest({norm}.median - {below}, {band.lowest})", f"least({norm}.median + {above}, {band.highest})"
+        return f"if({measure} BETWEEN {low} AND {high}, NULL, '{measure}')"
+
+    outside = f"concat_ws(',', array({', '.join(misses(*rule) for rule in bands.items())}))"
+    verdict = {"base_failed": BASE_FAILED, "outside": outside, "kept": f"NOT ({BASE_FAILED}) AND {outside} = ''"}
+    joined = join_lookup(measured, norms.withColumnRenamed("norms", column), ["lang", "script"], nulls_match=True)
     return joined.select(*other_columns(measured, *verdict), *named(**verdict))
 
 
-def judge_fertility(measured: DataFrame) -> DataFrame:
-    """Judge measured documents by bands fitted on themselves. They are stored first, so as to be encoded once."""
+def judge_fertility(measured: DataFrame, bands: Mapping[str, Band] = BANDS) -> DataFrame:
+    """Judge measured documents by norms fitted on themselves. They are stored first, so as to be encoded once."""
     measured = materialize(measured, "measured")
-    return apply_bands(measured, materialize(fit_bands(measured), "bands"))
+    return apply_bands(measured, materialize(fit_norms(measured), "norms"), bands)
 
 
 def windowed_entropy(tokens: Tokens, width: int = ENTROPY_WINDOW) -> np.ndarray:
