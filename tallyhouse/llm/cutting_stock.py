@@ -34,14 +34,14 @@ def plan_patterns(demand: np.ndarray, gap: float = 1e-4) -> Counter[Pattern]:
     return plan
 
 
-def solve_relaxation(sizes: np.ndarray, needed: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
+def solve_relaxation(
+    sizes: np.ndarray, needed: np.ndarray, capacity: int, gap: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as rows of counts by size, and the fractional uses that meet the need with the fewest bins.
 
     This is the revised simplex method. Every step meets the need exactly, so stopping early is safe.
     """
-    patterns = _first_basis(sizes, needed, capacity)
-    inverse = np.linalg.inv(patterns.T)
-    uses = np.maximum(inverse @ needed, 0)
+    patterns, inverse, uses = _first_basis(sizes, needed, capacity)
     # Prices at which no pattern is worth more than a bin prove a lower bound (Farley, 1990).
     proof = sizes / capacity
     for _ in range(PRICINGS_PER_SIZE * len(sizes)):
@@ -49,8 +49,8 @@ def solve_relaxation(sizes: np.ndarray, needed: np.ndarray, capacity: int, gap:
         # Simplex prices swing widely. Blended with the best proof they yield fuller patterns (Wentges, 1997).
         for trial in (SMOOTHING * proof + (1 - SMOOTHING) * prices, prices):
             offers = best_patterns(sizes, trial, capacity)
-            proof = max(proof, trial / (offers @ trial).max(), key=needed.dot)
-            worth = offers @ prices
+            proof = max(proof, trial / _times(offers, trial).max(), key=needed.dot)
+            worth = _times(offers, prices)
             if worth.max() > 1 + EPSILON:
                 break
         if uses.sum() <= (1 + gap) * (needed @ proof) + FRACTION_OF_A_BIN:
@@ -59,9 +59,10 @@ def solve_relaxation(sizes: np.ndarray, needed: np.ndarray, capacity: int, gap:
             best = worth.argmax()
             if worth[best] <= 1 + EPSILON:
                 break
-            leaving = _pivot(inverse, uses, offers[best])
+            held = np.flatnonzero(offers[best])
+            leaving = _pivot(inverse, uses, _times(inverse[:, held], offers[best, held]))
             patterns[leaving] = offers[best]
-            worth -= (worth[best] - 1) * (offers @ inverse[leaving])
+            worth -= (worth[best] - 1) * _times(offers, inverse[leaving])
     return patterns, uses
 
 
@@ -82,26 +83,28 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns
 
 
-def _first_basis(sizes: np.ndarray, needed: np.ndarray, capacity: int) -> np.ndarray:
-    """One greedy pattern per size. Each uses up a size that no later one holds, so they are independent."""
-    patterns, left = np.zeros((len(sizes), len(sizes)), np.int64), needed.astype(float)
+def _first_basis(sizes: np.ndarray, needed: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Greedy patterns, their inverse and their uses. Each uses up one size, which no later pattern holds."""
+    patterns, inverse, uses = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes)), needed.astype(float)
     wanted = dict(reversed(list(enumerate(sizes.tolist()))))
-    for pattern in patterns:
-        room = capacity
+    while wanted:
+        pattern, room = np.zeros(len(sizes)), capacity
         for item, size in wanted.items():
             if size <= room:
                 pattern[item], room = divmod(room, size)
-        held = np.flatnonzero(pattern)
-        scarcest = held[(left[held] / pattern[held]).argmin()]
-        left -= pattern * (left[scarcest] / pattern[scarcest])
-        del wanted[scarcest]
-    return patterns
+        used_up = _pivot(inverse, uses, pattern)
+        patterns[used_up] = pattern
+        del wanted[used_up]
+    return patterns, inverse, uses
+
+
+def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    # Unlike ``@``, this starts no BLAS threads, which spin for minutes on a machine whose cores are busy.
+    return np.einsum("ij,j->i", matrix, vector)
 
 
-def _pivot(inverse: np.ndarray, uses: np.ndarray, entering: np.ndarray) -> int:
-    """Bring a pattern into the basis, in place, and tell whose place it took."""
-    held = np.flatnonzero(entering)
-    direction = inverse[:, held] @ entering[held]
+def _pivot(inverse: np.ndarray, uses: np.ndarray, direction: np.ndarray) -> int:
+    """Bring in the pattern that is this combination of the basis, in place, and tell whose place it took."""
     shrinking = np.flatnonzero(direction > 1e-7)
     leaving = shrinking[((uses[shrinking] + EPSILON) / direction[shrinking]).argmin()]
     step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
