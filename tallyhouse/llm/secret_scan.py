@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import math
 import string
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,14 +33,17 @@ class Rule(NamedTuple):
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 KNOWN_SHAPES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 RANDOM_TOKEN = Rule("random", r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 KINDS = tuple(rule.kind for rule in (*KNOWN_SHAPES, RANDOM_TOKEN))
 
-ALPHABET = string.ascii_letters + string.digits + "+/_-"
+CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+ALPHABET = "".join(CHARACTER_CLASSES)
 # The alphabets in which keys are usually spelled: hexadecimal, base 32, 36 and 62, and both kinds of base 64.
 KEY_ALPHABETS = (
     "0123456789abcdef",
@@ -83,16 +87,24 @@ class MarkovModel:
         return f"aggregate({_transitions(token)}, 0D, (total, step) -> total + {table}[step.before][step.after])"
 
 
-def train_markov_model(samples: DataFrame, smoothing: float = 0.5) -> MarkovModel:
-    """Fit both models on rows of ``token`` and ``is_secret``. Rows with a null in either are left out."""
-    steps = samples.where("is_secret IS NOT NULL").selectExpr("is_secret", f"inline({_transitions('token')})")
-    counts = Counter({tuple(key): count for *key, count in steps.groupBy(*steps.columns).count().collect()})
-    places = range(len(ALPHABET) + 1)
+def train_markov_model(samples: DataFrame, backoff: float = 0.3) -> MarkovModel:
+    """Fit both models on rows of ``token`` and ``is_secret``. Rows with a null in either are left out.
 
-    def log_chances(is_secret: bool, before: int) -> list[float]:
-        seen = [counts[is_secret, before, after] + smoothing for after in places]
-        total = sum(seen)
-        return [math.log(count / total) for count in seen]
+    The share ``backoff`` of each chance comes from how often the two characters' classes follow each
+    other. So a pair of small letters that the samples happen to lack does not make a word a secret.
+    """
+    steps = samples.where("is_secret IS NOT NULL").selectExpr("is_secret", f"inline({_transitions('token')})")
+    classes = ["?", *(members for members in CHARACTER_CLASSES for _ in members)]
+    places, by_character, by_class = range(len(classes)), defaultdict(Counter), defaultdict(Counter)
+    for is_secret, before, after, count in steps.groupBy(*steps.columns).count().collect():
+        by_character[is_secret, before][after] = count
+        by_class[is_secret, classes[before]][classes[after]] += count
+
+    def log_chances(is_secret: bool, before: int) -> Iterator[float]:
+        exact, broad = by_character[is_secret, before], by_class[is_secret, classes[before]]
+        for after, members in enumerate(classes):
+            general = (broad[members] / len(members) + 1) / (broad.total() + len(classes))
+            yield math.log(backoff * general + (1 - backoff) * (exact[after] + general) / (exact.total() + 1))
 
     rows = (zip(log_chances(True, before), log_chances(False, before)) for before in places)
     return MarkovModel(tuple(tuple(round(secret - ordinary, 3) for secret, ordinary in row) for row in rows))
@@ -138,8 +150,8 @@ def redact_secrets(found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     places = "flatten(transform(secrets, span -> sequence(span.start, span.end - 1)))"
     # The place after the last character is kept too, so that a secret at the very end leaves its mark.
     kept = f"array_except(sequence(0, size(letters)), {places})"
-    after_gap = "place > coalesce(get(kept, rank - 1), -1) + 1"
-    parts = f"transform(kept, (place, rank) -> concat(if({after_gap}, {literal(mark)}, ''), nvl(get(letters, place), '')))"
+    gap_mark = f"if(place > coalesce(get(kept, rank - 1), -1) + 1, {literal(mark)}, '')"
+    parts = f"transform(kept, (place, rank) -> concat_ws('', {gap_mark}, get(letters, place)))"
     redacted = _let("letters", f"split({TEXT}, '')", _let("kept", kept, f"concat_ws('', {parts})"))
     return found.withColumn("text", F.expr(f"if(size(secrets) > 0, {redacted}, text)"))
 
@@ -172,7 +184,8 @@ def _running_sums(values: str) -> str:
         return f"aggregate({items}, array({start}), (sums, item) -> concat(sums, array(element_at(sums, -1) + item)))"
 
     block = f"transform(sequence(head, least(head + {SUMMED_TOGETHER}, size(items)) - 1), place -> items[place])"
-    blocks = f"transform(sequence(0, size(items) - 1, {SUMMED_TOGETHER}), head -> slice({scan(block, '0')}, 2, {SUMMED_TOGETHER}))"
+    within = f"slice({scan(block, '0')}, 2, {SUMMED_TOGETHER})"
+    blocks = f"transform(sequence(0, size(items) - 1, {SUMMED_TOGETHER}), head -> {within})"
     carried = scan("transform(blocks, block -> element_at(block, -1))", "0")
     sums = "flatten(transform(blocks, (block, rank) -> transform(block, part -> carried[rank] + part)))"
     return _let("items", values, _let("blocks", blocks, _let("carried", carried, sums)))
@@ -186,7 +199,7 @@ def _transitions(token: str) -> str:
 
 
 def _identifier(words: str) -> str:
-    """An array of lower-case words as one identifier, in a style picked by their hash."""
+    """An array of lower-case words as one identifier, in a style picked by their hash; one is a filler."""
     number, title = f"string(pmod(xxhash64({words}), 3000))", f"replace(initcap(concat_ws(' ', {words})), ' ')"
     styles = (
         f"concat_ws('', {words})",
@@ -197,7 +210,8 @@ def _identifier(words: str) -> str:
         f"upper(concat_ws('', {words}))",
         title,
         f"concat({words}[0], substr({title}, length({words}[0]) + 1))",
-        f"concat_ws('_', {words}, {number})",
+        f"concat_ws('_', {words}, lpad({number}, 6, '0'))",
+        f"concat({words}[0], repeat(substr('{ALPHABET}', int({number}) % {len(ALPHABET)} + 1, 1), 12))",
         f"concat_ws('-', string(date_add(DATE '2015-01-01', int({number}))), {words})",
     )
     return f"elt(pmod(hash({words}), {len(styles)}) + 1, {', '.join(styles)})"
