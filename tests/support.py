@@ -113,12 +113,11 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB SQL over a folder of extracts."""
+    """The result of DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
 
 
