@@ -13,7 +13,7 @@ Pattern = tuple[int, ...]
 
 EPSILON = 1e-9
 PIVOTS_PER_PRICING = 12
-PRICINGS_PER_SIZE = 4
+MOST_PRICINGS = 1000
 SMOOTHING = 0.9
 FRACTION_OF_A_BIN = 0.5
 
@@ -44,7 +44,7 @@ def solve_relaxation(
     patterns, inverse, uses = _first_basis(sizes, needed, capacity)
     # Prices at which no pattern is worth more than a bin prove a lower bound (Farley, 1990).
     proof = sizes / capacity
-    for _ in range(PRICINGS_PER_SIZE * len(sizes)):
+    for _ in range(MOST_PRICINGS):
         prices = inverse.sum(axis=0)
         # Simplex prices swing widely. Blended with the best proof they yield fuller patterns (Wentges, 1997).
         for trial in (SMOOTHING * proof + (1 - SMOOTHING) * prices, prices):

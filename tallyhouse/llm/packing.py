@@ -1,22 +1,24 @@
 """Packing documents into training sequences of one length with almost no padding.
 
-Only a document longer than a sequence is cut. The histogram of the piece lengths is a cutting-stock
-problem, whose solution says how often to use each pattern of lengths. Pieces are then ranked within
-their length, and a piece's rank alone tells its sequence. No task sees more than its own pieces.
+The histogram of the piece lengths is a cutting-stock problem, whose solution says how often to use each
+pattern of lengths. Pieces are then ranked within their length, and a piece's rank alone tells its
+sequence. No task sees more than its own pieces. The steps are::
+
+    assemble_sequences(place_pieces(cut_to_fit(cut_pieces(docs, vocabulary, end_id))), pad_id)
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import BEFORE_THIS_ROW, literal, named
+from tallyhouse.functions.sql import BEFORE_THIS_ROW, literal, named, one_row_each, record
 from tallyhouse.llm.arrays import offsets_of, ranges, row_numbers, to_binary
 from tallyhouse.llm.cutting_stock import Pattern, plan_patterns
 from tallyhouse.llm.tasks import Batches, ids_and_texts, other_columns, ship_package, small_batches
@@ -26,6 +28,8 @@ from tallyhouse.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 LENGTH_CLASSES = 1024
+MOST_PADDING = 0.005
+SHARES_CUT = (0, 1 / 64, 1 / 16, 1 / 4, 1 / 2, 1)
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 PLACES_SCHEMA = "array<array<struct<first_rank: bigint, first_sequence: bigint, per_sequence: int>>>"
@@ -41,29 +45,50 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = SE
     return ids_and_texts(docs).mapInArrow(partial(_cut, vocabulary, end_id, capacity), PIECE_SCHEMA)
 
 
+def cut_to_fit(
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_LENGTH,
+    length_classes: int = LENGTH_CLASSES,
+    most_padding: float = MOST_PADDING,
+) -> DataFrame:
+    """Store the result of :func:`cut_pieces`, and cut some pieces in two if whole ones would leave too much padding.
+
+    Lengths that are all alike, as those of many copies, may not add up to a sequence. Then a growing share
+    of the pieces is cut at a place picked by hash, until all but two sequences meet ``most_padding``.
+    Varied lengths need no such cuts, and their documents stay whole.
+    """
+    stored = materialize(pieces, "pieces")
+    place, chance = (f"pmod(xxhash64(doc_id, start, length, {seed}), {1 << 32}) / {1 << 32}" for seed in range(2))
+    for share in SHARES_CUT:
+        head = f"if(length < {capacity} AND {chance} < {share}, floor({place} * length), 0)"
+        halves = one_row_each([record(skip="0L", kept=head), record(skip=head, kept=f"length - {head}")])
+        ids = f"substr(token_ids, skip * {ID_TYPE.itemsize} + 1, kept * {ID_TYPE.itemsize})"
+        columns = "doc_id", *named(start="start + skip", length="kept"), "doc_tokens", *named(token_ids=ids)
+        cut = stored.select("*", halves).where("kept > 0").select(*columns) if share else stored
+        plan, tokens = _plan(cut, capacity, length_classes)
+        if (plan.total() - 2) * capacity * (1 - most_padding) <= tokens:
+            break
+    return cut
+
+
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, length_classes: int = LENGTH_CLASSES) -> DataFrame:
     """Give rows with a ``length`` from 1 to ``capacity`` a ``sequence_id`` and an ``offset``, both gapless from 0.
 
     Lengths are rounded up to one of ``length_classes``, which bounds the linear program. Pieces of one
-    class are ranked by a hash of their columns, which mixes the corpus. Equal rows each get a place.
+    class are ranked by a hash of ``doc_id`` and ``start``, which mixes the corpus. Equal rows each get a
+    place. The lengths are read three times, so the pieces should be stored, as :func:`cut_to_fit` leaves them.
     """
-    step = -(-capacity // length_classes)
-    room = capacity // step
-    carried = F.struct(*other_columns(pieces, "sequence_id", "offset")).alias("piece")
-    rows = materialize(pieces.select(carried).selectExpr("piece", "xxhash64(piece) AS draw"), "pieces")
-    size = f"CASE WHEN piece.length BETWEEN 1 AND {capacity} THEN least(ceil(piece.length / {step}), {room}) END"
-    rows = rows.select("*", *named(size=f"int({size})", salt=f"pmod(draw, {task_count(rows)})"))
-
-    histogram = dict(rows.groupBy("size").count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    plan = plan_patterns(np.array([histogram.get(size, 0) for size in range(room + 1)]))
+    plan, _ = _plan(pieces, capacity, length_classes)
+    size, room = _size_class(capacity, length_classes)
+    keys = named(size=size, salt=f"pmod(xxhash64(doc_id, start), {task_count(pieces)})")
+    rows = pieces.select(F.struct(*other_columns(pieces, "sequence_id", "offset")).alias("piece"), *keys)
 
     places = f"from_json({literal(json.dumps(_places_by_size(plan, room)))}, '{PLACES_SCHEMA}')[size]"
     placed = _ranked(rows).selectExpr("*", f"element_at(filter({places}, p -> p.first_rank <= rank), -1) AS place")
     sequence_id = "place.first_sequence + (rank - place.first_rank) DIV place.per_sequence"
-    offset = f"coalesce(sum(piece.length) OVER (PARTITION BY sequence_id ORDER BY size DESC, rank {BEFORE_THIS_ROW}), 0)"
-    return placed.select("*", *named(sequence_id=sequence_id)).select("piece.*", "sequence_id", *named(offset=offset))
+    before = f"sum(piece.length) OVER (PARTITION BY sequence_id ORDER BY size DESC, rank {BEFORE_THIS_ROW})"
+    numbered = placed.select("*", *named(sequence_id=sequence_id))
+    return numbered.select("piece.*", "sequence_id", *named(offset=f"coalesce({before}, 0)"))
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -97,11 +122,33 @@ def _cut(vocabulary: str, end_id: int, capacity: int, batches: Batches) -> Batch
         )
 
 
+def _size_class(capacity: int, length_classes: int) -> tuple[str, int]:
+    """An expression for a piece's size in steps, which is null if it fits no sequence, and a sequence's size."""
+    step = -(-capacity // length_classes)
+    room = capacity // step
+    return f"if(length BETWEEN 1 AND {capacity}, int(least(ceil(length / {step}), {room})), NULL)", room
+
+
+def _plan(pieces: DataFrame, capacity: int, length_classes: int) -> tuple[Counter[Pattern], int]:
+    """The uses of each pattern of sizes, and the number of all ids. One row per length class is gathered."""
+    size, room = _size_class(capacity, length_classes)
+    histogram = pieces.groupBy(*named(size=size)).agg(*named(pieces="count(*)", tokens="sum(length)")).collect()
+    demand = Counter({row.size: row.pieces for row in histogram})
+    if demand[None]:
+        raise ValueError(f"{demand[None]} pieces have no length from 1 to {capacity}")
+    return _solved(tuple(demand[size] for size in range(room + 1))), sum(row.tokens for row in histogram)
+
+
+@lru_cache(maxsize=1)
+def _solved(demand: tuple[int, ...]) -> Counter[Pattern]:
+    return plan_patterns(np.array(demand))
+
+
 def _ranked(rows: DataFrame) -> DataFrame:
     """Add a gapless ``rank`` within each size. Each salt is numbered on its own, from the count of those before."""
     before = f"coalesce(sum(count(*)) OVER (PARTITION BY size ORDER BY salt {BEFORE_THIS_ROW}), 0)"
     counted = rows.join(rows.groupBy("size", "salt").agg(*named(before=before)), ["size", "salt"])
-    rank = "before + row_number() OVER (PARTITION BY size, salt ORDER BY draw) - 1"
+    rank = "before + row_number() OVER (PARTITION BY size, salt ORDER BY xxhash64(piece)) - 1"
     return counted.select("piece", "size", *named(rank=rank))
 
 

@@ -15,7 +15,7 @@ from tallyhouse.llm.fertility import BANDS, judge_fertility, measure_fertility
 from tallyhouse.llm.jaccard_join import similarity_classes
 from tallyhouse.llm.language import identify_languages, train_language_model
 from tallyhouse.llm.licenses import find_licenses
-from tallyhouse.llm.packing import cut_pieces, place_pieces
+from tallyhouse.llm.packing import cut_pieces, cut_to_fit, place_pieces
 from tallyhouse.llm.records import read_records, write_records
 from tallyhouse.llm.repeated_passages import remove_repeated_passages
 from tallyhouse.llm.secret_scan import KNOWN_SHAPES, RANDOM_TOKEN, find_secrets, labelled_samples, train_markov_model
@@ -93,7 +93,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack ``docs``, carrying a checksum of each piece's ids in place of the ids."""
-    pieces = cut_pieces(docs, vocabulary_path(BYTE_BPE, tokenizer_dir), PACKED_END_ID)
+    pieces = cut_to_fit(cut_pieces(docs, vocabulary_path(BYTE_BPE, tokenizer_dir), PACKED_END_ID))
     return place_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens"))
 
 
