@@ -1,27 +1,25 @@
 """Expected daily posting counts per ledger account, against which an incomplete feed stands out.
 
-A forecast is the ledger account's mean count on that weekday. A quiet account has too few postings
-to show a weekly rhythm of its own, so the mean is drawn towards its level times the bank's rhythm.
-Days on which the whole bank was unusually quiet or busy, such as public holidays, are not learned from.
+A forecast is the bank's usual count on that weekday times the ledger account's share of it. The usual
+count is the median over all days, those without any posting included, so a public holiday or a peak
+cannot move it far. A quiet account has too few postings to show a weekly rhythm of its own, so its share
+of a weekday is drawn towards its share of all days.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import date
-from statistics import median_low
+from statistics import median
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import is_in, literal, named, one_row_each, record
+from tallyhouse.functions.sql import literal, named, one_row_each, record
 from tallyhouse.operators.versions import join_as_of
 from tallyhouse.period import Period
 from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT, account_spans
 from tallyhouse.sources.scratch import materialize
 
-# An ordinary day's count is within this factor of its weekday's median.
-ORDINARY_DAY_FACTOR = 2
 # With this many expected postings on a weekday, an account's own rhythm weighs as much as the bank's.
 PRIOR_POSTINGS = 200
 
@@ -40,34 +38,28 @@ def forecast_counts(counts: DataFrame, horizon: Period) -> DataFrame:
     history = counts.where(f"on_date < {literal(horizon.first)}")
     # One number per calendar day is all that is gathered.
     bank = dict(history.groupBy("on_date").agg(*named(postings="sum(postings)")).collect())
-    ordinary = _ordinary_days(bank)
-    all_postings = sum(bank[day] for days in ordinary.values() for day in days)
-
-    def postings_on(days: Iterable[date]) -> str:
-        return f"sum(if({is_in('on_date', days)}, postings, 0))"
+    by_weekday, all_postings = _counts_by_weekday(bank, horizon.eve), sum(bank.values())
 
     def expected(day: date) -> str:
-        alike = ordinary[day.weekday()]
-        if not alike:
+        if not (alike := by_weekday[day.weekday()]):
             return "0D"
-        by_bank_rhythm = f"(level * {sum(bank[other] for other in alike) / all_postings}D)"
-        own_rhythm = f"(weekdays[{day.weekday()}] + {PRIOR_POSTINGS}) / ({by_bank_rhythm} + {PRIOR_POSTINGS})"
-        return f"{by_bank_rhythm} / {len(alike)} * {own_rhythm}"
+        share = f"(level / {all_postings}D)"
+        own_rhythm = f"(weekdays[{day.weekday()}] + {PRIOR_POSTINGS}) / ({share} * {sum(alike)} + {PRIOR_POSTINGS})"
+        return f"{median(alike)}D * {share} * {own_rhythm}"
 
-    weekdays = [postings_on(ordinary[weekday]) for weekday in range(7)]
-    profile = named(level=" + ".join(weekdays), weekdays=f"array({', '.join(weekdays)})")
+    weekdays = [f"sum(if(weekday(on_date) = {weekday}, postings, 0))" for weekday in range(7)]
+    profile = named(level="sum(postings)", weekdays=f"array({', '.join(weekdays)})")
     ahead = one_row_each(record(on_date=literal(day), forecast=expected(day)) for day in horizon.days())
     forecasts = history.groupBy("ledger_account").agg(*profile).select("ledger_account", ahead)
     compared = forecasts.join(counts, ["ledger_account", "on_date"], "left")
     return compared.selectExpr("ledger_account", "on_date", "coalesce(postings, 0) AS actual", "forecast")
 
 
-def _ordinary_days(bank: Mapping[date, int]) -> dict[int, list[date]]:
-    """The days to learn from, by weekday, given the whole bank's count on each day."""
-    by_weekday: dict[int, list[date]] = defaultdict(list)
-    for day in sorted(bank):
-        by_weekday[day.weekday()].append(day)
-    for weekday, days in by_weekday.items():
-        usual = median_low(bank[day] for day in days)
-        by_weekday[weekday] = [day for day in days if max(bank[day] / usual, usual / bank[day]) <= ORDINARY_DAY_FACTOR]
-    return by_weekday
+def _counts_by_weekday(bank: Mapping[date, int], last: date) -> list[list[int]]:
+    """The bank's count on each day through ``last`` of every month that has postings, Mondays first.
+
+    Going by months keeps one mistyped year from adding centuries of empty days.
+    """
+    first = min(bank, default=last)
+    days = [day for month in set(map(Period.month_of, bank)) for day in month.days() if first <= day <= last]
+    return [[bank.get(day, 0) for day in days if day.weekday() == weekday] for weekday in range(7)]

@@ -23,9 +23,6 @@ from tallyhouse.sources.scratch import materialize
 HASHED_FEATURES = 4096
 # A standard normal prior on the weights: it steadies a small sample and fades in a large one.
 PRIOR_PRECISION = 1.0
-# Numbers further than this many deviations from their mean are most likely data errors.
-LARGEST_DEVIATION = 4
-STEPS_PER_DEVIATION = 10
 
 _LOG_AMOUNT = "if(deal_sum > 0, ln(deal_sum), NULL)"
 _PLANNED_DAYS = "datediff(loan_holiday_finish_date, loan_holiday_start_date)"
@@ -62,20 +59,15 @@ def _fit_and_score(
 
     scaled = {name: _standardized(name, learned[f"avg_{name}"], learned[f"stddev_{name}"]) for name in numbers}
     prepared = examples.select(*carried, "label", *named(**scaled))
-    # Alike examples are counted first, so the optimiser's many passes do not grow with the portfolio.
-    cells = prepared.where(is_training).groupBy(*codes, *numbers, *named(target="double(label)")).count()
     hasher = FeatureHasher(inputCols=[*codes, *numbers], outputCol="features", numFeatures=HASHED_FEATURES)
+    featured = hasher.transform(prepared).selectExpr("*", "double(label) AS target")
     regression = LogisticRegression(
-        labelCol="target", weightCol="count", regParam=PRIOR_PRECISION / learned.size, standardization=False, tol=1e-3
+        labelCol="target", regParam=PRIOR_PRECISION / learned.size, standardization=False, tol=1e-3
     )
-    scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(prepared.where(f"NOT {is_training}")))
+    scored = regression.fit(featured.where(is_training)).transform(featured.where(f"NOT {is_training}"))
     return scored.select(*shown, "label", vector_to_array("probability")[1].alias("probability"))
 
 
 def _standardized(column: str, mean: float | None, deviation: float | None) -> str:
-    """The column in stepped deviations from its training mean; a missing value counts as average."""
-    if not deviation:
-        return "0D"
-    score = f"coalesce(({column} - double({mean})) / double({deviation}), 0)"
-    bounded = f"least(greatest({score}, -{LARGEST_DEVIATION}), {LARGEST_DEVIATION})"
-    return f"rint({bounded} * {STEPS_PER_DEVIATION}) / {STEPS_PER_DEVIATION}"
+    """The column in deviations from its training mean; a missing value counts as average."""
+    return f"coalesce(({column} - double({mean})) / double({deviation}), 0)" if deviation else "0D"

@@ -13,8 +13,6 @@ from tallyhouse.functions.sql import named
 from tallyhouse.plans.loading.postings import posting_legs
 from tallyhouse.sources.scratch import materialize
 
-CELLS_PER_DEVIATION = 4
-
 ACTIVITY = {
     "credits": "count_if(side = 'credit')",
     "debits": "count_if(side = 'debet')",
@@ -28,8 +26,7 @@ def segment_accounts(postings: DataFrame, segments: int, seed: int) -> DataFrame
     """Each account's activity figures and its ``segment``, found by k-means.
 
     The figures span many orders of magnitude, so accounts are compared on their logarithms, each
-    scaled to unit variance. The centres are learned from the number of accounts in each cell of a fine
-    grid, so the many passes of k-means do not grow with the bank.
+    scaled to unit variance.
     """
     legs = posting_legs(postings, "oper_date")
     activity = materialize(legs.groupBy("account_rk").agg(*named(**ACTIVITY)), "activity")
@@ -37,13 +34,10 @@ def segment_accounts(postings: DataFrame, segments: int, seed: int) -> DataFrame
     scaled = [f"log1p({figure}) / double({spreads[figure]})" for figure in ACTIVITY if spreads[figure]]
     if not scaled:
         return activity.selectExpr("*", "0 AS segment")
-    on_grid = (f"rint({axis} * {CELLS_PER_DEVIATION}) / {CELLS_PER_DEVIATION}" for axis in scaled)
-    cells = activity.groupBy(_point(on_grid)).count()
+    points = activity.select("*", _point(scaled))
     # Unlike the block solver, the row solver copes with fewer distinct points than segments.
-    k_means = KMeans(
-        k=segments, seed=seed, solver="row", tol=0.02, featuresCol="point", weightCol="count", predictionCol="segment"
-    )
-    return k_means.fit(cells).transform(activity.select("*", _point(scaled))).drop("point")
+    k_means = KMeans(k=segments, seed=seed, solver="row", tol=0.02, featuresCol="point", predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("point")
 
 
 def _point(axes: Iterable[str]) -> Column:

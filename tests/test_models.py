@@ -48,6 +48,13 @@ def test_holiday_models_score_every_held_out_example_and_beat_the_base_rate(spar
         assert ratio < (0.92 if len(outcomes) >= 2000 else 1)
 
 
+def test_every_difference_in_amount_moves_the_take_up_score(spark, medium_dir):
+    deals = Refill.of_extract(spark, medium_dir, DEALS).merged().where("deal_sum > 0")
+    scored = queries.holiday_take_up_model(spark, medium_dir).join(deals, list(DEALS.key))
+    amounts, probabilities = zip(*tuples(scored.select("deal_sum", "probability")))
+    assert len(set(probabilities)) >= len(set(amounts))
+
+
 def test_early_finish_scores_use_neither_the_actual_finish_nor_held_out_labels(spark, medium_dir):
     deals = Refill.of_extract(spark, medium_dir, DEALS).merged()
     holidays = read_extract(spark, medium_dir, "rd_loan_holiday")
@@ -106,6 +113,15 @@ def test_the_forecast_learns_the_week_but_neither_unusual_days_nor_the_future(sp
     assert dict(tuples(forecast.select("on_date", "forecast"))) == pytest.approx(expected)
 
 
+def test_days_without_any_posting_count_as_zero(spark):
+    past = [HORIZON.first - timedelta(days=back) for back in range(1, 29)]
+    one_sunday = next(day for day in past if day.weekday() == 6)
+    counts = [("30101", day, 10) for day in past if day.weekday() < 6 or day == one_sunday]
+    forecast = forecast_counts(frame(spark, "ledger_account string, on_date date, postings bigint", counts), HORIZON)
+    expected = {day: 10 * (day.weekday() < 6) for day in HORIZON.days()}
+    assert dict(tuples(forecast.select("on_date", "forecast"))) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_posting_is_scored_and_ranked_within_its_day(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
