@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import BEFORE_THIS_ROW, Scalar, identifiers, is_in, named
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.sources.scratch import materialize
 
 ROWS_PER_PIECE = 100_000
+COPIES_MADE_IN_PLACE = 16
 FEWEST_HOT_ROWS = 10_000
+ROWS_PER_TILE_SIDE = 256
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -25,11 +28,40 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 def repeat_rows(rows: DataFrame, times: str, piece: int = ROWS_PER_PIECE) -> DataFrame:
     """Each row as often as the positive expression ``times`` says, numbered in ``copy_number``.
 
-    A large count is cut into pieces that are spread over the cluster before they are expanded.
+    A small count is expanded where the row is. Only rows with a larger one are shuffled, cut into pieces.
     """
-    pieces = rows.selectExpr("*", f"explode(sequence(1L, {times}, {piece}L)) AS _first")
+    few = rows.where(f"{times} <= {COPIES_MADE_IN_PLACE}").selectExpr("*", f"explode(sequence(1L, {times}))")
+    many = rows.where(f"{times} > {COPIES_MADE_IN_PLACE}")
+    pieces = many.selectExpr("*", f"explode(sequence(1L, {times}, {piece}L)) AS _first")
     copies = f"explode(sequence(_first, least(_first + {piece - 1}, {times}))) AS copy_number"
-    return spread(pieces, *pieces.columns).selectExpr("*", copies).drop("_first")
+    return spread(pieces, *pieces.columns).selectExpr("*", copies).drop("_first").union(few)
+
+
+def join_many_to_many(
+    left: DataFrame, right: DataFrame, key: Sequence[str], tile_side: int = ROWS_PER_TILE_SIDE
+) -> DataFrame:
+    """An inner join of distinct rows, in which a key may have many rows on both sides.
+
+    Adaptive execution splits a join by its input, and so misses a key whose few rows make a huge output.
+    Here the rows of such a key are dealt into blocks, and each pair of blocks is joined on its own.
+    """
+    sides = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false"))
+    lefts, rights = (f"ceil(count_if({side}) / {tile_side})" for side in ("is_left", "NOT is_left"))
+    blocks = sides.groupBy(*key).agg(*named(_lefts=lefts, _rights=rights))
+    crowded = materialize(blocks.where("_lefts * _rights > 1"), "crowded")
+    if crowded.isEmpty():
+        return left.join(right, list(key))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = f"pmod(xxhash64({identifiers(rows.columns)}), {own}s) AS {own}"
+        mates = f"explode(sequence(0, {other}s - 1)) AS {other}"
+        dealt = join_lookup(rows, crowded, key, "inner").selectExpr("* EXCEPT (_lefts, _rights)", block, mates)
+        return spread(dealt, *tile).hint("merge")
+
+    tile = [*key, "_left", "_right"]
+    in_tiles = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile).drop("_left", "_right")
+    ordinary_left, ordinary_right = (join_lookup(rows, crowded, key, "left_anti") for rows in (left, right))
+    return in_tiles.unionByName(ordinary_left.join(ordinary_right, list(key)))
 
 
 def hot_keys(rows: DataFrame, key: str, at_least: int = FEWEST_HOT_ROWS) -> list[Scalar]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.accounting import as_total, total
 from tallyhouse.functions.sql import all_present, named
 from tallyhouse.operators.joins import join_lookup
-from tallyhouse.operators.skew import repeat_rows
+from tallyhouse.operators.skew import join_many_to_many, repeat_rows
 
 DAY = ("account_rk", "effective_date")
 OPENING = "account_in_sum"
@@ -44,7 +44,7 @@ def pair_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
         return dated.groupBy("account_rk", day, amount).agg(*named(**{count: "count(*)"}))
 
     closings = folded(earlier, "prev_date", CLOSING, "closings").selectExpr("*", "prev_date + 1 AS cur_date")
-    matched = closings.join(folded(later, "cur_date", OPENING, "openings"), ["account_rk", "cur_date"])
+    matched = join_many_to_many(closings, folded(later, "cur_date", OPENING, "openings"), ["account_rk", "cur_date"])
     return matched.selectExpr(*PAIR_COLUMNS, "closings * openings AS pairs")
 
 

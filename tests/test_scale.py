@@ -1,5 +1,6 @@
 """What must hold on a cluster: hot keys are shared between tasks, and plans have no step that cannot scale."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from tallyhouse.operators.joins import join_details, join_lookup
 from tallyhouse.operators.merge import rejected_rows
 from tallyhouse.operators.skew import hot_keys, repeat_rows, running_total
 from tallyhouse.plans.balances import queries as balances
+from tallyhouse.plans.balances.breaks import Trust, list_breaks
 from tallyhouse.plans.ledger import queries as ledger
 from tallyhouse.plans.loading.deliveries import conform_deliveries, validate_deliveries
 from tallyhouse.plans.loading.postings import clean_postings
@@ -20,7 +22,7 @@ from tallyhouse.plans.postings.statement import statement_lines
 from tallyhouse.plans.quality import queries as quality
 from tallyhouse.sources.extracts import read_extract
 from tests.awkward import ACCOUNTS
-from tests.support import assert_matches_sql, bag, frame, plan_of, session_settings
+from tests.support import assert_matches_sql, bag, frame, jan, plan_of, session_settings, tuples
 
 # Nothing is small enough to broadcast, and a few kilobytes already count as an oversized partition.
 AS_IF_HUGE = {
@@ -70,6 +72,17 @@ def test_a_large_count_is_expanded_by_several_tasks(spark):
     assert copies.where("key = 1").selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_the_pairs_of_two_crowded_days_are_made_by_many_tasks(spark):
+    days = [(1, jan(day), amount, amount) for day in (1, 2) for amount in range(800)]
+    days += [(account, jan(day), day, day) for account in range(2, 1602) for day in (1, 2)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        found = list_breaks(frame(spark, "rd_account_balance", days), Trust.CLOSING_SUM)
+        rows = tuples(found.selectExpr("spark_partition_id()", "account_rk", "int(correct_sum)", "int(account_in_sum)"))
+    crowded = [(1, closing, opening) for closing in range(800) for opening in range(800) if closing != opening]
+    assert bag(row[1:] for row in rows) == bag(crowded + [(account, 1, 2) for account in range(2, 1602)])
+    assert max(Counter(row[0] for row in rows).values()) < len(rows) / 3
+
+
 def test_sliced_running_totals_equal_plain_ones(spark):
     random = Random(0)
     keys, times = [1, 1, 2, None], [None, *range(40)]
