@@ -61,9 +61,13 @@ def join_as_of(facts: DataFrame, spans: DataFrame, on: Keys, day: str, how: str
     return join_lookup(facts, spans, on, how, where=f"{day} BETWEEN valid_from AND valid_to").drop(*SPAN)
 
 
-def each_day(spans: DataFrame) -> DataFrame:
-    """One row per span and ``on_date`` in it."""
-    return spans.selectExpr("*", "explode(sequence(valid_from, valid_to)) AS on_date")
+def each_day(spans: DataFrame, among: Sequence[str] | None = None) -> DataFrame:
+    """One row per span and ``on_date`` in it: every day, or only those that the date expressions ``among`` give."""
+    days = "sequence(valid_from, valid_to)"
+    if among is not None:
+        within = (f"if({day} BETWEEN valid_from AND valid_to, {day}, NULL)" for day in among)
+        days = f"array_except(array({', '.join(within)}), array(CAST(NULL AS date)))"
+    return spans.selectExpr("*", f"explode({days}) AS on_date")
 
 
 def versions_by_day(versions: DataFrame, validity: Validity, days: Sequence[date]) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.accounting import as_total, is_home_currency, movement, total
-from tallyhouse.functions.sql import is_in, literal, named, one_row_each, record
+from tallyhouse.functions.sql import literal, named, one_row_each, record
 from tallyhouse.operators.joins import stack
 from tallyhouse.operators.quality import with_labels
 from tallyhouse.operators.versions import SPAN, join_as_of, timeline, versions_by_month
@@ -38,7 +38,7 @@ def form_from_marts(detail: DetailLayer, balances: DataFrame, turnover: DataFram
 def form_from_detail(detail: DetailLayer, months: Period) -> DataFrame:
     """The same form without stored marts, rolled from the balances reported before ``months``."""
     month_edges = [day for month in months.months() for day in (month.first, month.last)]
-    entries = days_from_reported_balances(detail, months).where(f"is_change OR {is_in('on_date', month_edges)}")
+    entries = days_from_reported_balances(detail, months, quiet_days=month_edges)
     return _lines(_account_months(entries), detail.chart, months)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -49,19 +50,23 @@ def account_turnover(detail: DetailLayer, period: Period) -> DataFrame:
     )
 
 
-def account_days(detail: DetailLayer, opening: DataFrame, turnover: DataFrame, days: Period) -> DataFrame:
+def account_days(
+    detail: DetailLayer, opening: DataFrame, turnover: DataFrame, days: Period, quiet_days: Sequence[date] | None = None
+) -> DataFrame:
     """One row per account and day on which it is valid, with its closing balance.
 
     The balance starts from the account's ``balance_out`` in ``opening``, or from 0. Turnover on a day
     without a valid version moves nothing. Beside :data:`BALANCE_COLUMNS`, a row carries the version's
-    attributes, the day's turnover in home currency, null if there is none, and ``is_change``, which
-    is true on days with turnover or with another version than the day before.
+    attributes and the day's turnover in home currency, null if there is none.
 
-    Balances are summed over the days with turnover only; the far larger calendar is unfolded last.
+    Balances are summed over the days with turnover only; the far larger calendar is unfolded last. Given
+    ``quiet_days``, no other day is unfolded unless it has turnover or a version starts to apply on it.
     """
     spans = account_spans(detail.accounts, days, *_VERSION_COLUMNS)
     balance = as_total("if(on_date < moved_on, balance_after - movement, balance_after)")
-    calendar = each_day(_balance_stretches(spans, opening, turnover)).selectExpr("*", f"{balance} AS balance_out")
+    stretches = _balance_stretches(spans, opening, turnover)
+    chosen = None if quiet_days is None else ["valid_from", "moved_on", *map(literal, quiet_days)]
+    calendar = each_day(stretches, chosen).selectExpr("*", f"{balance} AS balance_out")
     return with_rate(calendar, daily_rates(detail.rates, days.days())).selectExpr(
         "on_date",
         "account_rk",
@@ -69,15 +74,16 @@ def account_days(detail: DetailLayer, opening: DataFrame, turnover: DataFrame, d
         f"{in_home_currency('balance_out', 'rate')} AS balance_out_rub",
         f"if(on_date = moved_on, {in_home_currency('credit_amount', 'rate')}, NULL) AS credit_amount_rub",
         f"if(on_date = moved_on, {in_home_currency('debet_amount', 'rate')}, NULL) AS debet_amount_rub",
-        "on_date = valid_from OR on_date <=> moved_on AS is_change",
         *_VERSION_COLUMNS,
     )
 
 
-def days_from_reported_balances(detail: DetailLayer, period: Period) -> DataFrame:
+def days_from_reported_balances(
+    detail: DetailLayer, period: Period, quiet_days: Sequence[date] | None = None
+) -> DataFrame:
     """:func:`account_days` for ``period`` and its eve, opened by the balances reported for that eve."""
     opening = detail.balances([period.eve])
-    return account_days(detail, opening, daily_sums(detail.postings(period)), period.with_eve())
+    return account_days(detail, opening, daily_sums(detail.postings(period)), period.with_eve(), quiet_days)
 
 
 def next_balances(detail: DetailLayer, previous: DataFrame, day: date) -> DataFrame:
