@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,20 @@ class MissingDaysError(RuntimeError):
     """A step needs days of a mart that have not been computed."""
 
 
+class ClosedMonthError(RuntimeError):
+    """A step would change balances from which a stored Form 101 was made, without making that form anew."""
+
+
+class Opening(Enum):
+    """Where a period's balances start from."""
+
+    REPORTED = "reported"
+    """The balances that the source reported for the period's eve, which are then stored for that day too."""
+
+    CARRIED = "carried"
+    """The mart's own rows of the eve. As in the nightly roll, an account without one starts from 0."""
+
+
 def turnover_mart(warehouse: Warehouse) -> Table:
     return warehouse.table(TURNOVER_MART, Partitioning.by_day("on_date"))
 
@@ -40,19 +56,27 @@ def form_table(warehouse: Warehouse) -> Table:
 
 
 def close_month(
-    spark: SparkSession, warehouse_dir: str, period: Period, report_date: date, run_id: str | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    period: Period,
+    report_date: date,
+    run_id: str | None = None,
+    opening: Opening | None = None,
 ) -> DataFrame:
     """Write turnover and balances for ``period``, then Form 101 for the month before ``report_date``.
 
     Returns the marts' control totals. Given the ``run_id`` of a run that was stopped, the steps that
-    it finished are skipped; without it they are done again, to the same result.
+    it finished are skipped; without it they are done again, to the same result. No day of another closed
+    month is ever written. See :func:`fill_balances` for ``opening``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     detail, log = StoredDetail(warehouse), AuditLog(warehouse, "close_month", run_id)
+    month = Period.month_before(report_date)
+    _require_open(warehouse, [other for other in period.months() if other != month])
     steps = (
         ("fill_account_turnover_f", fill_turnover, period),
-        ("fill_account_balance_f", fill_balances, period),
-        ("fill_form_101", fill_form_101, Period.month_before(report_date)),
+        ("fill_account_balance_f", partial(fill_balances, opening=opening), period),
+        ("fill_form_101", fill_form_101, month),
     )
     for task, fill, days in steps:
         if not log.has_finished(task, days.last):
@@ -68,19 +92,22 @@ def fill_turnover(warehouse: Warehouse, detail: DetailLayer, period: Period) ->
     return mart
 
 
-def fill_balances(warehouse: Warehouse, detail: DetailLayer, period: Period) -> Table:
+def fill_balances(warehouse: Warehouse, detail: DetailLayer, period: Period, opening: Opening | None = None) -> Table:
     """Recompute the balances of ``period`` from the stored turnover.
 
-    They start from the balances reported for the period's eve, which is then stored too. If none
-    were reported and the mart holds the eve, they carry on from the mart instead; as in the nightly
-    roll, an account without a row on the eve then starts from 0.
+    By default they are carried on from the eve if the mart has computed it from the day before, and
+    otherwise start from the reported balances. What was reported plays no part in that choice.
     """
-    mart, turnover = balance_mart(warehouse), turnover_mart(warehouse)
+    mart, turnover, eve = balance_mart(warehouse), turnover_mart(warehouse), Period.day(period.eve)
     _require_days(turnover, period.days())
-    opening, days = detail.balances([period.eve]), period.with_eve()
-    if not mart.missing_days([period.eve]) and opening.isEmpty():
-        opening, days = mart.read([period.eve]), period
-    balances = account_days(detail, opening, turnover.read(period.days()), days)
+    opening = opening or (Opening.REPORTED if mart.missing_days(eve.with_eve().days()) else Opening.CARRIED)
+    if opening is Opening.REPORTED:
+        _require_open(warehouse, eve.months())
+        start, days = detail.balances(eve.days()), period.with_eve()
+    else:
+        _require_days(mart, eve.days())
+        start, days = mart.read(eve.days()), period
+    balances = account_days(detail, start, turnover.read(period.days()), days)
     mart.replace(balances.select(*BALANCE_COLUMNS), days.days())
     return mart
 
@@ -107,6 +134,7 @@ def roll_day(spark: SparkSession, warehouse_dir: str, day: date) -> None:
     warehouse, yesterday = Warehouse(spark, warehouse_dir), Period.day(day).eve
     mart = balance_mart(warehouse)
     _require_days(mart, [yesterday])
+    _require_open(warehouse, [Period.month_of(day)])
     mart.replace(next_balances(StoredDetail(warehouse), mart.read([yesterday]), day), [day])
 
 
@@ -133,6 +161,13 @@ def control_totals(warehouse: Warehouse, period: Period) -> DataFrame:
     return amounts.groupBy("mart", "on_date").agg(*named(row_count="count(*)", total_rub=total("amount")))
 
 
+def _require_open(warehouse: Warehouse, months: Iterable[Period]) -> None:
+    """A month is closed once both its form and the balances of its last day are stored."""
+    for month in months:
+        if not any(table.missing_days([month.last]) for table in (form_table(warehouse), balance_mart(warehouse))):
+            raise ClosedMonthError(f"{month.first:%Y-%m} is closed; only closing it again may change its balances")
+
+
 def _require_days(mart: Table, days: Iterable[date]) -> None:
     if missing := mart.missing_days(days):
         raise MissingDaysError(f"{mart.name} lacks {len(missing)} of the days needed, the first being {missing[0]}")

@@ -9,7 +9,7 @@ from tallyhouse.plans.ledger import jobs
 from tallyhouse.plans.ledger.form_101 import form_from_detail
 from tallyhouse.plans.ledger.queries import FEBRUARY, JANUARY
 from tallyhouse.plans.loading.detail import RawDetail, StoredDetail, store_detail
-from tallyhouse.plans.loading.specs import POSTINGS
+from tallyhouse.plans.loading.specs import BALANCES, POSTINGS
 from tallyhouse.sources.audit import read_audit_log
 from tests.support import at, bag, jan, stopped_before_publishing, tuples, write_extracts
 
@@ -56,6 +56,22 @@ def test_two_months_are_closed_in_turn_and_a_rerun_keeps_the_other(warehouse, de
     assert bag(form.read()) == bag(form_from_detail(detail, Period(JANUARY.first, FEBRUARY.last)))
 
 
+def test_balances_reported_for_the_last_day_of_a_closed_month_change_none_of_its_rows(spark, warehouse, detail):
+    totals, reported = bag(close(warehouse, JANUARY)), warehouse.table(BALANCES.name)
+    january = jobs.balance_mart(warehouse).read(JANUARY.days()).inputFiles()
+    reported.append(reported.read().where("account_rk = 1").selectExpr("on_date + 31 AS on_date", "* EXCEPT (on_date)"))
+    assert ("form_101", FEBRUARY.last, 2, 232) in tuples(close(warehouse, FEBRUARY))
+    for refused in (
+        lambda: jobs.close_month(spark, warehouse.folder, FEBRUARY, date(2018, 3, 1), opening=jobs.Opening.REPORTED),
+        lambda: jobs.close_month(spark, warehouse.folder, Period(jan(20), FEBRUARY.last), date(2018, 3, 1)),
+        lambda: jobs.roll_day(spark, warehouse.folder, jan(31)),
+    ):
+        with pytest.raises(jobs.ClosedMonthError, match="2018-01"):
+            refused()
+    assert jobs.balance_mart(warehouse).read(JANUARY.days()).inputFiles() == january
+    assert bag(jobs.control_totals(warehouse, JANUARY.with_eve())) == totals
+
+
 def test_the_form_from_stored_marts_equals_the_form_from_the_detail_layer(spark, warehouse, awkward_dir):
     stored = store_detail(warehouse, RawDetail.of_folder(spark, awkward_dir), JANUARY)
     close(warehouse, JANUARY)
