@@ -9,17 +9,21 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.dedup import key_counts
+from tallyhouse.operators.quality import lookup
 from tallyhouse.period import Period
-from tallyhouse.plans.balances.jobs import repair_balances_and_mart, restore_balances
+from tallyhouse.plans.balances.breaks import Trust, list_breaks
+from tallyhouse.plans.balances.jobs import BALANCES, repair_balances_and_mart, restore_balances
 from tallyhouse.plans.clients.jobs import clean_client_mart
-from tallyhouse.plans.exchange.jobs import export_table, import_table
-from tallyhouse.plans.ledger.jobs import FORM_101, backfill_form_101, close_month, fill_turnover, roll_forward
+from tallyhouse.plans.exchange.jobs import export_table, export_to_database, import_from_database, import_table
+from tallyhouse.plans.ledger.jobs import FORM_101, Opening, backfill_form_101, close_month, fill_turnover, roll_forward
 from tallyhouse.plans.loading.detail import StoredDetail
 from tallyhouse.plans.loading.jobs import load_ledger_feeds
 from tallyhouse.plans.loans.jobs import current_mart_rows, rebuild_changed_periods, refill_loan_mart
 from tallyhouse.session import build_session
 from tallyhouse.sources.audit import read_audit_log
 from tallyhouse.sources.extracts import stream_extract
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.streaming import jobs as streaming
 
@@ -35,6 +39,12 @@ STREAMS = {
     "breaks": ("rd_account_balance", streaming.alert_balance_breaks),
     "clients": ("dm_client", streaming.admit_clients),
 }
+TRUSTED_SUMS = {"closing": Trust.CLOSING_SUM, "opening": Trust.OPENING_SUM}
+
+
+def column_and_value(text: str) -> tuple[str, str]:
+    column, value = text.split("=", 1)
+    return column, value
 
 
 def query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -46,7 +56,7 @@ def query_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 OPTIONS = {
-    "feeds": {"required": True, "help": "folder with one subfolder of CSV files per table"},
+    "feeds": {"required": True, "help": "folder with one CSV file, or one subfolder of them, per table"},
     "report-date": {"required": True, "type": date.fromisoformat, "help": "a day in the month after the report's"},
     "first": {"required": True, "type": date.fromisoformat, "help": "first day, as yyyy-mm-dd"},
     "last": {"type": date.fromisoformat, "help": "last day; by default the first"},
@@ -58,21 +68,28 @@ OPTIONS = {
     "query": {"required": True, "type": query_named, "help": "as subject.function, such as ledger.dormant_accounts"},
     "job": {"required": True, "choices": STREAMS},
     "every": {"help": "how often to look for files, such as '1 minute'; by default take what is there and stop"},
-    "batch-bytes": {"type": int, "help": "the most input bytes to take in one batch"},
     "keep-repeats": {"action": "store_true", "help": "take identical postings as separate payments"},
+    "single-line": {"nargs": "+", "default": (), "help": "feeds with no line breaks in fields, so files can be split"},
+    "opening": {"type": Opening, "help": "'reported' or 'carried' balances; by default carried if the mart has them"},
+    "trust": {"choices": TRUSTED_SUMS, "default": "closing", "help": "which sum of a break is taken as correct"},
+    "key": {"nargs": "+", "type": column_and_value, "help": "only the rows with these values, as column=value"},
+    "columns": {"required": True, "nargs": "+", "help": "the columns that should be unique together"},
+    "db-table": {"required": True, "help": "table in the database that spark.tallyhouse.jdbc.url names"},
+    "split-by": {"required": True, "help": "integer or date column by whose ranges the table is read in parallel"},
     "run-id": {"help": "names the run in the audit log; repeat it to resume a stopped month-end close"},
 }
 
 
 def load_ledger(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load new ledger feeds into the detail layer."""
-    return load_ledger_feeds(warehouse.spark, args.feeds, warehouse.folder, args.run_id, args.keep_repeats)
+    options = args.run_id, args.keep_repeats, args.single_line
+    return load_ledger_feeds(warehouse.spark, args.feeds, warehouse.folder, *options)
 
 
 def close(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Write a month's turnover, balances and Form 101."""
     month = Period.month_before(args.report_date)
-    return close_month(warehouse.spark, warehouse.folder, month, args.report_date, args.run_id)
+    return close_month(warehouse.spark, warehouse.folder, month, args.report_date, args.run_id, args.opening)
 
 
 def reload_turnover(warehouse: Warehouse, args: argparse.Namespace) -> Table:
@@ -101,6 +118,17 @@ def import_csv(warehouse: Warehouse, args: argparse.Namespace) -> int:
     return import_table(warehouse.spark, warehouse.folder, args.table, args.path, args.run_id)
 
 
+def export_db(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Replace the rows of a database table with a stored table's, and print their number."""
+    return export_to_database(warehouse, args.name, Database.of_session(warehouse.spark), args.db_table, args.run_id)
+
+
+def import_db(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Replace a stored table with a database table, and print its number of rows."""
+    database = Database.of_session(warehouse.spark)
+    return import_from_database(warehouse, args.name, database, args.db_table, args.split_by, args.run_id)
+
+
 def clean_clients(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Remove duplicate versions from the client mart."""
     clean_client_mart(warehouse.spark, warehouse.folder, run_id=args.run_id)
@@ -118,7 +146,8 @@ def refresh_loan_mart(warehouse: Warehouse, args: argparse.Namespace) -> DataFra
 
 def repair_balances(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Back up and repair the daily balances, and rebuild their mart."""
-    repair_balances_and_mart(warehouse.spark, warehouse.folder, args.run_id)
+    trusted_first = sorted(Trust, key=lambda trust: trust is not TRUSTED_SUMS[args.trust])
+    repair_balances_and_mart(warehouse.spark, warehouse.folder, args.run_id, trusted_first)
 
 
 def undo_repair(warehouse: Warehouse, args: argparse.Namespace) -> Table:
@@ -129,30 +158,36 @@ def undo_repair(warehouse: Warehouse, args: argparse.Namespace) -> Table:
 def stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in an extract."""
     extract, job = STREAMS[args.job]
-    rows = stream_extract(warehouse.spark, args.extracts, extract, args.batch_bytes)
+    rows = stream_extract(warehouse.spark, args.extracts, extract)
     job(rows, warehouse, args.every).awaitTermination()
 
 
 def report(warehouse: Warehouse, args: argparse.Namespace) -> Table:
     """Run a query on a folder of extracts and store its result in the reports layer."""
-    table = warehouse.table(f"reports.{args.query.__name__}")
-    table.replace(args.query(warehouse.spark, args.extracts))
-    return table
+    return _store_report(warehouse, args.query.__name__, args.query(warehouse.spark, args.extracts))
 
 
 def adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Make existing Parquet files a table of the warehouse, without copying them."""
-    warehouse.table(args.name).adopt(args.path, warehouse.spark.read.parquet(args.path).schema)
+    """Copy existing Parquet files into a table of the warehouse."""
+    warehouse.table(args.name).replace(warehouse.spark.read.parquet(args.path))
 
 
 def show(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Print some rows of a table."""
-    return warehouse.table(args.name).read()
+    """Print some rows of a table, or look up a key in it."""
+    rows = warehouse.table(args.name).read()
+    return lookup(rows, **dict(args.key)) if args.key else rows
+
+
+def breaks(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """List the breaks of the stored daily balances in reports.balance_breaks, and print some."""
+    found = list_breaks(warehouse.table(BALANCES).read(), TRUSTED_SUMS[args.trust])
+    return _store_report(warehouse, "balance_breaks", found).read()
 
 
-def superseded(warehouse: Warehouse, args: argparse.Namespace) -> str:
-    """List the data folders that a table no longer uses."""
-    return "\n".join(warehouse.table(args.name).superseded())
+def duplicates(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """List the repeated keys of a stored table in reports.duplicates, and print some."""
+    found = key_counts(warehouse.table(args.name).read(), args.columns).where("row_count > 1")
+    return _store_report(warehouse, "duplicates", found).read()
 
 
 def log(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -162,23 +197,26 @@ def log(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 COMMANDS: dict[Command, tuple[str, ...]] = {
-    load_ledger: ("feeds", "keep-repeats", "run-id"),
-    close: ("report-date", "run-id"),
+    load_ledger: ("feeds", "keep-repeats", "single-line", "run-id"),
+    close: ("report-date", "opening", "run-id"),
     reload_turnover: ("first", "last"),
     roll_balances: ("first", "last"),
     backfill_form: ("first", "last"),
     export_csv: ("table", "output", "run-id"),
     import_csv: ("table", "path", "run-id"),
+    export_db: ("name", "db-table", "run-id"),
+    import_db: ("name", "db-table", "split-by", "run-id"),
     clean_clients: ("run-id",),
     refill_loans: ("feeds", "run-id"),
     refresh_loan_mart: (),
-    repair_balances: ("run-id",),
+    repair_balances: ("trust", "run-id"),
     undo_repair: (),
-    stream: ("job", "extracts", "every", "batch-bytes"),
+    stream: ("job", "extracts", "every"),
     report: ("query", "extracts"),
     adopt: ("name", "path"),
-    show: ("name",),
-    superseded: ("name",),
+    show: ("name", "key"),
+    breaks: ("trust",),
+    duplicates: ("name", "columns"),
     log: (),
 }
 
@@ -206,5 +244,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _store_report(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
+    table = warehouse.table(f"reports.{name}")
+    table.replace(rows)
+    return table
+
+
 def _period(args: argparse.Namespace) -> Period:
     return Period(args.first, args.last or args.first)

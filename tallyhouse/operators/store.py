@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import identifier, is_in, named
+from tallyhouse.functions.sql import identifier, is_in, literal, named
 from tallyhouse.operators.joins import join_lookup, unseen_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Notes, Table, Warehouse
@@ -54,12 +54,23 @@ def read_same_days(table: Table, rows: DataFrame) -> DataFrame:
     return table.read(days).where(f"{is_in(column, filter(None, days))} OR {undated}")
 
 
-def not_yet_stored(table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """Those of ``rows``, one per key, that the table lacks. By default the whole row is the key."""
+def not_yet_stored(
+    table: Table, rows: DataFrame, key: Sequence[str] | None = None, same_time: str | None = None
+) -> DataFrame:
+    """Those of ``rows``, one per key, that the table lacks. By default the whole row is the key.
+
+    ``same_time`` names a timestamp in the key. Only stored rows within its range in ``rows`` are then
+    compared, so the scan skips the files of other batches by their statistics.
+    """
     if table.is_blank():
         return rows
     rows = materialize(rows, "arriving")
-    return unseen_rows(rows, read_same_days(table, rows), key or rows.columns)
+    stored = read_same_days(table, rows)
+    if same_time:
+        ends = rows.selectExpr(f"unix_micros(min({same_time}))", f"unix_micros(max({same_time}))").first()
+        first, last = (f"timestamp_micros(bigint({literal(end)}))" for end in ends)
+        stored = stored.where(f"{same_time} BETWEEN {first} AND {last} OR {same_time} IS NULL")
+    return unseen_rows(rows, stored, key or rows.columns)
 
 
 def quarantine_of(warehouse: Warehouse, spec: TableSpec) -> Table:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.balances.breaks import Trust, broken_days, repair
@@ -9,7 +11,7 @@ from tallyhouse.plans.balances.mart import account_balance_turnover
 from tallyhouse.plans.loans.specs import CURRENCY_NAMES
 from tallyhouse.session import run_together
 from tallyhouse.sources.audit import AuditLog
-from tallyhouse.sources.warehouse import Table, Warehouse, copy_table
+from tallyhouse.sources.warehouse import STATE, Table, Warehouse, copy_table
 
 ACCOUNTS = "rd.account"
 BALANCES = "rd.account_balance"
@@ -19,14 +21,15 @@ MART = "dm.account_balance_turnover"
 
 BOTH_PASSES = (Trust.CLOSING_SUM, Trust.OPENING_SUM)
 
-_REPAIRED = "repaired_trusting"
-
 
-def repair_balances_and_mart(spark: SparkSession, warehouse_dir: str, run_id: str | None = None) -> DataFrame:
-    """List the breaks, back up the balances, repair them, then rebuild and return the mart.
+def repair_balances_and_mart(
+    spark: SparkSession, warehouse_dir: str, run_id: str | None = None, passes: Sequence[Trust] = BOTH_PASSES
+) -> DataFrame:
+    """List the breaks, back up the balances, repair them in ``passes``, then rebuild and return the mart.
 
     The repaired table is marked as such in the step that replaces it. A rerun that finds the mark
     goes straight to the mart, so it can never replace the backup with rows that are already repaired.
+    To trust the other side after all, restore the backup first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     log, balances = AuditLog(warehouse, "repair_balances", run_id), warehouse.table(BALANCES)
@@ -39,10 +42,12 @@ def repair_balances_and_mart(spark: SparkSession, warehouse_dir: str, run_id: st
         with log.step("back_up_balances"):
             back_up_balances(warehouse)
 
-    if balances.notes.get(_REPAIRED) != [trust.name for trust in BOTH_PASSES]:
+    if (state := balances.notes.get(STATE)) not in (None, _repaired(passes)):
+        raise ValueError(f"{BALANCES} is already {state}; undo that repair first")
+    if state is None:
         run_together(spark, (record_breaks, keep_original))
         with log.step("repair_balances"):
-            repair_stored_balances(warehouse, *BOTH_PASSES)
+            repair_stored_balances(warehouse, *passes)
     with log.step("rebuild_account_balance_turnover"):
         return rebuild_balance_mart(warehouse).read()
 
@@ -53,7 +58,7 @@ def back_up_balances(warehouse: Warehouse) -> None:
 
 def repair_stored_balances(warehouse: Warehouse, *passes: Trust) -> Table:
     table = warehouse.table(BALANCES)
-    table.replace(repair(table.read(), *passes), notes={_REPAIRED: [trust.name for trust in passes]})
+    table.replace(repair(table.read(), *passes), notes={STATE: _repaired(passes)})
     return table
 
 
@@ -69,3 +74,7 @@ def rebuild_balance_mart(warehouse: Warehouse) -> Table:
     mart = warehouse.table(MART)
     mart.replace(account_balance_turnover(*sources))
     return mart
+
+
+def _repaired(passes: Sequence[Trust]) -> str:
+    return "repaired trusting " + " and then ".join(trust.value for trust in passes)

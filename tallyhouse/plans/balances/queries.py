@@ -9,7 +9,7 @@ from tallyhouse.plans.balances import breaks, jobs, mart
 from tallyhouse.plans.balances.breaks import Trust
 from tallyhouse.plans.loans.refill import currency_name_deliveries
 from tallyhouse.plans.loans.specs import CURRENCY_NAMES
-from tallyhouse.sources.extracts import adopt_extract, read_extract
+from tallyhouse.sources.extracts import read_extract, store_extract
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -105,13 +105,13 @@ def _mart_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def _warehouse_with_balances(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    adopt_extract(warehouse, data_dir, "rd_account_balance", jobs.BALANCES)
+    store_extract(warehouse, data_dir, "rd_account_balance", jobs.BALANCES)
     return warehouse
 
 
 def _warehouse_with_mart_sources(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = _warehouse_with_balances(spark, data_dir)
-    adopt_extract(warehouse, data_dir, "rd_account", jobs.ACCOUNTS)
+    store_extract(warehouse, data_dir, "rd_account", jobs.ACCOUNTS)
     names = currency_name_deliveries(spark, data_dir).select(*CURRENCY_NAMES.columns)
     warehouse.table(CURRENCY_NAMES.name).replace(names)
     return warehouse

@@ -8,7 +8,7 @@ from tallyhouse.operators import dedup
 from tallyhouse.plans.clients.history import CLIENT_VERSION, segment_history
 from tallyhouse.plans.clients.identity import identity_groups
 from tallyhouse.plans.clients.jobs import CLIENT_MART, clean_client_mart
-from tallyhouse.sources.extracts import adopt_extract, read_extract
+from tallyhouse.sources.extracts import read_extract, store_extract
 from tallyhouse.sources.warehouse import Warehouse
 
 EXTRACT = "dm_client"
@@ -17,7 +17,7 @@ EXTRACT = "dm_client"
 def dedup_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored client mart after its duplicate versions were removed."""
     warehouse = Warehouse.temporary(spark)
-    adopt_extract(warehouse, data_dir, EXTRACT, CLIENT_MART)
+    store_extract(warehouse, data_dir, EXTRACT, CLIENT_MART)
     return clean_client_mart(spark, warehouse.folder)
 
 

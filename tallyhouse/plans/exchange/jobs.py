@@ -1,4 +1,4 @@
-"""Export a stored table as CSV, and import such a file, possibly edited, into a typed copy."""
+"""Exchange stored tables with other departments: as CSV, which may come back edited, or through a database."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.operators.conform import conform_or_fail
 from tallyhouse.sources.audit import AuditLog
 from tallyhouse.sources.csv_files import export_csv, read_by_position
+from tallyhouse.sources.jdbc import Database, replace_rows, scan_table
 from tallyhouse.sources.warehouse import Warehouse, clone_empty
 
 
@@ -37,3 +38,23 @@ def import_table(spark: SparkSession, warehouse_dir: str, table: str, path: str,
         copy.append(conform_or_fail(read_by_position(spark, path, list(types)), types))
         counts["rows_read"] = counts["rows_inserted"] = copy.read().count()
     return counts["rows_inserted"]
+
+
+def export_to_database(
+    warehouse: Warehouse, table: str, database: Database, database_table: str, run_id: str | None = None
+) -> int:
+    """Replace the rows of a database table with those of a stored one; return their number."""
+    with AuditLog(warehouse, "export_database", run_id).step(f"export_{table}") as counts:
+        counts["rows_read"] = replace_rows(warehouse.table(table).read(), database, database_table)
+    return counts["rows_read"]
+
+
+def import_from_database(
+    warehouse: Warehouse, table: str, database: Database, database_table: str, split_by: str, run_id: str | None = None
+) -> int:
+    """Replace a stored table with a database table, read by ranges of ``split_by``; return its number of rows."""
+    stored = warehouse.table(table)
+    with AuditLog(warehouse, "import_database", run_id).step(f"import_{table}") as counts:
+        stored.replace(scan_table(warehouse.spark, database, database_table, split_by))
+        counts["rows_read"] = counts["rows_inserted"] = stored.read().count()
+    return counts["rows_inserted"]

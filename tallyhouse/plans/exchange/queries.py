@@ -13,12 +13,11 @@ from tallyhouse.plans.ledger.jobs import FORM_101, backfill_form_101
 from tallyhouse.plans.ledger.queries import JANUARY
 from tallyhouse.plans.loading.detail import RawDetail
 from tallyhouse.sources.csv_files import EXCHANGE, read_by_name
-from tallyhouse.sources.extracts import adopt_extract, read_extract
+from tallyhouse.sources.extracts import read_extract, store_extract
 from tallyhouse.sources.jdbc import Database, replace_rows, scan_table
 from tallyhouse.sources.scratch import runs_in_one_process, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, clone_empty
 
-JDBC_URL_SETTING = "spark.tallyhouse.jdbc.url"
 EMBEDDED_DATABASE = "jdbc:derby:memory:tallyhouse;create=true"
 
 
@@ -33,7 +32,7 @@ def form_101_export(spark: SparkSession, data_dir: str, month: Period = JANUARY)
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the exported daily balances, as text."""
     warehouse = Warehouse.temporary(spark)
-    balances = adopt_extract(warehouse, data_dir, "rd_account_balance", BALANCES)
+    balances = store_extract(warehouse, data_dir, "rd_account_balance", BALANCES)
     exported = export_table(spark, warehouse.folder, BALANCES, scratch_folder(spark, "export"))
     return read_by_name(spark, exported, balances.schema.names, EXCHANGE)
 
@@ -41,15 +40,15 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column profile of the client mart and of its clone, which has the same columns and no rows."""
     warehouse = Warehouse.temporary(spark)
-    mart = adopt_extract(warehouse, data_dir, "dm_client", CLIENT_MART)
+    mart = store_extract(warehouse, data_dir, "dm_client", CLIENT_MART)
     clone = clone_empty(warehouse, CLIENT_MART, copy_name(CLIENT_MART))
-    return column_profile({table.name: table.read() for table in (mart, clone)})
+    return column_profile({table.name: spark.read.parquet(table.folder) for table in (mart, clone)})
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client mart after an export and an import into an empty clone. Only empty text changes, to null."""
     warehouse = Warehouse.temporary(spark)
-    adopt_extract(warehouse, data_dir, "dm_client", CLIENT_MART)
+    store_extract(warehouse, data_dir, "dm_client", CLIENT_MART)
     exported = export_table(spark, warehouse.folder, CLIENT_MART, scratch_folder(spark, "export"))
     import_table(spark, warehouse.folder, CLIENT_MART, exported)
     return warehouse.table(copy_name(CLIENT_MART)).read()
@@ -61,14 +60,6 @@ def jdbc_table_io(spark: SparkSession, data_dir: str, database: Database | None
     Without ``database``, the session's ``spark.tallyhouse.jdbc.url`` is used. A local session may
     leave that unset too, and then gets an in-memory database that only its own process sees.
     """
-    database = database or _session_database(spark)
+    database = database or Database.of_session(spark, EMBEDDED_DATABASE if runs_in_one_process(spark) else None)
     replace_rows(read_extract(spark, data_dir, "ft_balance_f").distinct(), database, "stage_ft_balance_f")
-    return scan_table(spark, database, "stage_ft_balance_f")
-
-
-def _session_database(spark: SparkSession) -> Database:
-    if url := spark.conf.get(JDBC_URL_SETTING, None):
-        return Database(url)
-    if not runs_in_one_process(spark):
-        raise RuntimeError(f"set {JDBC_URL_SETTING} to a database that all executors can reach")
-    return Database(EMBEDDED_DATABASE)
+    return scan_table(spark, database, "stage_ft_balance_f", split_by="account_rk")

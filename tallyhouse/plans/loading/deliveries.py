@@ -22,11 +22,14 @@ from tallyhouse.operators.merge import (
 )
 from tallyhouse.operators.store import merge_into, quarantine, read_same_days
 from tallyhouse.sources.audit import AuditLog
+from tallyhouse.sources.csv_files import OTHER_FIELDS
 from tallyhouse.sources.scratch import materialize_apart
 from tallyhouse.sources.warehouse import Notes, Table, Warehouse
 from tallyhouse.spec import TableSpec
 
 LOADS = "loads"
+EXTRACT = "extract"
+_LATEST_LOAD = "latest_load"
 
 
 class LoadCounts(NamedTuple):
@@ -41,9 +44,12 @@ class LoadCounts(NamedTuple):
 
 
 def stage(warehouse: Warehouse, spec: TableSpec, conformed: DataFrame) -> DataFrame:
-    """Replace the table's staging area with the distinct rows, and return them with their ``copies``."""
+    """Replace the table's staging area with the distinct rows, and return them with their ``copies``.
+
+    Records that differ only in their ``other_fields`` both stay, although those fields are not stored.
+    """
     staging = warehouse.table(f"stage.{spec.table}")
-    staging.replace(fold_copies(conformed))
+    staging.replace(fold_copies(conformed).drop(OTHER_FIELDS))
     return staging.read()
 
 
@@ -85,12 +91,29 @@ def merge_with_audit(
     table, offered = warehouse.declared(spec), validate_deliveries(delivered, spec)
     counts = dict.fromkeys(days, LoadCounts()) | _count(table, spec, delivered, accepted_rows(offered))
     loads = {day.isoformat(): {"fingerprint": fingerprints[day], **counts[day]._asdict()} for day in days}
-    _merge(warehouse, spec, delivered, offered, {LOADS: table.notes.get(LOADS, {}) | loads})
+    _merge(warehouse, spec, delivered, offered, load_notes(table, log, loads))
 
     for day in days:
         log.end(task, day, **counts[day]._asdict())
 
 
+def load_notes(table: Table, log: AuditLog, loads: Mapping[str, Mapping]) -> Notes:
+    """Notes that add ``loads``, each under its delivery's date or as the ``EXTRACT``, to those of the table."""
+    latest = {"dag_id": log.dag_id, "run_id": log.run_id, "loads": list(loads)}
+    return {LOADS: {**table.notes.get(LOADS, {}), **loads}, _LATEST_LOAD: latest}
+
+
+def complete_log(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Write the end rows that a run still owes if it was stopped right after it had changed the table."""
+    notes = warehouse.table(spec.name).notes
+    if latest := notes.get(_LATEST_LOAD):
+        log, task = AuditLog(warehouse, latest["dag_id"], latest["run_id"]), f"insert_{spec.table}"
+        for load in latest["loads"]:
+            day = None if load == EXTRACT else date.fromisoformat(load)
+            if not log.has_finished(task, day):
+                log.end(task, day, **{count: notes[LOADS][load][count] for count in LoadCounts._fields})
+
+
 def _merge(
     warehouse: Warehouse, spec: TableSpec, delivered: DataFrame, offered: DataFrame, notes: Notes | None = None
 ) -> Table:

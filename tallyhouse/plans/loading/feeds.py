@@ -2,24 +2,27 @@
 
 ::
 
-    <feeds>/<table>/load_date=2018-01-01/*.csv    one delivery of a keyed table
-    <feeds>/<table>/*.csv                         a full extract
+    <feeds>/<table>.csv                           one flat file
+    <feeds>/<table>/*.csv                         the same in several files
+    <feeds>/<table>/load_date=2018-01-01/*.csv    one dated delivery of a keyed table
+
+For a keyed table, the flat files are one more delivery, dated by the UTC day on which they last changed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.conform import conform_or_fail
-from tallyhouse.operators.joins import stack
 from tallyhouse.operators.merge import DELIVERY
-from tallyhouse.operators.quality import with_labels
-from tallyhouse.sources.csv_files import Dialect, read_by_name
-from tallyhouse.sources.files import Files
+from tallyhouse.sources.csv_files import OTHER_FIELDS, SOURCE_FILE, Dialect, FeedLayoutError, read_by_name, read_files
+from tallyhouse.sources.files import Entry, Files
 from tallyhouse.spec import TableSpec
 
 
@@ -29,33 +32,50 @@ def read_typed(spark: SparkSession, path: str, types: Mapping[str, str], dialect
 
 
 class Feed:
-    """The files of one table. Its columns are read as text, by header name."""
+    """The files of one table as they are now. Its columns are read as text, by header name.
+
+    A feed with neither a file nor a folder is an error. An empty folder means that nothing was delivered.
+    """
 
     def __init__(self, spark: SparkSession, feed_dir: str, spec: TableSpec, dialect: Dialect) -> None:
-        self.spec = spec
-        self._spark = spark
-        self._dialect = dialect
-        self._folder = f"{feed_dir}/{spec.table}"
-        self._files = Files(spark, self._folder)
+        self.spec, self._spark, self._dialect = spec, spark, dialect
+        files, folder = Files(spark, feed_dir), f"{feed_dir}/{spec.table}"
+        self._flat = [entry for path in (f"{folder}.csv", f"{folder}.csv.gz", folder) for entry in files.entries(path)]
+        if not (self._flat or files.exists(folder)):
+            raise FeedLayoutError(f"there is neither a folder {folder} nor a file {folder}.csv")
+        subfolders = set(files.names(folder)) - {entry.name for entry in self._flat}
+        self._deliveries = {_delivery_date(folder, name): files.entries(f"{folder}/{name}") for name in subfolders}
+        changes = (datetime.fromtimestamp(entry.modified / 1000, timezone.utc).date() for entry in self._flat)
+        self._flat_day = max(changes, default=None)
+        if self._flat:
+            self._deliveries.setdefault(self._flat_day, []).extend(self._flat)
 
     def delivery_dates(self) -> list[date]:
-        prefix = f"{DELIVERY}="
-        names = self._files.names(self._folder)
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return sorted(self._deliveries)
 
     def read_extract(self) -> DataFrame:
-        return self._read(None)
+        """The records of the flat files, with their undeclared columns folded into ``other_fields``."""
+        return self._read(self._flat).drop(SOURCE_FILE)
 
     def read_deliveries(self, days: Iterable[date]) -> DataFrame:
-        return stack(with_labels(self._read(day), **{DELIVERY: day}) for day in days)
+        """The records of some deliveries, each with its ``load_date``."""
+        records = self._read(entry for day in days for entry in self._deliveries[day])
+        label = f"split_part(split_part({SOURCE_FILE}, '/', -2), '{DELIVERY}=', 2)"
+        day = f"coalesce(try_cast({label} AS date), {literal(self._flat_day)})"
+        return records.select("*", *named(**{DELIVERY: day})).drop(OTHER_FIELDS, SOURCE_FILE)
 
     def fingerprint(self, day: date | None = None) -> str:
         """Changes whenever a file of the delivery, or of the extract, is added, removed or rewritten."""
-        entries = [(entry.name, entry.size, entry.modified) for entry in self._files.entries(self._path(day))]
+        entries = [(entry.name, entry.size, entry.modified) for entry in (self._deliveries[day] if day else self._flat)]
         return hashlib.sha256(repr(entries).encode()).hexdigest()
 
-    def _read(self, day: date | None) -> DataFrame:
-        return read_by_name(self._spark, self._path(day), self.spec.columns, self._dialect)
+    def _read(self, entries: Iterable[Entry]) -> DataFrame:
+        if not (paths := [entry.path for entry in entries if entry.size]):
+            raise FeedLayoutError(f"there are no CSV files for {self.spec.table}")
+        return read_files(self._spark, paths, self.spec.columns, self._dialect)
+
 
-    def _path(self, day: date | None) -> str:
-        return f"{self._folder}/{DELIVERY}={day}" if day else self._folder
+def _delivery_date(folder: str, name: str) -> date:
+    if not re.fullmatch(rf"{DELIVERY}=\d{{4}}-\d\d-\d\d", name):
+        raise FeedLayoutError(f"{folder}/{name} is not named like {DELIVERY}=2018-01-01")
+    return date.fromisoformat(name.partition("=")[2])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -12,55 +13,72 @@ from tallyhouse.operators.conform import conform, is_loadable
 from tallyhouse.operators.dedup import COPIES
 from tallyhouse.operators.quality import by_table
 from tallyhouse.operators.skew import repeat_rows
-from tallyhouse.plans.loading.deliveries import LOADS, LoadCounts, conform_deliveries, merge_with_audit, stage
+from tallyhouse.plans.loading.deliveries import (
+    EXTRACT,
+    LOADS,
+    LoadCounts,
+    complete_log,
+    conform_deliveries,
+    load_notes,
+    merge_with_audit,
+    stage,
+)
 from tallyhouse.plans.loading.feeds import Feed
 from tallyhouse.plans.loading.postings import STAGED_TYPES, STORED_POSTINGS, replace_postings
-from tallyhouse.plans.loading.specs import CURRENCIES, DELIVERED_TABLES, LEDGER_TABLES, POSTINGS
+from tallyhouse.plans.loading.specs import BALANCES, CURRENCIES, DELIVERED_TABLES, LEDGER_TABLES, POSTINGS
 from tallyhouse.session import run_together
 from tallyhouse.sources.audit import AuditLog
-from tallyhouse.sources.csv_files import Dialect, FeedLayoutError
+from tallyhouse.sources.csv_files import OTHER_FIELDS, Dialect, FeedLayoutError
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.spec import TableSpec
 
 # The job's name in the audit log.
 JOB = "insert_data"
 
-_EXTRACT = "extract"
 
-
-def dialect_of(spec: TableSpec) -> Dialect:
+def dialect_of(spec: TableSpec, single_line: Collection[str] = ()) -> Dialect:
     """Ledger feeds are semicolon-separated UTF-8, except that currencies come in Latin-1."""
-    return Dialect(";", "latin-1" if spec is CURRENCIES else "utf-8")
+    return Dialect(";", "latin-1" if spec is CURRENCIES else "utf-8", multi_line=spec.table not in single_line)
 
 
-def ledger_feed(spark: SparkSession, feed_dir: str, spec: TableSpec) -> Feed:
-    return Feed(spark, feed_dir, spec, dialect_of(spec))
+def ledger_feed(spark: SparkSession, feed_dir: str, spec: TableSpec, single_line: Collection[str] = ()) -> Feed:
+    return Feed(spark, feed_dir, spec, dialect_of(spec, single_line))
 
 
 def load_ledger_feeds(
-    spark: SparkSession, feed_dir: str, warehouse_dir: str, run_id: str | None = None, keep_repeats: bool = False
+    spark: SparkSession,
+    feed_dir: str,
+    warehouse_dir: str,
+    run_id: str | None = None,
+    keep_repeats: bool = False,
+    single_line: Collection[str] = (),
 ) -> DataFrame:
     """Load whatever is new in ``feed_dir``, and return each table's totals over all its loads.
 
-    Missing tables are created. Every table notes the files it has taken in the same step that
-    changes its rows, so after a stop the job is simply run again: nothing is lost or doubled.
+    Missing tables are created, but a missing feed fails the job before anything is loaded. Every table
+    notes the files it has taken in the same step that changes its rows, so after a stop the job is
+    simply run again: nothing is lost or doubled.
 
     Identical postings count once. Set ``keep_repeats`` for a source that never resends a row, and
-    whose identical rows are therefore separate payments.
+    whose identical rows are therefore separate payments. ``single_line`` names the tables whose fields
+    never hold a line break; one huge file of theirs is then read by many tasks.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    log, feed = AuditLog(warehouse, JOB, run_id), partial(ledger_feed, spark, feed_dir)
+    log, feed = AuditLog(warehouse, JOB, run_id), partial(ledger_feed, spark, feed_dir, single_line=single_line)
     merges = (partial(_load_deliveries, warehouse, feed(spec), log) for spec in DELIVERED_TABLES)
     run_together(spark, [partial(_load_extract, warehouse, feed(POSTINGS), log, keep_repeats), *merges])
     return by_table({spec.table: _totals(warehouse.table(spec.name)) for spec in LEDGER_TABLES})
 
 
 def stage_postings(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    return stage(warehouse, POSTINGS, conform(raw, STAGED_TYPES))
+    """Stage the distinct records. Postings have no key, so even a column that is not loaded tells two apart."""
+    undeclared = [OTHER_FIELDS] if OTHER_FIELDS in raw.columns else []
+    return stage(warehouse, POSTINGS, conform(raw, STAGED_TYPES, keep=undeclared))
 
 
 def _load_deliveries(warehouse: Warehouse, feed: Feed, log: AuditLog) -> None:
     spec = feed.spec
+    complete_log(warehouse, spec)
     if pending := _pending_deliveries(warehouse.declared(spec), feed):
         with log.step(f"stage_{spec.table}"):
             staged = stage(warehouse, spec, conform_deliveries(feed.read_deliveries(pending), spec))
@@ -81,7 +99,9 @@ def _pending_deliveries(table: Table, feed: Feed) -> dict[date, str]:
 
 
 def _load_extract(warehouse: Warehouse, feed: Feed, log: AuditLog, keep_repeats: bool) -> None:
-    loaded = warehouse.declared(STORED_POSTINGS).notes.get(LOADS, {}).get(_EXTRACT, {})
+    complete_log(warehouse, POSTINGS)
+    table = warehouse.declared(STORED_POSTINGS)
+    loaded = table.notes.get(LOADS, {}).get(EXTRACT, {})
     fingerprint = feed.fingerprint() + (" with repeats" if keep_repeats else "")
     if loaded.get("fingerprint") == fingerprint:
         return
@@ -91,7 +111,7 @@ def _load_extract(warehouse: Warehouse, feed: Feed, log: AuditLog, keep_repeats:
         staged = repeat_rows(staged, COPIES).selectExpr(f"* EXCEPT ({COPIES}, copy_number)", f"1L AS {COPIES}")
     with log.step(f"insert_{POSTINGS.table}") as counts:
         counts.update(_count_extract(staged)._asdict())
-        replace_postings(warehouse, staged, {LOADS: {_EXTRACT: {"fingerprint": fingerprint, **counts}}})
+        replace_postings(warehouse, staged, load_notes(table, log, {EXTRACT: {"fingerprint": fingerprint, **counts}}))
 
 
 def _count_extract(staged: DataFrame) -> LoadCounts:

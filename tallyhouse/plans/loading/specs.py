@@ -15,7 +15,7 @@ POSTINGS = TableSpec(
         Field("debet_amount", AMOUNT),
         Field("booked_at", "timestamp"),
     ),
-    partitioning=Partitioning.by_month("oper_date"),
+    partitioning=Partitioning.by_day("oper_date"),
 )
 
 BALANCES = TableSpec(
@@ -42,6 +42,7 @@ ACCOUNTS = TableSpec(
         Field("currency_code", "string", required=True, max_length=3),
     ),
     key=("data_actual_date", "account_rk"),
+    partitioning=Partitioning.by_month("data_actual_date"),
 )
 
 CURRENCIES = TableSpec(

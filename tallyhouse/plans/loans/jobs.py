@@ -10,7 +10,7 @@ from tallyhouse.functions.sql import is_in
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.quality import require_unique_keys, row_changes
-from tallyhouse.operators.store import quarantine
+from tallyhouse.operators.store import merge_into, quarantine
 from tallyhouse.plans.loading.deliveries import conform_deliveries, merge_deliveries, stage
 from tallyhouse.plans.loading.feeds import Feed
 from tallyhouse.plans.loans.mart import MART_COLUMNS, PERIOD, loan_holiday_info
@@ -20,12 +20,14 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.audit import AuditLog
 from tallyhouse.sources.csv_files import Dialect
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.warehouse import Table, Warehouse
+from tallyhouse.sources.warehouse import STATE, Table, Warehouse
 from tallyhouse.spec import Partitioning
 
 LOAN_MART = "dm.loan_holiday_info"
 REFILL_DIALECT = Dialect(",", "cp1251")
 
+_ONE_PER_KEY = "one row per key"
+
 
 def loan_mart(warehouse: Warehouse) -> Table:
     return warehouse.table(LOAN_MART, Partitioning.by_day(PERIOD))
@@ -49,22 +51,26 @@ def refill_loan_mart(spark: SparkSession, feed_dir: str, warehouse_dir: str, run
 
 
 def merge_refill(warehouse: Warehouse, refill: Refill) -> Table:
-    """Quarantine the unusable rows of both sides, check the keys of the rest, and store their merge."""
-    spec = refill.spec
-    stored, feed = refill.one_per_key()
-    checks = (
-        partial(quarantine, warehouse, spec, refill.rejected()),
-        partial(require_unique_keys, {"stored": stored, "feed": feed}, spec.key),
-    )
-    run_together(warehouse.spark, checks)
-    table = warehouse.table(spec.name)
-    table.replace(upsert(stored, feed, spec))
+    """Quarantine the unusable rows of both sides, check the keys of the rest, and store their merge.
+
+    The stored rows are cleaned only if something other than this merge wrote them last. After that, a
+    refill reads and rewrites just the periods that it feeds.
+    """
+    spec, table = refill.spec, warehouse.table(refill.spec.name, refill.spec.partitioning)
+    if table.notes.get(STATE) == _ONE_PER_KEY and not table.is_blank():
+        _, feed = _checked_sides(warehouse, refill.without_stored())
+        merge_into(table, feed, spec.key, partial(upsert, spec=spec), {STATE: _ONE_PER_KEY})
+    else:
+        table.replace(upsert(*_checked_sides(warehouse, refill), spec), notes={STATE: _ONE_PER_KEY})
     return table
 
 
 def reload_from_feed(warehouse: Warehouse, refill: Refill) -> Table:
     """Replace all stored rows with the feed's, one per key. Versions that the feed lacks are lost."""
-    return merge_refill(warehouse, refill._replace(stored=refill.stored.limit(0)))
+    _, feed = _checked_sides(warehouse, refill.without_stored())
+    table = warehouse.table(refill.spec.name, refill.spec.partitioning)
+    table.replace(feed, notes={STATE: _ONE_PER_KEY})
+    return table
 
 
 def current_mart_rows(warehouse: Warehouse) -> DataFrame:
@@ -83,6 +89,15 @@ def rebuild_changed_periods(warehouse: Warehouse, wanted: DataFrame) -> DataFram
     return report
 
 
+def _checked_sides(warehouse: Warehouse, refill: Refill) -> tuple[DataFrame, DataFrame]:
+    """The stored and the feed rows, one per key, computed once for the key check and the merge."""
+    steps = [partial(materialize, side, "one-per-key") for side in refill.one_per_key()]
+    steps.append(partial(quarantine, warehouse, refill.spec, refill.rejected()))
+    stored, feed, _ = run_together(warehouse.spark, steps)
+    require_unique_keys({"stored": stored, "feed": feed}, refill.spec.key)
+    return stored, feed
+
+
 def _load_refill(warehouse: Warehouse, feed: Feed, log: AuditLog) -> None:
     spec = feed.spec
     with log.step(f"stage_{spec.table}"):

@@ -42,7 +42,9 @@ def upsert_currency_dict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored deals after a full reload from the feed, the alternative to merging it."""
-    return jobs.reload_from_feed(Warehouse.temporary(spark), _deals(spark, data_dir)).read()
+    warehouse, deals = Warehouse.temporary(spark), _deals(spark, data_dir)
+    warehouse.table(DEALS.name, DEALS.partitioning).replace(deals.stored)
+    return jobs.reload_from_feed(warehouse, deals).read()
 
 
 def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ class Refill(NamedTuple):
         stored, feed = rows.where("NOT from_feed"), rows.where("from_feed")
         return cls(spec, stored.select(*spec.columns), conform(feed, spec.types))
 
+    def without_stored(self) -> Refill:
+        return self._replace(stored=self.stored.limit(0))
+
     def one_per_key(self) -> tuple[DataFrame, DataFrame]:
         """The stored and the feed rows that take part in the merge."""
         spec = self.spec

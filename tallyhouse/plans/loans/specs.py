@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tallyhouse.functions.accounting import AMOUNT
-from tallyhouse.spec import Change, Field, TableSpec, Validity
+from tallyhouse.spec import Change, Field, Partitioning, TableSpec, Validity
 
 DEALS = TableSpec(
     "rd.deal_info",
@@ -23,6 +23,7 @@ DEALS = TableSpec(
         Field("effective_to_date", "date"),
     ),
     key=("deal_rk", "effective_from_date"),
+    partitioning=Partitioning.by_day("effective_from_date"),
     greatest_wins="deal_start_date",
 )
 

@@ -10,31 +10,35 @@ import csv
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice, tee
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import ddl, identifier, named
+from tallyhouse.functions.sql import ddl, identifier, literal, named
 from tallyhouse.functions.text import decode_single_byte, encode_single_byte
-from tallyhouse.sources.csv_lines import has_records_of_several_lines, read_lines, whole_records
-from tallyhouse.sources.files import Entry, Files
+from tallyhouse.sources.files import Files
+from tallyhouse.sources.publish import Publisher
 
-WORTH_SPLITTING_BYTES = 128 << 20
-LONGEST_HEADER_BYTES = 16 << 10
 HEADER_READERS = 16
+OTHER_FIELDS, SOURCE_FILE = "other_fields", "source_file"
 
-_EXPORT_PREFIX = "export-"
-_COMPLETE_MARK = "_COMPLETE"
+_Header = tuple[tuple[str, ...], str]
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """A separator, and UTF-8 or any single-byte encoding that Python knows."""
+    """A separator, and UTF-8 or any single-byte encoding that Python knows.
+
+    If ``multi_line``, quoted fields may hold line breaks, and each file is read by one task. Otherwise a
+    record is a line, and a file of any size is shared between tasks.
+    """
 
     separator: str = ","
     encoding: str = "utf-8"
+    multi_line: bool = True
 
     @property
     def is_single_byte(self) -> bool:
@@ -52,6 +56,8 @@ class Dialect:
             "sep": self.separator,
             "encoding": self.spark_charset,
             "escape": '"',
+            # By default this is the NUL character, which the parser would then drop from quoted text.
+            "charToEscapeQuoteEscaping": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }
@@ -70,21 +76,26 @@ def read_by_name(spark: SparkSession, path: str, columns: Iterable[str], dialect
     Headers match in any case, each file may order its columns as it likes, and other columns are
     dropped. A missing column, or a record with the wrong number of fields, fails the read.
     """
-    files = Files(spark, path)
-    entries = _data_files(files, path)
-    with ThreadPoolExecutor(HEADER_READERS) as pool:
-        headers = list(pool.map(lambda entry: _header(files, entry, dialect), entries))
-    layouts: dict[tuple[str, ...], list[Entry]] = defaultdict(list)
-    for header, entry in zip(headers, entries):
-        layouts[header].append(entry)
-
-    wanted = list(columns)
-    frames = []
-    for header, alike in layouts.items():
-        if missing := [column for column in wanted if column.lower() not in header]:
-            raise FeedLayoutError(f"{alike[0].path} lacks the columns {missing}")
-        fields = {column: _field(header.index(column.lower()), dialect) for column in wanted}
-        frames.append(_scan(spark, alike, len(header), dialect).select(*named(**fields)))
+    return read_files(spark, _data_files(spark, path), columns, dialect).drop(OTHER_FIELDS, SOURCE_FILE)
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], columns: Iterable[str], dialect: Dialect) -> DataFrame:
+    """Like :func:`read_by_name` for one or more files, with one scan per distinct header.
+
+    Each row also has its ``source_file``, and in ``other_fields`` a text that tells apart records which
+    differ only in columns that were not asked for.
+    """
+    wanted, frames = {column.lower(): column for column in columns}, []
+    for (header, line_end), alike in _layouts(spark, paths, dialect).items():
+        if missing := [column for name, column in wanted.items() if name not in header]:
+            raise FeedLayoutError(f"{alike[0]} lacks the columns {missing}")
+        places = {header.index(name): column for name, column in wanted.items()}
+        others = sorted((name, place) for place, name in enumerate(header) if place not in places)
+        pairs = ", ".join(f"{literal(name)}, _c{place}" for name, place in others)
+        fields = {column: _field(place, dialect) for place, column in places.items()}
+        fields[OTHER_FIELDS] = f"to_json(named_struct({pairs}))" if others else "'{}'"
+        fields[SOURCE_FILE] = "_metadata.file_path"
+        frames.append(_scan(spark, alike, len(header), dialect, line_end).select(*named(**fields)))
     return reduce(DataFrame.union, frames)
 
 
@@ -92,7 +103,8 @@ def read_by_position(
     spark: SparkSession, path: str, columns: Sequence[str], dialect: Dialect = EXCHANGE
 ) -> DataFrame:
     """The fields of a CSV file or folder as text columns; the header is skipped whatever it says."""
-    records = _scan(spark, _data_files(Files(spark, path), path), len(columns), dialect)
+    layouts = _layouts(spark, _data_files(spark, path), dialect).items()
+    records = reduce(DataFrame.union, (_scan(spark, alike, len(columns), dialect, end) for (_, end), alike in layouts))
     return records.select(*named(**{column: _field(place, dialect) for place, column in enumerate(columns)}))
 
 
@@ -109,63 +121,50 @@ def write_csv(rows: DataFrame, path: str, dialect: Dialect = EXCHANGE, folder_by
 
 
 def export_csv(rows: DataFrame, output_dir: str) -> str:
-    """Make ``rows`` the current export in ``output_dir``, and return the folder that holds its files.
+    """Make ``rows`` the export in ``<output_dir>/current``, and return that folder.
 
-    Each export gets the next numbered folder and takes the place of the previous one only once it is
-    complete, so a department that is still reading, or a stopped run, never meets half an export.
+    It takes the place of the previous export only once it is complete, so nobody meets half an export.
+    The previous one moves to the hidden folder ``_replaced``, which Spark and Hadoop readers skip.
     """
-    files = Files(rows.sparkSession, output_dir)
-    numbers = [int(name.removeprefix(_EXPORT_PREFIX)) for name in _exports(files, output_dir)]
-    folder = f"{output_dir}/{_EXPORT_PREFIX}{max(numbers, default=0) + 1:06}"
-    write_csv(rows, folder)
-    files.publish(f"{folder}/{_COMPLETE_MARK}", b"")
-    return folder
+    current = f"{output_dir}/current"
+    with Publisher(Files(rows.sparkSession, output_dir), current, f"{output_dir}/_replaced").change() as draft:
+        write_csv(rows, draft)
+    return current
 
 
-def current_export(spark: SparkSession, output_dir: str) -> str:
-    """The folder of the latest complete export in ``output_dir``."""
-    files = Files(spark, output_dir)
-    for name in reversed(_exports(files, output_dir)):
-        if files.exists(f"{output_dir}/{name}/{_COMPLETE_MARK}"):
-            return f"{output_dir}/{name}"
-    raise FileNotFoundError(f"{output_dir} holds no complete export")
-
-
-def _exports(files: Files, output_dir: str) -> list[str]:
-    names = files.names(output_dir)
-    return [name for name in names if name.startswith(_EXPORT_PREFIX) and name[len(_EXPORT_PREFIX) :].isdigit()]
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    paths = [entry.path for entry in Files(spark, path).entries(path) if entry.size]
+    if not paths:
+        raise FeedLayoutError(f"there are no CSV files at {path}")
+    return paths
 
 
-def _data_files(files: Files, path: str) -> list[Entry]:
-    entries = [entry for entry in files.entries(path) if entry.size]
-    if not entries:
-        raise FeedLayoutError(f"there are no CSV files at {path}")
-    return entries
+def _layouts(spark: SparkSession, paths: Sequence[str], dialect: Dialect) -> dict[_Header, list[str]]:
+    files, layouts = Files(spark, paths[0]), defaultdict(list)
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for path, header in zip(paths, pool.map(lambda path: _header(files, path, dialect), paths)):
+            layouts[header].append(path)
+    return layouts
 
 
-def _header(files: Files, entry: Entry, dialect: Dialect) -> tuple[str, ...]:
-    line = files.read_start(entry.path, LONGEST_HEADER_BYTES).splitlines()[0]
-    text = line.decode(dialect.encoding, "replace").removeprefix("\N{BYTE ORDER MARK}")
-    return tuple(name.strip().lower() for name in next(csv.reader([text], delimiter=dialect.separator)))
+def _header(files: Files, path: str, dialect: Dialect) -> _Header:
+    """The names in a file's first record, however long it is, and the line end after them."""
+    with closing(files.lines(path)) as lines:
+        parsed, seen = tee(line.decode(dialect.encoding, "replace").lstrip("\N{BYTE ORDER MARK}") for line in lines)
+        reader = csv.reader(parsed, delimiter=dialect.separator)
+        names = tuple(name.strip().lower() for name in next(reader))
+        last_line = next(islice(seen, reader.line_num - 1, None))
+    return names, last_line[len(last_line.rstrip("\r\n")) :] or "\n"
 
 
 def _field(place: int, dialect: Dialect) -> str:
     return decode_single_byte(f"_c{place}", dialect.encoding) if dialect.is_single_byte else f"_c{place}"
 
 
-def _scan(spark: SparkSession, entries: Sequence[Entry], width: int, dialect: Dialect) -> DataFrame:
-    """The records as columns ``_c0``, ``_c1`` and so on.
-
-    Each file gets a task of its own, unless one is so large that the cluster would wait for it.
-    """
-    paths, schema = [entry.path for entry in entries], ddl({f"_c{place}": "string" for place in range(width)})
-    options = {**dialect.options, "mode": "FAILFAST", "columnPruning": False}
-    sizes = [entry.size for entry in entries]
-    fair_share = sum(sizes) / spark.sparkContext.defaultParallelism
-    if max(sizes) < max(WORTH_SPLITTING_BYTES, 2 * fair_share):
-        return spark.read.options(**options, multiLine=True).csv(paths, schema)
-    lines = read_lines(spark, paths, dialect.spark_charset)
-    if not has_records_of_several_lines(lines):
-        return spark.read.options(**options).csv(paths, schema)
-    fields = F.from_csv("text", schema, options)
-    return whole_records(lines, dialect.separator).select(F.inline(F.array(fields)))
+def _scan(spark: SparkSession, paths: list[str], width: int, dialect: Dialect, line_end: str) -> DataFrame:
+    """The records as columns ``_c0``, ``_c1`` and so on."""
+    reader = spark.read.options(**dialect.options, mode="FAILFAST", columnPruning=False)
+    if dialect.multi_line:
+        # Left to guess the line end, Spark would also rewrite it inside quoted text.
+        reader = reader.options(multiLine=True, lineSep=line_end)
+    return reader.csv(paths, ddl({f"_c{place}": "string" for place in range(width)}))

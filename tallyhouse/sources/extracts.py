@@ -56,19 +56,14 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_extract(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None
-) -> DataFrame:
-    """An extract as a stream of the files that land in it, at most ``bytes_per_batch`` at a time."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+def stream_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An extract as a stream. A batch takes all files that have landed, so it never cuts a delivery in two."""
     # As a pattern, the path may name one file as well as a folder of them.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def adopt_extract(warehouse: Warehouse, data_dir: str, name: str, table_name: str) -> Table:
-    """Make an extract the content of a warehouse table, without copying it."""
+def store_extract(warehouse: Warehouse, data_dir: str, name: str, table_name: str) -> Table:
+    """Make an extract, as it is, the content of a warehouse table."""
     table = warehouse.table(table_name)
-    table.adopt(f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name]))
+    table.replace(read_extract(warehouse.spark, data_dir, name))
     return table

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+READ_BYTES = 16 << 10
+SUCCESS_MARK = "_SUCCESS"
+
 
 class Entry(NamedTuple):
     name: str
@@ -24,7 +27,6 @@ class Files:
         self._jvm = spark.sparkContext._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._own_paths: dict[str, list[str]] = defaultdict(list)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -33,12 +35,18 @@ class Files:
         """``path`` as a full URI, which means the same to every later session."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def count(self, folder: str) -> int:
+        """How many files and folders a folder holds, hidden ones included."""
+        return len(self._fs.listStatus(self._path(folder)))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without the hidden ones that Spark skips too."""
-        if not self.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if _is_visible(name))
+        return list(filter(_is_visible, self.matching(folder, "*"))) if self.exists(folder) else []
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The sorted names in a folder that match a glob pattern."""
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder), wanted))
 
     def entries(self, path: str) -> list[Entry]:
         """The visible files of a folder, or the one file that ``path`` names."""
@@ -50,41 +58,65 @@ class Files:
                 entries.append(Entry(name, location, status.getLen(), status.getModificationTime()))
         return sorted(entries)
 
-    def read_text(self, path: str) -> str:
+    def read(self, path: str) -> bytes:
         with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def read_start(self, path: str, size: int) -> bytes:
-        """The first bytes of a file, unpacked if its name says that it is compressed."""
+    def lines(self, path: str) -> Iterator[bytes]:
+        """A file's lines with their ends, read only as far as they are taken, and unpacked if its name says so."""
         codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())
         codec, stream = codecs.getCodec(self._path(path)), self._fs.open(self._path(path))
         with closing(codec.createInputStream(stream) if codec else stream) as content:
-            return bytes(content.readNBytes(size))
+            last = b""
+            while more := bytes(content.readNBytes(READ_BYTES)):
+                *whole, last = (last + more).splitlines(keepends=True)
+                yield from whole
+            yield last
+
+    def write(self, path: str, content: bytes) -> None:
+        """Create a file. An existing one is an error."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(content)
 
     def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        with closing(self._fs.create(draft, False)) as stream:
-            stream.write(content)
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            self._fs.delete(draft, False)
-            raise FileExistsError(path)
-
-    def new_path(self, parent: str, label: str) -> str:
-        """A path in ``parent`` that nothing has ever used. Only such paths are ever removed."""
-        path = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self._own_paths[parent].append(path)
-        return path
-
-    def remove_own_folders(self, parent: str) -> None:
-        """Remove those folders in ``parent`` that :meth:`new_path` of this very object named."""
-        for path in self._own_paths.pop(parent, []):
-            self._fs.delete(self._path(path), True)
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        self.write(draft, content)
+        self.move(draft, path)
+
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. An existing target is an error."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self.make_folder(target.rpartition("/")[0])
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def move_into(self, source: str, target: str) -> None:
+        """Like :meth:`move`, but a folder that exists on both sides is merged."""
+        if not self._fs.isDirectory(self._path(target)):
+            self.move(source, target)
+            return
+        for name in self.matching(source, "*"):
+            if name != SUCCESS_MARK:
+                self.move_into(f"{source}/{name}", f"{target}/{name}")
+
+    @contextmanager
+    def own_folder(self, parent: str, label: str) -> Iterator[str]:
+        """A path in ``parent`` that nothing has ever used. What is still there afterwards is removed."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
 
     def make_temporary(self, parent: str, label: str) -> str:
         """Create a new folder that is removed when the application ends."""
-        folder = self.new_path(parent, label)
-        self._fs.mkdirs(self._path(folder))
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 

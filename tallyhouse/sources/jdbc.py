@@ -5,13 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tallyhouse.functions.sql import identifiers
-
-SLICE = "SCAN_SLICE"
-SLICES = 1024
-ROWS_PER_INSERT = 10_000
+SETTINGS = "spark.tallyhouse.jdbc."
+ROWS_PER_CALL = 10_000
 WRITE_ATTEMPTS = 3
 
 
@@ -23,20 +20,24 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def of_session(cls, spark: SparkSession, default_url: str | None = None) -> Database:
+        """The database at ``spark.tallyhouse.jdbc.url``. The other settings with that prefix are its properties."""
+        settings = spark.conf.getAll.items()
+        own = {key.removeprefix(SETTINGS): value for key, value in settings if key.startswith(SETTINGS)}
+        if not (url := own.pop("url", default_url)):
+            raise RuntimeError(f"set {SETTINGS}url to a database that all executors can reach")
+        return cls(url, own)
+
 
 def replace_rows(rows: DataFrame, database: Database, table: str) -> int:
     """Empty the table, or create it, then append ``rows``. Returns their number.
 
-    The table gets one more column, a hash of the row, by which :func:`scan_table` divides the scan
-    evenly however skewed the real columns are.
-
     Each task commits by itself, so an executor lost right after its commit would insert its rows
     twice. The table is therefore counted, and written again if the count is wrong.
     """
     expected = rows.count()
-    sliced = rows.selectExpr("*", f"pmod(hash({identifiers(rows.columns)}), {SLICES}) AS {SLICE}")
-    writer = sliced.repartition(database.connections, SLICE).write
-    writer = writer.options(truncate=True, batchsize=ROWS_PER_INSERT)
+    writer = rows.repartition(database.connections).write.options(truncate=True, batchsize=ROWS_PER_CALL)
     for _ in range(WRITE_ATTEMPTS):
         writer.jdbc(database.url, table, mode="overwrite", properties=dict(database.properties))
         found = _count(rows.sparkSession, database, table)
@@ -45,23 +46,27 @@ def replace_rows(rows: DataFrame, database: Database, table: str) -> int:
     raise RuntimeError(f"{table} holds {found} rows after writing {expected}")
 
 
-def scan_table(
-    spark: SparkSession,
-    database: Database,
-    table: str,
-    split_by: str = SLICE,
-    bounds: tuple[int, int] = (0, SLICES),
-) -> DataFrame:
-    """All rows of a table, read in parallel by ranges of the integer column ``split_by``.
+def scan_table(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
+    """All rows of a table, read in parallel by even ranges of the integer or date column ``split_by``.
 
-    ``bounds`` only places the cuts: rows outside them, and rows with a null, are read too.
+    The database is asked for the column's extremes. Rows with a null in it are read too.
     """
-    rows = spark.read.jdbc(
-        database.url, table, split_by, *bounds, database.connections, properties=dict(database.properties)
-    )
-    return rows.drop(SLICE)
+    reader, properties = spark.read.option("fetchsize", ROWS_PER_CALL), dict(database.properties)
+    whole = reader.jdbc(database.url, table, properties=properties)
+    column = {name.lower(): name for name in whole.columns}[split_by.lower()]
+    dialect = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url)
+    quoted = dialect.quoteIdentifier(column)
+    lowest, highest = _aggregate(spark, database, table, f"MIN({quoted}) AS lowest, MAX({quoted}) AS highest")
+    if lowest is None:
+        return whole
+    ranges = {"lowerBound": str(lowest), "upperBound": str(highest), "numPartitions": database.connections}
+    return reader.options(partitionColumn=column, **ranges).jdbc(database.url, table, properties=properties)
 
 
 def _count(spark: SparkSession, database: Database, table: str) -> int:
-    query = f"(SELECT COUNT(*) AS row_count FROM {table}) counted"
-    return int(spark.read.jdbc(database.url, query, properties=dict(database.properties)).first()[0])
+    return int(_aggregate(spark, database, table, "COUNT(*) AS row_count")[0])
+
+
+def _aggregate(spark: SparkSession, database: Database, table: str, figures: str) -> Row:
+    query = f"(SELECT {figures} FROM {table}) figures"
+    return spark.read.jdbc(database.url, query, properties=dict(database.properties)).first()

@@ -53,13 +53,12 @@ def materialize_apart(rows: DataFrame, label: str, flag: str) -> DataFrame:
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """Remove what the enclosed work materializes when it ends, so that a long-running job piles nothing up."""
     shared = _shared_folder(spark)
-    files = Files(spark, shared)
-    outer = _step_folder.set(files.new_path(shared, "tallyhouse-step"))
-    try:
-        yield
-    finally:
-        _step_folder.reset(outer)
-        files.remove_own_folders(shared)
+    with Files(spark, shared).own_folder(shared, "tallyhouse-step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def _intermediate_path(spark: SparkSession, label: str) -> str:

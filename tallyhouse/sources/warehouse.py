@@ -1,41 +1,40 @@
-"""Warehouse tables as Parquet folders that are written once and then published.
+"""Warehouse tables as plain Parquet folders, which any reader can open by their path::
 
-Overwriting Parquet in place destroys a table when the job stops halfway or reads what it replaces.
-So every write goes to a new folder, and only then a small numbered file names the folders that make
-up the table. Readers see the old table or the new one, never a mix::
+    <warehouse>/<layer>/<table>/*.parquet
+    <warehouse>/<layer>/<table>/on_date_day=2018-01-31/*.parquet
 
-    <warehouse>/<layer>/<table>/data/<id>/...parquet
-    <warehouse>/<layer>/<table>/versions/<number>.json
-
-A table has one writer at a time. What an earlier run wrote is never deleted here;
-:meth:`Table.superseded` lists what a retention policy may remove. Jobs touch storage only through
-:class:`Table`, so on a platform with a transactional table format this is the one class to adapt.
+Every change is written aside and then published, so a stopped job leaves a table as it was. The files
+that a change replaces go to ``<warehouse>/replaced``, for a retention policy to deal with.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import ddl
 from tallyhouse.sources.files import Files
+from tallyhouse.sources.publish import Publisher
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.spec import Partitioning, TableSpec
 
 Notes = Mapping[str, Any]
 Days = Iterable[date | None]
 
-MOST_FOLDERS_PER_PART = 256
+# The one note that describes the rows as they are, and so is gone after the next change.
+STATE = "state"
 
-_PART = "part"
-_WHOLE = "all"
+_NOTES = "_notes.json"
+# A file without rows, which gives even an empty table its columns. A partitioned table has a part for it.
+_COLUMNS, _COLUMNS_LABEL = "columns.parquet", "none"
 
 
 class MissingTableError(LookupError):
@@ -56,7 +55,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        """The table of that name. ``partitioning`` applies if the table is still to be created."""
+        """The table of that name. ``partitioning`` applies whenever the whole table is written."""
         return Table(self, name, partitioning)
 
     def declared(self, spec: TableSpec) -> Table:
@@ -67,58 +66,57 @@ class Warehouse:
         return table
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict[str, Any] | None = None
-    partitioning: dict[str, Any] | None = None
-    parts: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
 class Table:
-    """One stored table. Every change is all or nothing.
+    """One stored table, with one writer at a time.
 
-    ``notes`` are published together with the rows of a change. Jobs record in them what the change
-    did, which lets a restart tell for certain whether it took place.
+    ``notes`` are published together with the rows of a change, and stay until a later change gives the
+    same key. Jobs record in them what they have done, so that a restart can tell for certain.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, partitioning: Partitioning | None) -> None:
         self.name = name
         self.folder = f"{warehouse.folder}/{name.replace('.', '/')}"
-        self._spark = warehouse.spark
-        self._files = warehouse.files
-        self._wanted_partitioning = partitioning
+        self._spark, self._files, self._wanted_partitioning = warehouse.spark, warehouse.files, partitioning
+        self._publisher = Publisher(self._files, self.folder, f"{warehouse.folder}/replaced/{name}")
 
     def exists(self) -> bool:
-        return self._current().schema is not None
+        self._publisher.finish()
+        return self._files.exists(self.folder)
 
     def is_blank(self) -> bool:
-        """Whether the table has no files, which spares a first load the comparison with it."""
-        return not any(self._current().parts.values())
+        """Whether no rows were ever written, which spares a first load the comparison with them."""
+        return not self.exists() or self._files.count(self.folder) == len([_COLUMNS, _NOTES])
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._existing().schema)
+        if not self.exists():
+            raise MissingTableError(f"there is no table {self.name} in {self.folder}")
+        columns = pa.BufferReader(self._files.read(_columns_file(self.folder, self.partitioning)))
+        return from_arrow_schema(pq.read_schema(columns), prefer_timestamp_ntz=True)
 
     @property
     def notes(self) -> dict[str, Any]:
-        """The notes of the latest change."""
-        return self._current().notes
+        return json.loads(self._files.read(f"{self.folder}/{_NOTES}")) if self.exists() else {}
 
     @property
     def partitioning(self) -> Partitioning | None:
-        return self._partitioning_of(self._current())
+        if not self.exists():
+            return self._wanted_partitioning
+        parts = self._files.matching(self.folder, f"*={_COLUMNS_LABEL}")
+        return Partitioning.of_folder(parts[0]) if parts else None
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """The rows as they are now, or only the parts that hold ``days``. Later changes don't show."""
-        version = self._existing()
-        return self._scan(version, self._labels(version, days))
+        """All rows, or only the parts that hold ``days``. Use the result before those parts are replaced."""
+        reader = self._spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        if days is None or not (partitioning := self.partitioning):
+            return reader.parquet(self.folder)
+        parts = (f"{self.folder}/{part}" for part in sorted(set(map(partitioning.folder, days))))
+        return reader.parquet(*filter(self._files.exists, parts))
 
     def missing_days(self, days: Iterable[date]) -> list[date]:
-        """Those of ``days`` that were never written. A day written without rows is not missing."""
-        version = self._current()
-        return [day for day in days if not version.parts.keys() & self._labels(version, [day])]
+        """Those of ``days`` whose part was never written. A day written without rows is not missing."""
+        partitioning = self.partitioning
+        return [day for day in days if not self._files.exists(f"{self.folder}/{partitioning.folder(day)}")]
 
     def days_of(self, rows: DataFrame) -> list[date | None] | None:
         """The distinct dates that place ``rows`` in this table's parts; None if it is not partitioned."""
@@ -127,130 +125,66 @@ class Table:
         return None
 
     def create(self, schema: StructType) -> None:
-        """Make the table empty, with these columns, whether or not it exists."""
-        self._publish(self._current(), schema, {})
-
-    def adopt(self, path: str, schema: StructType) -> None:
-        """Make existing Parquet files the table's rows without copying them. They are never changed."""
-        version = self._current()
-        if self._partitioning_of(version):
-            raise ValueError(f"{self.name} is partitioned, so its rows must be written, not adopted")
-        self._publish(version, schema, {_WHOLE: [Files(self._spark, path).qualify(path)]})
+        """Make the table empty, with these columns and no notes, whether or not it exists."""
+        partitioning = self._wanted_partitioning or self.partitioning
+        with self._publisher.change() as draft:
+            self._write_columns(draft, schema, partitioning)
+            self._files.write(f"{draft}/{_NOTES}", b"{}")
 
     def replace(self, rows: DataFrame, days: Days | None = None, notes: Notes | None = None) -> None:
         """Replace all rows, or only the parts that hold ``days``; such a part without rows ends empty."""
-        version = self._current()
         if days is None:
-            self._publish(version, rows.schema, self._write(version, rows), notes)
-            return
-        if not self._partitioning_of(version):
+            self._change(rows, self._wanted_partitioning or self.partitioning, notes, is_whole=True)
+        elif partitioning := self.partitioning:
+            self._change(rows, partitioning, notes, not self.exists(), set(map(partitioning.folder, days)))
+        else:
             raise ValueError(f"{self.name} is not stored by date, so single days of it cannot be replaced")
-        self._check_columns(version, rows)
-        emptied = {label: [] for label in self._labels(version, days)}
-        written = self._write(version, rows, len(emptied) == 1)
-        if strays := sorted(written.keys() - emptied.keys()):
-            raise ValueError(f"rows for {self.name} lie outside the days being replaced: {strays}")
-        self._publish(version, rows.schema, {**version.parts, **emptied, **written}, notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows. Parts that many appends have left in small pieces are rewritten on the way."""
-        version = self._current()
-        self._check_columns(version, rows)
-        parts = {label: folders for label, folders in version.parts.items() if len(folders) < MOST_FOLDERS_PER_PART}
-        if scattered := version.parts.keys() - parts.keys():
-            rows = rows.unionByName(self._scan(version, scattered))
-        for label, folders in self._write(version, rows).items():
-            parts[label] = parts.get(label, []) + folders
-        self._publish(version, rows.schema, parts, notes)
+        self._change(rows, self.partitioning, notes, is_whole=not self.exists())
 
     def drop(self) -> None:
-        """Make the table cease to exist, and free the data that this run wrote for it.
-
-        Dropping a missing table is no error.
-        """
-        version = self._current()
-        if version.schema is not None:
-            self._save(_Version(version.number + 1))
-        self._files.remove_own_folders(f"{self.folder}/data")
-
-    def superseded(self) -> list[str]:
-        """Data folders that the table does not use: replaced rows and unfinished writes.
-
-        A write that is still running is unfinished too, so ask while no job changes the table.
-        """
-        in_use = {folder.partition("/")[0] for part in self._current().parts.values() for folder in part}
-        return [self._locate(name) for name in self._files.names(f"{self.folder}/data") if name not in in_use]
-
-    def _current(self) -> _Version:
-        """The latest version. Their numbers have no gaps, so it is found without listing them all."""
-
-        def is_unused(number: int) -> bool:
-            return not self._files.exists(self._version_file(number))
-
-        beyond = 1
-        while not is_unused(beyond):
-            beyond *= 2
-        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
-        return _Version(**json.loads(self._files.read_text(self._version_file(latest)))) if latest else _Version()
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.folder}/versions/{number:010}.json"
-
-    def _existing(self) -> _Version:
-        version = self._current()
-        if version.schema is None:
-            raise MissingTableError(f"there is no table {self.name} in {self.folder}")
-        return version
-
-    def _partitioning_of(self, version: _Version) -> Partitioning | None:
-        if version.schema is None:
-            return self._wanted_partitioning
-        return Partitioning(**version.partitioning) if version.partitioning else None
-
-    def _labels(self, version: _Version, days: Days | None) -> list[str]:
-        partitioning = self._partitioning_of(version)
-        if days is None or partitioning is None:
-            return sorted(version.parts)
-        return sorted({partitioning.label(day) for day in days})
-
-    def _scan(self, version: _Version, labels: Iterable[str]) -> DataFrame:
-        paths = [self._locate(folder) for label in labels for folder in version.parts.get(label, [])]
-        reader = self._spark.read.schema(StructType.fromJson(version.schema))
-        return reader.option("recursiveFileLookup", True).parquet(*paths)
-
-    def _locate(self, folder: str) -> str:
-        adopted = ":" in folder
-        return folder if adopted else f"{self.folder}/data/{folder}"
-
-    def _check_columns(self, version: _Version, rows: DataFrame) -> None:
-        stored = version.schema and StructType.fromJson(version.schema).simpleString()
-        if stored and stored != rows.schema.simpleString():
+        """Make the table cease to exist. Dropping a missing table is no error."""
+        if self.exists():
+            with self._publisher.change():
+                pass
+
+    def _change(
+        self,
+        rows: DataFrame,
+        partitioning: Partitioning | None,
+        notes: Notes | None,
+        is_whole: bool,
+        parts: set[str] | None = None,
+    ) -> None:
+        if not is_whole and (stored := self.schema.simpleString()) != rows.schema.simpleString():
             raise ValueError(f"{self.name} holds {stored}, not {rows.schema.simpleString()}")
-
-    def _write(self, version: _Version, rows: DataFrame, is_one_part: bool = False) -> dict[str, list[str]]:
-        path = self._files.new_path(f"{self.folder}/data", "rows")
-        folder = path.rpartition("/")[2]
-        partitioning = self._partitioning_of(version)
+        with self._publisher.change(None if is_whole else [*(parts or ()), _NOTES]) as draft:
+            self._write(draft, rows, partitioning, parts is not None and len(parts) == 1)
+            if parts is not None:
+                if strays := sorted(set(self._files.names(draft)) - parts):
+                    raise ValueError(f"rows for {self.name} lie outside the days being replaced: {strays}")
+                for part in parts:
+                    self._files.make_folder(f"{draft}/{part}")
+            if is_whole:
+                self._write_columns(draft, rows.schema, partitioning)
+            self._files.write(f"{draft}/{_NOTES}", json.dumps({**self.notes, STATE: None, **(notes or {})}).encode())
+
+    def _write(self, draft: str, rows: DataFrame, partitioning: Partitioning | None, is_one_part: bool) -> None:
         if partitioning is None:
-            rows.write.parquet(path)
-            return {_WHOLE: [folder]}
-        # Every task writing every day would leave tiny files. Rebalancing gathers a quiet day in one file and
-        # spreads a busy one over many tasks. Months are few and need no shuffle: sorted files let readers skip days.
-        if partitioning.is_daily and not is_one_part:
-            rows = rows.hint("rebalance", partitioning.column)
-        labelled = rows.selectExpr("*", f"{partitioning.label_sql} AS {_PART}")
-        labelled.sortWithinPartitions(_PART, partitioning.column).write.partitionBy(_PART).parquet(path)
-        return {name.partition("=")[2]: [f"{folder}/{name}"] for name in self._files.names(path)}
-
-    def _publish(
-        self, after: _Version, schema: StructType, parts: dict[str, list[str]], notes: Notes | None = None
-    ) -> None:
-        partitioning = self._partitioning_of(after)
-        layout = asdict(partitioning) if partitioning else None
-        self._save(_Version(after.number + 1, schema.jsonValue(), layout, parts, dict(notes or {})))
+            rows.write.parquet(draft)
+            return
+        labelled = rows.selectExpr("*", f"{partitioning.label_sql} AS {partitioning.name}")
+        # Every task writing every part would leave tiny files. Rebalancing gathers a quiet part in one file
+        # and spreads a busy one over many tasks. Within a month, sorted files let readers skip days.
+        gathered = labelled if is_one_part else labelled.hint("rebalance", partitioning.name)
+        in_order = gathered.sortWithinPartitions(partitioning.name, partitioning.column)
+        in_order.write.partitionBy(partitioning.name).parquet(draft)
 
-    def _save(self, version: _Version) -> None:
-        self._files.publish(self._version_file(version.number), json.dumps(asdict(version)).encode())
+    def _write_columns(self, draft: str, schema: StructType, partitioning: Partitioning | None) -> None:
+        content = pa.BufferOutputStream()
+        pq.write_table(to_arrow_schema(schema.toNullable()).empty_table(), content)
+        self._files.write(_columns_file(draft, partitioning), content.getvalue().to_pybytes())
 
 
 def copy_table(warehouse: Warehouse, source: str, target: str) -> Table:
@@ -266,8 +200,12 @@ def clone_empty(warehouse: Warehouse, source: str, target: str) -> Table:
     if source == target:
         raise ValueError(f"cloning {source} onto itself would empty it")
     original = warehouse.table(source)
-    schema = original.schema
+    no_rows = original.read().limit(0)
     clone = warehouse.table(target, original.partitioning)
     clone.drop()
-    clone.create(schema)
+    clone.replace(no_rows)
     return clone
+
+
+def _columns_file(folder: str, partitioning: Partitioning | None) -> str:
+    return f"{folder}/{partitioning.name}={_COLUMNS_LABEL}/{_COLUMNS}" if partitioning else f"{folder}/{_COLUMNS}"

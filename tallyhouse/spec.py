@@ -37,31 +37,37 @@ class Field:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Splits a stored table by a date column. A part's label is the start of the ISO date."""
+    """Splits a stored table by the ``day`` or ``month`` of a date, into folders like ``on_date_month=2018-01``."""
 
     column: str
-    label_length: int
+    unit: str
 
     UNDATED = "undated"
+    LABEL_LENGTHS = {"day": len("yyyy-MM-dd"), "month": len("yyyy-MM")}
 
     @classmethod
     def by_day(cls, column: str) -> Partitioning:
-        return cls(column, len("yyyy-MM-dd"))
+        return cls(column, "day")
 
     @classmethod
     def by_month(cls, column: str) -> Partitioning:
-        return cls(column, len("yyyy-MM"))
+        return cls(column, "month")
+
+    @classmethod
+    def of_folder(cls, folder: str) -> Partitioning:
+        return cls(*folder.partition("=")[0].rsplit("_", 1))
 
     @property
-    def is_daily(self) -> bool:
-        return self == Partitioning.by_day(self.column)
+    def name(self) -> str:
+        """The partition column. The date itself stays in the files."""
+        return f"{self.column}_{self.unit}"
 
-    def label(self, day: date | None) -> str:
-        return day.isoformat()[: self.label_length] if day else self.UNDATED
+    def folder(self, day: date | None) -> str:
+        return f"{self.name}={day.isoformat()[: self.LABEL_LENGTHS[self.unit]] if day else self.UNDATED}"
 
     @property
     def label_sql(self) -> str:
-        return f"coalesce(left(CAST({self.column} AS STRING), {self.label_length}), '{self.UNDATED}')"
+        return f"coalesce(left(CAST({self.column} AS STRING), {self.LABEL_LENGTHS[self.unit]}), '{self.UNDATED}')"
 
 
 @dataclass(frozen=True)

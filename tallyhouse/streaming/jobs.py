@@ -46,7 +46,7 @@ def load_postings(postings: DataFrame, warehouse: Warehouse, every: str | None =
 
     def handle(batch: Batch) -> None:
         quarantine(warehouse, POSTINGS, rejected_postings(batch.rows))
-        table.append(not_yet_stored(table, clean_postings(batch.rows)))
+        table.append(not_yet_stored(table, clean_postings(batch.rows), same_time="booked_at"))
 
     return consume(postings, warehouse, "load_postings", handle, every)
 
@@ -56,7 +56,7 @@ def keep_turnover_current(postings: DataFrame, warehouse: Warehouse, every: str
     mart, counted = warehouse.declared(specs.LIVE_TURNOVER), warehouse.declared(specs.COUNTED_POSTINGS)
 
     def handle(batch: Batch) -> None:
-        fresh = not_yet_stored(counted, clean_postings(batch.rows))
+        fresh = not_yet_stored(counted, clean_postings(batch.rows), same_time="booked_at")
         counted.append(fresh.select("*", *named(batch_id=literal(batch.id))))
         # A replay finds nothing fresh, but the postings that the stopped attempt stored carry its id.
         if not batch.is_in(mart):
@@ -91,10 +91,7 @@ def monitor_ledger_activity(
 
 
 def merge_accounts(deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert whole account deliveries in whatever order they land; the latest ``load_date`` wins.
-
-    Conflicting rows are recognised within a batch, so a batch limit must not cut a delivery in two.
-    """
+    """Upsert whole account deliveries in whatever order they land; the latest ``load_date`` wins."""
     table = warehouse.declared(specs.LIVE_ACCOUNTS)
 
     def latest(stored: DataFrame | None, accepted: DataFrame) -> DataFrame:
@@ -135,13 +132,11 @@ def admit_clients(clients: DataFrame, warehouse: Warehouse, every: str | None =
 
 
 def _breaks_completed_by(arrived: DataFrame, seen: Table) -> DataFrame:
-    """The distinct breaks among the arrived rows, and between them and the neighbouring days seen before."""
-    among_arrived = distinct_breaks(arrived, arrived)
+    """The distinct breaks that an arrived row makes with another one, or with a neighbouring day seen before."""
     if seen.is_blank():
-        return among_arrived.select(*PAIR_COLUMNS)
+        return distinct_breaks(arrived, arrived).select(*PAIR_COLUMNS)
     around = "explode(array(effective_date - 1, effective_date + 1)) AS effective_date"
     wanted = arrived.selectExpr("account_rk", around)
-    neighbours = match_keys(read_same_days(seen, wanted), wanted, DAY).hint("rebalance")
-    found = stack([among_arrived, distinct_breaks(neighbours, arrived), distinct_breaks(arrived, neighbours)])
-    # Spark splits a join's hot key only if the next step shuffles anyway, which the hints ensure.
-    return found.select(*PAIR_COLUMNS).hint("rebalance").distinct()
+    neighbours = materialize(match_keys(read_same_days(seen, wanted), wanted, DAY), "neighbours")
+    found = stack([distinct_breaks(stack([neighbours, arrived]), arrived), distinct_breaks(arrived, neighbours)])
+    return found.select(*PAIR_COLUMNS).distinct()

@@ -9,7 +9,7 @@ BALANCE_HEADER = "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n"
 
 
 def write_ledger_feeds(folder: Path) -> Path:
-    """Account 1 is active and in home currency; account 2 is passive, in a currency with rate 2."""
+    """Account 1 is active and in home currency; account 2 is passive, at rate 2. No chart is delivered."""
     write_file(
         folder / "ft_posting_f/extract.csv",
         POSTING_HEADER
@@ -32,6 +32,7 @@ def write_ledger_feeds(folder: Path) -> Path:
     for table, text in deliveries.items():
         encoding = "latin-1" if table == "md_currency_d" else "utf-8"
         write_file(folder / table / "load_date=2018-01-01/a.csv", text, encoding)
+    (folder / "md_ledger_account_s").mkdir()
     return folder
 
 

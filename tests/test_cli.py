@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.cli import main
 from tests.feeds import write_ledger_feeds, write_loan_feeds
-from tests.support import bag
+from tests.support import bag, frame, jan, session_settings
 
 
 @pytest.fixture
@@ -17,7 +17,8 @@ def run(spark, warehouse, capsys):
 
 
 def test_from_feeds_to_an_exported_and_reimported_form(warehouse, run, tmp_path):
-    assert "ft_posting_f" in run("load-ledger", "--feeds", write_ledger_feeds(tmp_path / "feeds"))
+    feeds = write_ledger_feeds(tmp_path / "feeds")
+    assert "ft_posting_f" in run("load-ledger", "--feeds", feeds, "--single-line", "ft_posting_f")
     assert "240.00" in run("close", "--report-date", "2018-02-01")
     run("reload-turnover", "--first", "2018-01-02")
     run("roll-balances", "--first", "2018-02-01")
@@ -25,7 +26,6 @@ def test_from_feeds_to_an_exported_and_reimported_form(warehouse, run, tmp_path)
     assert run("import-csv", "--path", run("export-csv", "--output", tmp_path / "outbox")) == "4"
     assert bag(warehouse.table("dm.dm_f101_round_f_v2").read()) == bag(warehouse.table("dm.dm_f101_round_f").read())
     assert "116.00" in run("show", "--name", "dm.dm_account_balance_f")
-    assert len(run("superseded", "--name", "dm.dm_f101_round_f").splitlines()) == 1
     assert "fill_form_101" in run("log")
 
 
@@ -39,14 +39,42 @@ def test_loan_side_jobs_on_adopted_tables(warehouse, run, tmp_path, sample_dir):
     assert warehouse.table("dm.client").read().count() < clients
     run("repair-balances")
     assert bag(warehouse.table("rd.account_balance").read()) != balances
+    with pytest.raises(ValueError, match="undo that repair first"):
+        run("repair-balances", "--trust", "opening")
     run("undo-repair")
     assert bag(warehouse.table("rd.account_balance").read()) == balances
 
 
 def test_streams_and_reports_run_on_a_folder_of_extracts(warehouse, run, sample_dir):
-    run("stream", "--job", "breaks", "--extracts", sample_dir, "--batch-bytes", 1_000_000)
+    run("stream", "--job", "breaks", "--extracts", sample_dir)
     run("report", "--query", "balances.breaks_trust_closing", "--extracts", sample_dir)
     listed = warehouse.table("reports.breaks_trust_closing").read().drop("correct_sum").distinct()
     assert bag(warehouse.table("live.balance_break_alerts").read()) == bag(listed) != bag([])
     with pytest.raises(SystemExit):
         run("report", "--query", "balances.no_such_query", "--extracts", sample_dir)
+
+
+def test_stored_balances_are_checked_and_repaired_towards_the_chosen_side(spark, warehouse, run):
+    days = [(1, jan(1), 0, 100), (1, jan(2), 90, 120), (2, jan(1), 5, 5), (2, jan(1), 5, 6)]
+    balances = warehouse.table("rd.account_balance")
+    balances.replace(frame(spark, "rd_account_balance", days))
+    warehouse.table("rd.account").replace(frame(spark, "rd_account", []))
+    warehouse.table("dm.dict_currency").replace(frame(spark, "currency_cd string, currency_name string", []))
+
+    shown = run("show", "--name", balances.name, "--key", "account_rk=1", "effective_date=2018-01-02")
+    assert "120.00" in shown and "2018-01-01" not in shown
+    run("duplicates", "--name", balances.name, "--columns", "account_rk", "effective_date")
+    assert bag(warehouse.table("reports.duplicates").read()) == bag([(2, jan(1), 2)])
+    run("breaks", "--trust", "opening")
+    assert bag(warehouse.table("reports.balance_breaks").read()) == bag([(1, jan(1), 100, jan(2), 90, 90)])
+    run("repair-balances", "--trust", "opening")
+    assert bag(balances.read()) == bag([(1, jan(1), 0, 90), *days[1:]])
+
+
+def test_a_table_goes_to_a_database_and_back(spark, warehouse, run):
+    rows = frame(spark, "rd_account_balance", [(1, jan(1), 0, 100), (2, jan(20), None, 5), (None, None, 1, 1)])
+    warehouse.table("rd.sent").replace(rows)
+    with session_settings(spark, {"spark.tallyhouse.jdbc.url": "jdbc:derby:memory:command_line;create=true"}):
+        assert run("export-db", "--name", "rd.sent", "--db-table", "sums") == "3"
+        assert run("import-db", "--name", "rd.fetched", "--db-table", "sums", "--split-by", "effective_date") == "3"
+    assert bag(warehouse.table("rd.fetched").read()) == bag(rows)

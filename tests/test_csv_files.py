@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from tests.awkward import TEXTS
 from tests.support import bag, frame, jan, session_settings, write_file
 
 CP1251 = Dialect(",", "cp1251")
-FIELDS = st.one_of(st.none(), st.text(' ,;"\\\r\n\t#a'), st.text(st.characters(min_codepoint=1, codec="utf-8")))
+FIELDS = st.one_of(st.none(), st.text(' ,;"\\\r\n\t#a\0'), st.text(st.characters(codec="utf-8")))
 
 
 def records_in(folder, encoding="utf-8"):
@@ -70,38 +71,27 @@ def test_a_typed_read_casts_the_declared_columns(spark, tmp_path):
     assert bag(read_typed(spark, path, {"id": "bigint", "day": "date"}, CP1251)) == bag([(643, jan(9)), (None, None)])
 
 
-@pytest.fixture
-def split_every_file(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "WORTH_SPLITTING_BYTES", 0)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        yield
-
-
 @pytest.mark.parametrize("dialect", [CP1251, Dialect(";")], ids=["cp1251", "utf-8"])
 @pytest.mark.parametrize("line_breaks", [False, True], ids=["single_lines", "line_breaks"])
-def test_a_large_file_is_split_between_tasks_without_harming_a_record(
-    spark, tmp_path, split_every_file, dialect, line_breaks
-):
+def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, dialect, line_breaks):
     texts = [text.encode(dialect.encoding, "replace").decode(dialect.encoding) for text in TEXTS]
-    texts += ['я"', '"\n"', "\n\n", '\n"";,\n', "я\n" * 1000]
+    texts += ['я"', '"\n"', "\n\n", '\n"";,\n', "x\ry", "я\n" * 1000]
     texts = [text for text in texts if line_breaks or text == "".join(text.splitlines())]
     records = [(one, other) for one in texts for other in texts[:-1]]
     with (tmp_path / "feed.csv").open("w", encoding=dialect.encoding, newline="") as file:
         csv.writer(file, delimiter=dialect.separator).writerows([("a", "b"), *records])
-    rows = read_by_name(spark, str(tmp_path), ["a", "b"], dialect)
-    assert bag(rows) == bag((a or None, b or None) for a, b in records)
-
-
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_quoted_carriage_return_does_not_end_a_record_of_a_large_file(spark, tmp_path, split_every_file, ending):
-    path = write_file(tmp_path / "feed.csv", f'a,b{ending}1,"x\ry"{ending}{ending}')
-    assert bag(read_by_name(spark, path, ["a", "b"], EXCHANGE)) == bag([("1", "x\ry")])
+        file.write(f'1{dialect.separator}5" disk\r\n')
+    for split_bytes in (1500, 1 << 30):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+            rows = read_by_name(spark, str(tmp_path), ["a", "b"], replace(dialect, multi_line=line_breaks))
+            assert bag(rows) == bag((a or None, b or None) for a, b in [*records, ("1", '5" disk')])
+            assert (rows.rdd.getNumPartitions() > 1) == (split_bytes == 1500 and not line_breaks)
 
 
-def test_an_unpaired_quote_in_a_large_file_fails_the_read(spark, tmp_path, split_every_file):
-    path = write_file(tmp_path / "feed.csv", 'a,b\n1,5" disk\n2,plain\n3,8" disk\n')
-    with pytest.raises(Exception, match="unpaired quote"):
-        read_by_name(spark, path, ["a", "b"], EXCHANGE).collect()
+def test_a_header_of_any_length_is_read_whole(spark, tmp_path):
+    names = ['"two\nlines"', *(f"a_rather_long_column_name_{place}" for place in range(1, 1000))]
+    path = write_file(tmp_path / "wide.csv", f"{','.join(names)}\n{','.join(map(str, range(1000)))}\n")
+    assert bag(read_by_name(spark, path, names[-1:], EXCHANGE)) == bag([("999",)])
 
 
 @given(st.lists(st.tuples(FIELDS, FIELDS), min_size=40, max_size=200))
@@ -114,15 +104,7 @@ def test_any_text_survives_export_and_import(spark, tmp_path_factory, rows):
     assert bag(record for _, *records in files for record in records) == bag((a or "", b or "") for a, b in rows)
 
 
-@pytest.mark.parametrize(
-    "text",
-    [
-        "a\0b",
-        pytest.param("a\0\nb", marks=pytest.mark.xfail(strict=True, reason="Spark's CSV parser drops this NUL")),
-        pytest.param('a\0"b', marks=pytest.mark.xfail(strict=True, reason="Spark's CSV parser drops this NUL")),
-    ],
-    ids=["alone", "with_line_break", "with_quote"],
-)
+@pytest.mark.parametrize("text", ["a\0b", "a\0\nb", 'a\0"b'], ids=["alone", "with_line_break", "with_quote"])
 def test_the_nul_character_survives_export_and_import(spark, tmp_path, text):
     folder = csv_files.export_csv(frame(spark, "id string, text string", [("1", text)]), str(tmp_path))
     assert bag(read_by_position(spark, folder, ["id", "text"])) == bag([("1", text)])

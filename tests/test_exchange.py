@@ -10,7 +10,7 @@ from tallyhouse.plans.exchange import queries
 from tallyhouse.plans.exchange.jobs import copy_name, export_table, import_table
 from tallyhouse.sources import jdbc
 from tallyhouse.sources.audit import read_audit_log
-from tallyhouse.sources.csv_files import current_export
+from tallyhouse.sources.csv_files import export_csv
 from tests.support import bag, frame, jan, write_file
 
 REPORT = "dm.report"
@@ -34,12 +34,14 @@ def test_an_export_is_plain_csv_and_a_rerun_takes_its_place(spark, warehouse, re
     first = export_table(spark, warehouse.folder, REPORT, output)
     assert exported_text(first) == 'day,name,amount\n2018-01-31,"Счёт ""А"", да",-10000000.00\n'
 
-    write_file(tmp_path / "outbox/export-000002/half-written.csv", "day,na")
-    assert current_export(spark, output) == first
+    with pytest.raises(Exception, match="halfway"):
+        export_csv(report.read().selectExpr("string(raise_error('halfway'))"), output)
+    assert "Счёт" in exported_text(first)
 
     report.replace(frame(spark, SCHEMA, [(None, "", 0)]))
-    export_table(spark, warehouse.folder, REPORT, output)
-    assert exported_text(current_export(spark, output)) == "day,name,amount\n,,0.00\n"
+    assert export_table(spark, warehouse.folder, REPORT, output) == first
+    assert exported_text(first) == "day,name,amount\n,,0.00\n"
+    assert spark.read.csv(output, header=True, recursiveFileLookup=True).count() == 1
     assert bag(read_audit_log(warehouse).select("event")) == bag([("start",), ("end",)] * 2)
 
 
@@ -71,8 +73,11 @@ def test_database_rows_are_replaced_and_scanned_back_exactly(spark):
     values = [("", 2**63 - 1, "9999999999999999.99"), (None, None, None), ("ё ", -5, "0.10"), ("ё ", -5, "0.10")]
     rows = frame(spark, "text string, id bigint, amount decimal(18,2)", values)
     assert [jdbc.replace_rows(rows, IN_PROCESS, "twice") for _ in range(2)] == [4, 4]
-    assert bag(jdbc.scan_table(spark, IN_PROCESS, "twice")) == bag(rows)
-    assert bag(jdbc.scan_table(spark, IN_PROCESS, "twice", split_by="id", bounds=(0, 100))) == bag(rows)
+    assert spark.read.jdbc(IN_PROCESS.url, "twice").columns == rows.columns
+    scanned = jdbc.scan_table(spark, IN_PROCESS, "twice", split_by="ID")
+    assert bag(scanned) == bag(rows) and scanned.rdd.getNumPartitions() == 3
+    jdbc.replace_rows(rows.limit(0), IN_PROCESS, "twice")
+    assert jdbc.scan_table(spark, IN_PROCESS, "twice", split_by="id").count() == 0
 
 
 def test_a_write_that_doubled_rows_is_done_again(spark):

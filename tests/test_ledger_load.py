@@ -1,14 +1,18 @@
 """The nightly ledger load, from CSV files that are made up for the tests."""
 
+from unittest.mock import patch
+
 import pytest
 
 from tallyhouse.operators.store import quarantine_of
 from tallyhouse.plans.loading.jobs import load_ledger_feeds
-from tallyhouse.plans.loading.specs import BALANCES, CURRENCIES, POSTINGS
-from tallyhouse.sources.audit import read_audit_log
+from tallyhouse.plans.loading.specs import ACCOUNTS, BALANCES, CURRENCIES, DELIVERED_TABLES, POSTINGS
+from tallyhouse.sources.audit import AuditLog, read_audit_log
 from tallyhouse.sources.csv_files import FeedLayoutError
+from tallyhouse.sources.extracts import stream_extract
+from tallyhouse.streaming.jobs import load_postings
 from tests.feeds import BALANCE_HEADER, POSTING_HEADER, write_ledger_feeds
-from tests.support import bag, stopped_before_publishing, tuples, write_file
+from tests.support import Stopped, at, bag, jan, stopped_before_publishing, tuples, write_extracts, write_file
 
 TOTALS = [
     ("ft_posting_f", 5, 1, 2, 2, 2),
@@ -71,7 +75,68 @@ def test_identical_postings_can_be_kept_as_separate_payments(spark, warehouse, f
 def test_a_late_delivery_is_refused_once_the_files_of_newer_ones_are_gone(spark, warehouse, load, tmp_path):
     load()
     next_night = tmp_path / "next night"
+    for spec in DELIVERED_TABLES:
+        (next_night / spec.table).mkdir(parents=True)
     write_file(next_night / "ft_posting_f/extract.csv", POSTING_HEADER)
     write_file(next_night / "ft_balance_f/load_date=2017-12-31/a.csv", BALANCE_HEADER + "31.12.2017;1;1;0\n")
     with pytest.raises(FeedLayoutError, match="2018-01-01"):
         load_ledger_feeds(spark, str(next_night), warehouse.folder)
+
+
+def test_flat_files_load_like_deliveries_and_a_missing_feed_fails_the_job(spark, warehouse, feeds, tmp_path):
+    flat = tmp_path / "flat"
+    for number, path in enumerate(sorted(feeds.rglob("*.csv"))):
+        table = path.relative_to(feeds).parts[0]
+        write_file(flat / (f"{table}.csv" if number % 2 else f"{table}/a.csv"), path.read_text("latin-1"), "latin-1")
+    with pytest.raises(FeedLayoutError, match="md_ledger_account_s"):
+        load_ledger_feeds(spark, str(flat), warehouse.folder)
+    assert not warehouse.table(POSTINGS.name).exists()
+
+    (flat / "md_ledger_account_s").mkdir()
+    assert bag(load_ledger_feeds(spark, str(flat), warehouse.folder)) == bag(TOTALS)
+    (flat / "md_ledger_account_s/2018-01-01").mkdir()
+    with pytest.raises(FeedLayoutError, match="is not named like"):
+        load_ledger_feeds(spark, str(flat), warehouse.folder)
+
+
+def test_payments_that_differ_only_in_an_undeclared_column_are_both_loaded(feeds, load):
+    payment = "02-01-2018;2;1;10;20;2018-01-02T10:00:00Z"
+    write_file(feeds / "ft_posting_f/extract.csv", f"DOC_NO;{POSTING_HEADER}1;{payment}\n2;{payment}\n")
+    write_file(feeds / "ft_posting_f/resent.csv", f"{POSTING_HEADER.strip()};DOC_NO\n{payment};2\n")
+    assert ("ft_posting_f", 3, 1, 0, 2, 2) in load()
+
+
+def test_a_restart_writes_the_end_rows_of_loads_that_had_finished(warehouse, load):
+    end = AuditLog.end
+
+    def stop_before_logging(log, task, *arguments, **counts):
+        if task.startswith("insert_ft_"):
+            raise Stopped
+        end(log, task, *arguments, **counts)
+
+    with patch.object(AuditLog, "end", stop_before_logging), pytest.raises(Stopped):
+        load("stopped")
+    assert load() == load() == bag(TOTALS)
+    ended = read_audit_log(warehouse).where("event = 'end' AND startswith(task_id, 'insert_ft_')")
+    assert bag(ended.select("run_id", "load_date", "rows_read")) == bag([("stopped", None, 5), ("stopped", jan(1), 4)])
+
+
+def test_streamed_postings_outlast_a_load_of_the_unchanged_extract_and_leave_other_days_alone(
+    spark, warehouse, load, tmp_path
+):
+    load()
+    postings = warehouse.table(POSTINGS.name)
+    other_day = postings.read([jan(2)]).inputFiles()
+    inbox = write_extracts(tmp_path / "inbox", {POSTINGS.table: [("09-01-2018", 1, 2, 7, 7, at(9))]})
+    load_postings(stream_extract(spark, inbox, POSTINGS.table), warehouse).awaitTermination()
+    assert ("ft_posting_f", 5, 1, 2, 2, 3) in load()
+    assert postings.read([jan(2)]).inputFiles() == other_day
+
+
+def test_an_account_delivery_rewrites_only_the_months_of_its_versions(warehouse, feeds, load):
+    load()
+    accounts, first = warehouse.table(ACCOUNTS.name), feeds / "md_account_d/load_date=2018-01-01/a.csv"
+    before = set(accounts.read().inputFiles())
+    write_file(feeds / "md_account_d/load_date=2018-02-01/a.csv", first.read_text().replace("2017-01-01", "2018-01-20"))
+    assert ("md_account_d", 4, 0, 0, 4, 4) in load()
+    assert before < set(accounts.read().inputFiles())

@@ -2,8 +2,10 @@
 
 import pytest
 
+from tallyhouse.operators.conform import conform
 from tallyhouse.operators.store import quarantine_of
 from tallyhouse.plans.loans import jobs
+from tallyhouse.plans.loans.refill import Refill
 from tallyhouse.plans.loans.specs import CURRENCY_NAMES, DEALS, HOLIDAYS, PRODUCTS
 from tests.feeds import write_loan_feeds
 from tests.support import bag, frame, jan, stopped_before_publishing
@@ -63,3 +65,19 @@ def test_a_partial_rebuild_rewrites_only_changed_periods_and_ends_equal_to_a_ful
     assert bag(report) == bag([(jan(1), 2, 2, 0, 0), (jan(5), 1, 0, 0, 1), (jan(9), 0, 1, 1, 0)])
     assert mart.read([jan(1)]).inputFiles() == unchanged
     assert bag(mart.read()) == bag(jobs.current_mart_rows(warehouse))
+
+
+def test_a_later_refill_leaves_unfed_periods_alone_unless_repeated_keys_may_have_crept_in(warehouse, refill):
+    refill()
+    stored = warehouse.table(DEALS.name)
+    unfed = stored.read([jan(5)]).inputFiles()
+    refill()
+    assert stored.read([jan(5)]).inputFiles() == unfed
+    stored.append(stored.read())
+    assert refill() == bag(REFILLED)
+
+
+def test_a_full_reload_drops_the_stored_keys_that_the_feed_lacks(spark, warehouse, refill):
+    stored, feed = warehouse.table(DEALS.name).read(), conform(deals(spark, (1, "fed", jan(1))), DEALS.types)
+    assert stored.where("deal_rk = 2").count() == 2
+    assert bag(jobs.reload_from_feed(warehouse, Refill(DEALS, stored, feed)).read().select("deal_rk")) == bag([(1,)])

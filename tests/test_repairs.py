@@ -8,7 +8,7 @@ from tallyhouse.plans.balances import jobs
 from tallyhouse.plans.balances.breaks import Trust, broken_days, list_breaks, repair, repair_keeping_movements
 from tallyhouse.plans.clients.jobs import CLIENT_MART, clean_client_mart
 from tallyhouse.plans.loans.specs import CURRENCY_NAMES
-from tallyhouse.sources.extracts import adopt_extract, read_extract
+from tallyhouse.sources.extracts import read_extract, store_extract
 from tests.support import bag, frame, jan, stopped_before_publishing, tuples
 
 # Days 2 and 3 open with a break. Day 5 follows a gap, and day 6 has no opening sum.
@@ -69,7 +69,7 @@ def test_a_stopped_repair_job_can_be_rerun_and_undone_without_losing_the_origina
 
 
 def test_a_stopped_client_clean_up_changes_nothing_and_neither_does_a_second_one(spark, warehouse, awkward_dir):
-    mart = adopt_extract(warehouse, awkward_dir, "dm_client", CLIENT_MART)
+    mart = store_extract(warehouse, awkward_dir, "dm_client", CLIENT_MART)
     before = bag(mart.read())
     with stopped_before_publishing(CLIENT_MART):
         clean_client_mart(spark, warehouse.folder)

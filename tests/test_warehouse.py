@@ -3,13 +3,14 @@
 from pathlib import Path
 from unittest.mock import patch
 
+import duckdb
 import pytest
-from pyspark.sql.types import StructType
 
 from tallyhouse import Warehouse
 from tallyhouse.sources import scratch
 from tallyhouse.sources.audit import AuditLog, read_audit_log
-from tallyhouse.sources.warehouse import MissingTableError, Table, clone_empty, copy_table
+from tallyhouse.sources.files import Files
+from tallyhouse.sources.warehouse import STATE, MissingTableError, clone_empty, copy_table
 from tallyhouse.spec import Partitioning
 from tests.support import Stopped, bag, frame, jan, stopped_before_publishing
 
@@ -27,7 +28,6 @@ def test_a_table_can_be_replaced_by_rows_computed_from_itself(daily):
     before = daily.read()
     daily.replace(before.where("value > 2"))
     assert bag(daily.read()) == bag([(jan(3), 3), (None, 4)])
-    assert before.count() == 4
 
 
 def test_failed_and_stopped_writes_leave_the_table_intact(daily):
@@ -60,32 +60,34 @@ def test_the_files_of_a_month_are_in_day_order(spark, warehouse):
     assert [row.value for row in table.read([jan(15)]).collect()] == list(range(1, 32))
 
 
-def test_a_second_writer_fails_instead_of_overwriting_the_first(spark, daily):
-    write = Table._write
+def test_any_parquet_reader_can_open_a_table_by_its_path(spark, daily):
+    daily.replace(frame(spark, SCHEMA, [(jan(2), 20)]), [jan(2), jan(3)])
+    daily.append(frame(spark, SCHEMA, [(jan(1), 10)]))
+    expected = bag([(jan(1), 1), (jan(1), 10), (jan(2), 20), (None, 4)])
+    assert bag(spark.read.parquet(daily.folder).select("day", "value")) == expected
+    assert bag(duckdb.sql(f"SELECT day, value FROM '{daily.folder}/**/*.parquet'").fetchall()) == expected
 
-    def write_while_another_writer_publishes(table, *args):
-        daily.create(daily.schema)
-        return write(table, *args)
 
-    with patch.object(Table, "_write", write_while_another_writer_publishes), pytest.raises(FileExistsError):
-        daily.append(frame(spark, SCHEMA, [(jan(1), 9)]))
-    assert daily.read().count() == 0
+@pytest.mark.parametrize("moves", range(8))
+def test_a_publish_that_is_stopped_after_any_move_shows_all_of_the_change_or_none(spark, daily, moves):
+    before, move, allowed = bag(daily.read()), Files.move, iter(range(moves))
 
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise Stopped
+        move(*arguments)
 
-def test_the_latest_of_many_versions_is_found(warehouse):
-    table = warehouse.table("dm.changing")
-    for number in range(1, 20):
-        table.create(StructType.fromDDL(f"column{number} int"))
-        assert table.schema.names == [f"column{number}"]
+    with patch.object(Files, "move", move_or_stop), pytest.raises(Stopped):
+        daily.replace(frame(spark, SCHEMA, [(jan(2), 20)]), [jan(2), jan(3)], {"done": True})
+    expected = (bag([(jan(1), 1), (jan(2), 20), (None, 4)]), True) if moves else (before, None)
+    assert (bag(daily.read()), daily.notes.get("done")) == expected
 
 
-def test_appends_gather_a_part_that_lies_in_many_pieces(spark, daily, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.warehouse.MOST_FOLDERS_PER_PART", 3)
-    before, added = bag(daily.read()), [(jan(1), value) for value in range(3)]
-    for row in added:
-        daily.append(frame(spark, SCHEMA, [row]))
-    assert bag(daily.read()) == before + bag(added)
-    assert len(daily.read([jan(1)]).inputFiles()) == 1
+def test_notes_outlast_other_changes_but_a_state_does_not(daily):
+    daily.replace(daily.read(), notes={"loaded": 1, STATE: "clean"})
+    assert daily.notes == {"loaded": 1, STATE: "clean"}
+    daily.append(daily.read(), {"batch": 2})
+    assert daily.notes == {"loaded": 1, "batch": 2, STATE: None}
 
 
 def test_a_copy_is_independent_and_can_be_dropped_twice(spark, warehouse, daily):
@@ -100,14 +102,6 @@ def test_a_copy_is_independent_and_can_be_dropped_twice(spark, warehouse, daily)
         backup.read()
 
 
-def test_dropping_frees_what_this_run_wrote_and_nothing_of_an_earlier_run(spark, warehouse, daily):
-    earlier = daily.read()
-    later_run = Warehouse(spark, warehouse.folder).table(daily.name)
-    later_run.append(frame(spark, SCHEMA, [(jan(9), 9)]))
-    later_run.drop()
-    assert len(later_run.superseded()) == 1 and earlier.count() == 4
-
-
 def test_days_of_a_table_that_is_not_stored_by_date_cannot_be_replaced(spark, warehouse):
     with pytest.raises(ValueError, match="not stored by date"):
         warehouse.table("dm.whole").replace(frame(spark, SCHEMA, []), [jan(1)])
@@ -115,27 +109,20 @@ def test_days_of_a_table_that_is_not_stored_by_date_cannot_be_replaced(spark, wa
 
 def test_a_clone_has_the_columns_and_no_rows_whatever_was_there(spark, warehouse, daily):
     warehouse.table("dm.clone").replace(spark.range(3))
-    clone = clone_empty(warehouse, daily.name, "dm.clone").read()
+    clone = spark.read.parquet(clone_empty(warehouse, daily.name, "dm.clone").folder).drop(daily.partitioning.name)
     assert (clone.dtypes, clone.count()) == (daily.read().dtypes, 0)
     with pytest.raises(ValueError, match="onto itself"):
         clone_empty(warehouse, daily.name, daily.name)
 
 
-def test_replaced_folders_are_listed_but_not_deleted(spark, daily):
-    assert daily.superseded() == []
-    daily.replace(frame(spark, SCHEMA, [(jan(1), 9)]))
-    (folder,) = daily.superseded()
-    assert Path(folder).is_dir()
-    assert not any(folder in file for file in daily.read().inputFiles())
-
-
-def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path):
-    source = str(tmp_path / "source files")
-    spark.range(3).write.parquet(source)
-    table = Warehouse(spark, str(tmp_path / "my warehouse")).table("rd.numbers")
-    table.adopt(source, spark.range(0).schema)
-    table.replace(table.read().where("id > 0"))
-    assert (table.read().count(), spark.read.parquet(source).count()) == (2, 3)
+def test_replaced_and_dropped_rows_are_archived_rather_than_deleted(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "my warehouse"))
+    table = warehouse.table("rd.numbers")
+    table.replace(spark.range(3))
+    table.replace(spark.range(3, 5))
+    table.drop()
+    archived = map(str, Path(warehouse.folder, "replaced", table.name).rglob("*.parquet"))
+    assert bag(spark.read.parquet(*archived)) == bag(spark.range(5))
 
 
 def test_a_failed_step_has_no_end_row_and_later_runs_keep_earlier_rows(warehouse):
