@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import literals, named
 from tallyhouse.llm.arrays import offsets_of, true_runs
 from tallyhouse.llm.scripts import NO_LETTER, SCRIPTS, code_points, scripts_of
-from tallyhouse.llm.tasks import TEXT, Batches, Columns, ship_package, small_batches, with_text_columns
+from tallyhouse.llm.tasks import TEXT, Batches, Columns, prepare_workers, small_batches, with_text_columns
 from tallyhouse.llm.viterbi import best_path
 
 UNDETERMINED = "und"
@@ -59,7 +59,7 @@ def train_language_model(
     Only the ``most_languages`` commonest labels are learned, which bounds the model at 256 kB for each.
     Copies of a text count once.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.selectExpr("doc_id", "string(lang) AS lang", f"{TEXT} AS text")
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = dict(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect())

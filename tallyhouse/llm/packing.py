@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import BEFORE_THIS_ROW, literal, named, one_row_each, record
 from tallyhouse.llm.arrays import offsets_of, ranges, row_numbers, to_binary
 from tallyhouse.llm.cutting_stock import Pattern, plan_patterns
-from tallyhouse.llm.tasks import Batches, ids_and_texts, other_columns, ship_package, small_batches
+from tallyhouse.llm.tasks import Batches, ids_and_texts, other_columns, prepare_workers, small_batches
 from tallyhouse.llm.tokens import ID_TYPE, encoder_for
 from tallyhouse.operators.skew import task_count
 from tallyhouse.sources.scratch import materialize
@@ -41,7 +41,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = SE
     ``start`` counts the document's ids before the piece and ``doc_tokens`` all of them. ``token_ids``
     holds little-endian 32-bit ids. An empty text gives one piece with the end id alone.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return ids_and_texts(docs).mapInArrow(partial(_cut, vocabulary, end_id, capacity), PIECE_SCHEMA)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, portions, to_binary
 from tallyhouse.llm.crc32c import masked_crc32c
-from tallyhouse.llm.tasks import BYTES_AT_ONCE, Batches, ids_and_texts, ship_package, small_batches
+from tallyhouse.llm.tasks import BYTES_AT_ONCE, Batches, ids_and_texts, prepare_workers, small_batches
 from tallyhouse.llm.tokens import ID_TYPE, Tokens, encoder_for
 from tallyhouse.sources.files import Files
 
@@ -57,7 +57,7 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int) ->
     files = Files(docs.sparkSession, folder)
     if files.names(folder):
         raise FileExistsError(folder)
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     written = ordered.mapInArrow(partial(_write_part, files.qualify(folder), vocabulary, end_id), PART_SCHEMA)
@@ -71,7 +71,7 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     ``start`` counts the ids of all records written before, and ``token_ids`` holds little-endian 32-bit
     ids. With a ``shuffle_seed``, the parts and the records of each come in a repeatable random order.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     files = Files(spark, folder)
     parts = json.loads(files.read_text(f"{folder}/{MANIFEST}"))["parts"]
     if not parts:

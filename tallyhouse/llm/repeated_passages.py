@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import named
 from tallyhouse.llm.arrays import covered, from_binary, offsets_of, ranges, row_numbers, row_sums, run_starts, to_binary
 from tallyhouse.llm.count_min import CountMin
-from tallyhouse.llm.tasks import ids_and_texts, ship_package
+from tallyhouse.llm.tasks import ids_and_texts, prepare_workers
 from tallyhouse.llm.words import Words, window_hashes
 
 WINDOW_WORDS = 20
@@ -56,7 +56,7 @@ def remove_repeated_passages(
     The sizes change only the cost. A task needs some 40 times ``block_bytes`` of memory; for terabytes,
     raise it as far as that allows, so that each packed array stays long.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = ids_and_texts(docs)
     size = texts.agg(F.expr(f"sum(octet_length(text) + {ROW_BYTES}L)")).first()[0] or 1
     n_blocks = max(-(-size // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)

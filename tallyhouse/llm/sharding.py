@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import literals, named
-from tallyhouse.llm.tasks import other_columns, ship_package
+from tallyhouse.llm.tasks import other_columns, prepare_workers
 from tallyhouse.operators.skew import task_count
 from tallyhouse.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def shard_by_bytes(
 
     A shard is spread over many partitions, each sorted by slot.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     major, minor = (f"coalesce(bigint({part}), {-SIGN_BIT}L)" for part in key)
     carried = F.struct(*other_columns(docs, "size", "shard", "slot")).alias("doc")
     rows = docs.select(carried, *named(major=major, minor=minor, size=SIZE))

@@ -25,6 +25,7 @@ from tallyhouse.sources.scratch import scratch_folder
 PACKAGE = "tallyhouse"
 TEXT = "coalesce(make_valid_utf8(text), '')"
 BYTES_AT_ONCE = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | pa.Array | list]
@@ -32,8 +33,10 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, unless the application was submitted with it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the executors this package, and keep their Arrow batches small, unless the application saw to that."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * BYTES_AT_ONCE)
     archive = f"{PACKAGE}.zip"
     with _shipping:
         if any(path.endswith(f"/{archive}") for path in spark.sparkContext.listFiles):
@@ -67,7 +70,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from a batch of texts. Only texts leave the JVM."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

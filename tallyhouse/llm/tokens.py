@@ -197,9 +197,9 @@ class Encoder:
         return places
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def encoder_for(path: str) -> Encoder:
-    """This worker's encoder for a vocabulary file, which it keeps from task to task."""
+    """This worker's encoder for a vocabulary file, which it keeps until a task asks for another."""
     # Spark already runs one worker per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(PieceVocabulary(path) if path.endswith(".model") else JsonVocabulary(path))
