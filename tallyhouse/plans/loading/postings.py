@@ -26,6 +26,10 @@ SIDES = ("credit", "debet")
 DATE_TEXT = "oper_date_text"
 STAGED_TYPES = {**POSTINGS.types, "oper_date": "string"}
 STORED_POSTINGS = replace(POSTINGS, fields=(*POSTINGS.fields, Field(DATE_TEXT, "string")))
+# 128 bits that are equal for clean postings from equal raw rows, whatever the session's time zone.
+DIGEST = f"""substr(unhex(sha2(to_json(struct(
+    {DATE_TEXT}, credit_account_rk, debet_account_rk, credit_amount, debet_amount, unix_micros(booked_at) AS booked
+)), 256)), 1, 16)"""
 
 
 def with_parsed_date(raw: DataFrame) -> DataFrame:

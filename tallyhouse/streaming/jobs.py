@@ -25,13 +25,7 @@ from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT, account_spans
 from tallyhouse.plans.ledger.marts import daily_sums
 from tallyhouse.plans.loading.deliveries import conform_deliveries, validate_deliveries
 from tallyhouse.plans.loading.detail import DetailLayer, StoredDetail
-from tallyhouse.plans.loading.postings import (
-    STORED_POSTINGS,
-    clean_postings,
-    operating_days,
-    posting_legs,
-    rejected_postings,
-)
+from tallyhouse.plans.loading.postings import DIGEST, STORED_POSTINGS, clean_postings, posting_legs, rejected_postings
 from tallyhouse.plans.loading.specs import ACCOUNTS, POSTINGS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
@@ -56,12 +50,12 @@ def keep_turnover_current(postings: DataFrame, warehouse: Warehouse, every: str
     mart, counted = warehouse.declared(specs.LIVE_TURNOVER), warehouse.declared(specs.COUNTED_POSTINGS)
 
     def handle(batch: Batch) -> None:
-        fresh = not_yet_stored(counted, clean_postings(batch.rows), same_time="booked_at")
-        counted.append(fresh.select("*", *named(batch_id=literal(batch.id))))
-        # A replay finds nothing fresh, but the postings that the stopped attempt stored carry its id.
+        marked = clean_postings(batch.rows).select("*", *named(booked_on=utc_date("booked_at"), digest=DIGEST))
+        fresh = materialize(not_yet_stored(counted, marked, specs.COUNTED_POSTINGS.columns), "fresh")
+        # The mart comes first: until the digests are stored, a replay finds the same fresh postings.
         if not batch.is_in(mart):
-            added = read_same_days(counted, operating_days(batch.rows)).where(f"batch_id = {literal(batch.id)}")
-            add_to_totals(mart, daily_sums(added), specs.LIVE_TURNOVER.key, batch.receipt)
+            add_to_totals(mart, daily_sums(fresh), specs.LIVE_TURNOVER.key, batch.receipt)
+        counted.append(fresh.select(*specs.COUNTED_POSTINGS.columns))
 
     return consume(postings, warehouse, "keep_turnover_current", handle, every)
 

@@ -6,7 +6,6 @@ from dataclasses import replace
 
 from tallyhouse.functions.accounting import AMOUNT, TOTAL
 from tallyhouse.operators.merge import DELIVERY
-from tallyhouse.plans.loading.postings import STORED_POSTINGS
 from tallyhouse.plans.loading.specs import ACCOUNTS
 from tallyhouse.spec import Field, Partitioning, TableSpec
 
@@ -22,8 +21,11 @@ LIVE_TURNOVER = TableSpec(
     partitioning=Partitioning.by_day("on_date"),
 )
 
-COUNTED_POSTINGS = replace(
-    STORED_POSTINGS, name="live.counted_postings", fields=(*STORED_POSTINGS.fields, Field("batch_id", "string"))
+# Repeats of a posting share its booking time, so a batch needs only the digests of its own booking days.
+COUNTED_POSTINGS = TableSpec(
+    "live.counted_postings",
+    (Field("booked_on", "date"), Field("digest", "binary")),
+    partitioning=Partitioning.by_day("booked_on"),
 )
 
 ACTIVITY_KEY = ("on_date", "hour_start", "side", "ledger_account", "currency_code")
