@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,15 +13,28 @@ from tallyhouse.functions.sql import named
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.versions import SPAN, timeline, versions_by_day
 from tallyhouse.period import Period
+from tallyhouse.plans.loading.detail import DetailLayer
 from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY, RATE_VALIDITY
 
 ACCOUNT_ATTRIBUTES = ("account_number", "char_type", "currency_rk", "currency_code")
+VERSION_COLUMNS = ("data_actual_date", *ACCOUNT_ATTRIBUTES)
 LEDGER_ACCOUNT = ledger_account_of("account_number")
 
 # The home currency is not quoted, so an amount without a rate is taken as it is.
 DEFAULT_RATE = 1
 
 
+class Dimensions(NamedTuple):
+    """The accounts' timeline and the rate calendar of a period, which both daily marts look up."""
+
+    spans: DataFrame
+    rates: DataFrame
+
+    @classmethod
+    def of(cls, detail: DetailLayer, period: Period) -> Dimensions:
+        return cls(account_spans(detail.accounts, period, *VERSION_COLUMNS), daily_rates(detail.rates, period.days()))
+
+
 def account_spans(accounts: DataFrame, period: Period, *columns: str, **derived: str) -> DataFrame:
     """The accounts' timeline within ``period``, with some of their columns and ``derived`` ones."""
     spans = timeline(accounts, ACCOUNT_VALIDITY, ACCOUNT_ATTRIBUTES, period)

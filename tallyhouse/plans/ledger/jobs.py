@@ -13,10 +13,13 @@ from tallyhouse.functions.accounting import total
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.joins import stack
 from tallyhouse.period import Period
+from tallyhouse.plans.ledger.dimensions import Dimensions
 from tallyhouse.plans.ledger.form_101 import balance_days, form_from_detail, form_from_marts
 from tallyhouse.plans.ledger.marts import BALANCE_COLUMNS, account_days, account_turnover, next_balances
 from tallyhouse.plans.loading.detail import DetailLayer, StoredDetail
+from tallyhouse.session import run_together
 from tallyhouse.sources.audit import AuditLog
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Table, Warehouse
 from tallyhouse.spec import Partitioning
 
@@ -73,9 +76,11 @@ def close_month(
     detail, log = StoredDetail(warehouse), AuditLog(warehouse, "close_month", run_id)
     month = Period.month_before(report_date)
     _require_open(warehouse, [other for other in period.months() if other != month])
+    lookups = Dimensions.of(detail, period.with_eve())
+    shared = Dimensions(*run_together(spark, (partial(materialize, rows, "dimension") for rows in lookups)))
     steps = (
-        ("fill_account_turnover_f", fill_turnover, period),
-        ("fill_account_balance_f", partial(fill_balances, opening=opening), period),
+        ("fill_account_turnover_f", partial(fill_turnover, dimensions=shared), period),
+        ("fill_account_balance_f", partial(fill_balances, opening=opening, dimensions=shared), period),
         ("fill_form_101", fill_form_101, month),
     )
     for task, fill, days in steps:
@@ -85,14 +90,22 @@ def close_month(
     return control_totals(warehouse, period.with_eve())
 
 
-def fill_turnover(warehouse: Warehouse, detail: DetailLayer, period: Period) -> Table:
+def fill_turnover(
+    warehouse: Warehouse, detail: DetailLayer, period: Period, dimensions: Dimensions | None = None
+) -> Table:
     """Recompute the turnover of ``period``, for the first time or after late postings have arrived."""
     mart = turnover_mart(warehouse)
-    mart.replace(account_turnover(detail, period), period.days())
+    mart.replace(account_turnover(detail, period, dimensions), period.days())
     return mart
 
 
-def fill_balances(warehouse: Warehouse, detail: DetailLayer, period: Period, opening: Opening | None = None) -> Table:
+def fill_balances(
+    warehouse: Warehouse,
+    detail: DetailLayer,
+    period: Period,
+    opening: Opening | None = None,
+    dimensions: Dimensions | None = None,
+) -> Table:
     """Recompute the balances of ``period`` from the stored turnover.
 
     By default they are carried on from the eve if the mart has computed it from the day before, and
@@ -107,8 +120,8 @@ def fill_balances(warehouse: Warehouse, detail: DetailLayer, period: Period, ope
     else:
         _require_days(mart, eve.days())
         start, days = mart.read(eve.days()), period
-    balances = account_days(detail, start, turnover.read(period.days()), days)
-    mart.replace(balances.select(*BALANCE_COLUMNS), days.days())
+    balances = account_days(dimensions or Dimensions.of(detail, days), start, turnover.read(period.days()))
+    mart.replace(balances.where(days.covers("on_date")).select(*BALANCE_COLUMNS), days.days())
     return mart
 
 

@@ -13,15 +13,13 @@ from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.skew import spread
 from tallyhouse.operators.versions import each_day, join_as_of, latest_versions
 from tallyhouse.period import Period
-from tallyhouse.plans.ledger.dimensions import ACCOUNT_ATTRIBUTES, account_spans, daily_rates, with_rate
+from tallyhouse.plans.ledger.dimensions import VERSION_COLUMNS, Dimensions, daily_rates, with_rate
 from tallyhouse.plans.loading.detail import DetailLayer
 from tallyhouse.plans.loading.postings import SIDES, posting_legs
 from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY
 
 BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")
 
-_VERSION_COLUMNS = ("data_actual_date", *ACCOUNT_ATTRIBUTES)
-
 
 def daily_sums(postings: DataFrame) -> DataFrame:
     """``credit_amount`` and ``debet_amount`` per ``on_date`` and account, in the account's currency.
@@ -33,14 +31,14 @@ def daily_sums(postings: DataFrame) -> DataFrame:
     return posting_legs(postings, "oper_date").groupBy(*named(on_date="oper_date"), "account_rk").agg(*named(**sums))
 
 
-def account_turnover(detail: DetailLayer, period: Period) -> DataFrame:
+def account_turnover(detail: DetailLayer, period: Period, dimensions: Dimensions | None = None) -> DataFrame:
     """The turnover mart: :func:`daily_sums` with their value in home currency.
 
     An account without a valid version that day keeps its row, with null ``_rub`` columns.
     """
-    spans = account_spans(detail.accounts, period, "currency_rk")
+    spans, rates = dimensions or Dimensions.of(detail, period)
     sums = join_as_of(daily_sums(detail.postings(period)), spans, ["account_rk"], "on_date")
-    return with_rate(sums, daily_rates(detail.rates, period.days())).selectExpr(
+    return with_rate(sums, rates).selectExpr(
         "on_date",
         "account_rk",
         "credit_amount",
@@ -51,7 +49,7 @@ def account_turnover(detail: DetailLayer, period: Period) -> DataFrame:
 
 
 def account_days(
-    detail: DetailLayer, opening: DataFrame, turnover: DataFrame, days: Period, quiet_days: Sequence[date] | None = None
+    dimensions: Dimensions, opening: DataFrame, turnover: DataFrame, quiet_days: Sequence[date] | None = None
 ) -> DataFrame:
     """One row per account and day on which it is valid, with its closing balance.
 
@@ -62,19 +60,18 @@ def account_days(
     Balances are summed over the days with turnover only; the far larger calendar is unfolded last. Given
     ``quiet_days``, no other day is unfolded unless it has turnover or a version starts to apply on it.
     """
-    spans = account_spans(detail.accounts, days, *_VERSION_COLUMNS)
     balance = as_total("if(on_date < moved_on, balance_after - movement, balance_after)")
-    stretches = _balance_stretches(spans, opening, turnover)
+    stretches = _balance_stretches(dimensions.spans, opening, turnover)
     chosen = None if quiet_days is None else ["valid_from", "moved_on", *map(literal, quiet_days)]
     calendar = each_day(stretches, chosen).selectExpr("*", f"{balance} AS balance_out")
-    return with_rate(calendar, daily_rates(detail.rates, days.days())).selectExpr(
+    return with_rate(calendar, dimensions.rates).selectExpr(
         "on_date",
         "account_rk",
         "balance_out",
         f"{in_home_currency('balance_out', 'rate')} AS balance_out_rub",
         f"if(on_date = moved_on, {in_home_currency('credit_amount', 'rate')}, NULL) AS credit_amount_rub",
         f"if(on_date = moved_on, {in_home_currency('debet_amount', 'rate')}, NULL) AS debet_amount_rub",
-        *_VERSION_COLUMNS,
+        *VERSION_COLUMNS,
     )
 
 
@@ -82,8 +79,8 @@ def days_from_reported_balances(
     detail: DetailLayer, period: Period, quiet_days: Sequence[date] | None = None
 ) -> DataFrame:
     """:func:`account_days` for ``period`` and its eve, opened by the balances reported for that eve."""
-    opening = detail.balances([period.eve])
-    return account_days(detail, opening, daily_sums(detail.postings(period)), period.with_eve(), quiet_days)
+    dimensions, opening = Dimensions.of(detail, period.with_eve()), detail.balances([period.eve])
+    return account_days(dimensions, opening, daily_sums(detail.postings(period)), quiet_days)
 
 
 def next_balances(detail: DetailLayer, previous: DataFrame, day: date) -> DataFrame:
