@@ -9,13 +9,20 @@ kept in an archive, never deleted.
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
+
 from tallyhouse.sources.files import Files
 
+# A writer that has not put its files in place after this long is taken to have been killed.
+PATIENCE_SECONDS = 600
+POLL_SECONDS = 0.2
+
 
 class Publisher:
     """Changes one ``folder``, for one writer at a time. ``archive`` is a folder on the same file system."""
@@ -28,21 +35,37 @@ class Publisher:
     @contextmanager
     def change(self, replacing: Iterable[str] | None = None) -> Iterator[str]:
         """Yield a new path to write to. Its content replaces the named entries of the folder, or else all of it."""
-        self.finish()
+        self.settle()
         with self._files.own_folder(self._parent, f"_{self._name}-draft") as draft:
             yield f"{draft}/new"
             names = [self._name] if replacing is None else [f"{self._name}/{name}" for name in replacing]
             outgoing = [name for name in names if self._files.exists(f"{self._parent}/{name}")]
-            self._files.write(f"{draft}/outgoing.json", json.dumps(outgoing).encode())
+            plan = {"outgoing": outgoing, "since": time.time()}
+            self._files.write(f"{draft}/plan.json", json.dumps(plan).encode())
             self._files.move(draft, self._ready)
-        self.finish()
+        self._put_in_place(outgoing)
+
+    def settle(self) -> None:
+        """Wait while a change is being put in place, and finish it if its writer is gone."""
+        while plan := self._pending_plan():
+            if time.time() - plan["since"] >= PATIENCE_SECONDS:
+                self._put_in_place(plan["outgoing"])
+            else:
+                time.sleep(POLL_SECONDS)
+
+    def _pending_plan(self) -> dict | None:
+        path = f"{self._ready}/plan.json"
+        try:
+            return json.loads(self._files.read(path)) if self._files.exists(path) else None
+        except Py4JJavaError:
+            if self._files.exists(path):
+                raise
+            return None
 
-    def finish(self) -> None:
-        """Put a change that is ready into place. Every step can be repeated."""
+    def _put_in_place(self, outgoing: list[str]) -> None:
+        """Every step can be repeated."""
         files, ready = self._files, self._ready
-        if not files.exists(ready):
-            return
-        for name in json.loads(files.read(f"{ready}/outgoing.json")):
+        for name in outgoing:
             if not files.exists(f"{ready}/old-{name}"):
                 files.move(f"{self._parent}/{name}", f"{ready}/old-{name}")
         if files.exists(f"{ready}/new"):

@@ -80,7 +80,7 @@ class Table:
         self._publisher = Publisher(self._files, self.folder, f"{warehouse.folder}/replaced/{name}")
 
     def exists(self) -> bool:
-        self._publisher.finish()
+        self._publisher.settle()
         return self._files.exists(self.folder)
 
     def is_blank(self) -> bool:

@@ -1,5 +1,6 @@
 """Stored tables change all at once or not at all, and the audit log only grows."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 from unittest.mock import patch
 
@@ -7,7 +8,7 @@ import duckdb
 import pytest
 
 from tallyhouse import Warehouse
-from tallyhouse.sources import scratch
+from tallyhouse.sources import publish, scratch
 from tallyhouse.sources.audit import AuditLog, read_audit_log
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.warehouse import STATE, MissingTableError, clone_empty, copy_table
@@ -69,7 +70,8 @@ def test_any_parquet_reader_can_open_a_table_by_its_path(spark, daily):
 
 
 @pytest.mark.parametrize("moves", range(8))
-def test_a_publish_that_is_stopped_after_any_move_shows_all_of_the_change_or_none(spark, daily, moves):
+def test_a_publish_that_is_stopped_after_any_move_shows_all_of_the_change_or_none(spark, daily, moves, monkeypatch):
+    monkeypatch.setattr(publish, "PATIENCE_SECONDS", 0)
     before, move, allowed = bag(daily.read()), Files.move, iter(range(moves))
 
     def move_or_stop(*arguments):
@@ -83,6 +85,19 @@ def test_a_publish_that_is_stopped_after_any_move_shows_all_of_the_change_or_non
     assert (bag(daily.read()), daily.notes.get("done")) == expected
 
 
+def test_a_reader_waits_for_a_publish_that_is_under_way(spark, daily):
+    move_into, counts = Files.move_into, []
+
+    def let_a_reader_in(*arguments):
+        counts.append(pool.submit(lambda: daily.read().count()))
+        assert wait(counts, timeout=1).not_done
+        move_into(*arguments)
+
+    with ThreadPoolExecutor() as pool, patch.object(Files, "move_into", let_a_reader_in):
+        daily.replace(frame(spark, SCHEMA, [(jan(2), 20)]))
+    assert [count.result() for count in counts] == [1]
+
+
 def test_notes_outlast_other_changes_but_a_state_does_not(daily):
     daily.replace(daily.read(), notes={"loaded": 1, STATE: "clean"})
     assert daily.notes == {"loaded": 1, STATE: "clean"}
