@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.sql import literal
 from tallyhouse.operators.conform import UNREADABLE
-from tallyhouse.operators.merge import accepted_rows, corrections, offered_rows
+from tallyhouse.operators.merge import DELIVERY, accepted_rows, corrections, offered_rows
 from tallyhouse.operators.quality import by_table
 from tallyhouse.operators.store import quarantine_of
 from tallyhouse.plans.loading.deliveries import conform_deliveries, merge_deliveries, merge_with_audit
@@ -35,6 +36,14 @@ def upsert_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return _upserted(spark, data_dir, BALANCES)
 
 
+def upsert_latest_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same balances the way a night gets them: the latest delivery merged into a table that holds the others."""
+    warehouse, delivered = Warehouse.temporary(spark), _delivered(spark, data_dir, BALANCES)
+    latest = literal(delivered.selectExpr(f"max({DELIVERY})").first()[0])
+    merge_deliveries(warehouse, BALANCES, delivered.where(f"{DELIVERY} < {latest}"))
+    return merge_deliveries(warehouse, BALANCES, delivered.where(f"{DELIVERY} = {latest}")).read()
+
+
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account versions after all deliveries; each key ends with its last accepted row."""
     return _upserted(spark, data_dir, ACCOUNTS)

@@ -32,6 +32,7 @@ EXPECTED = {
     loading.conform_schema: loading_sql.CONFORMED_BALANCES,
     loading.reload_postings: loading_sql.CLEAN_POSTINGS,
     loading.upsert_balances: loading_sql.MERGED_BALANCES,
+    loading.upsert_latest_balances: loading_sql.MERGED_BALANCES,
     loading.upsert_accounts: loading_sql.MERGED_ACCOUNTS,
     loading.upsert_currencies: loading_sql.MERGED_CURRENCIES,
     loading.upsert_exchange_rates: loading_sql.MERGED_RATES,
