@@ -100,7 +100,8 @@ def apply_bands(
     def misses(measure: str, band: Band) -> str:
         norm, noise = f"{column}['{measure}']", f"{band.noise} / sqrt(greatest(n_tokens, 1))"
         below, above = (f"hypot(greatest({deviations} * {norm}.spread, {room}), {noise})" for room in band[:2])
-        low, high = f"greatest({norm}.median - {below}, {band.lowest})", f"least({norm}.median + {above}, {band.highest})"
+        low = f"greatest({norm}.median - {below}, {band.lowest})"
+        high = f"least({norm}.median + {above}, {band.highest})"
         return f"if({measure} BETWEEN {low} AND {high}, NULL, '{measure}')"
 
     outside = f"concat_ws(',', array({', '.join(misses(*rule) for rule in bands.items())}))"

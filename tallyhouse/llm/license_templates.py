@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """``form`` tells how much of the licence the markup is: its ``name``, an id ``tag``, a ``notice`` or its ``text``."""
+    """``form`` tells what the markup is: the licence's ``name``, an id ``tag``, a ``notice`` or its ``text``."""
 
     label: str
     form: str
@@ -24,7 +24,8 @@ NAMES = (
 )
 
 _GRANTED_UNDER = """<<var;name="verb";match="licensed|licenced|released|distributed|published|available">> under
-    <<beginOptional>>the terms of<<endOptional>> <<beginOptional>><<var;name="article";match="the|a|an">><<endOptional>>"""
+    <<beginOptional>>the terms of<<endOptional>>
+    <<beginOptional>><<var;name="article";match="the|a|an">><<endOptional>>"""
 _LICENSE = '<<var;name="license";match="license|licence">>'
 _VERSION = """<<beginOptional>><<beginOptional>>version<<endOptional>>
     <<var;name="version";match="1.0|2|2.0|2.1|2.5|3|3.0|4.0|v2|v2.0|v3|v3.0">><<endOptional>>"""

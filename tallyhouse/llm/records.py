@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import offsets_of, portions, to_binary
 from tallyhouse.llm.crc32c import masked_crc32c
 from tallyhouse.llm.tasks import BYTES_AT_ONCE, Batches, ids_and_texts, prepare_workers, small_batches
-from tallyhouse.llm.tokens import ID_TYPE, Tokens, encoder_for
+from tallyhouse.llm.tokens import ID_TYPE, encoder_for
 from tallyhouse.sources.files import Files
 
 MANIFEST = "manifest.json"
@@ -39,7 +39,7 @@ HEADER_BYTES = LENGTH.size + CHECKSUM.size
 FRAME_BYTES = HEADER_BYTES + CHECKSUM.size
 INDEX_ENTRY = np.dtype([("offset", "<i8"), ("size", "<i8"), ("doc_id", "<i8"), ("has_id", "?")])
 
-PART_SCHEMA = "part int, records bigint, tokens bigint, id_bytes int"
+PART_SCHEMA = "part bigint, records bigint, tokens bigint, id_bytes bigint"
 RECORD_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary, part int, byte_offset bigint"
 
 
@@ -106,12 +106,11 @@ def unframe(records: Sequence[bytes]) -> list[memoryview]:
 
 def _write_part(folder: str, vocabulary: str, end_id: int, batches: Batches) -> Batches:
     encoder, part = encoder_for(vocabulary), TaskContext.get().partitionId()
-    id_type = np.promote_types(encoder.id_type, np.min_scalar_type(end_id))
+    id_bytes = max(encoder.id_type.itemsize, np.min_scalar_type(end_id).itemsize)
     n_records = n_tokens = 0
     with _creating(folder, part, "tfrecord") as records, _creating(folder, part, "index") as index:
         for batch in small_batches(batches):
-            ids, offsets = encoder.encode(batch["text"])
-            ids, offsets = Tokens(ids.astype(id_type, copy=False), offsets).ended_with(end_id)
+            ids, offsets = encoder.encode(batch["text"]).ended_with(end_id)
             framed = frame([ids[start:end].tobytes() for start, end in pairwise(offsets.tolist())])
             entries = np.empty(batch.num_rows, INDEX_ENTRY)
             entries["size"] = list(map(len, framed))
@@ -120,10 +119,7 @@ def _write_part(folder: str, vocabulary: str, end_id: int, batches: Batches) ->
             records.write(b"".join(framed))
             index.write(entries.tobytes())
             n_records, n_tokens = n_records + batch.num_rows, n_tokens + len(ids)
-    small = partial(pa.array, type=pa.int32())
-    yield pa.record_batch(
-        {"part": small([part]), "records": [n_records], "tokens": [n_tokens], "id_bytes": small([id_type.itemsize])}
-    )
+    yield pa.record_batch({"part": [part], "records": [n_records], "tokens": [n_tokens], "id_bytes": [id_bytes]})
 
 
 def _read_part(folder: str, part: dict[str, int], shuffle_seed: int | None) -> Batches:

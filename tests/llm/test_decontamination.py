@@ -43,7 +43,7 @@ def test_the_index_finds_all_fingerprints_within_the_radius_and_no_others(radius
     ids=["default", "benchmark_in_blocks", "a_width_per_length"],
 )
 def test_every_copy_is_found_at_its_place_and_clean_documents_are_left_alone(spark, settings):
-    docs = [(item, f"{prose(item, item)}\n{text.upper().replace(' ', ', ')}!{prose(-item, item % 3)}") for item, text in ITEMS]
+    docs = [(n, f"{prose(n, n)}\n{text.upper().replace(' ', ', ')}!{prose(-n, n % 3)}") for n, text in ITEMS]
     expected = [(item, (item, item, len(text.split()), 1.0)) for item, text in ITEMS]
     docs += [(200, f"{ITEMS[1][1]} {ITEMS[0][1]} {ITEMS[1][1]}"), (201, "DIE STRASSE IST GROSS – SAGT “JÖRG” HEUTE")]
     expected += [(200, (0, 10, 8, 1.0), (1, 0, 10, 1.0)), (201, (None, 0, 7, 1.0))]
@@ -54,9 +54,12 @@ def test_every_copy_is_found_at_its_place_and_clean_documents_are_left_alone(spa
 
 
 def test_slightly_edited_copies_are_found_too(spark):
-    edits = [(item, f"{prose(n, 30)} {edited(text, n, 1)} {prose(-n, 30)}") for item, text in ITEMS[11:] for n in range(5)]
+    edits = [
+        (item, f"{prose(n, 30)} {edited(text, n, 1)} {prose(-n, 30)}") for item, text in ITEMS[11:] for n in range(5)
+    ]
     found = find_leaks(documents(spark, edits), benchmark(spark, ITEMS))
-    assert found.where("exists(leaks, leak -> leak.item_id = doc_id AND leak.similarity < 1)").count() >= 0.9 * len(edits)
+    inexact = found.where("exists(leaks, leak -> leak.item_id = doc_id AND leak.similarity < 1)")
+    assert inexact.count() >= 0.9 * len(edits)
 
 
 def test_shingles_weigh_as_much_as_their_words_have_bytes(spark):

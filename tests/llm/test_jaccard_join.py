@@ -24,7 +24,8 @@ def corpus():
 
 def all_pairs(docs):
     """For each row, the rows of its class and its number of links."""
-    sets = [{tuple(own[i : i + 5]) for i in range(max(len(own) - 4, 1))} for own in (words_of(text) for _, text in docs)]
+    texts = (words_of(text) for _, text in docs)
+    sets = [{tuple(own[i : i + 5]) for i in range(max(len(own) - 4, 1))} for own in texts]
     links = [{j for j, b in enumerate(sets) if 9 * len(a & b) >= 4 * (len(a) + len(b))} for a in sets]
     classes = []
     for reached in links:
@@ -63,9 +64,8 @@ def test_the_posterior_equals_the_integral_of_the_likelihood():
 
 @pytest.mark.parametrize(("shared", "survivors"), [(80, 2000), (50, 0)])
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, survivors):
-    texts = [
-        " ".join(f"{pair}.{word}" for word in range(first, first + 94)) for pair in range(2000) for first in (0, 90 - shared)
-    ]
+    both = range(94), range(90 - shared, 184 - shared)
+    texts = [" ".join(f"{pair}.{word}" for word in words) for pair in range(2000) for words in both]
     minhash, similarity = MinHash(), shared / (180 - shared)
     signatures = minhash.signatures(*minhash.shingles(pa.array(texts)))
     estimates = (signatures[0::2] == signatures[1::2]).mean(axis=1)

@@ -25,7 +25,9 @@ def model(spark):
     return train_language_model(frame(spark, "doc_id bigint, text string, lang string", rows))
 
 
-@pytest.mark.parametrize(("labels", "steps", "penalty"), [(1, 5, 3), (3, 1, 3), (3, 40, 0), (4, 2500, 6), (2, 1024, 40)])
+@pytest.mark.parametrize(
+    ("labels", "steps", "penalty"), [(1, 5, 3), (3, 1, 3), (3, 40, 0), (4, 2500, 6), (2, 1024, 40)]
+)
 def test_the_path_is_worth_what_the_textbook_recurrence_finds(labels, steps, penalty):
     for seed in range(5):
         scores = np.random.default_rng(seed).integers(-9, 1, (labels, steps))

@@ -78,11 +78,13 @@ def test_own_templates_match_within_a_text_and_never_across_two(spark):
 
 def test_named_licences_are_counted_where_a_plain_search_finds_them(spark, tmp_path):
     names = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    texts = ["MIT mit-LICENSE_apache\nlicense general public general Public license MIT License", "mit licenseé", "mİt license"]
+    texts = ["MIT mit-LICENSE_apache\nlicense general public general Public license MIT License"]
+    texts += ["mit licenseé", "mİt license"]
     docs, expected = [*enumerate([*LABELS, *texts]), *odd_docs()], []
     for doc_id, text in docs:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-        found = {i: label for label, name in names.items() for i in range(len(words)) if words[i : i + len(name)] == name}
+        tried = product(range(len(words)), names.items())
+        found = {start: label for start, (label, name) in tried if words[start : start + len(name)] == name}
         places = min(found, default=None), max(found, default=None)
         expected.append((doc_id, len(words), len(found), *places, ",".join(sorted(set(found.values())))))
     assert bag(queries.license_labels(spark, write_corpus(tmp_path, docs)).drop("labels", "score")) == bag(expected)

@@ -40,7 +40,8 @@ def test_padded_sequences_hold_every_piece_of_every_document_once(spark, byte_bp
 )
 def test_offsets_are_gapless_and_padding_is_slight_whatever_the_lengths(spark, capacity, length_classes, length):
     docs = spark.range(9000).selectExpr("id AS doc_id", "0L AS start", f"{length} AS length", f"{length} AS doc_tokens")
-    pieces = docs.selectExpr("*", f"substr(X'{np.arange(2048, dtype='<u4').tobytes().hex()}', 1, 4 * length) AS token_ids")
+    counting = np.arange(2048, dtype="<u4").tobytes().hex()
+    pieces = docs.selectExpr("*", f"substr(X'{counting}', 1, 4 * length) AS token_ids")
     fitted = cut_to_fit(pieces, capacity, length_classes).selectExpr("*", "0 AS Offset")
     filled, ids = defaultdict(int), defaultdict(list)
     for row in place_pieces(fitted, capacity, length_classes).orderBy("offset").toArrow().to_pylist():

@@ -23,8 +23,8 @@ def corpus():
 
 def plain_removal(docs, window):
     def windows(doc_id, text):
-        words = words_of(text)
-        return [(tuple(words[i : i + window]), (doc_id is None, doc_id or 0, i)) for i in range(len(words) - window + 1)]
+        words, rank = words_of(text), (doc_id is None, doc_id or 0)
+        return [(tuple(words[i : i + window]), (*rank, i)) for i in range(len(words) - window + 1)]
 
     first = {}
     for passage, place in (found for doc in docs for found in windows(*doc)):

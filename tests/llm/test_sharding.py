@@ -23,7 +23,8 @@ def test_shards_are_gapless_slices_of_the_sorted_rows_and_as_even_as_asked(spark
     sharded = shard_by_bytes(documents(spark, CORPORA[name]), 8, tolerance=0.01)
     key = "xxhash64(coalesce(text, ''))", f"coalesce(doc_id, {-(2**63)}L)"
     rows = sorted(tuples(sharded.selectExpr("shard", "slot", *key, "size", "doc_id", "text")), key=lambda row: row[:2])
-    assert bag(row[4:] for row in rows) == bag((len((text or "").encode()) + 1, id_, text) for id_, text in CORPORA[name])
+    sized = ((len((text or "").encode()) + 1, doc_id, text) for doc_id, text in CORPORA[name])
+    assert bag(row[4:] for row in rows) == bag(sized)
     assert [row[2:4] for row in rows] == sorted(row[2:4] for row in rows)
     for _, members in groupby(rows, key=lambda row: row[0]):
         slots = [row[1] for row in members]
