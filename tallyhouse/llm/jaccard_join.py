@@ -32,6 +32,7 @@ from tallyhouse.llm.arrays import (
     run_starts,
     to_binary,
 )
+from tallyhouse.llm.bloom import sift
 from tallyhouse.llm.minhash import VALUE_TYPE, MinHash
 from tallyhouse.llm.tasks import (
     TEXT,
@@ -77,7 +78,10 @@ def keep_one_per_class(docs: DataFrame, minhash: MinHash = MinHash(), block_text
 
     Null ids come last, and a tie goes to the smaller digest of the text. Of rows equal in both, any one stays.
     """
-    return _first_rows(docs, _classes_by_text(docs, minhash, block_texts).where("leads").select("row_key"))
+    classes = materialize(_classes_by_text(docs, minhash, block_texts), "classes")
+    # Most documents are linked to nothing, and stay where they are.
+    likely, unlinked = sift(docs, DIGEST, classes.where("n_links > 0").select("digest"))
+    return unlinked.union(_first_rows(likely, classes.where("leads").select("row_key")))
 
 
 def _classes_by_text(docs: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
@@ -86,8 +90,9 @@ def _classes_by_text(docs: DataFrame, minhash: MinHash, block_texts: int) -> Dat
     tiles = spread(_tiles(texts, minhash, block_texts), *TILE).sortWithinPartitions(*TILE, "block", "node")
     candidates = materialize(tiles.mapInArrow(partial(_prune, minhash), CANDIDATE_SCHEMA), "candidates")
 
-    wanted = texts.join(candidates, "node", "left_semi").select("row_key", "node")
-    filled = candidates.join(_first_rows(ids_and_texts(docs), wanted).select("node", "text"), "node")
+    wanted = materialize(texts.join(candidates, "node", "left_semi").select("row_key", "node"), "wanted")
+    likely, _ = sift(ids_and_texts(docs), _row_key(DIGEST, "doc_id"), wanted.select("row_key"))
+    filled = candidates.join(_first_rows(likely, wanted).select("node", "text"), "node")
     filled = spread(filled, *TILE).sortWithinPartitions(*TILE, "place")
     links = materialize(filled.mapInArrow(partial(_verify, minhash), LINK_SCHEMA), "links")
 
@@ -139,10 +144,11 @@ def _tiles(texts: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
     weight = f"ceil(shingles / {SHINGLES_PER_BLOCK_TEXT})"
     members = bands.select("node", *named(bucket=f"{values} * {minhash.bands} + band", weight=weight))
     sizes = members.groupBy("bucket").agg(*named(members="count(*)", weight="sum(weight)")).where("members > 1")
-    shared = sizes.select("bucket", *named(blocks=f"least(members, ceil(weight / {block_texts}))"))
+    blocks = named(blocks=f"least(members, ceil(weight / {block_texts}))")
+    shared = materialize(sizes.select("bucket", *blocks), "buckets")
 
-    members = join_lookup(members.drop("weight"), shared, ["bucket"], "inner")
-    members = members.join(texts.select("node", "copies", "signature"), "node")
+    members, _ = sift(members.drop("weight"), "bucket", shared.select("bucket"))
+    members = join_lookup(members, shared, ["bucket"], "inner").join(texts["node", "copies", "signature"], "node")
     tiled = members.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS mate")
     tile = named(tile="least(block, mate) * blocks + greatest(block, mate)", across="int(block <> mate)")
     return tiled.select("bucket", *tile, "block", "node", "copies", "signature")
