@@ -27,6 +27,8 @@ SIZE = "coalesce(octet_length(text), 0) + 1L"
 BY_TEXT_HASH = ("xxhash64(coalesce(text, ''))", "doc_id")
 
 PROBES_PER_SPLITTER = 32
+# With very many splitters each gets fewer probes, and the search takes more passes instead.
+PROBES_PER_PASS = 1 << 18
 # Besides its bytes, a row costs a task about as much as this many more.
 ROW_COST = 100
 TASK_TOLERANCE = 0.2
@@ -85,11 +87,9 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float) -> tuple[list
     while bins := _histogram(keys, probes):
         by_size, open_sizes = _nearest_edges([bin_.size for bin_ in bins], shards, tolerance)
         by_cost, open_costs = _nearest_edges([bin_.size + ROW_COST * bin_.rows for bin_ in bins], tasks, TASK_TOLERANCE)
-        finer = [
-            probe
-            for place, splitters in (open_sizes + open_costs).items()
-            for probe in _probes_within(bins[place], splitters * PROBES_PER_SPLITTER)
-        ]
+        unmet = open_sizes + open_costs
+        each = max(2, min(PROBES_PER_SPLITTER, PROBES_PER_PASS // (unmet.total() or 1)))
+        finer = [probe for place, count in unmet.items() for probe in _probes_within(bins[place], count * each)]
         if not finer:
             rows_below = [0, *accumulate(bin_.rows for bin_ in bins)]
             edges = [Splitter(bin_.low, below) for bin_, below in zip(bins, rows_below)]
