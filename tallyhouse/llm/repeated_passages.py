@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import named
@@ -24,6 +24,7 @@ from tallyhouse.llm.arrays import covered, from_binary, offsets_of, ranges, row_
 from tallyhouse.llm.count_min import CountMin
 from tallyhouse.llm.tasks import ids_and_texts, prepare_workers
 from tallyhouse.llm.words import Words, window_hashes
+from tallyhouse.operators.skew import task_count
 
 WINDOW_WORDS = 20
 BLOCK_BYTES = 3 << 20
@@ -33,11 +34,11 @@ SKETCH_DEPTH = 2
 CELLS_PER_BYTE = 2
 BLOCKS_PER_SHARD = 2
 
-SKETCH_SCHEMA = "shard bigint, block bigint, counters binary"
-ANSWER_SCHEMA = "block bigint, shard bigint, cells bigint, reached_two binary"
-CLAIM_SCHEMA = """bucket bigint, block bigint,
+SKETCH_SCHEMA = "shard int, block int, counters binary"
+ANSWER_SCHEMA = "block int, shard int, cells bigint, reached_two binary"
+CLAIM_SCHEMA = """bucket int, block int,
     high array<bigint>, low array<int>, rank array<bigint>, row array<int>, start array<int>, lost array<bigint>"""
-LOSS_SCHEMA = "block bigint, lost array<bigint>"
+LOSS_SCHEMA = "block int, lost array<bigint>"
 RESULT_SCHEMA = "doc_id bigint, copies bigint, n_words bigint, n_removed bigint, text string"
 
 LAST_RANK = np.iinfo(np.int64).max
@@ -63,17 +64,24 @@ def remove_repeated_passages(
     n_shards, width = -(-n_blocks // BLOCKS_PER_SHARD), int(size * cells_per_byte) + 1
     sketch = CountMin(SKETCH_DEPTH, width, -(-SKETCH_DEPTH * width // n_shards))
 
-    dealt = texts.select("*", *named(block=f"pmod(xxhash64(doc_id, text), {n_blocks})")).repartition("block")
+    def dealt(rows: DataFrame, key: str) -> DataFrame:
+        # Keys are consecutive and equally heavy, so dealing them in turn is more even than hashing them.
+        return rows.repartitionById(min(task_count(docs), n_blocks), key)
+
+    def by(rows: DataFrame, key: str) -> GroupedData:
+        return dealt(rows, key).groupBy(key)
+
+    placed = dealt(texts.select("*", *named(block=f"int(pmod(xxhash64(doc_id, text), {n_blocks}))")), "block")
     # All three passes read this one shuffle. Repeated rows are folded, so that they cannot swell a block.
-    blocks = dealt.groupBy("block", "doc_id", "text").agg(*named(copies="count(*)")).groupBy("block")
+    blocks = placed.groupBy("block", "doc_id", "text").agg(*named(copies="count(*)")).groupBy("block")
 
     counters = blocks.applyInArrow(lambda block: _sketch(sketch, _Block(block, window)), SKETCH_SCHEMA)
-    answers = counters.groupBy("shard").applyInArrow(lambda parts: _merge(sketch, parts), ANSWER_SCHEMA)
-    claims = blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    answers = by(counters, "shard").applyInArrow(lambda parts: _merge(sketch, parts), ANSWER_SCHEMA)
+    claims = blocks.cogroup(by(answers, "block")).applyInArrow(
         lambda block, answered: _claim(sketch, n_shards, _Block(block, window), answered), CLAIM_SCHEMA
     )
-    losses = claims.groupBy("bucket").applyInArrow(lambda claimed: _settle(claimed), LOSS_SCHEMA)
-    cut = blocks.cogroup(losses.groupBy("block")).applyInArrow(
+    losses = by(claims, "bucket").applyInArrow(lambda claimed: _settle(claimed), LOSS_SCHEMA)
+    cut = blocks.cogroup(by(losses, "block")).applyInArrow(
         lambda block, lost: _cut(_Block(block, window), lost), RESULT_SCHEMA
     )
     return cut.withColumn("copies", F.explode(F.expr("sequence(1, copies)"))).drop("copies")
@@ -84,7 +92,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table, window: int) -> None:
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.window = rows["block"][0].as_py(), window
+        self.number, self.window = np.int32(rows["block"][0].as_py()), window
         self.words = Words.of(self.rows["text"])
 
     def hashes(self, seed: int = 0) -> np.ndarray:
@@ -93,7 +101,7 @@ class _Block:
 
 def _sketch(sketch: CountMin, block: _Block) -> pa.Table:
     shards, counters = sketch.sketch(block.hashes())
-    return pa.table({"shard": shards, "block": np.full(len(shards), block.number), "counters": counters})
+    return pa.table({"shard": np.int32(shards), "block": np.full(len(shards), block.number), "counters": counters})
 
 
 def _merge(sketch: CountMin, parts: pa.Table) -> pa.Table:
@@ -126,7 +134,7 @@ def _claim(sketch: CountMin, n_buckets: int, block: _Block, answers: pa.Table) -
         "row": rows.astype(np.int32),
         "start": (suspects - offsets[rows]).astype(np.int32),
     }
-    is_late, buckets = _starts_earlier_too(claims), (second >> 32).view(np.int64) % n_buckets
+    is_late, buckets = _starts_earlier_too(claims), ((second >> 32) % n_buckets).astype(np.int32)
     order = np.argsort(buckets, kind="stable")
     heads = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
 
@@ -142,7 +150,8 @@ def _settle(messages: pa.Table) -> pa.Table:
     """Tell each block which of its claims another block beat, and hand back what it had lost to itself."""
     claims = {name: pc.list_flatten(messages[name]).to_numpy() for name in ("high", "low", "rank", "row", "start")}
     offsets = offsets_of(pc.list_value_length(messages["high"]).to_numpy())
-    beaten = pa.table({"block": messages["block"], "lost": _lists(_places(claims), _starts_earlier_too(claims), offsets)})
+    lost = _lists(_places(claims), _starts_earlier_too(claims), offsets)
+    beaten = pa.table({"block": messages["block"], "lost": lost})
     losses = pa.concat_tables([beaten, messages.select(["block", "lost"]).cast(beaten.schema)])
     return losses.filter(pc.greater(pc.list_value_length(losses["lost"]), 0))
 
