@@ -40,28 +40,31 @@ def repeat_rows(rows: DataFrame, times: str, piece: int = ROWS_PER_PIECE) -> Dat
 def join_many_to_many(
     left: DataFrame, right: DataFrame, key: Sequence[str], tile_side: int = ROWS_PER_TILE_SIDE
 ) -> DataFrame:
-    """An inner join of distinct rows, in which a key may have many rows on both sides.
+    """An inner join in which a key may have many rows on both sides. ``pairs`` tells how many matches a row stands for.
 
     Adaptive execution splits a join by its input, and so misses a key whose few rows make a huge output.
-    Here the rows of such a key are dealt into blocks, and each pair of blocks is joined on its own.
+    Here the equal rows of such a key are folded, the others dealt into blocks, and each pair of blocks is
+    joined on its own. Finding those keys costs one pass over the key columns.
     """
     sides = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false"))
     lefts, rights = (f"ceil(count_if({side}) / {tile_side})" for side in ("is_left", "NOT is_left"))
     blocks = sides.groupBy(*key).agg(*named(_lefts=lefts, _rights=rights))
     crowded = materialize(blocks.where("_lefts * _rights > 1"), "crowded")
     if crowded.isEmpty():
-        return left.join(right, list(key))
+        return left.join(right, list(key)).selectExpr("*", "1L AS pairs")
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         block = f"pmod(xxhash64({identifiers(rows.columns)}), {own}s) AS {own}"
         mates = f"explode(sequence(0, {other}s - 1)) AS {other}"
-        dealt = join_lookup(rows, crowded, key, "inner").selectExpr("* EXCEPT (_lefts, _rights)", block, mates)
-        return spread(dealt, *tile).hint("merge")
+        own_rows = join_lookup(rows, crowded, key, "inner")
+        folded = own_rows.groupBy(*own_rows.columns).agg(*named(**{f"{own}_copies": "count(*)"}))
+        return spread(folded.selectExpr("* EXCEPT (_lefts, _rights)", block, mates), *tile).hint("merge")
 
     tile = [*key, "_left", "_right"]
-    in_tiles = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile).drop("_left", "_right")
-    ordinary_left, ordinary_right = (join_lookup(rows, crowded, key, "left_anti") for rows in (left, right))
-    return in_tiles.unionByName(ordinary_left.join(ordinary_right, list(key)))
+    in_tiles = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile)
+    ordinary = DataFrame.join(*(join_lookup(rows, crowded, key, "left_anti") for rows in (left, right)), list(key))
+    counted = in_tiles.select(*ordinary.columns, *named(pairs="_left_copies * _right_copies"))
+    return counted.union(ordinary.selectExpr("*", "1L"))
 
 
 def hot_keys(rows: DataFrame, key: str, at_least: int = FEWEST_HOT_ROWS) -> list[Scalar]:

@@ -36,19 +36,15 @@ class Trust(Enum):
 def pair_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Match closing sums of ``earlier`` with the opening sums that ``later`` has for the next day.
 
-    Equal sums of a day are folded first; ``pairs`` counts the pairs of rows behind each match.
+    Equal sums of a crowded day are folded first; ``pairs`` counts the pairs of rows behind each match.
     """
+    closings = earlier.where(all_present(DAY)).selectExpr("account_rk", "effective_date + 1 AS cur_date", CLOSING)
+    openings = later.where(all_present(DAY)).selectExpr("account_rk", "effective_date AS cur_date", OPENING)
+    matched = join_many_to_many(closings, openings, ["account_rk", "cur_date"])
+    return matched.selectExpr("*", "cur_date - 1 AS prev_date").select(*PAIR_COLUMNS, "pairs")
 
-    def folded(rows: DataFrame, day: str, amount: str, count: str) -> DataFrame:
-        dated = rows.where(all_present(DAY)).withColumnRenamed("effective_date", day)
-        return dated.groupBy("account_rk", day, amount).agg(*named(**{count: "count(*)"}))
 
-    closings = folded(earlier, "prev_date", CLOSING, "closings").selectExpr("*", "prev_date + 1 AS cur_date")
-    matched = join_many_to_many(closings, folded(later, "cur_date", OPENING, "openings"), ["account_rk", "cur_date"])
-    return matched.selectExpr(*PAIR_COLUMNS, "closings * openings AS pairs")
-
-
-def distinct_breaks(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def differing_pairs(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The matches of :func:`pair_days` whose sums differ."""
     return pair_days(earlier, later).where(f"{CLOSING} <> {OPENING}")
 
@@ -60,7 +56,7 @@ def adjacent_days(balances: DataFrame) -> DataFrame:
 
 def list_breaks(balances: DataFrame, trust: Trust) -> DataFrame:
     """One row per pair of rows that make a break, with the trusted sum as ``correct_sum``."""
-    breaks = repeat_rows(distinct_breaks(balances, balances), "pairs")
+    breaks = repeat_rows(differing_pairs(balances, balances), "pairs")
     return breaks.selectExpr(*PAIR_COLUMNS, f"{trust.value} AS correct_sum")
 
 

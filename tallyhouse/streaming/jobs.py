@@ -18,7 +18,7 @@ from tallyhouse.operators.merge import DELIVERY, accepted_rows, rejected_rows
 from tallyhouse.operators.store import add_to_totals, merge_into, not_yet_stored, quarantine, read_same_days
 from tallyhouse.operators.versions import join_as_of
 from tallyhouse.period import ALL_TIME
-from tallyhouse.plans.balances.breaks import DAY, PAIR_COLUMNS, distinct_breaks
+from tallyhouse.plans.balances.breaks import DAY, PAIR_COLUMNS, differing_pairs
 from tallyhouse.plans.clients.history import CLIENT_VERSION
 from tallyhouse.plans.clients.jobs import CLIENT_MART
 from tallyhouse.plans.ledger.dimensions import LEDGER_ACCOUNT, account_spans
@@ -128,9 +128,9 @@ def admit_clients(clients: DataFrame, warehouse: Warehouse, every: str | None =
 def _breaks_completed_by(arrived: DataFrame, seen: Table) -> DataFrame:
     """The distinct breaks that an arrived row makes with another one, or with a neighbouring day seen before."""
     if seen.is_blank():
-        return distinct_breaks(arrived, arrived).select(*PAIR_COLUMNS)
+        return differing_pairs(arrived, arrived).select(*PAIR_COLUMNS).distinct()
     around = "explode(array(effective_date - 1, effective_date + 1)) AS effective_date"
     wanted = arrived.selectExpr("account_rk", around)
     neighbours = materialize(match_keys(read_same_days(seen, wanted), wanted, DAY), "neighbours")
-    found = stack([distinct_breaks(stack([neighbours, arrived]), arrived), distinct_breaks(arrived, neighbours)])
+    found = stack([differing_pairs(stack([neighbours, arrived]), arrived), differing_pairs(arrived, neighbours)])
     return found.select(*PAIR_COLUMNS).distinct()

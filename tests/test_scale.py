@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.operators.dedup import keep_one, key_counts
 from tallyhouse.operators.joins import join_details, join_lookup
 from tallyhouse.operators.merge import rejected_rows
-from tallyhouse.operators.skew import hot_keys, repeat_rows, running_total
+from tallyhouse.operators.skew import hot_keys, join_many_to_many, repeat_rows, running_total
 from tallyhouse.plans.balances import queries as balances
 from tallyhouse.plans.balances.breaks import Trust, list_breaks
 from tallyhouse.plans.ledger import queries as ledger
@@ -83,6 +83,14 @@ def test_the_pairs_of_two_crowded_days_are_made_by_many_tasks(spark):
     assert max(Counter(row[0] for row in rows).values()) < len(rows) / 3
 
 
+def test_a_tiled_join_gives_the_rows_of_a_plain_one(spark):
+    random = Random(0)
+    values = [(random.choice([None, 1, 1, 2, *range(9)]), random.choice([None, *range(6)])) for _ in range(120)]
+    left, right = frame(spark, "key int, a int", values[:70]), frame(spark, "key int, b int", values[70:])
+    tiled = repeat_rows(join_many_to_many(left, right, ["key"], tile_side=6), "pairs")
+    assert bag(tiled.select("key", "a", "b")) == bag(left.join(right, "key"))
+
+
 def test_sliced_running_totals_equal_plain_ones(spark):
     random = Random(0)
     keys, times = [1, 1, 2, None], [None, *range(40)]
