@@ -73,7 +73,7 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     """
     prepare_workers(spark)
     files = Files(spark, folder)
-    parts = json.loads(files.read_text(f"{folder}/{MANIFEST}"))["parts"]
+    parts = json.loads(files.read(f"{folder}/{MANIFEST}"))["parts"]
     if not parts:
         return spark.createDataFrame([], RECORD_SCHEMA)
     for part, start in zip(parts, offsets_of([part["tokens"] for part in parts]).tolist()):
