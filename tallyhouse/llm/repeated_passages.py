@@ -1,6 +1,6 @@
 """Removing passages that occur earlier in the corpus, without shuffling every window of every text.
 
-Documents are dealt once into blocks of a few megabytes, which are then read three times:
+Documents are dealt once into blocks of bounded size, which are then read three times:
 
 1. Each block makes a count-min sketch of its windows. The sketches are merged shard by shard, and each
    block learns which of its cells reached 2. The sketch grows with the corpus and is never broadcast.
@@ -13,6 +13,8 @@ Blocks and shards exchange packed arrays, a few bytes per window, instead of a r
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,7 +29,7 @@ from tallyhouse.llm.words import Words, window_hashes
 from tallyhouse.operators.skew import task_count
 
 WINDOW_WORDS = 20
-BLOCK_BYTES = 3 << 20
+SMALLEST_BLOCK, LARGEST_BLOCK = 3 << 20, 60 << 20
 ROW_BYTES = 32
 SKETCH_DEPTH = 2
 # At six bytes to a word, about 1 in 170 windows that occur once is estimated to repeat.
@@ -45,7 +47,7 @@ LAST_RANK = np.iinfo(np.int64).max
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES, cells_per_byte: float = CELLS_PER_BYTE
+    docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int | None = None, cells_per_byte: float = CELLS_PER_BYTE
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and the ``text`` that is left.
 
@@ -54,12 +56,14 @@ def remove_repeated_passages(
     word of one with the same id. Null ids come last. So repeated rows do not cut each other, and a text
     shorter than a window stays whole. Windows are judged on the input, not on what is left of it.
 
-    The sizes change only the cost. A task needs some 40 times ``block_bytes`` of memory; for terabytes,
-    raise it as far as that allows, so that each packed array stays long.
+    The sizes change only the cost. A task needs some 40 times ``block_bytes`` of memory. By default blocks
+    grow from 3 to 60 MB with the square root of the corpus, so that the array from each block to each
+    shard stays long.
     """
     prepare_workers(docs.sparkSession)
     texts = ids_and_texts(docs)
     size = texts.agg(F.expr(f"sum(octet_length(text) + {ROW_BYTES}L)")).first()[0] or 1
+    block_bytes = block_bytes or min(max(16 * math.isqrt(size), SMALLEST_BLOCK), LARGEST_BLOCK)
     n_blocks = max(-(-size // block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     n_shards, width = -(-n_blocks // BLOCKS_PER_SHARD), int(size * cells_per_byte) + 1
     sketch = CountMin(SKETCH_DEPTH, width, -(-SKETCH_DEPTH * width // n_shards))
