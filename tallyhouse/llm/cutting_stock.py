@@ -18,15 +18,16 @@ SMOOTHING = 0.9
 FRACTION_OF_A_BIN = 0.5
 
 
-def plan_patterns(demand: np.ndarray, gap: float = 1e-4) -> Counter[Pattern]:
+def plan_patterns(demand: np.ndarray, gap: float = 1e-4, pricings: int = MOST_PRICINGS) -> Counter[Pattern]:
     """How often to use each pattern, so that there are exactly ``demand[size]`` places of every size.
 
     A pattern lists sizes, largest first, that fit into a bin of ``len(demand) - 1``. The linear program
-    is solved to within ``gap`` of its optimum and rounded down; what that leaves is packed greedily.
+    is improved until it is within ``gap`` of its optimum or has had so many ``pricings``. It is then
+    rounded down, and what that leaves is packed greedily.
     """
     sizes, plan, left = np.flatnonzero(demand), Counter(), demand.copy()
     if len(sizes):
-        for counts, uses in zip(*solve_relaxation(sizes, demand[sizes], len(demand) - 1, gap)):
+        for counts, uses in zip(*solve_relaxation(sizes, demand[sizes], len(demand) - 1, gap, pricings)):
             held = np.flatnonzero(counts)
             _use(plan, left, tuple(np.repeat(sizes[held], counts[held])[::-1].tolist()), int(uses + EPSILON))
     while left.any():
@@ -35,7 +36,7 @@ def plan_patterns(demand: np.ndarray, gap: float = 1e-4) -> Counter[Pattern]:
 
 
 def solve_relaxation(
-    sizes: np.ndarray, needed: np.ndarray, capacity: int, gap: float
+    sizes: np.ndarray, needed: np.ndarray, capacity: int, gap: float, pricings: int = MOST_PRICINGS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as rows of counts by size, and the fractional uses that meet the need with the fewest bins.
 
@@ -44,7 +45,7 @@ def solve_relaxation(
     patterns, inverse, uses = _first_basis(sizes, needed, capacity)
     # Prices at which no pattern is worth more than a bin prove a lower bound (Farley, 1990).
     proof = sizes / capacity
-    for _ in range(MOST_PRICINGS):
+    for _ in range(pricings):
         prices = inverse.sum(axis=0)
         # Simplex prices swing widely. Blended with the best proof they yield fuller patterns (Wentges, 1997).
         for trial in (SMOOTHING * proof + (1 - SMOOTHING) * prices, prices):

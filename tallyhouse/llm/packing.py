@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import BEFORE_THIS_ROW, literal, named, one_row_each, record
 from tallyhouse.llm.arrays import offsets_of, ranges, row_numbers, to_binary
-from tallyhouse.llm.cutting_stock import Pattern, plan_patterns
+from tallyhouse.llm.cutting_stock import MOST_PRICINGS, Pattern, plan_patterns
 from tallyhouse.llm.tasks import Batches, ids_and_texts, other_columns, prepare_workers, small_batches
 from tallyhouse.llm.tokens import ID_TYPE, encoder_for
 from tallyhouse.operators.skew import task_count
@@ -30,6 +30,7 @@ SEQUENCE_LENGTH = 2048
 LENGTH_CLASSES = 1024
 MOST_PADDING = 0.005
 SHARES_CUT = (0, 1 / 64, 1 / 16, 1 / 4, 1 / 2, 1)
+TRIAL_PRICINGS = 30
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary"
 PLACES_SCHEMA = "array<array<struct<first_rank: bigint, first_sequence: bigint, per_sequence: int>>>"
@@ -65,7 +66,7 @@ def cut_to_fit(
         ids = f"substr(token_ids, skip * {ID_TYPE.itemsize} + 1, kept * {ID_TYPE.itemsize})"
         columns = "doc_id", *named(start="start + skip", length="kept"), "doc_tokens", *named(token_ids=ids)
         cut = stored.select("*", halves).where("kept > 0").select(*columns) if share else stored
-        plan, tokens = _plan(cut, capacity, length_classes)
+        plan, tokens = _plan(cut, capacity, length_classes, TRIAL_PRICINGS)
         if (plan.total() - 2) * capacity * (1 - most_padding) <= tokens:
             break
     return cut
@@ -78,7 +79,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, length_clas
     class are ranked by a hash of ``doc_id`` and ``start``, which mixes the corpus. Equal rows each get a
     place. The lengths are read three times, so the pieces should be stored, as :func:`cut_to_fit` leaves them.
     """
-    plan, _ = _plan(pieces, capacity, length_classes)
+    plan, _ = _plan(pieces, capacity, length_classes, MOST_PRICINGS)
     size, room = _size_class(capacity, length_classes)
     keys = named(size=size, salt=f"pmod(xxhash64(doc_id, start), {task_count(pieces)})")
     rows = pieces.select(F.struct(*other_columns(pieces, "sequence_id", "offset")).alias("piece"), *keys)
@@ -129,19 +130,15 @@ def _size_class(capacity: int, length_classes: int) -> tuple[str, int]:
     return f"if(length BETWEEN 1 AND {capacity}, int(least(ceil(length / {step}), {room})), NULL)", room
 
 
-def _plan(pieces: DataFrame, capacity: int, length_classes: int) -> tuple[Counter[Pattern], int]:
+def _plan(pieces: DataFrame, capacity: int, length_classes: int, pricings: int) -> tuple[Counter[Pattern], int]:
     """The uses of each pattern of sizes, and the number of all ids. One row per length class is gathered."""
     size, room = _size_class(capacity, length_classes)
     histogram = pieces.groupBy(*named(size=size)).agg(*named(pieces="count(*)", tokens="sum(length)")).collect()
     demand = Counter({row.size: row.pieces for row in histogram})
     if demand[None]:
         raise ValueError(f"{demand[None]} pieces have no length from 1 to {capacity}")
-    return _solved(tuple(demand[size] for size in range(room + 1))), sum(row.tokens for row in histogram)
-
-
-@lru_cache(maxsize=1)
-def _solved(demand: tuple[int, ...]) -> Counter[Pattern]:
-    return plan_patterns(np.array(demand))
+    plan = plan_patterns(np.array([demand[size] for size in range(room + 1)]), pricings=pricings)
+    return plan, sum(row.tokens for row in histogram)
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
