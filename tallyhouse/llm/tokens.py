@@ -9,8 +9,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
-from functools import lru_cache, partial
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.arrays import from_binary, mix, offsets_of, ranges, strings, to_binary
-from tallyhouse.llm.words import LANE_BYTES, Lanes
+from tallyhouse.llm.words import LANE_BYTES, Lanes, byte_class, in_class
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_BPE = "byte_bpe_50k.json"
@@ -33,10 +33,13 @@ ID_TYPE = np.dtype("<u4")
 KEY_LANES = 3
 CACHE_SLOTS = 1 << 21
 IDS_PER_SLOT = 6
-PIECES_PER_CALL = 512
+PIECES_PER_CALL = 2048
 
 # The last byte but one of each white-space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+# Marks that end a byte-level word, and pieces that are one such word: Latin or Cyrillic letters after at most a space.
+WORD_ENDS = "[\n!,.:;?]"
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 # A SentencePiece model that encodes these apart as it does together leaves white space as it is.
 PROBE_PIECES = (" One", "  two,\n", " \tthree ﬁ", " of", " the", " ")
 
@@ -65,11 +68,14 @@ class Tokens(NamedTuple):
 
 class Vocabulary(Protocol):
     size: int
-    # Whether a text can be cut before each space that follows a word without changing its ids.
+    # Whether a text can be cut between words without changing its ids.
     splits_at_spaces: bool
     # What the library puts before a text, and what therefore belongs to its first piece.
     prefix: str
 
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Flags for the bytes before which such a text can be cut."""
+
     def encode(self, pieces: pa.Array) -> Tokens: ...
 
     def fallback_ids(self) -> list[int]:
@@ -86,28 +92,42 @@ class JsonVocabulary:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size()
-        self._lengths = np.array([len(self._tokenizer.id_to_token(id_) or "") for id_ in range(self.size)])
+        # Byte-level vocabularies spell a printable byte as itself, and the others as the letters from 256 on.
+        is_printable = np.isin(np.arange(256), list(map(ord, ByteLevel.alphabet())))
+        self._spelling = np.where(is_printable, np.arange(256), 255 + np.cumsum(~is_printable)).astype("<u2")
+        self._letters, self._word_ends = byte_class(b"[A-Za-z]"), byte_class(WORD_ENDS.encode())
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
         self.splits_at_spaces = (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
-            and None not in map(self._tokenizer.token_to_id, ByteLevel.alphabet())
-            and all(re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip) for token in added)
+            and not any(token.lstrip or token.rstrip or re.search(f" |{WORD_ENDS}", token.content) for token in added)
         )
 
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Also before a mark that ends a word and after a single line break, which leaves fewer distinct pieces."""
+        is_cut, is_letter = _spaces_after_words(data), in_class(data, self._letters)
+        is_cut[1:] |= is_letter[:-1] & in_class(data[1:], self._word_ends)
+        is_cut[2:] |= (data[:-2] > ord(" ")) & (data[:-2] < 0x80) & (data[1:-1] == ord("\n")) & is_letter[2:]
+        return is_cut
+
     def encode(self, pieces: pa.Array) -> Tokens:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        if not self.splits_at_spaces:
-            return Tokens.of([encoding.ids for encoding in encode(strings(pieces))])
-        # One encoding of all pieces is cheaper than one each. Byte-level tokens have a letter per byte,
-        # which tells where each piece ends.
-        ids = np.array(encode([strings(pieces)], is_pretokenized=True)[0].ids, ID_TYPE)
-        return Tokens(ids, np.searchsorted(offsets_of(self._lengths[ids]), from_binary(pieces)[1]))
+        """A plain word needs no splitting, and goes straight to the library's model at a third of the cost."""
+        data, bounds = from_binary(pieces)
+        spelled, model = self._spelling[data].tobytes().decode("utf-16-le"), self._tokenizer.model
+        is_plain = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(False) & self.splits_at_spaces
+        ids, offsets = [], [0]
+        for piece, plain, (start, end) in zip(strings(pieces), is_plain.tolist(), pairwise(bounds.tolist())):
+            if plain:
+                ids += [token.id for token in model.tokenize(spelled[start:end])]
+            else:
+                ids += self._tokenizer.encode(piece, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return Tokens(np.array(ids, ID_TYPE), np.array(offsets))
 
     def fallback_ids(self) -> list[int]:
-        single_bytes = np.flatnonzero(self._lengths == 1).tolist()
+        single_bytes = (id_ for token, id_ in self._tokenizer.get_vocab().items() if len(token) == 1)
         return [id_ for id_ in single_bytes if self._tokenizer.decode([id_]) == "\N{REPLACEMENT CHARACTER}"]
 
 
@@ -122,6 +142,9 @@ class PieceVocabulary:
         self.splits_at_spaces = apart == self._model.encode("".join(PROBE_PIECES)[1:])
         self.prefix = " " if self.splits_at_spaces else ""
 
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        return _spaces_after_words(data)
+
     def encode(self, pieces: pa.Array) -> Tokens:
         if self.splits_at_spaces:
             return Tokens.of(self._encode_spaced(strings(pieces)))
@@ -159,9 +182,7 @@ class Encoder:
     def _piece_bounds(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         is_bound = np.zeros(len(data) + 1, bool)
         if self.vocabulary.splits_at_spaces:
-            is_bound[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
-            after_wide = np.flatnonzero(is_bound[1:] & (data >= 0x80)) + 1
-            is_bound[after_wide] = ~np.isin(data[after_wide - 2], WIDE_SPACE_BYTES)
+            is_bound[:-1] = self.vocabulary.cuts(data)
         is_bound[text_offsets] = True
         return np.flatnonzero(is_bound)
 
@@ -205,6 +226,15 @@ def encoder_for(path: str) -> Encoder:
     return Encoder(PieceVocabulary(path) if path.endswith(".model") else JsonVocabulary(path))
 
 
+def _spaces_after_words(data: np.ndarray) -> np.ndarray:
+    """Flags for the spaces that surely follow something other than white space."""
+    flags = np.zeros(len(data), bool)
+    flags[1:] = (data[1:] == ord(" ")) & (data[:-1] > ord(" "))
+    after_wide = np.flatnonzero(flags[1:] & (data[:-1] >= 0x80)) + 1
+    flags[after_wide] = ~np.isin(data[after_wide - 2], WIDE_SPACE_BYTES)
+    return flags
+
+
 def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first bytes of each piece as integers, one row per lane, and a hash of them."""
     lanes, keys = Lanes(data), np.zeros((KEY_LANES, len(starts)), np.uint64)

@@ -1,6 +1,6 @@
 """Batch-wise words and token ids equal those of one text at a time."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,13 @@ def test_ids_equal_those_of_the_library_even_when_the_cache_overflows(name, spli
     check()
 
 
+def test_every_short_mix_of_letters_marks_and_spaces_gets_the_ids_of_the_library(byte_bpe, library_ids):
+    texts = ["".join(parts) for parts in product([*"s.' \n\xa0é", "<|endoftext|>"], repeat=5)]
+    texts += [f" a{chr(point)}b" for point in range(0x500)]
+    ids, offsets = encoder_for(byte_bpe).encode(pa.array(texts))
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(library_ids, texts))
+
+
 def test_a_missing_vocabulary_folder_is_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):
