@@ -37,8 +37,7 @@ def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Write all documents as framed token records, and describe each as it is read back from the files."""
     folder = scratch_folder(spark, "records")
     write_records(read_table(spark, data_dir), folder, vocabulary_path(BYTE_BPE, tokenizer_dir), RECORD_END_ID)
-    records = read_records(spark, folder)
-    return records.selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32", "part", "byte_offset")
+    return read_records(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:

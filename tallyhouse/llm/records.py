@@ -51,7 +51,9 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str, end_id: int) ->
     """Encode every document with the ``vocabulary`` file, append ``end_id`` and write it as one record.
 
     Records are in ascending order of ``doc_id`` across the parts. Null ids come last, and rows that share
-    an id are ordered by a hash of their text. An empty text gives a record with the end id alone.
+    an id are ordered by a hash of their text. An empty text gives a record with the end id alone. Where one
+    part ends and the next begins may differ between runs; the order of the records does not.
+
     ``folder`` must hold no files yet, and lie on a file system that Arrow can open on every executor.
     """
     files = Files(docs.sparkSession, folder)
