@@ -7,7 +7,6 @@ point at nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhouse.sources.warehouse import Table, Warehouse
 
