@@ -1,14 +1,16 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, and the classes that it links.
 
 1. Equal texts are folded into one node with one MinHash signature.
-2. Nodes that agree on a band of the signature share a bucket. A large bucket is cut into blocks, and
-   every pair of its blocks is a tile, so that no task holds more than two blocks of it.
-3. Within a tile, signatures are compared a few values at a time, and a pair is dropped as soon as it is
+2. Nodes that agree on a band of the signature share a bucket. In a crowded bucket, the texts around one
+   hub are settled among themselves without pairs; see :mod:`tallyhouse.llm.crowds`.
+3. A crowded bucket is cut into blocks, and every pair of blocks that are not both settled is a tile, so
+   that no task holds more than two blocks of it. Any other bucket is one tile.
+4. Within a tile, signatures are compared a few values at a time, and a pair is dropped as soon as it is
    hopeless. A pair counts only in the first band that it shares, and so exactly once.
-4. The texts that still have a partner are fetched, and those pairs are verified on their shingles.
+5. The texts that still have a partner are fetched, and those pairs are verified on their shingles.
 
-Pairs never become rows: a tile gives back one link count and one spanning link per member. Counting the
-links among many different near copies is still quadratic work, which the tiles spread over the cluster.
+Pairs never become rows: a tile gives back one link count and one spanning link per member. A text on the
+fringe of a crowd is still compared with all that share a bucket with it, in tiles spread over the cluster.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from tallyhouse.llm.arrays import (
     to_binary,
 )
 from tallyhouse.llm.bloom import sift
+from tallyhouse.llm.crowds import choose_hubs, circle_links, form_circles, largest_circles
 from tallyhouse.llm.minhash import VALUE_TYPE, MinHash
 from tallyhouse.llm.tasks import (
     TEXT,
@@ -69,8 +72,8 @@ def similarity_classes(docs: DataFrame, minhash: MinHash = MinHash(), block_text
     and ``class_id`` is the smallest id that chains of links reach, or null if they reach only null ids.
     """
     rows = docs.selectExpr("doc_id", f"{DIGEST} AS digest")
-    classes = _classes_by_text(docs, minhash, block_texts).select("digest", "class_id", "n_links")
-    return join_lookup(rows, classes, ["digest"]).drop("digest")
+    classes = _classes_by_text(docs, minhash, block_texts, closeness=(1 + minhash.threshold) / 2)
+    return join_lookup(rows, classes.select("digest", "class_id", "n_links"), ["digest"]).drop("digest")
 
 
 def keep_one_per_class(docs: DataFrame, minhash: MinHash = MinHash(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
@@ -78,26 +81,30 @@ def keep_one_per_class(docs: DataFrame, minhash: MinHash = MinHash(), block_text
 
     Null ids come last, and a tie goes to the smaller digest of the text. Of rows equal in both, any one stays.
     """
-    classes = materialize(_classes_by_text(docs, minhash, block_texts), "classes")
+    classes = materialize(_classes_by_text(docs, minhash, block_texts, closeness=minhash.threshold), "classes")
     # Most documents are linked to nothing, and stay where they are.
-    likely, unlinked = sift(docs, DIGEST, classes.where("n_links > 0").select("digest"))
+    likely, unlinked = sift(docs, DIGEST, classes.where("is_linked").select("digest"))
     return unlinked.union(_first_rows(likely, classes.where("leads").select("row_key")))
 
 
-def _classes_by_text(docs: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
-    """Per distinct text: its ``class_id``, its ``n_links``, and whether it ``leads`` its class."""
-    texts = _signed_texts(docs, minhash)
-    tiles = spread(_tiles(texts, minhash, block_texts), *TILE).sortWithinPartitions(*TILE, "block", "node")
-    candidates = materialize(tiles.mapInArrow(partial(_prune, minhash), CANDIDATE_SCHEMA), "candidates")
+def _classes_by_text(docs: DataFrame, minhash: MinHash, block_texts: int, closeness: float) -> DataFrame:
+    """Per distinct text: its ``class_id``, whether it ``is_linked`` and ``leads`` its class, and its ``n_links``.
 
-    wanted = materialize(texts.join(candidates, "node", "left_semi").select("row_key", "node"), "wanted")
-    likely, _ = sift(ids_and_texts(docs), _row_key(DIGEST, "doc_id"), wanted.select("row_key"))
-    filled = candidates.join(_first_rows(likely, wanted).select("node", "text"), "node")
-    filled = spread(filled, *TILE).sortWithinPartitions(*TILE, "place")
-    links = materialize(filled.mapInArrow(partial(_verify, minhash), LINK_SCHEMA), "links")
+    Texts with a similarity of ``closeness`` to one hub count as linked to each other. Classes are exact
+    from the threshold on, and ``n_links`` from halfway between the threshold and 1.
+    """
+    texts = _signed_texts(docs, minhash)
+    members = _bucket_members(texts, minhash)
+    sizes = members.groupBy("bucket").agg(*named(size="count(*)", load="sum(weight)"))
+    buckets = materialize(sizes.where("size > 1"), "buckets")
+    circles, settled = _settle_crowds(docs, texts, buckets.where(f"load > {block_texts}"), minhash, closeness)
+    layout = _block_layout(buckets.join(settled, "bucket", "left"), block_texts)
+    likely, _ = sift(members.drop("weight"), "bucket", buckets.select("bucket"))
+    tiles = _tiles(join_lookup(likely, layout, ["bucket"], "inner"), texts, circles)
+    links = _verified_links(docs, texts, tiles, minhash).union(circle_links(circles))
 
     groups = connected_groups(links.where("node <> leader").selectExpr("node AS a", "leader AS b").distinct())
-    linked = groups.join(links.groupBy("node").agg(*named(links="sum(links)")), "node")
+    linked = groups.join(links.groupBy("node").agg(*named(links="sum(links)")), "node", "left")
     nodes = materialize(texts.drop("signature").join(linked, "node", "left"), "nodes")
     leader = "min(struct(first_id IS NULL, first_id, digest))"
     leaders = nodes.where("group_rk IS NOT NULL").groupBy("group_rk").agg(*named(leader=leader))
@@ -107,6 +114,7 @@ def _classes_by_text(docs: DataFrame, minhash: MinHash, block_texts: int) -> Dat
         *named(
             class_id="coalesce(leader.first_id, first_id)",
             n_links="copies - 1 + coalesce(links, 0)",
+            is_linked="copies > 1 OR group_rk IS NOT NULL",
             leads="coalesce(leader.digest = digest, true)",
         ),
     )
@@ -135,23 +143,70 @@ def _first_rows(docs: DataFrame, texts: DataFrame) -> DataFrame:
     return keyed.join(texts.withColumnRenamed("row_key", key), key).dropDuplicates([key]).drop(key)
 
 
-def _tiles(texts: DataFrame, minhash: MinHash, block_texts: int) -> DataFrame:
-    """A row for each tile that a node takes part in. ``across`` marks the tiles of two different blocks."""
+def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted``, with the ``text`` that their ``row_key`` names in its place."""
+    wanted = materialize(wanted, "wanted")
+    likely, _ = sift(ids_and_texts(docs), _row_key(DIGEST, "doc_id"), wanted.select("row_key"))
+    return _first_rows(likely, wanted).drop("doc_id")
+
+
+def _bucket_members(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``node`` with its ``bucket`` in every band, and its ``weight``: as how many ordinary texts it counts."""
     width = minhash.band_rows * VALUE_TYPE.itemsize
     bands = texts.selectExpr("node", "shingles", "signature", f"explode(sequence(0, {minhash.bands - 1})) AS band")
     # A bucket's number keeps its band as the remainder.
     values = f"pmod(xxhash64(substr(signature, band * {width} + 1, {width})), {2**63 // minhash.bands - 1})"
     weight = f"ceil(shingles / {SHINGLES_PER_BLOCK_TEXT})"
-    members = bands.select("node", *named(bucket=f"{values} * {minhash.bands} + band", weight=weight))
-    sizes = members.groupBy("bucket").agg(*named(members="count(*)", weight="sum(weight)")).where("members > 1")
-    blocks = named(blocks=f"least(members, ceil(weight / {block_texts}))")
-    shared = materialize(sizes.select("bucket", *blocks), "buckets")
+    return bands.select("node", *named(bucket=f"{values} * {minhash.bands} + band", weight=weight))
+
+
+def _settle_crowds(
+    docs: DataFrame, texts: DataFrame, crowded: DataFrame, minhash: MinHash, closeness: float
+) -> tuple[DataFrame, DataFrame]:
+    """The circles among the members of the ``crowded`` buckets, and the largest circle of each such bucket."""
+    members, sizes = _bucket_members(texts, minhash), crowded.select("bucket", "size")
+    if sizes.isEmpty():
+        circles = texts.selectExpr("node", "node AS hub", "copies").limit(0)
+    else:
+        members = materialize(join_lookup(members, materialize(sizes, "crowded"), ["bucket"], "inner"), "members")
+        crowd = _with_texts(docs, texts["node", "row_key", "copies"].join(choose_hubs(members), "node"))
+        circles = materialize(form_circles(materialize(crowd, "crowd"), minhash, closeness), "circles")
+    return circles, largest_circles(members, circles)
 
-    members, _ = sift(members.drop("weight"), "bucket", shared.select("bucket"))
-    members = join_lookup(members, shared, ["bucket"], "inner").join(texts["node", "copies", "signature"], "node")
-    tiled = members.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS mate")
-    tile = named(tile="least(block, mate) * blocks + greatest(block, mate)", across="int(block <> mate)")
-    return tiled.select("bucket", *tile, "block", "node", "copies", "signature")
+
+def _block_layout(buckets: DataFrame, block_texts: int) -> DataFrame:
+    """The number of open and of settled blocks of each bucket that has anything left to compare."""
+
+    def blocks(size: str, weight: str) -> str:
+        return f"least({size}, ceil(({weight}) / {block_texts}))"
+
+    size, weight = "coalesce(settled.size, 0)", "coalesce(settled.weight, 0)"
+    counts = named(open_blocks=blocks(f"size - {size}", f"load - {weight}"), settled_blocks=blocks(size, weight))
+    return buckets.select("bucket", *named(settled_hub="settled.hub"), *counts).where("open_blocks > 0")
+
+
+def _tiles(members: DataFrame, texts: DataFrame, circles: DataFrame) -> DataFrame:
+    """A row for each tile that a node takes part in. ``across`` marks the tiles of two different blocks.
+
+    A bucket's open blocks come first, and its settled ones meet only those. A node outside all circles is
+    a ``circle`` of its own.
+    """
+    signed = texts["node", "copies", "signature"].join(circles["node", "hub"], "node", "left")
+    is_settled, blocks, hashed = "hub = settled_hub", "(open_blocks + settled_blocks)", "xxhash64(node)"
+    block = f"if({is_settled}, open_blocks + pmod({hashed}, settled_blocks), pmod({hashed}, open_blocks))"
+    mate = f"explode(sequence(0, if({is_settled}, open_blocks, {blocks}) - 1))"
+    tiled = members.join(signed, "node").selectExpr("*", f"{block} AS block", f"{mate} AS mate")
+    tile = named(tile=f"least(block, mate) * {blocks} + greatest(block, mate)", across="int(block <> mate)")
+    return tiled.select("bucket", *tile, "block", "node", *named(circle="coalesce(hub, ~node)"), "copies", "signature")
+
+
+def _verified_links(docs: DataFrame, texts: DataFrame, tiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """Prune the pairs of each tile by their signatures, and verify the rest on their texts."""
+    tiles = spread(tiles, *TILE).sortWithinPartitions(*TILE, "block", "node")
+    candidates = materialize(tiles.mapInArrow(partial(_prune, minhash), CANDIDATE_SCHEMA), "candidates")
+    wanted = texts.join(candidates, "node", "left_semi").select("row_key", "node")
+    filled = spread(candidates.join(_with_texts(docs, wanted), "node"), *TILE).sortWithinPartitions(*TILE, "place")
+    return materialize(filled.mapInArrow(partial(_verify, minhash), LINK_SCHEMA), "links")
 
 
 def _sign(minhash: MinHash, texts: pa.Array) -> Columns:
@@ -171,10 +226,11 @@ def _prune(minhash: MinHash, batches: Batches) -> Batches:
 
         signatures = from_binary(batch["signature"], VALUE_TYPE)[0].reshape(batch.num_rows, -1)
         band_keys, own_band = _band_keys(minhash, signatures), batch["bucket"].to_numpy() % minhash.bands
+        circles = batch["circle"].to_numpy()
         counts, partners, is_partner = np.zeros_like(rows), [], np.zeros(len(rows), bool)
         for part in portions(pair_counts, PAIRS_AT_ONCE):
             one, other = np.repeat(rows[part], pair_counts[part]), ranges(first_partner[part], pair_counts[part])
-            is_new = _meet_here_first(band_keys, own_band, one, other)
+            is_new = _meet_here_first(band_keys, own_band, one, other) & (circles[one] != circles[other])
             one, other = minhash.plausible(signatures, one[is_new], other[is_new])
             counts += np.bincount(one, minlength=len(rows))
             partners.append((other - tile_start[other]).astype(np.int32))
@@ -214,7 +270,7 @@ def _verify(minhash: MinHash, batches: Batches) -> Batches:
 
 def _verify_tiles(minhash: MinHash, batch: pa.RecordBatch) -> pa.RecordBatch:
     """For each linked member, the documents that it is linked to in its tile and the leader of its group there."""
-    shingles, offsets = _shingle_sets(minhash, batch["text"])
+    shingles, offsets = minhash.shingle_sets(batch["text"])
     sizes, copies, nodes = np.diff(offsets), batch["copies"].to_numpy(), batch["node"].to_numpy()
     tile_keys = row_numbers(group_offsets(batch, TILE)) << 32
     keys = tile_keys + batch["place"].to_numpy()
@@ -234,11 +290,3 @@ def _verify_tiles(minhash: MinHash, batch: pa.RecordBatch) -> pa.RecordBatch:
         joining[leaders[similar]] = True
         leaders[joining[leaders]] = leaders[row]
     return pa.record_batch({"node": nodes, "leader": nodes[leaders], "links": links}).filter(links > 0)
-
-
-def _shingle_sets(minhash: MinHash, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles as small numbers, and their offsets."""
-    hashes, offsets = minhash.shingles(texts)
-    keyed = np.sort(row_numbers(offsets) << 32 | pa.array(hashes).dictionary_encode().indices.to_numpy())
-    keyed = keyed[run_starts(keyed)]
-    return keyed & 0xFFFFFFFF, np.searchsorted(keyed, np.arange(len(offsets)) << 32)

@@ -12,7 +12,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.arrays import mix, offsets_of, ranges
+from tallyhouse.llm.arrays import mix, offsets_of, ranges, row_numbers, run_starts
 from tallyhouse.llm.words import GOLDEN_RATIO, Words, window_hashes
 
 # Only 16 bits of each minimum are kept. A chance match can keep a pair a little longer, but never drops one.
@@ -48,6 +48,20 @@ class MinHash:
         counts = np.diff(room) - self.shingle_words + 1
         return window_hashes(padded, self.shingle_words)[ranges(room[:-1], counts)], offsets_of(counts)
 
+    def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's distinct shingles as small numbers, and their offsets."""
+        hashes, offsets = self.shingles(texts)
+        keyed = np.sort(row_numbers(offsets) << 32 | pa.array(hashes).dictionary_encode().indices.to_numpy())
+        keyed = keyed[run_starts(keyed)]
+        return keyed & 0xFFFFFFFF, np.searchsorted(keyed, np.arange(len(offsets)) << 32)
+
+    def similarities(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
+        """The exact Jaccard similarity of each text with the one at the same place in ``others``."""
+        shingles, offsets = self.shingle_sets(pa.concat_arrays([texts, others]))
+        keyed = np.sort(row_numbers(offsets) % len(texts) << 32 | shingles)
+        in_either = np.bincount(keyed[run_starts(keyed)] >> 32)
+        return (np.bincount(keyed >> 32) - in_either) / in_either
+
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """One row of values per text. Each permutation multiplies the hashes by an odd number."""
         values, permuted = (shingles >> 32).astype(np.uint32) | 1, np.empty(len(shingles), np.uint32)

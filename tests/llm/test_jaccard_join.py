@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import jaccard_join
 from tallyhouse.llm.jaccard_join import keep_one_per_class, similarity_classes
 from tallyhouse.llm.minhash import MinHash, chance_of_reaching
 from tests.llm.corpus import documents, edited, odd_docs, prose, words_of
@@ -22,10 +23,14 @@ def corpus():
     return [*zip(range(len(texts), 0, -1), texts), *odd_docs()]
 
 
+def shingle_set(text):
+    words = words_of(text)
+    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
+
+
 def all_pairs(docs):
     """For each row, the rows of its class and its number of links."""
-    texts = (words_of(text) for _, text in docs)
-    sets = [{tuple(own[i : i + 5]) for i in range(max(len(own) - 4, 1))} for own in texts]
+    sets = [shingle_set(text) for _, text in docs]
     links = [{j for j, b in enumerate(sets) if 9 * len(a & b) >= 4 * (len(a) + len(b))} for a in sets]
     classes = []
     for reached in links:
@@ -39,21 +44,45 @@ def smallest_id(docs, rows):
     return min((docs[row][0] for row in rows if docs[row][0] is not None), default=None)
 
 
-@pytest.mark.parametrize("block_texts", [1024, 8], ids=["whole_buckets", "tiles"])
+@pytest.mark.parametrize("block_texts", [1024, 8, 1], ids=["whole_buckets", "tiles", "every_bucket_crowded"])
 def test_classes_and_link_counts_equal_those_of_all_pairs(spark, block_texts):
     docs = corpus()
     expected = [(doc[0], smallest_id(docs, rows), links) for doc, rows, links in zip(docs, *all_pairs(docs))]
     assert bag(similarity_classes(documents(spark, docs), block_texts=block_texts)) == bag(expected)
 
 
-def test_one_whole_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("block_texts", [1024, 8], ids=["whole_buckets", "tiles"])
+def test_one_whole_row_of_each_class_stays(spark, block_texts):
     docs = corpus()
     given = documents(spark, docs)
-    kept = keep_one_per_class(given)
+    kept = keep_one_per_class(given, block_texts=block_texts)
     assert kept.columns == given.columns
     assert bag(kept.select("doc_id")) == bag((smallest_id(docs, rows),) for rows in set(all_pairs(docs)[0]))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    verified_links, tile_rows = jaccard_join._verified_links, []
+
+    def counting(docs, texts, tiles, minhash):
+        tile_rows.append(tiles.count())
+        return verified_links(docs, texts, tiles, minhash)
+
+    monkeypatch.setattr(jaccard_join, "_verified_links", counting)
+    page = prose("page", 100)
+    crowd = [(number, f"{page} visitor{number % 1500}") for number in range(2000)]
+    found = similarity_classes(documents(spark, crowd), block_texts=64)
+    assert bag(found) == bag((number, 0, 1999) for number, _ in crowd)
+    # A few texts share a small bucket by chance. A single crowded bucket would give more rows than this.
+    assert len(tile_rows) == 1 and tile_rows[0] < 64
+
+
+def test_similarities_are_those_of_the_shingle_sets():
+    texts = [text or "" for _, text in corpus()]
+    sets = list(map(shingle_set, texts))
+    expected = [len(one & other) / len(one | other) for one, other in zip(sets, sets[1:])]
+    assert MinHash().similarities(pa.array(texts[:-1]), pa.array(texts[1:])).tolist() == expected
+
+
 def test_the_posterior_equals_the_integral_of_the_likelihood():
     similarity = (np.arange(200_000) + 0.5) / 200_000
     for matches, compared in [(0, 20), (12, 20), (150, 200), (200, 200)]:
