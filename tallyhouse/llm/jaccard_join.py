@@ -3,8 +3,8 @@
 1. Equal texts are folded into one node with one MinHash signature.
 2. Nodes that agree on a band of the signature share a bucket. In a crowded bucket, the texts around one
    hub are settled among themselves without pairs; see :mod:`tallyhouse.llm.crowds`.
-3. A crowded bucket is cut into blocks, and every pair of blocks that are not both settled is a tile, so
-   that no task holds more than two blocks of it. Any other bucket is one tile.
+3. A large bucket is cut into blocks, and every pair of blocks that are not both settled is a tile, so
+   that no task holds more than two blocks of it. A small bucket is one tile.
 4. Within a tile, signatures are compared a few values at a time, and a pair is dropped as soon as it is
    hopeless. A pair counts only in the first band that it shares, and so exactly once.
 5. The texts that still have a partner are fetched, and those pairs are verified on their shingles.
@@ -54,6 +54,10 @@ from tallyhouse.sources.scratch import materialize
 
 BLOCK_TEXTS = 1024
 SHINGLES_PER_BLOCK_TEXT = 512
+# A bucket is crowded once its texts would fill this share of a block.
+CROWDED_SHARE = 1 / 4
+# A bucket of fewer blocks than this is cut finer, since a tile's work grows with the square of its texts.
+FINE_BLOCKS = 16
 PAIRS_AT_ONCE = 1 << 18
 VERIFIED_BYTES_AT_ONCE = 1 << 19
 
@@ -97,7 +101,8 @@ def _classes_by_text(docs: DataFrame, minhash: MinHash, block_texts: int, closen
     members = _bucket_members(texts, minhash)
     sizes = members.groupBy("bucket").agg(*named(size="count(*)", load="sum(weight)"))
     buckets = materialize(sizes.where("size > 1"), "buckets")
-    circles, settled = _settle_crowds(docs, texts, buckets.where(f"load > {block_texts}"), minhash, closeness)
+    crowded = buckets.where(f"size > {int(block_texts * CROWDED_SHARE)}")
+    circles, settled = _settle_crowds(docs, texts, crowded, minhash, closeness)
     layout = _block_layout(buckets.join(settled, "bucket", "left"), block_texts)
     likely, _ = sift(members.drop("weight"), "bucket", buckets.select("bucket"))
     tiles = _tiles(join_lookup(likely, layout, ["bucket"], "inner"), texts, circles)
@@ -178,7 +183,8 @@ def _block_layout(buckets: DataFrame, block_texts: int) -> DataFrame:
     """The number of open and of settled blocks of each bucket that has anything left to compare."""
 
     def blocks(size: str, weight: str) -> str:
-        return f"least({size}, ceil(({weight}) / {block_texts}))"
+        finer = f"sqrt(({size}) * {FINE_BLOCKS} / {block_texts})"
+        return f"least({size}, ceil(greatest(({weight}) / {block_texts}, {finer})))"
 
     size, weight = "coalesce(settled.size, 0)", "coalesce(settled.weight, 0)"
     counts = named(open_blocks=blocks(f"size - {size}", f"load - {weight}"), settled_blocks=blocks(size, weight))

@@ -73,7 +73,7 @@ def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch
     found = similarity_classes(documents(spark, crowd), block_texts=64)
     assert bag(found) == bag((number, 0, 1999) for number, _ in crowd)
     # A few texts share a small bucket by chance. A single crowded bucket would give more rows than this.
-    assert len(tile_rows) == 1 and tile_rows[0] < 64
+    assert len(tile_rows) == 1 and tile_rows[0] <= 16
 
 
 def test_similarities_are_those_of_the_shingle_sets():
