@@ -23,7 +23,7 @@ from tallyhouse.llm.tasks import TEXT, other_columns
 
 
 class Rule(NamedTuple):
-    """A secret is the pattern's ``group``, which ends the match, if it has at least ``shortest`` characters."""
+    """A match is a secret if its value, the ``group`` that ends it, has at least ``shortest`` characters."""
 
     kind: str
     pattern: str
@@ -69,7 +69,7 @@ SAMPLE_DOCUMENTS = 500
 SAMPLE_STRINGS = 20_000
 LEAST_LOG_RATIO = 12.0
 SUMMED_TOGETHER = 256
-SPAN_TYPE = "struct<start: int, rule: int, end: int>"
+SPAN_TYPE = "struct<start: int, rule: int, end: int, value_start: int>"
 
 
 @dataclass(frozen=True)
@@ -133,21 +133,23 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, strings
 
 
 def find_secrets(docs: DataFrame, model: MarkovModel, least_log_ratio: float = LEAST_LOG_RATIO) -> DataFrame:
-    """Add ``secrets``: an array of ``kind``, ``start`` and exclusive ``end``, in code points from 0.
+    """Add ``secrets``: an array of ``kind``, ``start``, exclusive ``end`` and ``value_start``, in code points from 0.
 
+    A span is a whole match, so that of an assignment starts at the name, before its ``value_start``.
     Matches of one kind are leftmost and do not overlap; those of different kinds may. They are sorted
     by start, then in the order of ``KINDS``. A text without secrets gets an empty array.
     """
     spans = [_spans(rule, "true") for rule in KNOWN_SHAPES]
     spans.append(_spans(RANDOM_TOKEN, f"{model.score('value')} >= {least_log_ratio}"))
-    labelled = record(kind=f"array({literals(KINDS)})[span.rule]", start="span.start", end="span.end")
+    kind = f"array({literals(KINDS)})[span.rule]"
+    labelled = record(kind=kind, start="span.start", end="span.end", value_start="span.value_start")
     secrets = _let("content", TEXT, f"transform(sort_array(concat({', '.join(spans)})), span -> {labelled})")
     return docs.select(*other_columns(docs, "secrets"), computed_once(secrets=secrets))
 
 
 def redact_secrets(found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """Replace the ``secrets`` in each ``text`` by ``mark``, once where they overlap. Other texts stay as they are."""
-    places = "flatten(transform(secrets, span -> sequence(span.start, span.end - 1)))"
+    """Replace the values of the ``secrets`` in each ``text`` by ``mark``, once where they overlap. The rest stays."""
+    places = "flatten(transform(secrets, span -> sequence(span.value_start, span.end - 1)))"
     # The place after the last character is kept too, so that a secret at the very end leaves its mark.
     kept = f"array_except(sequence(0, size(letters)), {places})"
     gap_mark = f"if(place > coalesce(get(kept, rank - 1), -1) + 1, {literal(mark)}, '')"
@@ -163,17 +165,21 @@ def _spans(rule: Rule, condition: str) -> str:
     gaps between them. That is done only for the few texts that hold a secret.
     """
     pattern = literal(rule.pattern)
-    steps = (
-        f"zip_with(split(content, {pattern}), regexp_extract_all(content, {pattern}, 0),"
-        " (gap, whole) -> length(gap) + nvl(length(whole), 0))"
+    lengths = f"transform(regexp_extract_all(content, {pattern}, 0), whole -> length(whole))"
+    steps = f"zip_with(split(content, {pattern}), lengths, (gap, matched) -> length(gap) + nvl(matched, 0))"
+    span = record(
+        start="ends[place] - lengths[place]",
+        rule=str(KINDS.index(rule.kind)),
+        end="ends[place]",
+        value_start="ends[place] - width",
     )
-    span = record(start="ends[place] - width", rule=str(KINDS.index(rule.kind)), end="ends[place]")
-    spans = f"filter(transform(widths, (width, place) -> {span}), span -> span.start < span.end)"
+    spans = f"filter(transform(widths, (width, place) -> {span}), span -> span.value_start < span.end)"
+    placed = _let("lengths", lengths, _let("ends", _running_sums(steps), spans))
     width = f"value -> if(length(value) >= {rule.shortest} AND {condition}, length(value), 0)"
     return _let(
         "widths",
         f"transform(regexp_extract_all(content, {pattern}, {rule.group}), {width})",
-        f"if(array_max(widths) > 0, {_let('ends', _running_sums(steps), spans)}, CAST(array() AS array<{SPAN_TYPE}>))",
+        f"if(array_max(widths) > 0, {placed}, CAST(array() AS array<{SPAN_TYPE}>))",
     )
 
 
