@@ -25,6 +25,16 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(task_count(rows), *key)
 
 
+def gather(rows: DataFrame, *key: str) -> DataFrame:
+    """Bring the rows of each key together before they are grouped; a hot key is still shared between tasks.
+
+    Where a key's rows lie scattered over all tasks, summing them in place merges hardly any, and each
+    task would hold nearly a group per row.
+    """
+    # Dealt by the key itself, the grouping would rely on this shuffle, and Spark could not split a hot key.
+    return rows.selectExpr("*", f"hash({identifiers(key)}) AS _group").hint("rebalance", "_group").drop("_group")
+
+
 def repeat_rows(rows: DataFrame, times: str, piece: int = ROWS_PER_PIECE) -> DataFrame:
     """Each row as often as the positive expression ``times`` says, numbered in ``copy_number``.
 

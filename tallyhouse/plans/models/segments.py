@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounting import total
 from tallyhouse.functions.sql import named
+from tallyhouse.operators.skew import gather
 from tallyhouse.plans.loading.postings import posting_legs
 from tallyhouse.sources.scratch import materialize
 
@@ -28,7 +29,7 @@ def segment_accounts(postings: DataFrame, segments: int, seed: int) -> DataFrame
     The figures span many orders of magnitude, so accounts are compared on their logarithms, each
     scaled to unit variance.
     """
-    legs = posting_legs(postings, "oper_date")
+    legs = gather(posting_legs(postings, "oper_date"), "account_rk")
     activity = materialize(legs.groupBy("account_rk").agg(*named(**ACTIVITY)), "activity")
     spreads = activity.agg(*named(**{figure: f"stddev_pop(log1p({figure}))" for figure in ACTIVITY})).first()
     scaled = [f"log1p({figure}) / double({spreads[figure]})" for figure in ACTIVITY if spreads[figure]]

@@ -2,13 +2,14 @@
 
 from collections import Counter
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from tallyhouse.operators.dedup import keep_one, key_counts
 from tallyhouse.operators.joins import join_details, join_lookup
 from tallyhouse.operators.merge import rejected_rows
-from tallyhouse.operators.skew import hot_keys, join_many_to_many, repeat_rows, running_total
+from tallyhouse.operators.skew import gather, hot_keys, join_many_to_many, repeat_rows, running_total
 from tallyhouse.plans.balances import queries as balances
 from tallyhouse.plans.balances.breaks import Trust, list_breaks
 from tallyhouse.plans.ledger import queries as ledger
@@ -16,6 +17,7 @@ from tallyhouse.plans.loading.deliveries import conform_deliveries, validate_del
 from tallyhouse.plans.loading.postings import clean_postings
 from tallyhouse.plans.loading.specs import BALANCES
 from tallyhouse.plans.loans import queries as loans
+from tallyhouse.plans.models import segments
 from tallyhouse.plans.postings import queries as postings
 from tallyhouse.plans.postings.sql import ACCOUNT_STATEMENT
 from tallyhouse.plans.postings.statement import statement_lines
@@ -66,6 +68,22 @@ def test_hot_keys_are_those_above_one_tasks_share(lopsided):
     assert hot_keys(lopsided, "key", at_least=10_001) == []
 
 
+def test_gathering_brings_scattered_rows_together_but_shares_a_hot_key(spark, lopsided):
+    with session_settings(spark, AS_IF_HUGE):
+        gathered = gather(lopsided.selectExpr("key % 499 AS key", "payload"), "key")
+        per_key = gathered.selectExpr("*", "spark_partition_id() AS task").groupBy("key", "task").max("payload")
+        tasks = Counter(key for key, *_ in tuples(per_key))
+    assert len(tasks) == 499 and tasks[0] > 1 and tasks.total() < 499 * 4
+
+
+def test_segments_hold_no_sums_per_account_and_day_before_the_legs_are_gathered(spark):
+    rows = frame(spark, "ft_posting_f", [("2018-01-09", 1, 2, 5, 5, None)])
+    with patch.object(segments, "materialize", wraps=segments.materialize) as stored:
+        assert segments.segment_accounts(clean_postings(rows), segments=8, seed=0).count() == 2
+    after, _, before = plan_of(stored.call_args.args[0]).rpartition("REBALANCE_PARTITIONS_BY_COL")
+    assert "partial_sum" in after and "partial_sum" not in before
+
+
 def test_a_large_count_is_expanded_by_several_tasks(spark):
     copies = repeat_rows(frame(spark, "key int, n bigint", [(1, 1000), (2, 1), (None, 30)]), "n", piece=30)
     assert bag(copies.drop("n")) == bag((k, i) for k, n in [(1, 1000), (2, 1), (None, 30)] for i in range(1, n + 1))
