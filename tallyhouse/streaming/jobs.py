@@ -15,6 +15,7 @@ from tallyhouse.functions.sql import all_present, literal, named
 from tallyhouse.operators.dedup import keep_one
 from tallyhouse.operators.joins import match_keys, stack
 from tallyhouse.operators.merge import DELIVERY, accepted_rows, rejected_rows
+from tallyhouse.operators.skew import gather
 from tallyhouse.operators.store import add_to_totals, merge_into, not_yet_stored, quarantine, read_same_days
 from tallyhouse.operators.versions import join_as_of
 from tallyhouse.period import ALL_TIME
@@ -77,8 +78,7 @@ def monitor_ledger_activity(
         # Without the other days' spans, an account's long history is not searched for each of its legs.
         first, last = booked.selectExpr("min(on_date)", "max(on_date)").first()
         current = spans.where(f"valid_from <= {literal(last)} AND valid_to >= {literal(first)}")
-        legs = join_as_of(posting_legs(booked, "on_date", "hour_start"), current, ["account_rk"], "on_date")
-        hourly = legs.groupBy(*specs.ACTIVITY_KEY).agg(*named(legs="count(*)", amount=total("amount")))
+        hourly = _hourly_activity(posting_legs(booked, "on_date", "hour_start"), current)
         add_to_totals(monitor, hourly, specs.ACTIVITY_KEY, batch.receipt)
 
     return consume(postings, warehouse, "monitor_ledger_activity", handle, every)
@@ -125,6 +125,13 @@ def admit_clients(clients: DataFrame, warehouse: Warehouse, every: str | None =
     return consume(clients, warehouse, "admit_clients", handle, every)
 
 
+def _hourly_activity(legs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The legs' counts and sums. A task holds only its share of the spans or of the sums, and legs pass through."""
+    classified = join_as_of(legs, spans.hint("shuffle_hash"), ["account_rk"], "on_date")
+    groups = gather(classified, *specs.ACTIVITY_KEY).groupBy(*specs.ACTIVITY_KEY)
+    return groups.agg(*named(legs="count(*)", amount=total("amount")))
+
+
 def _breaks_completed_by(arrived: DataFrame, seen: Table) -> DataFrame:
     """The distinct breaks that an arrived row makes with another one, or with a neighbouring day seen before."""
     if seen.is_blank():

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from tallyhouse.plans.loading.sql import CLEAN_POSTINGS
 from tallyhouse.sources.extracts import read_extract, stream_extract
 from tallyhouse.streaming import jobs, specs, sql
 from tests.awkward import DELIVERIES
-from tests.support import Stopped, assert_matches_sql, bag, stopped_before_publishing
+from tests.support import Stopped, assert_matches_sql, bag, plan_of, session_settings, stopped_before_publishing
 
 
 class Inbox:
@@ -90,6 +91,19 @@ def test_the_monitor_counts_each_batch_once(spark, warehouse, awkward_dir, inbox
     assert_matches_sql(warehouse.table(table).read().drop("on_date"), sql.HOURLY_LEDGER_ACTIVITY, awkward_dir)
 
 
+def test_the_monitor_neither_sorts_legs_nor_sums_them_while_they_are_scattered(spark, warehouse, awkward_dir):
+    stream, plans = stream_extract(spark, awkward_dir, POSTINGS.table), []
+    detail = RawDetail.of_folder(spark, awkward_dir)
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(jobs, "add_to_totals", lambda table, sums, *_: plans.append(plan_of(sums))),
+    ):
+        jobs.monitor_ledger_activity(stream, warehouse, detail=detail).awaitTermination()
+    (plan,) = plans
+    after, _, before = plan.rpartition("REBALANCE_PARTITIONS_BY_COL")
+    assert "Sort" not in plan and "partial_sum" in after and "partial_sum" not in before
+
+
 def test_account_deliveries_may_land_out_of_order_and_again(warehouse, awkward_dir, inbox, play):
     box, table = inbox("md_account_d"), specs.LIVE_ACCOUNTS.name
     pieces = [box.rows.filter(pc.field("load_date") == DELIVERIES[place]) for place in (2, 0, 3, 1, 0)]
