@@ -27,10 +27,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Files(spark, shared).make_temporary(shared, f"tallyhouse-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage and tells Spark their size."""
     path = _intermediate_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -3,22 +3,24 @@
 from collections import Counter
 from datetime import date, timedelta
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from tallyhouse.plans.loading.detail import RawDetail
 from tallyhouse.plans.loading.postings import clean_postings
 from tallyhouse.plans.loading.specs import POSTINGS
 from tallyhouse.plans.loading.sql import CLEAN_POSTINGS
 from tallyhouse.plans.loans.refill import Refill
 from tallyhouse.plans.loans.specs import DEALS
-from tallyhouse.plans.models import queries, sql
+from tallyhouse.plans.models import anomalies, queries, sql
 from tallyhouse.plans.models.anomalies import rank_within_day, score_postings
 from tallyhouse.plans.models.forecast import forecast_counts
 from tallyhouse.plans.models.holiday_risk import predict_early_finish
 from tallyhouse.plans.models.segments import segment_accounts
 from tallyhouse.sources.extracts import read_extract
-from tests.support import assert_matches_sql, at, bag, frame, run_sql, tuples
+from tests.support import assert_matches_sql, at, bag, frame, plan_of, run_sql, session_settings, tuples
 
 HELD_OUT = f"effective_from_date >= DATE '{queries.TRAINING_CUTOFF}'"
 HORIZON = queries.LATE_FEBRUARY
@@ -132,6 +134,31 @@ def test_every_posting_is_scored_and_ranked_within_its_day(spark, request, folde
         assert 0 <= score < np.inf and rank == expected
 
 
+def test_scoring_and_ranking_share_one_shuffle_of_the_postings_per_side(spark, awkward_dir):
+    detail = RawDetail.of_folder(spark, awkward_dir)
+    # Only the list of busy accounts, which is empty here, is small enough to broadcast.
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "600", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        scored = score_postings(detail.postings(), detail.accounts)
+        with patch.object(anomalies, "materialize", side_effect=AssertionError("scored in a pass of its own")):
+            ranked = rank_within_day(scored)
+        assert ranked.collect()
+    steps = plan_of(ranked).partition("== Initial Plan ==")[0].splitlines()
+    assert len([step for step in steps if "FileScan" in step and "booked_at" in step]) == 1
+    assert len([step for step in steps if "SortMergeJoin [coalesce(credit_account_rk" in step]) == 1
+
+
+@pytest.mark.parametrize("per_list", [2, 256])
+def test_only_a_pair_that_occurs_once_surprises_however_regular_pairs_are_listed(spark, per_list):
+    random = Random(0)
+    pairs = [(random.randrange(40), random.choice([1, 1, 1, 2, random.randrange(40)])) for _ in range(200)]
+    rows = [("09-01-2018", *pair, amount, amount, at(9)) for amount, pair in enumerate(pairs)]
+    with patch.object(anomalies, "REGULARS_PER_LIST", per_list):
+        scored = score_postings(clean_postings(frame(spark, "ft_posting_f", rows)), frame(spark, "md_account_d", []))
+    surprising = scored.selectExpr("credit_account_rk", "debet_account_rk", "counterparty_score > 0")
+    assert bag(surprising) == bag((*pair, pairs.count(pair) == 1) for pair in pairs)
+
+
 def test_planted_anomalies_rank_first_each_for_its_own_reason(spark):
     random = Random(0)
 
