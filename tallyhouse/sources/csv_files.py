@@ -23,6 +23,7 @@ from tallyhouse.sources.files import Files
 from tallyhouse.sources.publish import Publisher
 
 HEADER_READERS = 16
+RECORDS_PER_FILE = 250_000
 OTHER_FIELDS, SOURCE_FILE = "other_fields", "source_file"
 
 _Header = tuple[tuple[str, ...], str]
@@ -109,14 +110,19 @@ def read_by_position(
 
 
 def write_csv(rows: DataFrame, path: str, dialect: Dialect = EXCHANGE, folder_by: str | None = None) -> None:
-    """Write a new folder of headed files in column order. Null and empty text are empty fields."""
+    """Write a new folder of headed files in column order. Null and empty text are empty fields.
+
+    A file whose fields may hold line breaks can only be read whole by one task. So a new one is begun
+    after ``RECORDS_PER_FILE`` records, and a larger table gives more files rather than larger ones.
+    """
     if dialect.is_single_byte:
         fields = {
             name: encode_single_byte(identifier(name), dialect.encoding) if type_ == "string" else identifier(name)
             for name, type_ in rows.dtypes
         }
         rows = rows.select(*named(**fields))
-    writer = rows.write.partitionBy(folder_by) if folder_by else rows.write
+    writer = rows.write.option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer = writer.partitionBy(folder_by) if folder_by else writer
     writer.options(**dialect.options, emptyValue="", timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX").csv(path)
 
 

@@ -88,6 +88,15 @@ def test_records_are_the_same_however_a_file_is_split(spark, tmp_path, dialect,
             assert (rows.rdd.getNumPartitions() > 1) == (split_bytes == 1500 and not line_breaks)
 
 
+def test_one_large_partition_is_written_as_files_that_several_tasks_read(spark, tmp_path):
+    folder = str(tmp_path / "out")
+    write_csv(spark.range(600_000, numPartitions=1).selectExpr("id", "'a\nb' AS text"), folder)
+    rows = read_by_name(spark, folder, ["id", "text"], EXCHANGE)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        per_task = rows.selectExpr("text", "spark_partition_id() AS task").groupBy("text", "task").count()
+        assert bag(per_task.drop("task")) == bag(("a\nb", count) for count in (250_000, 250_000, 100_000))
+
+
 def test_a_header_of_any_length_is_read_whole(spark, tmp_path):
     names = ['"two\nlines"', *(f"a_rather_long_column_name_{place}" for place in range(1, 1000))]
     path = write_file(tmp_path / "wide.csv", f"{','.join(names)}\n{','.join(map(str, range(1000)))}\n")
