@@ -32,8 +32,8 @@ def gather(rows: DataFrame, *key: str) -> DataFrame:
     task would hold nearly a group per row.
     """
     # Dealt by the key itself, the grouping would rely on this shuffle, and Spark could not split a hot key.
-    # A lone column is only wrapped. It hashes as before, so the groups of a small table keep their order.
-    group = f"{'hash' if len(key) > 1 else 'struct'}({identifiers(key)})"
+    # A lone column is only copied. It hashes as before, so the groups of a small table keep their order.
+    group = f"hash({identifiers(key)})" if len(key) > 1 else identifiers(key)
     return rows.selectExpr("*", f"{group} AS _group").hint("rebalance", "_group").drop("_group")
 
 
