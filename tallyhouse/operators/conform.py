@@ -12,6 +12,7 @@ from tallyhouse.spec import TableSpec
 
 UNREADABLE = "unreadable"
 REASON = "reject_reason"
+LOADABLE = "loadable"
 
 
 def conform(rows: DataFrame, types: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
-from tallyhouse.operators.conform import conform
+from tallyhouse.operators.conform import LOADABLE, conform
 from tallyhouse.operators.dedup import COPIES, fold_copies
 from tallyhouse.operators.merge import (
     DELIVERY,
@@ -31,6 +31,8 @@ LOADS = "loads"
 EXTRACT = "extract"
 _LATEST_LOAD = "latest_load"
 
+Validate = Callable[[DataFrame], DataFrame]
+
 
 class LoadCounts(NamedTuple):
     """What became of a delivery's rows. The last five add up to ``rows_read``."""
@@ -43,13 +45,19 @@ class LoadCounts(NamedTuple):
     rows_unchanged: int = 0
 
 
-def stage(warehouse: Warehouse, spec: TableSpec, conformed: DataFrame) -> DataFrame:
+def stage(warehouse: Warehouse, spec: TableSpec, conformed: DataFrame, validate: Validate | None = None) -> DataFrame:
     """Replace the table's staging area with the distinct rows, and return them with their ``copies``.
 
     Records that differ only in their ``other_fields`` both stay, although those fields are not stored.
+    ``validate`` marks the distinct rows as ``loadable`` or not. The two kinds are then staged apart, so
+    that the rejected rows are found without reading the others.
     """
     staging = warehouse.table(f"stage.{spec.table}")
-    staging.replace(fold_copies(conformed).drop(OTHER_FIELDS))
+    distinct = fold_copies(conformed).drop(OTHER_FIELDS)
+    if validate:
+        staging.replace_apart(validate(distinct), LOADABLE)
+    else:
+        staging.replace(distinct)
     return staging.read()
 
 

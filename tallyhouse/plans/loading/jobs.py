@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.sql import named
-from tallyhouse.operators.conform import conform, is_loadable
+from tallyhouse.operators.conform import LOADABLE, conform
 from tallyhouse.operators.dedup import COPIES
 from tallyhouse.operators.quality import by_table
 from tallyhouse.operators.skew import repeat_rows
@@ -17,6 +17,7 @@ from tallyhouse.plans.loading.deliveries import (
     EXTRACT,
     LOADS,
     LoadCounts,
+    Validate,
     complete_log,
     conform_deliveries,
     load_notes,
@@ -24,7 +25,7 @@ from tallyhouse.plans.loading.deliveries import (
     stage,
 )
 from tallyhouse.plans.loading.feeds import Feed
-from tallyhouse.plans.loading.postings import STAGED_TYPES, STORED_POSTINGS, replace_postings
+from tallyhouse.plans.loading.postings import STAGED_TYPES, STORED_POSTINGS, replace_postings, validate_postings
 from tallyhouse.plans.loading.specs import CURRENCIES, DELIVERED_TABLES, LEDGER_TABLES, POSTINGS
 from tallyhouse.session import run_together
 from tallyhouse.sources.audit import AuditLog
@@ -70,10 +71,10 @@ def load_ledger_feeds(
     return by_table({spec.table: _totals(warehouse.table(spec.name)) for spec in LEDGER_TABLES})
 
 
-def stage_postings(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def stage_postings(warehouse: Warehouse, raw: DataFrame, validate: Validate | None = None) -> DataFrame:
     """Stage the distinct records. Postings have no key, so even a column that is not loaded tells two apart."""
     undeclared = [OTHER_FIELDS] if OTHER_FIELDS in raw.columns else []
-    return stage(warehouse, POSTINGS, conform(raw, STAGED_TYPES, keep=undeclared))
+    return stage(warehouse, POSTINGS, conform(raw, STAGED_TYPES, keep=undeclared), validate)
 
 
 def _load_deliveries(warehouse: Warehouse, feed: Feed, log: AuditLog) -> None:
@@ -106,7 +107,7 @@ def _load_extract(warehouse: Warehouse, feed: Feed, log: AuditLog, keep_repeats:
     if loaded.get("fingerprint") == fingerprint:
         return
     with log.step(f"stage_{POSTINGS.table}"):
-        staged = stage_postings(warehouse, feed.read_extract())
+        staged = stage_postings(warehouse, feed.read_extract(), validate_postings)
     if keep_repeats:
         staged = repeat_rows(staged, COPIES).selectExpr(f"* EXCEPT ({COPIES}, copy_number)", f"1L AS {COPIES}")
     with log.step(f"insert_{POSTINGS.table}") as counts:
@@ -115,8 +116,8 @@ def _load_extract(warehouse: Warehouse, feed: Feed, log: AuditLog, keep_repeats:
 
 
 def _count_extract(staged: DataFrame) -> LoadCounts:
-    counts = named(read=f"coalesce(sum({COPIES}), 0)", distinct="count(*)", valid=f"count_if({is_loadable(POSTINGS)})")
-    read, distinct, valid = conform(staged, POSTINGS.types, keep=[COPIES]).agg(*counts).first()
+    counts = named(read=f"coalesce(sum({COPIES}), 0)", distinct="count(*)", valid=f"count_if({LOADABLE})")
+    read, distinct, valid = staged.agg(*counts).first()
     return LoadCounts(read, rows_repeated=read - distinct, rows_rejected=distinct - valid, rows_inserted=valid)
 
 

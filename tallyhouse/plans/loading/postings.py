@@ -11,8 +11,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import parse_date, spellings
-from tallyhouse.functions.sql import all_present, computed_once, is_in, literal, one_row_each, record
-from tallyhouse.operators.conform import UNREADABLE, conform, unloadable_rows
+from tallyhouse.functions.sql import all_present, computed_once, is_in, literal, named, one_row_each, record
+from tallyhouse.operators.conform import LOADABLE, UNREADABLE, conform, is_loadable, unloadable_rows
 from tallyhouse.operators.store import quarantine
 from tallyhouse.period import Period
 from tallyhouse.plans.loading.specs import POSTINGS
@@ -26,17 +26,28 @@ SIDES = ("credit", "debet")
 DATE_TEXT = "oper_date_text"
 STAGED_TYPES = {**POSTINGS.types, "oper_date": "string"}
 STORED_POSTINGS = replace(POSTINGS, fields=(*POSTINGS.fields, Field(DATE_TEXT, "string")))
+PARSED_DATE = "parsed_date"
 # 128 bits that are equal for clean postings from equal raw rows, whatever the session's time zone.
 DIGEST = f"""substr(unhex(sha2(to_json(struct(
     {DATE_TEXT}, credit_account_rk, debet_account_rk, credit_amount, debet_amount, unix_micros(booked_at) AS booked
 )), 256)), 1, 16)"""
 
 
+def validate_postings(conformed: DataFrame) -> DataFrame:
+    """Add ``parsed_date`` and ``loadable`` to rows being staged, once for the counts, the quarantine and the table."""
+    as_text = conformed.withColumnRenamed("oper_date", DATE_TEXT)
+    typed = as_text.select("*", *named(oper_date=parse_date(DATE_TEXT)))
+    judged = typed.selectExpr("*", f"{is_loadable(POSTINGS)} AS {LOADABLE}")
+    return judged.withColumnRenamed("oper_date", PARSED_DATE).withColumnRenamed(DATE_TEXT, "oper_date")
+
+
 def with_parsed_date(raw: DataFrame) -> DataFrame:
     """The raw rows that have a valid ``oper_date``, now a date; its text is kept as ``oper_date_text``."""
-    others = [column for column in raw.columns if column != "oper_date"]
-    parsed = raw.select(computed_once(day=parse_date("oper_date")), "*").where("day IS NOT NULL")
-    return parsed.selectExpr("day AS oper_date", *others, f"oper_date AS {DATE_TEXT}")
+    others = [column for column in raw.columns if column not in ("oper_date", PARSED_DATE)]
+    if PARSED_DATE not in raw.columns:
+        raw = raw.select(computed_once(**{PARSED_DATE: parse_date("oper_date")}), "*")
+    parsed = raw.where(f"{PARSED_DATE} IS NOT NULL")
+    return parsed.selectExpr(f"{PARSED_DATE} AS oper_date", *others, f"oper_date AS {DATE_TEXT}")
 
 
 def operating_days(raw: DataFrame) -> DataFrame:
@@ -46,7 +57,9 @@ def operating_days(raw: DataFrame) -> DataFrame:
 
 def valid_rows(raw: DataFrame) -> DataFrame:
     """The raw or staged rows with both accounts and a valid date, repeats included."""
-    if UNREADABLE in raw.columns:
+    if LOADABLE in raw.columns:
+        raw = raw.where(LOADABLE).select(*POSTINGS.columns, PARSED_DATE)
+    elif UNREADABLE in raw.columns:
         raw = raw.where(f"{UNREADABLE} IS NULL").select(*POSTINGS.columns)
     return with_parsed_date(raw.where(all_present(f"{side}_account_rk" for side in SIDES)))
 
@@ -63,6 +76,8 @@ def clean_postings(raw: DataFrame, period: Period | None = None) -> DataFrame:
 
 def rejected_postings(raw: DataFrame) -> DataFrame:
     """The raw or staged rows that :func:`valid_rows` leaves out, each with its ``reject_reason``."""
+    if LOADABLE in raw.columns:
+        raw = raw.where(f"NOT {LOADABLE}")
     return unloadable_rows(conform(raw, POSTINGS.types), POSTINGS)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql import ddl
+from tallyhouse.session import with_settings
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.publish import Publisher
 from tallyhouse.sources.scratch import scratch_folder
@@ -35,6 +36,8 @@ STATE = "state"
 _NOTES = "_notes.json"
 # A file without rows, which gives even an empty table its columns. A partitioned table has a part for it.
 _COLUMNS, _COLUMNS_LABEL = "columns.parquet", "none"
+# A task sorts its rows by folder only once this many files are open, so it fills two folders without a sort.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 class MissingTableError(LookupError):
@@ -140,6 +143,13 @@ class Table:
         else:
             raise ValueError(f"{self.name} is not stored by date, so single days of it cannot be replaced")
 
+    def replace_apart(self, rows: DataFrame, flag: str) -> None:
+        """Replace all rows, with those of either value of the non-null boolean ``flag`` in files of their own.
+
+        A read that filters on the flag then skips the other files by their statistics.
+        """
+        self._change(rows, None, None, is_whole=True, apart=flag)
+
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         self._change(rows, self.partitioning, notes, is_whole=not self.exists())
 
@@ -156,11 +166,12 @@ class Table:
         notes: Notes | None,
         is_whole: bool,
         parts: set[str] | None = None,
+        apart: str | None = None,
     ) -> None:
         if not is_whole and (stored := self.schema.simpleString()) != rows.schema.simpleString():
             raise ValueError(f"{self.name} holds {stored}, not {rows.schema.simpleString()}")
         with self._publisher.change(None if is_whole else [*(parts or ()), _NOTES]) as draft:
-            self._write(draft, rows, partitioning, parts is not None and len(parts) == 1)
+            self._write(draft, rows, partitioning, parts is not None and len(parts) == 1, apart)
             if parts is not None:
                 if strays := sorted(set(self._files.names(draft)) - parts):
                     raise ValueError(f"rows for {self.name} lie outside the days being replaced: {strays}")
@@ -170,7 +181,13 @@ class Table:
                 self._write_columns(draft, rows.schema, partitioning)
             self._files.write(f"{draft}/{_NOTES}", json.dumps({**self.notes, STATE: None, **(notes or {})}).encode())
 
-    def _write(self, draft: str, rows: DataFrame, partitioning: Partitioning | None, is_one_part: bool) -> None:
+    def _write(
+        self, draft: str, rows: DataFrame, partitioning: Partitioning | None, is_one_part: bool, apart: str | None
+    ) -> None:
+        if apart:
+            labelled = rows.selectExpr("*", f"{apart} AS {apart}_rows")
+            with_settings(labelled, _TWO_OPEN_FILES).write.partitionBy(f"{apart}_rows").parquet(draft)
+            return
         if partitioning is None:
             rows.write.parquet(draft)
             return

@@ -112,6 +112,13 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute a plan without shuffles, and count the rows that its scans took from their files."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:

@@ -6,13 +6,25 @@ import pytest
 
 from tallyhouse.operators.store import quarantine_of
 from tallyhouse.plans.loading.jobs import load_ledger_feeds
+from tallyhouse.plans.loading.postings import rejected_postings, valid_rows
 from tallyhouse.plans.loading.specs import ACCOUNTS, BALANCES, CURRENCIES, DELIVERED_TABLES, POSTINGS
 from tallyhouse.sources.audit import AuditLog, read_audit_log
 from tallyhouse.sources.csv_files import FeedLayoutError
 from tallyhouse.sources.extracts import stream_extract
 from tallyhouse.streaming.jobs import load_postings
 from tests.feeds import BALANCE_HEADER, POSTING_HEADER, write_ledger_feeds
-from tests.support import Stopped, at, bag, jan, stopped_before_publishing, tuples, write_extracts, write_file
+from tests.support import (
+    Stopped,
+    at,
+    bag,
+    jan,
+    plan_of,
+    rows_scanned,
+    stopped_before_publishing,
+    tuples,
+    write_extracts,
+    write_file,
+)
 
 TOTALS = [
     ("ft_posting_f", 5, 1, 2, 2, 2),
@@ -106,6 +118,31 @@ def test_payments_that_differ_only_in_an_undeclared_column_are_both_loaded(feeds
     assert ("ft_posting_f", 3, 1, 0, 2, 2) in load()
 
 
+def test_staged_postings_are_not_parsed_again_and_the_rejected_ones_are_read_alone(warehouse, load):
+    load()
+    staged = warehouse.table("stage.ft_posting_f").read()
+    assert rows_scanned(rejected_postings(staged)) == rows_scanned(valid_rows(staged)) == 2
+    assert "RLIKE" not in plan_of(valid_rows(staged))
+
+
+def test_empty_repeated_and_unreadable_postings_are_counted_and_quarantined_with_their_reason(warehouse, feeds, load):
+    # Deliberately corrupted records, made up for the test.
+    records = [";;;;;", "30.02.2018;1;2;ten;5;", " 2018-01-02;1;2;5;5;", "2018-01-02;;2;5;5;", "02.01.2018;1;1;;;"]
+    write_file(feeds / "ft_posting_f/extract.csv", POSTING_HEADER + "\n".join(records * 2) + "\n")
+    assert ("ft_posting_f", 10, 5, 4, 1, 1) in load()
+    assert tuples(warehouse.table(POSTINGS.name).read()) == [(jan(2), 1, 1, None, None, None, "02.01.2018")]
+    reasons = [
+        ("missing:oper_date", None),
+        ("unreadable_value", "credit_amount=ten; oper_date=30.02.2018"),
+        ("unreadable_value", "oper_date= 2018-01-02"),
+        ("missing:credit_account_rk", None),
+    ]
+    assert bag(quarantine_of(warehouse, POSTINGS).read().select("reject_reason", "unreadable")) == bag(reasons)
+
+    write_file(feeds / "ft_posting_f/extract.csv", POSTING_HEADER)
+    assert ("ft_posting_f", 0, 0, 0, 0, 0) in load()
+
+
 def test_a_restart_writes_the_end_rows_of_loads_that_had_finished(warehouse, load):
     end = AuditLog.end
 

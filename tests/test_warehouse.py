@@ -8,12 +8,13 @@ import duckdb
 import pytest
 
 from tallyhouse import Warehouse
+from tallyhouse.session import with_settings
 from tallyhouse.sources import publish, scratch
 from tallyhouse.sources.audit import AuditLog, read_audit_log
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.warehouse import STATE, MissingTableError, clone_empty, copy_table
 from tallyhouse.spec import Partitioning
-from tests.support import Stopped, bag, frame, jan, stopped_before_publishing
+from tests.support import Stopped, bag, frame, jan, rows_scanned, session_settings, stopped_before_publishing
 
 SCHEMA = "day date, value int"
 
@@ -169,3 +170,18 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark):
         pytest.raises(RuntimeError, match="spark.checkpoint.dir"),
     ):
         scratch.scratch_folder(spark, "trial")
+
+
+def test_rows_stored_apart_stay_a_plain_folder_and_leave_the_session_as_it_was(spark, warehouse):
+    rows, table = spark.range(100).selectExpr("id", "id % 10 = 0 AS rare"), warehouse.table("stage.numbers")
+    settings = spark.conf.getAll
+    table.replace_apart(rows, "rare")
+    assert bag(table.read()) == bag(spark.read.parquet(table.folder).select("id", "rare")) == bag(rows)
+    assert rows_scanned(table.read().where("rare")) == 10
+    assert spark.conf.getAll == settings
+
+
+def test_a_copy_of_the_session_keeps_the_settings_made_since_its_start(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        copy = with_settings(spark.range(100), {"spark.sql.adaptive.enabled": "false"})
+    assert copy.repartition("id").rdd.getNumPartitions() == 7
