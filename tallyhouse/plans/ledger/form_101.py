form_101_backfill: sum unconverted turnover by month, not by day

Symptom: A backfill shuffled 368 MB for 0.08 GB of input.
Evidence: 237 MB of that were daily sums, shuffled once to add them up and again by account, although only converted turnover is rounded by day.
Fix: Narrow legs look up their account in a join that Spark can split on a hot key, and those at rate 1 are summed per month and account version. The join is skipped if most accounts are converted. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1390 -> 1207 s, shuffle 3.96 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.89 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 872 -> 505 MB; at 6 GB of input CPU 5689 -> 4509 s, shuffle 25.08 -> 19.90 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 5.36 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 1049 -> 722 MB; with hot keys, at 1 GB of input CPU 1257 -> 1212 s, shuffle 3.57 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.87 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 805 -> 707 MB.

@@ -38,7 +38,7 @@ def form_from_marts(detail: DetailLayer, balances: DataFrame, turnover: DataFram
 def form_from_detail(detail: DetailLayer, months: Period) -> DataFrame:
     """The same form without stored marts, rolled from the balances reported before ``months``."""
     month_edges = [day for month in months.months() for day in (month.first, month.last)]
-    entries = days_from_reported_balances(detail, months, quiet_days=month_edges)
+    entries = days_from_reported_balances(detail, months, quiet_days=month_edges, pooled=True)
     return _lines(_account_months(entries), detail.chart, months)
 
 

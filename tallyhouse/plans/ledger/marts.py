@@ -10,25 +10,30 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.accounting import as_total, in_home_currency, movement, total
 from tallyhouse.functions.sql import literal, named
+from tallyhouse.operators.joins import lookup_with_default
 from tallyhouse.operators.skew import spread
-from tallyhouse.operators.versions import each_day, join_as_of, latest_versions
+from tallyhouse.operators.versions import SPAN, each_day, join_as_of, latest_versions
 from tallyhouse.period import Period
 from tallyhouse.plans.ledger.dimensions import VERSION_COLUMNS, Dimensions, daily_rates, with_rate
 from tallyhouse.plans.loading.detail import DetailLayer
 from tallyhouse.plans.loading.postings import SIDES, posting_legs
 from tallyhouse.plans.loading.specs import ACCOUNT_VALIDITY
+from tallyhouse.sources.scratch import materialize
 
 BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")
 
 
-def daily_sums(postings: DataFrame) -> DataFrame:
+def daily_sums(postings: DataFrame, pool_by: Dimensions | None = None) -> DataFrame:
     """``credit_amount`` and ``debet_amount`` per ``on_date`` and account, in the account's currency.
 
-    This comes before any join or window, so an account with most of the postings is one row a day
-    from here on.
+    This comes before any window, so an account with most of the postings is one row a day from here on.
+    Given the dimensions to ``pool_by``, an account that needs no conversion may be one row a month and span.
     """
-    sums = {f"{side}_amount": total("amount", where=f"side = '{side}'") for side in SIDES}
-    return posting_legs(postings, "oper_date").groupBy(*named(on_date="oper_date"), "account_rk").agg(*named(**sums))
+    amounts = {f"{side}_amount": f"if(side = '{side}', coalesce(amount, 0), 0)" for side in SIDES}
+    legs = posting_legs(postings, "oper_date").select(*named(on_date="oper_date"), "account_rk", *named(**amounts))
+    if pool_by:
+        legs = _pooled(legs, pool_by)
+    return legs.groupBy("on_date", "account_rk").agg(*named(**{amount: total(amount) for amount in amounts}))
 
 
 def account_turnover(detail: DetailLayer, period: Period, dimensions: Dimensions | None = None) -> DataFrame:
@@ -76,11 +81,18 @@ def account_days(
 
 
 def days_from_reported_balances(
-    detail: DetailLayer, period: Period, quiet_days: Sequence[date] | None = None
+    detail: DetailLayer, period: Period, quiet_days: Sequence[date] | None = None, pooled: bool = False
 ) -> DataFrame:
-    """:func:`account_days` for ``period`` and its eve, opened by the balances reported for that eve."""
+    """:func:`account_days` for ``period`` and its eve, opened by the balances reported for that eve.
+
+    If ``pooled``, there may be fewer rows, which tell only each month's turnover and its closing balance.
+    """
     dimensions, opening = Dimensions.of(detail, period.with_eve()), detail.balances([period.eve])
-    return account_days(dimensions, opening, daily_sums(detail.postings(period)), quiet_days)
+    if pooled:
+        # Both the pooling and the balances look them up.
+        dimensions = Dimensions(*(materialize(rows, "dimension") for rows in dimensions))
+    turnover = daily_sums(detail.postings(period), pool_by=dimensions if pooled else None)
+    return account_days(dimensions, opening, turnover, quiet_days)
 
 
 def next_balances(detail: DetailLayer, previous: DataFrame, day: date) -> DataFrame:
@@ -98,6 +110,22 @@ def next_balances(detail: DetailLayer, previous: DataFrame, day: date) -> DataFr
     )
 
 
+def _pooled(legs: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Date the legs that need no conversion on the first day of their month within their account's span.
+
+    Converted turnover is rounded day by day, so its days must stay apart. Where the rate is 1 throughout,
+    nothing is rounded, and within a span the account's type is fixed, so the days can be added up first.
+    """
+    converted = dimensions.rates.where("reduced_cource <> 1").selectExpr("currency_rk", "false AS at_par").distinct()
+    spans = lookup_with_default(dimensions.spans, converted, ["currency_rk"], "at_par", True)
+    # The join shuffles every leg, which does not pay where most accounts keep their days anyway.
+    if spans.selectExpr("count_if(NOT at_par) > count_if(at_par)").first()[0]:
+        return legs
+    at_par = spans.where("at_par").selectExpr("account_rk", *SPAN, "valid_from AS at_par_since")
+    day = "if(at_par_since IS NULL, on_date, greatest(at_par_since, trunc(on_date, 'month')))"
+    return join_as_of(legs, at_par, ["account_rk"], "on_date").withColumn("on_date", F.expr(day)).drop("at_par_since")
+
+
 def _balance_stretches(spans: DataFrame, opening: DataFrame, turnover: DataFrame) -> DataFrame:
     """Cut the accounts' spans so that each piece holds at most one day with turnover.
 

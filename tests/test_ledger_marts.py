@@ -5,13 +5,17 @@ from datetime import date
 import pytest
 
 from tallyhouse import Period
+from tallyhouse.functions.sql import named
 from tallyhouse.plans.ledger import jobs
+from tallyhouse.plans.ledger.dimensions import Dimensions
 from tallyhouse.plans.ledger.form_101 import form_from_detail
-from tallyhouse.plans.ledger.queries import FEBRUARY, JANUARY
+from tallyhouse.plans.ledger.marts import daily_sums
+from tallyhouse.plans.ledger.queries import FEBRUARY, JANUARY, WINTER
+from tallyhouse.plans.ledger.sql import FORM_101_BACKFILL
 from tallyhouse.plans.loading.detail import RawDetail, StoredDetail, store_detail
 from tallyhouse.plans.loading.specs import BALANCES, POSTINGS
 from tallyhouse.sources.audit import read_audit_log
-from tests.support import at, bag, jan, stopped_before_publishing, tuples, write_extracts
+from tests.support import assert_matches_sql, at, bag, jan, plan_of, stopped_before_publishing, tuples, write_extracts
 
 OPENED, NEVER = date(2017, 1, 1), date(2050, 12, 31)
 
@@ -116,3 +120,31 @@ def test_the_nightly_roll_needs_yesterday_resumes_and_replaces_its_day(spark, wa
     assert mart.read([first]).inputFiles() == finished
     passive = mart.read(nights).where("account_rk = 2").drop("account_rk")
     assert sorted(tuples(passive)) == [(first, 60, 120), (second, 58, 116), (third, 58, 116)]
+
+
+def test_only_unconverted_days_of_one_month_and_version_are_pooled_and_the_form_stays_exact(spark, tmp_path):
+    # Account 3 turns passive, lapses for some days and comes back in foreign currency. Account 4 is unknown.
+    changing = [
+        (OPENED, jan(9), 3, "30102000", "А", 1, "643", OPENED),
+        (jan(10), jan(14), 3, "30102000", "П", 1, "643", OPENED),
+        (jan(20), NEVER, 3, "30102000", "П", 2, "840", OPENED),
+    ]
+    days = [jan(2), jan(9), jan(10), jan(14), jan(15), jan(21), jan(31), FEBRUARY.last]
+    payments = [(str(day), credit, credit + 1, "0.01", "0.03", at(2)) for day in days for credit in (1, 2, 3)]
+    odd = [(None, 1, 2, 5, 5, at(2)), ("02.01.2018", None, 2, 5, 5, at(2)), ("02.01.2018", 1, 1, None, -7, at(2))]
+    rates = [(OPENED, jan(9), 2, 1, "840", OPENED), (jan(10), None, 2, "1.5", "840", OPENED)]
+    tables = {"md_account_d": BANK["md_account_d"] + changing, "md_exchange_rate_d": rates}
+    folder = write_extracts(tmp_path, BANK | tables | {"ft_posting_f": (payments + odd) * 2})
+    detail = RawDetail.of_folder(spark, folder)
+
+    sums = daily_sums(detail.postings(WINTER), pool_by=Dimensions.of(detail, WINTER))
+    dated = sums.groupBy("account_rk").agg(*named(days="sort_array(collect_list(on_date))"))
+    assert dict(tuples(dated)) == {1: [jan(1), FEBRUARY.first], 2: days, 3: [jan(1), jan(10), *days[4:]], 4: days}
+    assert_matches_sql(form_from_detail(detail, WINTER), FORM_101_BACKFILL, folder)
+
+
+def test_legs_are_not_joined_for_pooling_if_most_accounts_are_converted(detail):
+    spans, rates = Dimensions.of(detail, JANUARY)
+    sums = daily_sums(detail.postings(JANUARY), pool_by=Dimensions(spans.where("currency_rk = 2"), rates))
+    assert "Join" not in plan_of(sums)
+    assert bag(sums) == bag([(jan(2), 1, 0, 20), (jan(2), 2, 10, 0)])

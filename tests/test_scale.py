@@ -13,7 +13,10 @@ from tallyhouse.operators.skew import gather, hot_keys, join_many_to_many, repea
 from tallyhouse.plans.balances import queries as balances
 from tallyhouse.plans.balances.breaks import Trust, list_breaks
 from tallyhouse.plans.ledger import queries as ledger
+from tallyhouse.plans.ledger.dimensions import Dimensions
+from tallyhouse.plans.ledger.marts import daily_sums
 from tallyhouse.plans.loading.deliveries import conform_deliveries, validate_deliveries
+from tallyhouse.plans.loading.detail import RawDetail
 from tallyhouse.plans.loading.postings import clean_postings
 from tallyhouse.plans.loading.specs import BALANCES
 from tallyhouse.plans.loans import queries as loans
@@ -58,6 +61,16 @@ def test_a_hot_join_key_is_split_even_against_a_grouped_side(spark, lopsided, jo
         assert "skew=true" in plan_of(joined)
 
 
+def test_the_legs_of_a_hot_account_are_pooled_by_several_tasks(spark, lopsided, sample_dir):
+    accounts = ("key AS credit_account_rk", "key AS debet_account_rk")
+    amounts = ("payload % 10000 AS credit_amount", "payload % 10000 AS debet_amount")
+    payments = lopsided.selectExpr("DATE '2018-01-09' AS oper_date", *accounts, *amounts)
+    with session_settings(spark, AS_IF_HUGE):
+        sums = daily_sums(payments, pool_by=Dimensions.of(RawDetail.of_folder(spark, sample_dir), ledger.JANUARY))
+        assert len(sums.collect()) == 20_001
+        assert "SortMergeJoin(skew=true) [coalesce(account_rk" in plan_of(sums)
+
+
 def test_survivors_are_picked_in_every_task_before_the_shuffle(lopsided):
     below_shuffle = plan_of(keep_one(lopsided, ["key"])).split("Exchange")[1]
     assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
