@@ -11,7 +11,7 @@ from tallyhouse.operators.quality import by_table
 from tallyhouse.operators.store import quarantine_of
 from tallyhouse.plans.loading.deliveries import conform_deliveries, merge_deliveries, merge_with_audit
 from tallyhouse.plans.loading.jobs import JOB, stage_postings
-from tallyhouse.plans.loading.postings import replace_postings
+from tallyhouse.plans.loading.postings import replace_postings, validate_postings
 from tallyhouse.plans.loading.specs import ACCOUNTS, BALANCES, CURRENCIES, EXCHANGE_RATES, LEDGER_ACCOUNTS, POSTINGS
 from tallyhouse.sources.audit import AuditLog, read_audit_log
 from tallyhouse.sources.extracts import read_extract
@@ -27,7 +27,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posting table after it was replaced with the clean rows of the full extract."""
     warehouse = Warehouse.temporary(spark)
-    staged = stage_postings(warehouse, read_extract(spark, data_dir, POSTINGS.table))
+    staged = stage_postings(warehouse, read_extract(spark, data_dir, POSTINGS.table), validate_postings)
     return replace_postings(warehouse, staged).read().select(*POSTINGS.columns)
 
 

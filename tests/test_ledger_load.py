@@ -4,9 +4,10 @@ from unittest.mock import patch
 
 import pytest
 
-from tallyhouse.operators.store import quarantine_of
+from tallyhouse.operators.store import quarantine, quarantine_of
 from tallyhouse.plans.loading.jobs import load_ledger_feeds
 from tallyhouse.plans.loading.postings import rejected_postings, valid_rows
+from tallyhouse.plans.loading.queries import reload_postings
 from tallyhouse.plans.loading.specs import ACCOUNTS, BALANCES, CURRENCIES, DELIVERED_TABLES, POSTINGS
 from tallyhouse.sources.audit import AuditLog, read_audit_log
 from tallyhouse.sources.csv_files import FeedLayoutError
@@ -177,3 +178,15 @@ def test_an_account_delivery_rewrites_only_the_months_of_its_versions(warehouse,
     write_file(feeds / "md_account_d/load_date=2018-02-01/a.csv", first.read_text().replace("2017-01-01", "2018-01-20"))
     assert ("md_account_d", 4, 0, 0, 4, 4) in load()
     assert before < set(accounts.read().inputFiles())
+
+
+def test_a_reload_reads_only_the_rejected_postings_to_quarantine_them(spark, tmp_path):
+    sound = [("2018-01-02", 1, 2, None, -5, at(2)), ("02.01.2018", 1, 2, None, -5, at(2))]
+    bad = [(text, 1, 2, 5, 5, at(2)) for text in (None, "", "30.02.2018")] + [("2018-01-02", 1, None, 5, 5, at(2))]
+    folder = write_extracts(tmp_path, {POSTINGS.table: (sound + bad) * 2})
+    with patch("tallyhouse.plans.loading.postings.quarantine", wraps=quarantine) as quarantined:
+        assert bag(reload_postings(spark, folder)) == bag([(jan(2), 1, 2, None, -5, at(2))] * 2)
+    warehouse, _, rejected = quarantined.call_args.args
+    assert rows_scanned(rejected) == 3
+    reasons = quarantine_of(warehouse, POSTINGS).read().select("reject_reason")
+    assert bag(reasons) == bag([("missing:oper_date",), ("unreadable_value",), ("missing:debet_account_rk",)])
